@@ -89,7 +89,11 @@ def fit(estimator: Estimator, examples: DataFrame, inputs: Sequence[str]) -> Pip
     Hashing needs no pass to learn the categories, and copes with ones it has never seen.
     """
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return Pipeline(stages=[hasher, estimator]).fit(examples)
+    model = Pipeline(stages=[hasher, estimator]).fit(examples)
+    # The training summary holds the session, which Spark 4.1 cannot send to executors once any
+    # query in it has been observed. Without the summary the model travels on its own.
+    model.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def chance_of_yes() -> Column:

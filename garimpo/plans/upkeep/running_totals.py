@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.dates import month_starts, utc_date, utc_midnight
 from garimpo.operators import changes, extraction, sizing
-from garimpo.operators.leads import prepare_and_score
+from garimpo.operators.leads import SOURCE_ID, prepare_and_score, with_source_id
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
@@ -116,7 +116,8 @@ def running_market(store: TableStore, funnel: Funnel) -> RunningTotals:
 
     def measure(extracted: DataFrame) -> DataFrame:
         terms = (f"{term} AS {name}" for name, term in sizing.MARKET_SUMS.items())
-        return prepare_and_score(extracted, rules).selectExpr("*", *terms)
+        scored = prepare_and_score(with_source_id(extracted), rules)
+        return scored.selectExpr("*", f"{SOURCE_ID} AS cnpj", *terms)
 
     return RunningTotals(
         store,

@@ -29,6 +29,11 @@ _DIALECT = {
 }
 
 
+def read_text_table(location: Location) -> DataFrame:
+    """Any headed CSV file or folder with every column as text, so that no zero is lost."""
+    return location.spark.read.csv(location.path, multiLine=True, **_DIALECT)
+
+
 class CsvExport:
     """The export called ``name`` inside ``folder``. Nothing else in that folder is touched."""
 

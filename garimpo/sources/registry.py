@@ -1,4 +1,4 @@
-"""The company registry and the feeds around it, as Parquet tables in one folder."""
+"""The company registry and the feeds around it, as tables in one folder."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from garimpo.functions.parsing import padded_id
 from garimpo.functions.sql import one_of
 from garimpo.session import PLAN_DEFAULTS, apply_defaults
 from garimpo.sources import schemas
+from garimpo.sources.csv import read_text_table
 from garimpo.sources.files import Location, PathLike
 from garimpo.sources.schemas import Table
 
@@ -22,7 +23,8 @@ MUNICIPALITY_CODE_WIDTH = 4
 class Registry:
     """Reads ``<data_dir>/<table>.parquet``, a single file or a folder of them.
 
-    Tables are opened on first use, so a job needs only the ones it reads.
+    A table that is kept by hand or comes from a spreadsheet, such as the region, may instead be a
+    headed ``<table>.csv``. Tables are opened on first use, so a job needs only those it reads.
     """
 
     def __init__(self, spark: SparkSession, data_dir: PathLike):
@@ -107,14 +109,25 @@ class Registry:
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(self.locate(table).path)
+        location = self.locate(table)
+        if location.path.endswith(".parquet"):
+            return self.spark.read.schema(table.schema).parquet(location.path)
+        typed = (
+            f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in table.schema
+        )
+        return read_text_table(location).selectExpr(*typed)
 
     def locate(self, table: Table) -> Location:
         """Where a table is stored; an error that names it if it is not there."""
-        location = self.folder / f"{table.name}.parquet"
-        if not location.exists():
-            raise MissingInputError(f"Input table {table.name} is missing: expected at {location}")
-        return location
+        for extension in ("parquet", "csv"):
+            location = self.folder / f"{table.name}.{extension}"
+            if location.exists():
+                return location
+        raise MissingInputError(f"Input table {table.name} is missing from {self.folder}")
 
     def _read_as_stored(self, table: Table) -> DataFrame:
-        return self.spark.read.parquet(self.locate(table).path)
+        location = self.locate(table)
+        if location.path.endswith(".parquet"):
+            return self.spark.read.parquet(location.path)
+        return read_text_table(location)
