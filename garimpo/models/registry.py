@@ -116,14 +116,16 @@ def sector_from_name(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     )
     names = registry.companies.select("cnpj_basico", "razao_social").distinct()
     words = r"regexp_extract_all(upper(concat_ws(' ', razao_social, nome_fantasia)), r'\pL+', 0)"
-    rows, seen = ScratchTable(spark).append_measured(
+    known_section = "IF(held_out, NULL, secao_cnae)"
+    rows, (seen, examples) = ScratchTable(spark).append_measured(
         lookup(offices, names, "cnpj_basico", "inner").select(
             "cnpj",
             section_letter("cnae_fiscal").alias("secao_cnae"),
             F.expr(f"{IS_HELD_OUT} AS held_out"),
-            F.expr(f"array_distinct({words}) AS words"),
+            # Every name also has the empty word, so that the vocabulary is never empty.
+            F.expr(f"array_union({words}, array('')) AS words"),
         ),
-        "sort_array(collect_set(IF(held_out, NULL, secao_cnae)))",
+        f"struct(sort_array(collect_set({known_section})), count({known_section}))",
     )
     known = ["cnpj", "secao_cnae", "held_out"]
     if not seen:
@@ -133,6 +135,8 @@ def sector_from_name(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     training = rows.where("NOT held_out AND secao_cnae IS NOT NULL").selectExpr(
         "words", f"array_position({sections}, secao_cnae) - 1D AS label"
     )
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", minDF=_MIN_NAMES_PER_WORD)
+    vocabulary = CountVectorizer(
+        inputCol="words", outputCol="features", minDF=min(examples, _MIN_NAMES_PER_WORD)
+    )
     model = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(training)
     return model.transform(rows).selectExpr(*known, f"{sections}[int(prediction)] AS predicted")

@@ -36,10 +36,10 @@ def snapshot_entries(establishments: DataFrame) -> DataFrame:
     )
 
 
-def change_entries(changes: DataFrame) -> DataFrame:
-    """The changes that have a time and a known operation, as entries."""
+def change_entries(changes: DataFrame, *kept: str) -> DataFrame:
+    """The changes that have a time and a known operation, as entries with the ``kept`` columns."""
     valid = changes.where(IS_VALID_CHANGE)
-    return valid.selectExpr(*STATE_COLUMNS, *CHANGE_ORDER, "operacao = 'D' AS deleted")
+    return valid.selectExpr(*STATE_COLUMNS, *CHANGE_ORDER, "operacao = 'D' AS deleted", *kept)
 
 
 def rejected_changes(changes: DataFrame) -> DataFrame:

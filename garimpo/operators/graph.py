@@ -9,89 +9,136 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.operators.keyed import lookup
+from garimpo.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
 from garimpo.sources.scratch import ScratchTable, materialize, materialize_counted
 
+# A vertex follows its chosen neighbour's own choice this many times. Under a random order, longer
+# runs of ever better neighbours are rare.
+_JUMPS = 2
+
+# Strides are doubled only while that takes no more than this many rows per edge of the graph.
+_MAX_STRIDE_GROWTH = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component`` for the ends of undirected edges ``a``-``b``, loops aside.
 
     A component is named after an arbitrary member. In each pass every vertex merges into the
     neighbour that ranks first in a fresh random order. That shrinks any graph, even one long chain,
-    by a constant factor, so all passes together cost a few times the first.
+    by a constant factor, so all passes together cost little more than the first.
     """
     merges = []
     edges, remaining = materialize_counted(_simple(edges))
     while remaining or not merges:
-        merge = materialize(_merge_targets(edges, seed=len(merges)))
-        merges.append(merge)
+        merge = materialize(_merge_targets(edges, remaining, seed=len(merges)))
+        merges.append((merge, 2 * remaining))
         for end in "ab":
             edges = edges.join(merge.toDF(end, f"merged_{end}"), end)
         edges = _simple(edges.selectExpr("merged_a AS a", "merged_b AS b"))
         edges, remaining = materialize_counted(edges)
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = merge.join(components.toDF("component", "final"), "component", "left")
-        components = components.selectExpr("vertex", "coalesce(final, component) AS component")
+    components, vertices = merges.pop()
+    for merge, more_vertices in reversed(merges):
+        later = broadcast_if_few(components.toDF("component", "final"), vertices)
+        components = merge.join(later, "component", "left").selectExpr(
+            "vertex", "coalesce(final, component) AS component"
+        )
+        vertices = more_vertices
     return components
 
 
-def descendants(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
+def descendants(edges: DataFrame, first_steps: DataFrame, plain_depth: int = 12) -> DataFrame:
     """``ancestor``, ``vertex`` and shortest ``depth`` along directed edges ``parent``-``child``.
 
-    ``first_steps`` holds all edges out of the ancestors of interest. Both inputs are distinct and
+    ``first_steps`` holds all edges out of the ancestors of interest. ``edges`` are distinct and
     stored. Cycles are allowed; a vertex is never its own descendant.
+
+    The search goes level by level, which does no more work than the result needs. Chains deeper
+    than ``plain_depth`` are crossed in strides that double, as long as strides stay few.
     """
     found = ScratchTable(edges.sparkSession)
-    frontier, size = found.append_measured(
-        first_steps.selectExpr("parent AS ancestor", "child AS vertex", "1 AS depth")
+    _, deepest = found.append_measured(
+        first_steps.selectExpr("parent AS ancestor", "child AS vertex", "1 AS depth"), "max(depth)"
     )
-    steps = edges.selectExpr("parent AS vertex", "child")
-    while size:
+    strides, stride, searched = edges.select("parent", "child"), 1, 1
+    while deepest == searched:
+        if searched > plain_depth and _doubled_size(strides) <= _MAX_STRIDE_GROWTH * edges.count():
+            strides, stride = materialize(_doubled(strides)), 2 * stride
+        known = found.rows()
         reached = (
-            frontier.join(steps, "vertex")
+            known.where(f"depth > {searched - stride}")
+            .join(strides.withColumnRenamed("parent", "vertex"), "vertex")
             .where("child <> ancestor")
-            .selectExpr("ancestor", "child AS vertex", "depth + 1 AS depth")
-            .distinct()
-        )
-        frontier, size = found.append_measured(
-            reached.join(found.rows(), ["ancestor", "vertex"], "anti")
+            .groupBy("ancestor", F.expr("child AS vertex"))
+            .agg(F.expr(f"min(depth) + {stride} AS depth"))
         )
+        fresh = reached.join(known, ["ancestor", "vertex"], "anti")
+        _, deepest = found.append_measured(fresh, "max(depth)")
+        searched += stride
     return found.rows()
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``vertex``, ``distance`` and smallest nearest ``source`` for all that a source reaches.
 
-    Two vertices are one step apart if they share a ``hub`` in the stored ``memberships``. The
-    search passes through the hub, so its members are never paired with each other.
+    Two vertices are one step apart if they share a ``hub`` in ``memberships``. The search passes
+    through the hub, so its members are never paired with each other.
     """
+    memberships, total = materialize_counted(memberships)
+    # Either way Spark knows the size of a level's hubs, and need not shuffle all memberships.
+    sized = F.broadcast if total <= MAX_BROADCAST_ROWS else materialize
+    nearest = F.expr("min(route) AS route")
+
     found = ScratchTable(memberships.sparkSession)
     frontier, size = found.append_measured(
-        sources.selectExpr("vertex", "vertex AS source", "0 AS distance")
+        sources.selectExpr("vertex", "struct(0 AS distance, vertex AS source) AS route")
     )
-    before, distance = frontier, 0
-    nearest = F.min("source").alias("source")
+    before = frontier
     while size:
-        distance += 1
-        hubs = memberships.join(frontier, "vertex").groupBy("hub").agg(nearest)
-        reached = lookup(memberships, hubs, "hub", "inner").groupBy("vertex").agg(nearest)
+        hubs = sized(memberships.join(frontier, "vertex").groupBy("hub").agg(nearest))
+        offers = memberships.join(hubs, "hub").selectExpr(
+            "vertex", "struct(route.distance + 1 AS distance, route.source) AS route", "true AS new"
+        )
         # Links go both ways, so whatever was reached earlier lies in the last two levels.
-        fresh = reached.join(frontier.union(before), "vertex", "anti")
+        fresh = (
+            offers.union(frontier.union(before).selectExpr("*", "false"))
+            .groupBy("vertex")
+            .agg(nearest, F.expr("bool_and(new) AS new"))
+        )
         before = frontier
-        frontier, size = found.append_measured(fresh.withColumn("distance", F.lit(distance)))
-    return found.rows()
+        frontier, size = found.append_measured(fresh.where("new").drop("new"))
+    return found.rows().select("vertex", "route.*")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    leader = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    return (
+def _merge_targets(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
+    # The seed is text, which keeps it out of the generated code, so all passes share that code.
+    leader = f"IF(xxhash64('{seed}', a) < xxhash64('{seed}', b), a, b)"
+    choices = (
         edges.selectExpr("explode(array(a, b)) AS vertex", f"{leader} AS leader")
         .groupBy("vertex")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS component"))
+        .agg(F.expr(f"min_by(leader, xxhash64('{seed}', leader)) AS component"))
+    )
+    onward = broadcast_if_few(choices.toDF("component", "further"), 2 * edge_count)
+    for _ in range(_JUMPS):
+        choices = lookup(choices, onward, "component").selectExpr("vertex", "further AS component")
+    return choices
+
+
+def _doubled(strides: DataFrame) -> DataFrame:
+    two = strides.toDF("parent", "via").join(strides.toDF("via", "child"), "via")
+    return two.where("parent <> child").drop("via").distinct()
+
+
+def _doubled_size(strides: DataFrame) -> float:
+    """The rows that ``_doubled`` would join, counted from the degrees without making them."""
+    return (
+        strides.selectExpr("stack(2, parent, true, child, false) AS (via, leaves)")
+        .groupBy("via")
+        .agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS through"))
+        .selectExpr("coalesce(sum(through), 0)")
+        .first()[0]
     )

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.sql import quoted
 
+# Narrow rows, such as keys, of which a hash table fits in roughly 100 MB on every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow rows if their counted bound allows it; otherwise leave the join to Spark."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:

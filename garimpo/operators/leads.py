@@ -57,4 +57,4 @@ def best_rows(scored: DataFrame) -> DataFrame:
 
 def qualify(scored: DataFrame, rules: Rules) -> DataFrame:
     """The lead list: the best row of every company that reaches the cut, with its value."""
-    return with_value(best_rows(scored).where(f"score >= {rules.lead_cut:d}"), rules)
+    return with_value(best_rows(scored.where(f"score >= {rules.lead_cut:d}")), rules)

@@ -42,6 +42,15 @@ def number_rows(
     return Sequences.of(rows, within, order).with_running_count("true", name).rows()
 
 
+def ready_to_sort(rows: DataFrame) -> DataFrame:
+    """Prepare costly rows for a sort or range partitioning, which reads its input twice.
+
+    With a shuffle in between, sampling the range bounds rereads shuffle files instead of repeating
+    the joins and rules that made the rows.
+    """
+    return rows.hint("rebalance")
+
+
 def has_hot_key(rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY) -> bool:
     """Whether some value of ``key`` has too many rows for a plain window."""
     return not rows.groupBy(key).count().where(f"count > {max_rows}").isEmpty()
@@ -65,7 +74,7 @@ class Sequences:
     ) -> Sequences:
         """Order ``rows``. Slicing can be turned off once ``has_hot_key`` has ruled out skew."""
         if sliced:
-            ranges = rows.repartitionByRange(*map(F.expr, (*keys, *order)))
+            ranges = ready_to_sort(rows).repartitionByRange(*map(F.expr, (*keys, *order)))
             # Range bounds come from a sample, so the slices are stored before anything uses them.
             rows = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
         return cls(rows, tuple(keys), tuple(order), sliced)

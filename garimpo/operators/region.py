@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.parsing import unpadded_code
 from garimpo.operators.keyed import first_per_key
+from garimpo.sources.metadata import stored_bytes
 
 OTHER_MUNICIPALITY = "OUTROS"
 
-# Four-digit codes allow 10,000 municipalities. A longer list is joined like any other table.
-MAX_LISTED_CODES = 10_000
+# Ample for all 10,000 four-digit codes. A larger table is joined like any other.
+MAX_REGION_BYTES = 2**20
 
 
 class Region:
     """The municipalities of the market: one row per tax-office code ``rf``."""
 
-    def __init__(self, municipalities: DataFrame, max_listed_codes: int = MAX_LISTED_CODES):
+    def __init__(self, municipalities: DataFrame):
         self.municipalities = municipalities
-        self._max_listed_codes = max_listed_codes
+        self._is_small = stored_bytes(municipalities) <= MAX_REGION_BYTES
 
     @cached_property
     def codes(self) -> list[str] | None:
         """All codes, for a filter that reaches the scan; none if there are too many to list."""
-        rows = self.municipalities.select("rf").take(self._max_listed_codes + 1)
-        return sorted(row.rf for row in rows) if len(rows) <= self._max_listed_codes else None
+        if not self._is_small:
+            return None
+        return sorted(row.rf for row in self.municipalities.select("rf").collect())
 
     def named(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``municipio_nome`` where ``municipio`` is exactly a code of the region.
@@ -58,5 +60,5 @@ class Region:
         )
 
     def join_side(self, per_municipality: DataFrame) -> DataFrame:
-        """Broadcast a table of one row per municipality, once the region is counted as small."""
-        return per_municipality if self.codes is None else F.broadcast(per_municipality)
+        """Broadcast a table of one row per municipality, if the region table is small."""
+        return F.broadcast(per_municipality) if self._is_small else per_municipality

@@ -5,13 +5,19 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from garimpo.operators import cleaning, extraction, leads, sizing
+from garimpo.operators.keyed import MAX_BROADCAST_ROWS
 from garimpo.operators.region import Region
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
+from garimpo.sources.metadata import stored_bytes
 from garimpo.sources.registry import Registry
 
+# From this size on, a table repays a small extra job that narrows its scan or its shuffle.
+LARGE_TABLE_BYTES = 128 * 2**20
+
 
 class Funnel:
     """Registry, extract, prepared companies, scored companies, leads.
@@ -29,10 +35,29 @@ class Funnel:
         """The target municipalities."""
         return Region(self.registry.municipalities)
 
+    @cached_property
+    def head_offices(self) -> DataFrame:
+        """The region's active head offices, with ``municipio_nome``."""
+        establishments = self.registry.establishments
+        if stored_bytes(establishments) >= LARGE_TABLE_BYTES:
+            establishments = self.registry.establishments_in(self.region.codes)
+        return self.region.named(establishments.where(extraction.IS_ACTIVE_HEAD_OFFICE))
+
     @cached_property
     def extracted(self) -> DataFrame:
-        """The region's active head offices with company attributes, values as in the registry."""
-        return self.extract(self.region.named(self.registry.establishments_in(self.region.codes)))
+        """The region's active head offices with company attributes, values as in the registry.
+
+        A region is usually a sliver of the country. If its offices are counted as few, their roots
+        filter companies and partners where they are read, and the rest of the country is never
+        shuffled. Otherwise the three tables meet in one shuffle by company.
+        """
+        offices = self.head_offices
+        companies, partners = self.registry.companies, self.registry.partners
+        if stored_bytes(companies) >= LARGE_TABLE_BYTES and offices.count() <= MAX_BROADCAST_ROWS:
+            roots = F.broadcast(offices.select("cnpj_basico"))
+            companies = companies.join(roots, "cnpj_basico", "semi")
+            partners = partners.join(roots, "cnpj_basico", "semi")
+        return extraction.extract(offices, companies, partners, self.rules)
 
     @cached_property
     def sector_counts(self) -> DataFrame:

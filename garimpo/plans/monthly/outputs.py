@@ -80,7 +80,8 @@ REPORT = Output("validation", "validation_report", text_schema(_FINDINGS, **_TYP
 
 DASHBOARD_STORE = "dashboard_store"
 AGGREGATE_STORE = "aggregate_store"
-DASHBOARD_TABLES = (LEADS.name, MARKET.name, RANKING.name, SCORES.name)
+DASHBOARD_FILES = (LEADS, MARKET, RANKING, SCORES)
+DASHBOARD_TABLES = tuple(output.name for output in DASHBOARD_FILES)
 
 # The files without which a run counts as incomplete.
 REQUIRED_OUTPUTS = (EXTRACT, SEGMENTED, CLEAN_SECTORS, LEADS, MARKET, RANKING)

@@ -40,31 +40,38 @@ def refresh(
 ) -> dict[str, str]:
     """Run the stages in order, and return for each whether it was ``done`` or ``skipped``.
 
-    Every finished stage is recorded in the run folder with a fingerprint of the rules, the
-    registry and its own files. With ``resume``, stages are skipped for as long as those still
-    match; from the first that does not, all run again.
+    Every finished stage is recorded in the run folder with a fingerprint of what it stored. With
+    ``resume``, and the same rules and registry as before, stages are skipped for as long as their
+    outputs still match; from the first that does not, all run again.
     """
     progress = Journal(run.root / "_progress")
-    recorded = progress.state if resume else {}
-    finished: dict[str, list[str | None]] = {}
+    inputs = _inputs_fingerprint(funnel)
+    same_inputs = progress.state.get("inputs") == inputs
+    recorded = progress.state["finished"] if resume and same_inputs else {}
+    finished: dict[str, list] = {}
     statuses = {stage.name: "not_run" for stage in stages}
+
+    def record() -> None:
+        state = {"inputs": inputs, "finished": dict(finished)}
+        if progress.state != state:
+            progress.record(state)
+
     for stage in stages:
-        if stage.name in recorded and recorded[stage.name] == _fingerprint(stage, funnel, run):
+        if stage.name in recorded and recorded[stage.name] == _outputs_fingerprint(stage, run):
             finished[stage.name] = recorded[stage.name]
             statuses[stage.name] = "skipped"
         else:
+            # Withdraw the marks of this and all later stages before their files are touched.
             recorded = {}
-            if progress.state != finished:
-                # Withdraw the marks of this and later stages before their files are touched.
-                progress.record(dict(finished))
+            record()
             try:
                 stage.run(funnel, run)
             except Exception as error:
                 statuses[stage.name] = "failed"
                 raise StageFailedError(stage.name, error, statuses) from error
-            finished[stage.name] = _fingerprint(stage, funnel, run)
-            progress.record(dict(finished))
+            finished[stage.name] = _outputs_fingerprint(stage, run)
             statuses[stage.name] = "done"
+            record()
         log.info("Stage %s: %s", stage.name, statuses[stage.name])
     return statuses
 
@@ -116,13 +123,13 @@ def refresh_restart(
     )
 
 
-def _fingerprint(stage: Stage, funnel: Funnel, run: RunFolder) -> list[str | None]:
-    tables = map(funnel.registry.locate, _SNAPSHOT)
-    return [
-        repr(funnel.rules),
-        *(f"{table}:{table.fingerprint()}" for table in tables),
-        *(run.export(output).fingerprint() for output in stage.stores),
-    ]
+def _inputs_fingerprint(funnel: Funnel) -> list:
+    return [repr(funnel.rules), *map(funnel.registry.fingerprint, _SNAPSHOT)]
+
+
+def _outputs_fingerprint(stage: Stage, run: RunFolder) -> list:
+    files = [run.export(output).fingerprint() for output in stage.stores]
+    return [*files, run.store().version] if stage.publishes else files
 
 
 def _content(store: str, name: str, rows: DataFrame) -> DataFrame:

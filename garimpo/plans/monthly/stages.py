@@ -104,7 +104,8 @@ def store_prepared(extracted: DataFrame, run: RunFolder, rules: Rules) -> Cleani
 def store_leads(lead_list: DataFrame, run: RunFolder) -> DataFrame:
     """Store the lead list with the highest scores first, and return it as stored."""
     # The root is part of the sort key so that one common score can span many part files.
-    return run.replace(outputs.LEADS, lead_list.orderBy(F.desc("score"), "cnpj_basico"))
+    ordered = lead_list.orderBy(F.desc("score"), "cnpj_basico")
+    return run.replace(outputs.LEADS, ordered)
 
 
 def store_ranked(ranked: DataFrame, output: Output, run: RunFolder) -> None:
@@ -138,17 +139,18 @@ def publish(scored: DataFrame, sectors: DataFrame, run: RunFolder, rules: Rules)
 
 
 class Stage(NamedTuple):
-    """A step of the refresh and the files it stores, its main output first."""
+    """A step of the refresh: the files it stores, main output first, and whether it publishes."""
 
     name: str
     run: Callable[[Funnel, RunFolder], object]
     stores: tuple[Output, ...]
+    publishes: bool = False
 
 
 STAGES = (
     Stage("extract", extract, (outputs.EXTRACT,)),
     Stage("sectors", count_sectors, (outputs.SECTOR_COUNTS,)),
     Stage("prepare", prepare, (outputs.SEGMENTED, outputs.CLEAN_SECTORS)),
-    Stage("score", score, (outputs.LEADS, outputs.SCORES, outputs.MARKET, outputs.RANKING)),
+    Stage("score", score, outputs.DASHBOARD_FILES, publishes=True),
     Stage("validate", validate, (outputs.REPORT,)),
 )

@@ -22,8 +22,9 @@ def economic_groups(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     Sales can then treat a group as one account. It is named after its smallest root, and a company
     without links is a group of its own.
     """
-    links = CompanyLinks(Registry(spark, data_dir))
-    return links.roots.join(_linked_groups(links), "cnpj_basico", "left").selectExpr(
+    registry = Registry(spark, data_dir)
+    roots = registry.companies.select("cnpj_basico").distinct()
+    return roots.join(_linked_groups(registry), "cnpj_basico", "left").selectExpr(
         "cnpj_basico",
         "coalesce(group_id, cnpj_basico) AS group_id",
         "coalesce(group_size, 1) AS group_size",
@@ -44,7 +45,7 @@ def group_market_value(
     )
     return (
         funnel.leads("municipio")
-        .join(_linked_groups(CompanyLinks(funnel.registry)), "cnpj_basico")
+        .join(_linked_groups(funnel.registry), "cnpj_basico")
         .groupBy("group_id", "group_size")
         .agg(*totals)
         .where("leads > 1")
@@ -59,7 +60,7 @@ def referral_distance(
     The path may lead through any company. Both columns are null if no customer can be reached.
     """
     funnel = Funnel(spark, data_dir, rules)
-    memberships = materialize(CompanyLinks(funnel.registry).memberships())
+    memberships = CompanyLinks(funnel.registry).memberships()
     customers = contacts.customers(funnel.registry.contacts).toDF("vertex")
     routes = graph.nearest_sources(memberships, customers).selectExpr(
         "vertex AS cnpj_basico", "distance", "source AS customer"
@@ -68,9 +69,9 @@ def referral_distance(
     return leads.join(routes, "cnpj_basico", "left").where("distance IS DISTINCT FROM 0")
 
 
-def _linked_groups(links: CompanyLinks) -> DataFrame:
+def _linked_groups(registry: Registry) -> DataFrame:
     """``group_id`` and ``group_size`` of every company that has at least one link."""
-    members = materialize(graph.connected_components(links.spanning_edges()))
+    members = materialize(graph.connected_components(CompanyLinks(registry).spanning_edges()))
     groups = members.groupBy("component").agg(
         *exprs("min(vertex) AS group_id", "count(*) AS group_size")
     )

@@ -19,16 +19,13 @@ class CompanyLinks:
     """Two registered companies are linked if one owns the other or if they share a person."""
 
     def __init__(self, registry: Registry):
-        self._registry = registry
-
-    @cached_property
-    def roots(self) -> DataFrame:
-        """The distinct ``cnpj_basico`` of the registered companies."""
-        return self._registry.companies.select("cnpj_basico").distinct()
+        self._companies, self._partners = registry.companies, registry.partners
 
     def ownership(self) -> DataFrame:
         """The distinct pairs of an owner, ``parent``, and a company that it holds, ``child``."""
-        holdings = self._registered(self._registered(shareholdings(self._registry.partners)), "owner")
+        holdings = shareholdings(self._partners)
+        for end in ("cnpj_basico", "owner"):
+            holdings = holdings.join(self._unregistered.toDF(end), end, "anti")
         return holdings.selectExpr("owner AS parent", "cnpj_basico AS child").distinct()
 
     def spanning_edges(self) -> DataFrame:
@@ -44,22 +41,37 @@ class CompanyLinks:
 
         A hub is a person with several companies, or one holding with the companies at its ends.
         """
-        people = self._shared_seats().selectExpr("string(person_id) AS hub", "cnpj_basico AS vertex")
+        people = self._shared_seats().selectExpr(
+            "concat(length(masked_number), ':', masked_number, name) AS hub", "cnpj_basico AS vertex"
+        )
         holdings = self.ownership().selectExpr(
-            "concat(parent, '>', child)", "explode(array(parent, child))"
+            "concat('>', parent, child)", "explode(array(parent, child))"
         )
-        return people.union(holdings)
+        return people.distinct().union(holdings)
 
     def _shared_seats(self) -> DataFrame:
-        """The companies of persons who have several, with ``person_id`` and the first company."""
-        seats = materialize(self._registered(persons(self._registry.partners)))
-        people = materialize(
+        """The seats of persons with several companies; ``anchor`` is the first of those."""
+        seats = persons(self._partners).join(self._unregistered, "cnpj_basico", "anti")
+        people = (
             seats.groupBy(*_PERSON)
             .agg(F.expr("min(cnpj_basico) AS anchor"), F.expr("max(cnpj_basico) AS last"))
             .where("anchor < last")
-            .selectExpr(*_PERSON, "anchor", "monotonically_increasing_id() AS person_id")
         )
-        return seats.join(people, _PERSON)
+        return lookup(seats, people, _PERSON, "inner")
 
-    def _registered(self, rows: DataFrame, column: str = "cnpj_basico") -> DataFrame:
-        return lookup(rows, self.roots.toDF(column), column, "semi")
+    @cached_property
+    def _unregistered(self) -> DataFrame:
+        """The roots that partner rows name but the company table lacks.
+
+        They are normally few. Removing them then costs no shuffle, where keeping the registered
+        ones would cost one for every kind of link.
+        """
+        return materialize(
+            self._companies.selectExpr("cnpj_basico", "true AS registered")
+            .union(self._partners.selectExpr("cnpj_basico", "false"))
+            .union(shareholdings(self._partners).selectExpr("owner", "false"))
+            .groupBy("cnpj_basico")
+            .agg(F.expr("bool_or(registered) AS registered"))
+            .where("NOT registered")
+            .drop("registered")
+        )

@@ -75,11 +75,7 @@ def monthly_active_snapshots(
     establishment's state at all cutoffs, so the registry is shuffled once and not once per month.
     """
     funnel = Funnel(spark, data_dir, rules)
-    region, registry = funnel.region, funnel.registry
     cutoffs = month_starts(rules.as_of, months)
-
-    counted = registry.establishments_in(region.codes).where(IS_ACTIVE_HEAD_OFFICE)
-    entries = changes.snapshot_entries(counted).unionByName(changes.change_entries(registry.changes))
     place = f"IF(NOT deleted AND {IS_ACTIVE_HEAD_OFFICE}, municipio, NULL) AS place"
     places = ", ".join(
         f"""{literal(cutoff)}, (max(entry) FILTER (
@@ -87,7 +83,8 @@ def monthly_active_snapshots(
         for cutoff in cutoffs
     )
     counts = (
-        entries.selectExpr("cnpj", f"struct({', '.join(changes.CHANGE_ORDER)}, {place}) AS entry")
+        _regional_entries(funnel)
+        .selectExpr("cnpj", f"struct({', '.join(changes.CHANGE_ORDER)}, {place}) AS entry")
         .groupBy("cnpj")
         .agg(F.expr(f"map({places}) AS places"))
         .selectExpr("explode(places) AS (cutoff, rf)")
@@ -95,8 +92,9 @@ def monthly_active_snapshots(
         .agg(F.expr("count(*) AS active_head_offices"))
     )
     month_before = "lag(active_head_offices) OVER (PARTITION BY rf ORDER BY cutoff)"
+    every_cutoff = f"explode(array({literals(cutoffs)})) AS cutoff"
     return (
-        region.municipalities.selectExpr("*", f"explode(array({literals(cutoffs)})) AS cutoff")
+        funnel.region.municipalities.selectExpr("*", every_cutoff)
         .join(counts, ["rf", "cutoff"], "left")
         .select("rf", "municipio_nome", "cutoff", "active_head_offices")
         .fillna(0)
@@ -115,13 +113,8 @@ def lead_changes(
     The later list is made from the snapshot with all changes applied, and with ages taken then.
     """
     before = Funnel(spark, data_dir, rules)
-    registry = before.registry
-    # A snapshot row that the extraction would skip matters even less once it has been changed.
-    counted = registry.establishments_in(before.region.codes).where(IS_ACTIVE_HEAD_OFFICE)
-    entries = changes.snapshot_entries(counted).unionByName(changes.change_entries(registry.changes))
-    after = before.over(
-        changes.existing(changes.last_entries(entries)), replace(rules, as_of=next_refresh)
-    )
+    updated = changes.existing(changes.last_entries(_regional_entries(before)))
+    after = before.over(updated, replace(rules, as_of=next_refresh))
 
     def listed(funnel: Funnel, when: str) -> DataFrame:
         return funnel.leads("municipio_nome").selectExpr(
@@ -147,3 +140,12 @@ def lead_changes(
             "coalesce(ltv_after, 0) - coalesce(ltv_before, 0) AS ltv_delta",
         )
     )
+
+
+def _regional_entries(funnel: Funnel) -> DataFrame:
+    """The region's active head offices in the snapshot, and all changes in the country.
+
+    A change carries the whole state, so the snapshot row of an office that moves in is not needed.
+    """
+    snapshot = changes.snapshot_entries(funnel.head_offices)
+    return snapshot.unionByName(changes.change_entries(funnel.registry.changes))

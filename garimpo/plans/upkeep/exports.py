@@ -63,13 +63,12 @@ class StateFolders:
         return rows.drop(self._FOLDER)
 
     def _write(self, establishments: DataFrame, overwrite: str) -> None:
-        # The id in the sort key lets one large state or municipality spread over many files.
-        layout = (self._FOLDER, "municipio", "cnpj")
         (
             establishments.distinct()
             .withColumn(self._FOLDER, F.expr(self._folder_of("uf")))
-            .repartitionByRange(*layout)
-            .sortWithinPartitions(*layout)
+            # Rebalancing gathers each state, but splits a large one into files of the usual size.
+            .hint("rebalance", self._FOLDER)
+            .sortWithinPartitions(self._FOLDER, "municipio")
             .write.option("partitionOverwriteMode", overwrite)
             .parquet(self.location.path, mode="overwrite", partitionBy=self._FOLDER)
         )

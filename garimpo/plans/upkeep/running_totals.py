@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo.functions.dates import month_starts, utc_date, utc_midnight
+from garimpo.functions.dates import utc_date
+from garimpo.functions.sql import literal
 from garimpo.operators import changes, extraction, sizing
+from garimpo.operators.keyed import broadcast_if_few
 from garimpo.operators.leads import SOURCE_ID, prepare_and_score, with_source_id
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
-from garimpo.sources.scratch import output_folder
+from garimpo.sources.scratch import materialize, materialize_counted, output_folder
 from garimpo.sources.store import Commit, Delivery, TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -45,52 +47,56 @@ class RunningTotals:
     ):
         self._store, self._table, self._funnel = store, table, funnel
         self._keys, self._sums, self._measure, self._finish = keys, sums, measure, finish
-        self._ledger, self._profile_table = f"{table}_ledger", f"{table}_companies"
+        self._ledger, self._profiles = f"{table}_ledger", f"{table}_companies"
         if table not in store:
             self._start()
 
     def apply(self, delivered: DataFrame, commit: Commit) -> None:
         """Take in a delivery of changes. Changes that were applied before have no effect."""
-        entries = changes.change_entries(delivered)
-        recorded = commit.read(self._ledger).join(entries, "cnpj", "semi")
-        # A change that contributes nothing must still supersede the entry before it.
-        candidates = self._contributions(entries, self._profiles).union(self._ledger_rows(entries))
+        self.post(*materialize_counted(self.assess(delivered)), commit)
+
+    def assess(self, delivered: DataFrame, *kept: str) -> DataFrame:
+        """A ledger row for each valid change, with the ``kept`` columns.
+
+        This does not depend on the ledger, so a backlog of deliveries can be assessed in one go.
+        """
+        entries = changes.change_entries(delivered, *kept)
+        # A change that contributes nothing must still supersede the entry before it. So each gets
+        # an empty row, which its contribution outranks if it has one.
+        contributions = self._contributions(entries, self._store.read(self._profiles), kept)
+        return contributions.union(_ledger_rows(entries, "NULL", kept))
+
+    def post(self, assessed: DataFrame, at_most: int, commit: Commit) -> None:
+        """Book assessed rows of ``at_most`` so many establishments, where they are the newest."""
+        touched = broadcast_if_few(assessed.select("cnpj").distinct(), at_most)
+        recorded = commit.read(self._ledger).join(touched, "cnpj", "semi")
         steps = (
             recorded.selectExpr("cnpj", "entry", "entry AS superseded")
-            .union(candidates)
+            .union(assessed.selectExpr("cnpj", "entry", "superseded"))
             .groupBy("cnpj")
             .agg(F.expr("max(entry) AS entry"), F.expr("max(superseded) AS superseded"))
             .where("entry IS DISTINCT FROM superseded")
         )
-        self._post(commit, steps)
+        self._book(steps, commit)
 
     def _start(self) -> None:
         funnel, registry = self._funnel, self._funnel.registry
         profiles = extraction.company_profiles(registry.companies, registry.partners, funnel.rules)
-        snapshot = changes.snapshot_entries(registry.establishments_in(funnel.region.codes))
+        snapshot = changes.snapshot_entries(funnel.head_offices)
         with self._store.commit() as commit:
-            profiles = commit.replace(self._profile_table, profiles)
-            self._post(commit, self._contributions(snapshot.distinct(), profiles))
+            profiles = commit.replace(self._profiles, profiles)
+            self._book(self._contributions(snapshot, profiles).distinct(), commit)
 
-    @cached_property
-    def _profiles(self) -> DataFrame:
-        return self._store.read(self._profile_table)
-
-    def _contributions(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+    def _contributions(
+        self, entries: DataFrame, profiles: DataFrame, kept: Sequence[str] = ()
+    ) -> DataFrame:
         """Ledger rows for the entries that the extraction keeps."""
         regional = self._funnel.region.named(entries.where("NOT deleted"))
         measured = self._measure(extraction.join_head_offices(regional, profiles))
         share = (*self._keys, *(f"copies * {name} AS {name}" for name in self._sums))
-        return self._ledger_rows(measured, f"struct({', '.join(share)})")
-
-    @staticmethod
-    def _ledger_rows(entries: DataFrame, share: str = "NULL") -> DataFrame:
-        entry = f"struct({', '.join(changes.CHANGE_ORDER)}, {share} AS share)"
-        return entries.selectExpr(
-            "cnpj", f"{entry} AS entry", f"IF(false, {entry}, NULL) AS superseded"
-        )
+        return _ledger_rows(measured, f"struct({', '.join(share)})", kept)
 
-    def _post(self, commit: Commit, steps: DataFrame) -> None:
+    def _book(self, steps: DataFrame, commit: Commit) -> None:
         """Append ``steps`` to the ledger and move the totals by their difference."""
         differences = (
             commit.append(self._ledger, steps)
@@ -144,13 +150,26 @@ def tam_incremental_update(
     funnel = Funnel(spark, data_dir, rules)
     store = TableStore(output_folder(spark, out_dir, "market"))
     market = running_market(store, funnel)
-    feed = funnel.registry.changes
-    months = feed.groupBy(F.trunc(utc_date("recebido_em"), "month")).count()
-    for month, rows in sorted(months.collect()):
-        delivery = Delivery(f"{MARKET_TABLE}/{month:%Y-%m}", rows)
-        if store.includes(delivery):
-            continue
-        start, end = map(utc_midnight, month_starts(month, 2))
-        with store.commit(delivery) as commit:
-            market.apply(feed.where(f"recebido_em >= {start} AND recebido_em < {end}"), commit)
+    feed = funnel.registry.changes.withColumn("month", F.trunc(utc_date("recebido_em"), "month"))
+    deliveries = {
+        month: Delivery(f"{MARKET_TABLE}/{month:%Y-%m}", rows)
+        for month, rows in sorted(feed.groupBy("month").count().collect())
+    }
+    due = [month for month, delivery in deliveries.items() if not store.includes(delivery)]
+    if due:
+        # Sorted by month, so that each delivery skips the Parquet pages of the others.
+        backlog = market.assess(feed.where(F.col("month").isin(due)), "month")
+        backlog = materialize(backlog.sortWithinPartitions("month"))
+        for month in due:
+            arrivals = backlog.where(f"month = {literal(month)}")
+            with store.commit(deliveries[month]) as commit:
+                market.post(arrivals, deliveries[month].number, commit)
     return store.read(MARKET_TABLE).drop("score_sum")
+
+
+def _ledger_rows(entries: DataFrame, share: str, kept: Sequence[str]) -> DataFrame:
+    """An establishment, its ``entry`` with the share it contributes, and no ``superseded`` one."""
+    entry = f"struct({', '.join(changes.CHANGE_ORDER)}, {share} AS share)"
+    return entries.selectExpr(
+        "cnpj", f"{entry} AS entry", f"IF(false, {entry}, NULL) AS superseded", *kept
+    )

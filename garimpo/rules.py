@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
 from garimpo.errors import ConfigurationError
@@ -14,6 +14,19 @@ LOW_TICKET = "Low Ticket"
 INACTIVE = "Inativa"
 
 
+def _require_declared_types(settings: Rules | ScoreWeights) -> None:
+    """Refuse values of another kind than the default, such as a code given as a number."""
+
+    def fits(value: object, example: object) -> bool:
+        if isinstance(example, tuple):
+            return isinstance(value, tuple) and all(fits(item, example[0]) for item in value)
+        return isinstance(value, (int, float) if isinstance(example, float) else type(example))
+
+    for field in fields(settings):
+        if not fits(getattr(settings, field.name), field.default):
+            raise ConfigurationError(f"{field.name} needs a value like {field.default!r}")
+
+
 @dataclass(frozen=True)
 class ScoreWeights:
     """Points earned for each of the five propensity criteria."""
@@ -24,6 +37,9 @@ class ScoreWeights:
     partners: int = 15
     high_ticket: int = 10
 
+    def __post_init__(self) -> None:
+        _require_declared_types(self)
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -43,11 +59,11 @@ class Rules:
     # A company is High Ticket by its size class, or by its legal form together with its capital.
     high_ticket_sizes: tuple[str, ...] = ("5",)
     high_ticket_forms: tuple[str, ...] = ("2054", "2062")
-    high_ticket_capital: float = 500_000
+    high_ticket_capital: float = 500_000.0
 
     weights: ScoreWeights = ScoreWeights()
     sections_of_interest: tuple[str, ...] = ("C", "F", "G", "H", "I", "J", "K", "M", "N", "Q")
-    min_years: float = 2
+    min_years: float = 2.0
     min_partners: int = 2
     lead_cut: int = 61
 
@@ -56,7 +72,10 @@ class Rules:
     low_ticket_value: int = 3_600
 
     # Plausible percentage of High Ticket among active companies, both ends included.
-    high_ticket_share: tuple[float, float] = (2, 25)
+    high_ticket_share: tuple[float, float] = (2.0, 25.0)
+
+    def __post_init__(self) -> None:
+        _require_declared_types(self)
 
     @property
     def segment_values(self) -> dict[str, int]:

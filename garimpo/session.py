@@ -11,10 +11,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Several joins and aggregates in a row share one partitioning by company. Left alone, adaptive
-# execution keeps a skewed partition whole rather than give that up; this lets it pay for another
-# shuffle, and only when it has measured the skew.
-PLAN_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+PLAN_DEFAULTS = {
+    # Several joins and aggregates in a row share one partitioning by company. Left alone, adaptive
+    # execution keeps a skewed partition whole rather than give that up; this lets it pay for
+    # another shuffle, and only when it has measured the skew.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side is measured below this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 _OWN_SESSION = {
     "spark.ui.enabled": "false",

@@ -24,6 +24,8 @@ _UNUSED_NULL_MARKER = "\ufdd0\uffff\ufdd0"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset this is NUL, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

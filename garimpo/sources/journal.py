@@ -18,12 +18,12 @@ class Journal:
     def __init__(self, folder: Location):
         self._folder = folder
         newest = folder.last_match("*.json")
-        self._number = int(newest.removesuffix(".json")) if newest else 0
+        self.number = int(newest.removesuffix(".json")) if newest else 0
         self.state: dict[str, Any] = json.loads((folder / newest).read_text()) if newest else {}
 
     def record(self, state: dict[str, Any]) -> None:
         """Make ``state`` the current one, for this and every later process."""
-        entry = self._folder / f"{self._number + 1:012d}.json"
+        entry = self._folder / f"{self.number + 1:012d}.json"
         entry.create_text(json.dumps(state, indent=1))
-        self._number += 1
+        self.number += 1
         self.state = state

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructField, StructType
 
 from garimpo.errors import MissingInputError
 from garimpo.functions.parsing import padded_id
@@ -15,6 +14,7 @@ from garimpo.session import PLAN_DEFAULTS, apply_defaults
 from garimpo.sources import schemas
 from garimpo.sources.csv import read_text_table
 from garimpo.sources.files import Location, PathLike
+from garimpo.sources.metadata import stores_integers
 from garimpo.sources.schemas import Table
 
 MUNICIPALITY_CODE_WIDTH = 4
@@ -93,15 +93,12 @@ class Registry:
         Some registries store the municipality as an integer. The codes are converted rather than
         the column, so that Parquet can skip row groups either way, and the result has text codes.
         """
-        stored = self._read_as_stored(schemas.ESTABLISHMENTS).select("municipio").schema[0].dataType
-        if not isinstance(stored, IntegralType):
-            rows = self.read(schemas.ESTABLISHMENTS)
+        rows = self.read(schemas.ESTABLISHMENTS)
+        in_parquet = _is_parquet(self.locate(schemas.ESTABLISHMENTS))
+        if not (in_parquet and stores_integers(rows, "municipio")):
             return rows if codes is None else rows.where(one_of("municipio", codes))
-        fields = [
-            StructField(field.name, stored) if field.name == "municipio" else field
-            for field in schemas.ESTABLISHMENTS.schema
-        ]
-        rows = self.read(schemas.ESTABLISHMENTS._replace(schema=StructType(fields)))
+        numeric = schemas.text_schema(" ".join(rows.columns), municipio=schemas.BIGINT)
+        rows = self.read(schemas.ESTABLISHMENTS._replace(schema=numeric))
         if codes is not None:
             numbers = [int(code) for code in codes if code.isdecimal()]
             rows = rows.where(one_of("municipio", numbers))
@@ -110,7 +107,7 @@ class Registry:
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema."""
         location = self.locate(table)
-        if location.path.endswith(".parquet"):
+        if _is_parquet(location):
             return self.spark.read.schema(table.schema).parquet(location.path)
         typed = (
             f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
@@ -126,8 +123,20 @@ class Registry:
                 return location
         raise MissingInputError(f"Input table {table.name} is missing from {self.folder}")
 
+    def fingerprint(self, table: Table) -> str | None:
+        """A value that changes when the table is replaced or extended; none if it is missing."""
+        try:
+            location = self.locate(table)
+        except MissingInputError:
+            return None
+        return f"{location}:{location.fingerprint()}"
+
     def _read_as_stored(self, table: Table) -> DataFrame:
         location = self.locate(table)
-        if location.path.endswith(".parquet"):
+        if _is_parquet(location):
             return self.spark.read.parquet(location.path)
         return read_text_table(location)
+
+
+def _is_parquet(location: Location) -> bool:
+    return location.path.endswith(".parquet")

@@ -81,14 +81,19 @@ class TableStore(Tables):
         self._journal = Journal(root / "_commits")
         super().__init__(root, self._journal.state.get("tables", {}))
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._journal.number
+
     @property
     def deliveries(self) -> dict[str, int]:
         """The highest delivery number committed for each source."""
         return self._journal.state.get("deliveries", {})
 
-    def includes(self, delivery: Delivery | None) -> bool:
-        """Whether the tables already reflect ``delivery``. An unnamed one never counts."""
-        return delivery is not None and self.deliveries.get(delivery.source, -1) >= delivery.number
+    def includes(self, delivery: Delivery) -> bool:
+        """Whether the tables already reflect ``delivery``."""
+        return self.deliveries.get(delivery.source, -1) >= delivery.number
 
     @contextmanager
     def commit(self, delivery: Delivery | None = None) -> Iterator[Commit]:

@@ -43,13 +43,18 @@ def assert_as_specified(result: DataFrame, folder: Path, name: str) -> None:
     assert_same_rows(result.collect(), expected)
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """The same rows as often, in any order; fractions may differ in their last digits."""
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-12
+) -> None:
+    """The same rows as often, in any order; fractions may differ by a relative ``tolerance``."""
     actual, expected = _comparable(actual), _comparable(expected)
     assert len(actual) == len(expected)
     for actual_row, expected_row in zip(actual, expected, strict=True):
         if actual_row != expected_row:
-            assert actual_row == pytest.approx(expected_row, rel=1e-12)
+            assert actual_row == [
+                pytest.approx(value, rel=tolerance) if isinstance(value, float) else value
+                for value in expected_row
+            ]
 
 
 @contextmanager

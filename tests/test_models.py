@@ -14,7 +14,7 @@ from garimpo.catalog import JOBS
 from garimpo.errors import MissingInputError
 from garimpo.models import clusters, forecast, registry, sales
 from tests.support.awkward import awkward_tables
-from tests.support.compare import records, specified
+from tests.support.compare import assert_same_rows, records, specified
 from tests.support.tables import company, instant, office, root, write_tables
 
 # The key and the predicted column of each model's result.
@@ -194,7 +194,7 @@ def test_odd_rows_get_predictions_that_ignore_hidden_labels(
     )
 
     assert len(found) and found.index.is_unique and found.notna().all()
-    assert other.to_dict() == pytest.approx(found.to_dict(), rel=1e-4)
+    assert_same_rows(other.items(), found.items(), tolerance=1e-4)
 
 
 @pytest.mark.parametrize("name", [*PREDICTIONS, "company_clusters"])

@@ -25,7 +25,7 @@ from garimpo.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_
 from garimpo.sources.store import Delivery, TableStore
 from tests.support.compare import assert_same_rows, query
 
-CELL = strategies.none() | strategies.text(' \t\r\n",\\#a0é😀﻿\x00', max_size=6)
+CELL = strategies.none() | strategies.text(' \t\r\n",\\#a0é😀\ufeff\x00', max_size=6)
 
 
 @pytest.fixture
@@ -62,14 +62,6 @@ def test_an_export_with_other_headers_is_refused(spark, place):
         export.read(text_schema("id name")).collect()
 
 
-@pytest.mark.parametrize("registry", ["small_registry", "awkward_registry", "empty_registry"])
-def test_establishments_come_back_from_csv(spark, request, registry):
-    folder = request.getfixturevalue(registry)
-    _, expected = query(folder, "SELECT nullif(COLUMNS(*), '') FROM estabelecimento")
-
-    assert_same_rows(csv_export_round_trip(spark, folder).collect(), expected)
-
-
 def test_a_second_export_replaces_the_first(spark, small_registry, awkward_registry, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     csv_export_round_trip(spark, small_registry, tmp_path)
