@@ -11,7 +11,7 @@ from garimpo.functions.profile import PROFILE_AXES, PROFILE_INPUTS, profile_poin
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
-from garimpo.sources.scratch import materialize, materialize_counted
+from garimpo.sources.scratch import materialize, measured
 
 # Far below the width of a cluster, so that learning from cells gives the same centres.
 _CELL_SIDE = 0.02
@@ -31,10 +31,11 @@ def company_clusters(
     """
     leads = Funnel(spark, data_dir, rules).leads(*PROFILE_INPUTS).withColumns(profile_point())
     points = materialize(leads.select("cnpj_basico", *PROFILE_AXES))
-    cells, occupied = materialize_counted(
+    cells, occupied = measured(
+        materialize,
         points.groupBy(*(F.expr(f"floor({axis} / {_CELL_SIDE}D)") for axis in PROFILE_AXES))
         .agg(F.expr("count(*) AS leads"), *(F.avg(axis).alias(axis) for axis in PROFILE_AXES))
-        .select("leads", *PROFILE_AXES)
+        .select("leads", *PROFILE_AXES),
     )
     if occupied < 2:
         return points.withColumn("cluster_id", F.lit(0))

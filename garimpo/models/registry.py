@@ -30,7 +30,7 @@ from garimpo.operators.keyed import lookup
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
-from garimpo.sources.scratch import ScratchTable
+from garimpo.sources.scratch import materialize, measured
 
 # The size classes a company can declare: micro, small, medium or large.
 DECLARED_SIZES = ("1", "3", "5")
@@ -66,8 +66,10 @@ def closure_risk_model(
         .selectExpr("*", "IF(held_out, NULL, double(closed)) AS label")
     )
     features = company_features(registry, replace(rules, as_of=observed_from)).drop("is_active")
-    examples, labelled = ScratchTable(spark).append_measured(
-        lookup(offices, features, "cnpj_basico", "inner"), "count(label)"
+    examples, labelled = measured(
+        materialize,
+        lookup(offices, features, "cnpj_basico", "inner"),
+        "count(label)",
     )
     known = ["cnpj", "closed", "held_out"]
     if not labelled:
@@ -91,7 +93,7 @@ def size_class_model(
         )
         .selectExpr("*", f"IF(held_out, NULL, array_position({classes}, declared) - 1D) AS label")
     )
-    companies, labelled = ScratchTable(spark).append_measured(companies, "count(label)")
+    companies, labelled = measured(materialize, companies, "count(label)")
     if labelled:
         classifier = LogisticRegression(family="multinomial", regParam=0.0005, tol=1e-4)
         model = fit(classifier, companies.where("label IS NOT NULL"), [*NEUTRAL_INPUTS, "is_active"])
@@ -117,7 +119,8 @@ def sector_from_name(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     names = registry.companies.select("cnpj_basico", "razao_social").distinct()
     words = r"regexp_extract_all(upper(concat_ws(' ', razao_social, nome_fantasia)), r'\pL+', 0)"
     known_section = "IF(held_out, NULL, secao_cnae)"
-    rows, (seen, examples) = ScratchTable(spark).append_measured(
+    rows, (seen, examples) = measured(
+        materialize,
         lookup(offices, names, "cnpj_basico", "inner").select(
             "cnpj",
             section_letter("cnae_fiscal").alias("secao_cnae"),

@@ -23,7 +23,7 @@ from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import Location, PathLike
 from garimpo.sources.registry import Registry
-from garimpo.sources.scratch import ScratchTable, output_folder
+from garimpo.sources.scratch import materialize, measured, output_folder
 
 CONVERSION_MODEL = "modelo_conversao"
 
@@ -81,8 +81,10 @@ def conversion_model(
         "lower(trim(canal)) AS channel",
         f"IF(contatado_em < {utc_midnight(training_end)}, double(convertido), NULL) AS label",
     )
-    examples, labelled = ScratchTable(spark).append_measured(
-        lookup(decided, company_features(registry, rules), "cnpj_basico", "inner"), "count(label)"
+    examples, labelled = measured(
+        materialize,
+        lookup(decided, company_features(registry, rules), "cnpj_basico", "inner"),
+        "count(label)",
     )
     later = examples.where("label IS NULL")
     known = ["contato_id", "cnpj_basico", "convertido"]
@@ -131,7 +133,8 @@ def contract_value_model(
     )
     leads = funnel.leads("score").select("cnpj_basico", "segmento")
     subjects = fees.unionByName(leads, allowMissingColumns=True)
-    rows, seen = ScratchTable(spark).append_measured(
+    rows, seen = measured(
+        materialize,
         lookup(subjects, company_features(funnel.registry, rules), "cnpj_basico", "inner"),
         "array(min(label), max(label))",
     )

@@ -6,36 +6,39 @@ written to scratch space, and the loops end when the graph is exhausted, never a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
-from garimpo.sources.scratch import ScratchTable, materialize, materialize_counted
+from garimpo.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few
+from garimpo.sources.scratch import checkpoint, materialize, measured
 
-# A vertex follows its chosen neighbour's own choice this many times. Under a random order, longer
-# runs of ever better neighbours are rare.
-_JUMPS = 2
+# The edges that a task holds in memory at a time.
+EDGES_PER_CHUNK = 1_000_000
 
 # Strides are doubled only while that takes no more than this many rows per edge of the graph.
 _MAX_STRIDE_GROWTH = 2
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
     """``vertex`` and ``component`` for the ends of undirected edges ``a``-``b``, loops aside.
 
-    A component is named after an arbitrary member. In each pass every vertex merges into the
-    neighbour that ranks first in a fresh random order. That shrinks any graph, even one long chain,
-    by a constant factor, so all passes together cost little more than the first.
+    A component is named after an arbitrary member. Each pass ranks the vertices at random and
+    merges every vertex into the best one that some task finds connected to it. That shrinks any
+    graph, even one long chain, by a constant factor, so all passes cost little more than the first.
     """
     merges = []
-    edges, remaining = materialize_counted(_simple(edges))
+    edges, remaining = measured(materialize, _simple(edges))
     while remaining or not merges:
-        merge = materialize(_merge_targets(edges, remaining, seed=len(merges)))
+        merge = materialize(_merge_targets(edges, len(merges), chunk_edges))
         merges.append((merge, 2 * remaining))
         for end in "ab":
             edges = edges.join(merge.toDF(end, f"merged_{end}"), end)
         edges = _simple(edges.selectExpr("merged_a AS a", "merged_b AS b"))
-        edges, remaining = materialize_counted(edges)
+        edges, remaining = measured(materialize, edges)
 
     components, vertices = merges.pop()
     for merge, more_vertices in reversed(merges):
@@ -56,26 +59,26 @@ def descendants(edges: DataFrame, first_steps: DataFrame, plain_depth: int = 12)
     The search goes level by level, which does no more work than the result needs. Chains deeper
     than ``plain_depth`` are crossed in strides that double, as long as strides stay few.
     """
-    found = ScratchTable(edges.sparkSession)
-    _, deepest = found.append_measured(
-        first_steps.selectExpr("parent AS ancestor", "child AS vertex", "1 AS depth"), "max(depth)"
-    )
+    direct = first_steps.selectExpr("parent AS ancestor", "child AS vertex", "1 AS depth")
+    frontier, size = measured(checkpoint, direct)
+    known, total = frontier, size
     strides, stride, searched = edges.select("parent", "child"), 1, 1
-    while deepest == searched:
+    while size:
         if searched > plain_depth and _doubled_size(strides) <= _MAX_STRIDE_GROWTH * edges.count():
             strides, stride = materialize(_doubled(strides)), 2 * stride
-        known = found.rows()
+            frontier, size = known.where(f"depth > {searched - stride}"), total
         reached = (
-            known.where(f"depth > {searched - stride}")
-            .join(strides.withColumnRenamed("parent", "vertex"), "vertex")
+            strides.withColumnRenamed("parent", "vertex")
+            .join(broadcast_if_few(frontier, size), "vertex")
             .where("child <> ancestor")
             .groupBy("ancestor", F.expr("child AS vertex"))
             .agg(F.expr(f"min(depth) + {stride} AS depth"))
         )
-        fresh = reached.join(known, ["ancestor", "vertex"], "anti")
-        _, deepest = found.append_measured(fresh, "max(depth)")
+        fresh = reached.join(broadcast_if_few(known, total), ["ancestor", "vertex"], "anti")
+        frontier, size = measured(checkpoint, fresh)
+        known, total = known.union(frontier), total + size
         searched += stride
-    return found.rows()
+    return known
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -84,48 +87,72 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     Two vertices are one step apart if they share a ``hub`` in ``memberships``. The search passes
     through the hub, so its members are never paired with each other.
     """
-    memberships, total = materialize_counted(memberships)
+    memberships, total = measured(checkpoint, memberships)
     # Either way Spark knows the size of a level's hubs, and need not shuffle all memberships.
     sized = F.broadcast if total <= MAX_BROADCAST_ROWS else materialize
     nearest = F.expr("min(route) AS route")
 
-    found = ScratchTable(memberships.sparkSession)
-    frontier, size = found.append_measured(
-        sources.selectExpr("vertex", "struct(0 AS distance, vertex AS source) AS route")
-    )
-    before = frontier
+    start = sources.selectExpr("vertex", "struct(0 AS distance, vertex AS source) AS route")
+    frontier, size = measured(checkpoint, start)
+    found = before = frontier
     while size:
-        hubs = sized(memberships.join(frontier, "vertex").groupBy("hub").agg(nearest))
-        offers = memberships.join(hubs, "hub").selectExpr(
+        entered = memberships.join(broadcast_if_few(frontier, size), "vertex")
+        offers = memberships.join(sized(entered.groupBy("hub").agg(nearest)), "hub").selectExpr(
             "vertex", "struct(route.distance + 1 AS distance, route.source) AS route", "true AS new"
         )
         # Links go both ways, so whatever was reached earlier lies in the last two levels.
-        fresh = (
+        reached = (
             offers.union(frontier.union(before).selectExpr("*", "false"))
             .groupBy("vertex")
             .agg(nearest, F.expr("bool_and(new) AS new"))
         )
         before = frontier
-        frontier, size = found.append_measured(fresh.where("new").drop("new"))
-    return found.rows().select("vertex", "route.*")
+        frontier, size = measured(checkpoint, reached.where("new").drop("new"))
+        found = found.union(frontier)
+    return found.select("vertex", "route.*")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
-    # The seed is text, which keeps it out of the generated code, so all passes share that code.
-    leader = f"IF(xxhash64('{seed}', a) < xxhash64('{seed}', b), a, b)"
-    choices = (
-        edges.selectExpr("explode(array(a, b)) AS vertex", f"{leader} AS leader")
+def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Each ``vertex`` with the best-ranked vertex that any chunk of edges connects it to."""
+
+    # Nested functions travel to the executors by value, so these need not install the package.
+    def chunk_leaders(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        chunk = pa.Table.from_batches(batches)
+        vertices = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
+        ranks = np.empty(len(vertices.dictionary), dtype=np.int64)
+        ranks[vertices.indices] = np.concatenate([chunk["rank_a"], chunk["rank_b"]])
+        by_rank = np.argsort(ranks)
+        a, b = np.argsort(by_rank)[vertices.indices].reshape(2, -1)
+        leaders = np.arange(len(ranks))
+        while (apart := a != b).any():
+            np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
+            while (leaders != (onward := leaders[leaders])).any():
+                leaders = onward
+            a, b = leaders[a[apart]], leaders[b[apart]]
+        names = vertices.dictionary.take(by_rank)
+        return pa.record_batch({"vertex": names, "leader": names.take(leaders)})
+
+    def leaders_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= chunk_edges:
+                yield chunk_leaders(held)
+                held, size = [], 0
+        if size:
+            yield chunk_leaders(held)
+
+    ranked = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"))
+    return (
+        ranked.mapInArrow(leaders_by_chunk, edges.toDF("vertex", "leader").schema)
         .groupBy("vertex")
-        .agg(F.expr(f"min_by(leader, xxhash64('{seed}', leader)) AS component"))
+        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS component"))
     )
-    onward = broadcast_if_few(choices.toDF("component", "further"), 2 * edge_count)
-    for _ in range(_JUMPS):
-        choices = lookup(choices, onward, "component").selectExpr("vertex", "further AS component")
-    return choices
 
 
 def _doubled(strides: DataFrame) -> DataFrame:

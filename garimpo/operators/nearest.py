@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.operators.keyed import first_per_key, lookup
-from garimpo.sources.scratch import ScratchTable, materialize_counted
+from garimpo.sources.scratch import checkpoint, materialize, measured
 
 # How much further each pass looks than the one before.
 _WIDENING = 4
@@ -38,21 +39,22 @@ def nearest(
     thinned = candidates.select(group, label, *axes).withColumn(
         "cell", F.expr(_cell(axes, tolerance / math.sqrt(len(axes))))
     )
-    sites, site_count = materialize_counted(
-        first_per_key(thinned, [group, "cell"], [label]).drop("cell")
+    sites, site_count = measured(
+        materialize, first_per_key(thinned, [group, "cell"], [label]).drop("cell")
     )
     point = [group, *axes]
     pending = lookup(rows.select(*point).distinct(), sites.select(group).distinct(), group, "semi")
 
-    searches = ScratchTable(rows.sparkSession)
+    answers = []
     radius = max(tolerance, _FIRST_REACH / math.sqrt(site_count + 1))
     unsettled = True
     while unsettled:
         found = _search(pending, sites, group, axes, label, radius)
-        found, unsettled = searches.append_measured(found, "count_if(NOT settled)")
+        found, unsettled = measured(checkpoint, found, "count_if(NOT settled)")
+        answers.append(found.where("settled").drop("settled"))
         pending = found.where("NOT settled").select(*point)
         radius *= _WIDENING
-    return rows.join(searches.rows().where("settled").drop("settled"), point)
+    return rows.join(reduce(DataFrame.union, answers), point)
 
 
 def _search(

@@ -16,7 +16,7 @@ from garimpo.plans.monthly.outputs import Output, RunFolder
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
-from garimpo.sources.scratch import materialize
+from garimpo.sources.scratch import checkpoint
 
 
 def extract_region(
@@ -131,6 +131,6 @@ def sector_ranking(
 
 def _stored_ranked(ranked: DataFrame, output: Output, out_dir: PathLike | None) -> DataFrame:
     """The file has no ``posicao``, so the summary is kept aside rather than computed twice."""
-    ranked = materialize(ranked)
+    ranked = checkpoint(ranked)
     stages.store_ranked(ranked.coalesce(1), output, RunFolder(ranked.sparkSession, out_dir))
     return ranked

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo.functions.dates import utc_date
-from garimpo.functions.sql import literal
+from garimpo.functions.sql import literal, one_of
 from garimpo.operators import changes, extraction, sizing
 from garimpo.operators.keyed import broadcast_if_few
 from garimpo.operators.leads import SOURCE_ID, prepare_and_score, with_source_id
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
+from garimpo.session import run_together
 from garimpo.sources.files import PathLike
-from garimpo.sources.scratch import materialize, materialize_counted, output_folder
+from garimpo.sources.scratch import materialize, output_folder
 from garimpo.sources.store import Commit, Delivery, TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -52,68 +53,76 @@ class RunningTotals:
             self._start()
 
     def apply(self, delivered: DataFrame, commit: Commit) -> None:
-        """Take in a delivery of changes. Changes that were applied before have no effect."""
-        self.post(*materialize_counted(self.assess(delivered)), commit)
+        """Take in one delivery of changes. Changes that were applied before have no effect."""
+        self.book(self.steps(delivered.selectExpr("*", "0 AS turn"), delivered.count()), commit)
 
-    def assess(self, delivered: DataFrame, *kept: str) -> DataFrame:
-        """A ledger row for each valid change, with the ``kept`` columns.
+    def steps(self, delivered: DataFrame, row_count: int) -> DataFrame:
+        """The ledger rows that each delivery adds, if they are taken in the order of their ``turn``.
 
-        This does not depend on the ledger, so a backlog of deliveries can be assessed in one go.
+        A backlog of deliveries thus costs one pass over companies and ledger, not one each.
         """
-        entries = changes.change_entries(delivered, *kept)
+        entries = changes.change_entries(delivered, "turn")
+
+        def concerned(table: str, key: str) -> DataFrame:
+            keys = broadcast_if_few(entries.select(key).distinct(), row_count)
+            return self._store.read(table).join(keys, key, "semi")
+
         # A change that contributes nothing must still supersede the entry before it. So each gets
         # an empty row, which its contribution outranks if it has one.
-        contributions = self._contributions(entries, self._store.read(self._profiles), kept)
-        return contributions.union(_ledger_rows(entries, "NULL", kept))
-
-    def post(self, assessed: DataFrame, at_most: int, commit: Commit) -> None:
-        """Book assessed rows of ``at_most`` so many establishments, where they are the newest."""
-        touched = broadcast_if_few(assessed.select("cnpj").distinct(), at_most)
-        recorded = commit.read(self._ledger).join(touched, "cnpj", "semi")
-        steps = (
-            recorded.selectExpr("cnpj", "entry", "entry AS superseded")
-            .union(assessed.selectExpr("cnpj", "entry", "superseded"))
-            .groupBy("cnpj")
-            .agg(F.expr("max(entry) AS entry"), F.expr("max(superseded) AS superseded"))
-            .where("entry IS DISTINCT FROM superseded")
+        candidates = (
+            self._contributions(entries, concerned(self._profiles, "cnpj_basico"))
+            .union(_ledger_rows(entries, share="NULL"))
+            .union(concerned(self._ledger, "cnpj").selectExpr("cnpj", "NULL", "entry"))
+        )
+        earlier = "PARTITION BY cnpj ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return materialize(
+            candidates.groupBy("cnpj", "turn")
+            .agg(F.expr("max(entry) AS entry"))
+            .selectExpr("*", f"max(entry) OVER ({earlier}) AS superseded")
+            .where("superseded IS NULL OR entry > superseded")
+            .where("turn IS NOT NULL")
+            .sortWithinPartitions("turn")
+        )
+
+    def book(self, steps: DataFrame, commit: Commit) -> None:
+        """Append one delivery's ``steps`` to the ledger, and move the totals by their difference."""
+        previous = commit.read(self._table).selectExpr(*self._keys, *self._sums)
+        totals = self._totals(previous.union(self._differences(steps)))
+        run_together(
+            steps.sparkSession,
+            partial(commit.append, self._ledger, steps.select("cnpj", "entry")),
+            partial(commit.replace, self._table, totals),
         )
-        self._book(steps, commit)
 
     def _start(self) -> None:
         funnel, registry = self._funnel, self._funnel.registry
         profiles = extraction.company_profiles(registry.companies, registry.partners, funnel.rules)
-        snapshot = changes.snapshot_entries(funnel.head_offices)
+        snapshot = changes.snapshot_entries(funnel.head_offices).selectExpr("*", "NULL AS turn")
         with self._store.commit() as commit:
-            profiles = commit.replace(self._profiles, profiles)
-            self._book(self._contributions(snapshot, profiles).distinct(), commit)
+            opening = self._contributions(snapshot, commit.replace(self._profiles, profiles))
+            ledger = commit.append(self._ledger, opening.drop("turn").distinct())
+            commit.replace(self._table, self._totals(ledger.select("entry.share.*")))
 
-    def _contributions(
-        self, entries: DataFrame, profiles: DataFrame, kept: Sequence[str] = ()
-    ) -> DataFrame:
+    def _contributions(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
         """Ledger rows for the entries that the extraction keeps."""
         regional = self._funnel.region.named(entries.where("NOT deleted"))
         measured = self._measure(extraction.join_head_offices(regional, profiles))
         share = (*self._keys, *(f"copies * {name} AS {name}" for name in self._sums))
-        return _ledger_rows(measured, f"struct({', '.join(share)})", kept)
+        return _ledger_rows(measured, f"struct({', '.join(share)})")
 
-    def _book(self, steps: DataFrame, commit: Commit) -> None:
-        """Append ``steps`` to the ledger and move the totals by their difference."""
-        differences = (
-            commit.append(self._ledger, steps)
-            .selectExpr("stack(2, 1, entry.share, -1, superseded.share) AS (sign, share)")
+    def _differences(self, steps: DataFrame) -> DataFrame:
+        return (
+            steps.selectExpr("stack(2, 1, entry.share, -1, superseded.share) AS (sign, share)")
             .where("share IS NOT NULL")
             .selectExpr(
                 *(f"share.{name}" for name in self._keys),
-                *(f"sign * share.{name} AS {name}" for name in self._sums),
+                *(f"sign * share.{name}" for name in self._sums),
             )
         )
-        if self._table in commit:
-            previous = commit.read(self._table).selectExpr(*self._keys, *self._sums)
-            differences = differences.union(previous)
-        totals = differences.groupBy(*self._keys).agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in self._sums)
-        )
-        commit.replace(self._table, self._finish(totals.where(f"{self._sums[0]} > 0")))
+
+    def _totals(self, shares: DataFrame) -> DataFrame:
+        sums = shares.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._sums))
+        return self._finish(sums.where(f"{self._sums[0]} > 0"))
 
 
 def running_market(store: TableStore, funnel: Funnel) -> RunningTotals:
@@ -150,26 +159,23 @@ def tam_incremental_update(
     funnel = Funnel(spark, data_dir, rules)
     store = TableStore(output_folder(spark, out_dir, "market"))
     market = running_market(store, funnel)
-    feed = funnel.registry.changes.withColumn("month", F.trunc(utc_date("recebido_em"), "month"))
+    feed = funnel.registry.changes.withColumn("turn", F.trunc(utc_date("recebido_em"), "month"))
+    rows_by_month = dict(sorted(feed.groupBy("turn").count().collect()))
     deliveries = {
         month: Delivery(f"{MARKET_TABLE}/{month:%Y-%m}", rows)
-        for month, rows in sorted(feed.groupBy("month").count().collect())
+        for month, rows in rows_by_month.items()
     }
-    due = [month for month, delivery in deliveries.items() if not store.includes(delivery)]
+    due = {month: delivery for month, delivery in deliveries.items() if not store.includes(delivery)}
     if due:
-        # Sorted by month, so that each delivery skips the Parquet pages of the others.
-        backlog = market.assess(feed.where(F.col("month").isin(due)), "month")
-        backlog = materialize(backlog.sortWithinPartitions("month"))
-        for month in due:
-            arrivals = backlog.where(f"month = {literal(month)}")
-            with store.commit(deliveries[month]) as commit:
-                market.post(arrivals, deliveries[month].number, commit)
+        backlog = feed.where(one_of("turn", due))
+        steps = market.steps(backlog, sum(rows_by_month[month] for month in due))
+        for month, delivery in due.items():
+            with store.commit(delivery) as commit:
+                market.book(steps.where(f"turn = {literal(month)}"), commit)
     return store.read(MARKET_TABLE).drop("score_sum")
 
 
-def _ledger_rows(entries: DataFrame, share: str, kept: Sequence[str]) -> DataFrame:
-    """An establishment, its ``entry`` with the share it contributes, and no ``superseded`` one."""
-    entry = f"struct({', '.join(changes.CHANGE_ORDER)}, {share} AS share)"
-    return entries.selectExpr(
-        "cnpj", f"{entry} AS entry", f"IF(false, {entry}, NULL) AS superseded", *kept
-    )
+def _ledger_rows(entries: DataFrame, share: str) -> DataFrame:
+    """The ``entry`` leads with its place in time, so the greatest is the newest."""
+    entry = f"struct({', '.join(changes.CHANGE_ORDER)}, {share} AS share) AS entry"
+    return entries.selectExpr("cnpj", "turn", entry)

@@ -1,9 +1,13 @@
-"""Scratch space that every executor can reach, for intermediate tables and default outputs."""
+"""Scratch space that every executor can reach, for intermediate results and default outputs.
+
+What is stored here cuts the lineage, and survives the loss of any executor.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import cache
 from typing import Any
 
@@ -18,14 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A fresh path below the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ConfigurationError(
-                f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
-            )
-        shared = _single_machine_folder().name
-    return Location(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
+    return Location(spark, _shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: PathLike | None, purpose: str) -> Location:
@@ -33,44 +30,44 @@ def output_folder(spark: SparkSession, out_dir: PathLike | None, purpose: str) -
     return scratch_folder(spark, purpose) if out_dir is None else Location(spark, out_dir)
 
 
-class ScratchTable:
-    """An intermediate Parquet table in scratch space, which a loop can add to part by part.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in scratch space, and return them as read back.
 
-    Writing cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint,
-    the result can be pruned by column and has a measured size, on which Spark bases its joins.
+    For large results: they can be pruned by column, and Spark plans joins on their measured size.
     """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
-    def __init__(self, spark: SparkSession):
-        self._folder = scratch_folder(spark, "table")
-        self._parts: list[str] = []
-        self._reader = spark.read
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add a part, and return it as read back."""
-        part = (self._folder / str(len(self._parts))).path
-        rows.write.parquet(part)
-        self._parts.append(part)
-        return self._reader.schema(rows.schema).parquet(part)
 
-    def append_measured(self, rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
-        """``append``, also returning a SQL aggregate of the rows, taken while they are written."""
-        written = Observation()
-        stored = self.append(rows.observe(written, F.expr(f"{measure} AS measure")))
-        return stored, written.get["measure"]
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint in scratch space.
 
-    def rows(self) -> DataFrame:
-        """All parts so far, in one scan."""
-        return self._reader.parquet(*self._parts)
+    For summaries and the passes of a loop: it has less fixed cost than a table, but no known size.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a ``ScratchTable``, for a result that several steps read."""
-    return ScratchTable(rows.sparkSession).append(rows)
+def measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: str = "count(*)"
+) -> tuple[DataFrame, Any]:
+    """``store`` the rows, and take a SQL aggregate of them on the way instead of in another pass."""
+    seen = Observation()
+    stored = store(rows.observe(seen, F.expr(f"{measure} AS measure")))
+    return stored, seen.get["measure"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, also returning the number of rows without another pass over them."""
-    return ScratchTable(rows.sparkSession).append_measured(rows)
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared
+    if not spark.sparkContext.master.startswith("local"):
+        raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
+    return _single_machine_folder().name
 
 
 @cache

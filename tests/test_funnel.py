@@ -12,11 +12,10 @@ import pytest
 from garimpo.errors import ConfigurationError, MissingInputError
 from garimpo.functions.sql import constant_rows
 from garimpo.operators import checks, cleaning, sizing
-from garimpo.operators.region import Region
 from garimpo.plans.funnel import Funnel
 from garimpo.plans.market.scenarios import capital_threshold_scenarios
 from garimpo.rules import DEFAULT_RULES, Rules, ScoreWeights
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_as_specified, assert_same_rows
 from tests.support.tables import cnpj, company, land, office, person, root, write_tables
 
 
@@ -32,7 +31,10 @@ def test_extraction_keeps_active_regional_head_offices_of_eligible_companies(spa
     assert_same_rows(found.collect(), [(root(1), 2, "ALTO")] * 4 + [(root(8), 0, "ALTO")])
 
 
-def test_municipality_codes_may_be_stored_as_integers(spark, tmp_path):
+@pytest.mark.parametrize(("stored", "large"), [("int32", True), ("int64", True), ("int16", False)])
+def test_municipality_codes_may_be_integers(spark, tmp_path, monkeypatch, stored, large):
+    if large:
+        monkeypatch.setattr("garimpo.plans.funnel.LARGE_TABLE_BYTES", 0)
     write_tables(
         tmp_path,
         estabelecimento=[office(1), office(2, municipio="0909")],
@@ -41,7 +43,7 @@ def test_municipality_codes_may_be_stored_as_integers(spark, tmp_path):
     (file,) = (tmp_path / "estabelecimento.parquet").iterdir()
     table = pq.read_table(file)
     at = table.schema.get_field_index("municipio")
-    pq.write_table(table.set_column(at, "municipio", table["municipio"].cast(pa.int64())), file)
+    pq.write_table(table.set_column(at, "municipio", table["municipio"].cast(stored)), file)
 
     found = Funnel(spark, tmp_path).extracted.select("cnpj_basico", "municipio", "municipio_nome")
 
@@ -60,12 +62,20 @@ def test_the_region_may_be_a_hand_edited_csv_file(spark, tmp_path):
     assert found.collect() == [(root(2), "SÃO ZIR")]
 
 
-def test_a_region_too_long_to_list_gives_the_same_extract(spark, awkward_registry):
-    listed, joined = Funnel(spark, awkward_registry), Funnel(spark, awkward_registry)
-    joined.region = Region(joined.registry.municipalities, max_listed_codes=2)
+@pytest.mark.parametrize(
+    "exceeded",
+    [None, "garimpo.plans.funnel.MAX_BROADCAST_ROWS", "garimpo.operators.region.MAX_REGION_BYTES"],
+)
+def test_the_plans_for_large_inputs_give_the_same_extract(
+    spark, awkward_registry, monkeypatch, exceeded
+):
+    monkeypatch.setattr("garimpo.plans.funnel.LARGE_TABLE_BYTES", 0)
+    if exceeded:
+        monkeypatch.setattr(exceeded, 0)
+
+    extracted = Funnel(spark, awkward_registry).extracted
 
-    assert joined.region.codes is None
-    assert_same_rows(joined.extracted.collect(), listed.extracted.collect())
+    assert_as_specified(extracted, awkward_registry, "extract_region")
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from garimpo.catalog import JOBS
+from garimpo.operators.graph import connected_components
 from garimpo.plans.network.identities import resolve_partner_identities
-from tests.support.compare import assert_as_specified, assert_same_rows, query
+from tests.support.compare import assert_as_specified, assert_same_rows, query, settings
 from tests.support.tables import company, holding, instant, office, person, root, write_tables
 
 GRAPH_JOBS = ["economic_groups", "ultimate_owners", "holding_portfolio_value", "referral_distance"]
@@ -41,6 +42,17 @@ def test_chains_cycles_diamonds_and_hubs(spark, hard_graph, name):
     assert_as_specified(JOBS[name](spark, hard_graph), hard_graph, name)
 
 
+def test_components_are_found_when_every_task_sees_only_a_few_edges(spark):
+    # Seven interleaved chains: each vertex is tied to the one seven further on.
+    edges = spark.range(350).selectExpr("id AS a", "id + 7 AS b")
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64"}):
+        found = dict(connected_components(edges, chunk_edges=1).collect())
+
+    assert len(found) == 357
+    assert len(set(found.values())) == 7
+    assert all(vertex % 7 == component % 7 for vertex, component in found.items())
+
+
 def test_incomplete_partner_rows_go_to_the_one_person_who_fits(spark, tmp_path):
     ana, shared = "***111111**", "***222222**"
     partners = {

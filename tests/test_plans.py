@@ -32,8 +32,12 @@ def plan_of(spark, capsys):
     return explain
 
 
-def test_the_extraction_filters_reach_the_scans(spark, small_registry, plan_of):
-    plan = plan_of(Funnel(spark, small_registry).extracted)
+def test_the_extraction_filters_reach_the_scans(spark, small_registry, plan_of, monkeypatch):
+    monkeypatch.setattr("garimpo.plans.funnel.LARGE_TABLE_BYTES", 0)
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(Funnel(spark, small_registry).extracted)
+
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan)) == 2
     for pushed in (
         "EqualTo(situacao_cadastral,02)",
         "EqualTo(matriz_filial,1)",
