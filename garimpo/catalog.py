@@ -91,6 +91,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         ownership.ultimate_owners,
         ownership.holding_portfolio_value,
         identities.resolve_partner_identities,
+        identities.corrected_partner_counts,
     ),
     "Registry upkeep": (
         companies.load_company_files,

@@ -13,17 +13,20 @@ from pathlib import Path
 from typing import Any
 
 from garimpo import catalog
-from garimpo.errors import ConfigurationError, GarimpoError
+from garimpo.errors import ConfigurationError, GarimpoError, MissingInputError
 from garimpo.plans.funnel import Funnel
 from garimpo.plans.monthly.outputs import RunFolder
 from garimpo.plans.monthly.publishing import copy_aggregates
 from garimpo.plans.monthly.refresh import refresh
 from garimpo.plans.monthly.stages import STAGES
 from garimpo.plans.quality.validation import inspect_outputs
+from garimpo.plans.upkeep.companies import import_release
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.session import build_session
+from garimpo.sources import database
 from garimpo.sources.csv import CsvExport
 from garimpo.sources.files import Location
+from garimpo.sources.store import TableStore
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -62,6 +65,32 @@ def _inspect(arguments: argparse.Namespace) -> None:
     inspect_outputs(RunFolder(build_session(), arguments.out)).show(truncate=False)
 
 
+def _share(arguments: argparse.Namespace) -> None:
+    """Offer a store's tables to dashboards, as catalog views or as tables in a database."""
+    store = _existing_store(arguments.store)
+    if arguments.database:
+        store.create_views(arguments.database)
+    else:
+        database.export_tables(store, arguments.jdbc_url)
+
+
+def _list_unused(arguments: argparse.Namespace) -> None:
+    """List the folders of a store that no table uses any more."""
+    for folder in _existing_store(arguments.store).unused_folders():
+        print(folder)
+
+
+def _import_registry(arguments: argparse.Namespace) -> None:
+    """Copy the registry's three tables from a database into the data folder."""
+    database.import_registry(arguments.jdbc_url, Location(build_session(), arguments.data))
+
+
+def _import_release(arguments: argparse.Namespace) -> None:
+    """Add the text files of one monthly company release to the table of lines."""
+    spark = build_session()
+    import_release(spark, arguments.data, arguments.files, arguments.release, arguments.encoding)
+
+
 def _list_jobs(_arguments: argparse.Namespace) -> None:
     """List the jobs that `run` accepts."""
     for area, jobs in catalog.AREAS.items():
@@ -109,6 +138,17 @@ def _option_value(text: str, default: Any) -> Any:
     return json.loads(text) if isinstance(default, (int, float, tuple)) else text
 
 
+def _existing_store(path: str) -> TableStore:
+    store = TableStore(Location(build_session(), path))
+    if not store.version:
+        raise MissingInputError(f"There is no table store at {path}")
+    return store
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _rules(arguments: argparse.Namespace) -> Rules:
     if arguments.rules is None:
         return DEFAULT_RULES
@@ -123,11 +163,14 @@ def _summary(function: Any) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--data", default=".", help="folder of the input tables (default: .)")
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", default=".", help="folder of the input tables (default: .)")
+    inputs = argparse.ArgumentParser(add_help=False, parents=[data])
     inputs.add_argument("--rules", type=Path, help="JSON file of the rules that differ")
     run_folder = argparse.ArgumentParser(add_help=False)
     run_folder.add_argument("--out", required=True, help="folder of the run's outputs")
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("--store", required=True, help="folder of a table store")
 
     parser = argparse.ArgumentParser(prog="garimpo", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -146,8 +189,20 @@ def _parser() -> argparse.ArgumentParser:
         alone.set_defaults(stage=stage)
     add("publish-aggregates", _publish_aggregates, run_folder)
     add("inspect", _inspect, run_folder)
-    add("list", _list_jobs)
 
+    share = add("share", _share, store)
+    target = share.add_mutually_exclusive_group(required=True)
+    target.add_argument("--database", help="catalog database to create the views in")
+    target.add_argument("--jdbc-url", help="database to replace the tables in")
+    add("unused", _list_unused, store)
+
+    add("import-registry", _import_registry, data).add_argument("--jdbc-url", required=True)
+    release = add("import-release", _import_release, data)
+    release.add_argument("--files", required=True, help="folder or pattern of the release's files")
+    release.add_argument("--release", required=True, type=_month, help="its month, as yyyy-MM")
+    release.add_argument("--encoding", default="ISO-8859-1")
+
+    add("list", _list_jobs)
     run = add("run", _run_job, inputs)
     run.add_argument("job", choices=catalog.JOBS, metavar="job")
     run.add_argument("--out", help="folder in which the job keeps its own files and tables")

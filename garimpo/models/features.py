@@ -54,7 +54,7 @@ def company_features(registry: Registry, rules: Rules) -> DataFrame:
         ({IS_HEAD_OFFICE}) IS NOT TRUE AS is_branch, cnpj, data_inicio_atividades, cnae_fiscal, uf
     )) AS main_office"""
     offices = registry.establishments.groupBy("cnpj_basico").agg(
-        *exprs(main_office, f"bool_or({IS_ACTIVE}) AS is_active", "count(DISTINCT cnpj) AS offices")
+        *exprs(main_office, f"bool_or({IS_ACTIVE}) AS is_active", "count(*) AS offices")
     )
     partners = registry.partners.groupBy("cnpj_basico").agg(
         *exprs("count(*) AS qtd_socios", f"bool_or({IS_COMPANY_PARTNER}) AS has_corporate_owner")

@@ -11,31 +11,38 @@ from pyspark.sql import DataFrame
 from garimpo.sources.schemas import COMPANIES
 
 FIELDS = COMPANIES.schema.names
+# The columns that say where a line came from.
+ORIGIN = ["linha_id", "remessa", "arquivo"]
+
 ACCEPTED = "ok"
 REJECTIONS = ("blank", "malformed", "bad_key")
 
 # Possessive repeats never backtrack, so a line of any length is matched in one pass.
-_FIELD = '"((?:[^"]++|"")*+)"'
-_WELL_FORMED = r"\A" + ";".join([_FIELD] * len(FIELDS)) + r"\z"
-_STARTS_WITH_ROOT = r'\A"\d{8}";'
+_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_OTHER_FIELDS = f';"{_TEXT}"' * (len(FIELDS) - 1)
+_IS_WELL_FORMED = rf"""linha RLIKE r'\A"{_TEXT}"{_OTHER_FIELDS}\z'"""
+_IS_ACCEPTED = rf"""linha RLIKE r'\A"\d{{8}}"{_OTHER_FIELDS}\z'"""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``outcome`` and its six company fields, which are null unless it is ``ok``.
+def accepted_records(lines: DataFrame) -> DataFrame:
+    """The company fields and origin of the well-formed lines that start with an eight-digit root.
 
     Values are not trimmed or cleaned; only an empty field becomes null.
     """
-    outcome = f"""CASE WHEN linha IS NULL OR linha = '' THEN 'blank'
-                       WHEN linha NOT RLIKE r'{_WELL_FORMED}' THEN 'malformed'
-                       WHEN linha NOT RLIKE r'{_STARTS_WITH_ROOT}' THEN 'bad_key'
-                       ELSE '{ACCEPTED}' END"""
-    fields = f"IF(outcome = '{ACCEPTED}', regexp_extract_all(linha, r'{_FIELD}', 1), NULL)"
     values = (
         f"""nullif(replace(fields[{at}], '""', '"'), '') AS {name}"""
         for at, name in enumerate(FIELDS)
     )
     return (
-        lines.selectExpr("*", f"{outcome} AS outcome")
-        .selectExpr("*", f"{fields} AS fields")
-        .selectExpr("* EXCEPT (fields)", *values)
+        lines.where(_IS_ACCEPTED)
+        .selectExpr(*ORIGIN, f"""regexp_extract_all(linha, '"({_TEXT})"', 1) AS fields""")
+        .selectExpr(*values, *ORIGIN)
     )
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """All other lines, with their origin, their text and the ``reason``."""
+    reason = f"""CASE WHEN linha IS NULL OR linha = '' THEN 'blank'
+                      WHEN {_IS_WELL_FORMED} THEN 'bad_key'
+                      ELSE 'malformed' END AS reason"""
+    return lines.where(f"({_IS_ACCEPTED}) IS NOT TRUE").selectExpr(*ORIGIN, "linha", reason)

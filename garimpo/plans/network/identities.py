@@ -20,6 +20,8 @@ from garimpo.functions.text import plain_name
 from garimpo.operators.extraction import IS_HEAD_OFFICE
 from garimpo.operators.keyed import first_per_key, lookup
 from garimpo.operators.partners import IS_PERSON_PARTNER
+from garimpo.plans.funnel import Funnel
+from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
 from garimpo.sources.scratch import materialize
@@ -52,6 +54,45 @@ def resolve_partner_identities(spark: SparkSession, data_dir: PathLike) -> DataF
     return resolve_persons(registry.partners, registry.establishments)
 
 
+def corrected_partner_counts(
+    spark: SparkSession, data_dir: PathLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """List the region's companies that have fewer partners than partner rows, and rescore them.
+
+    The score counts rows, so one person listed twice earns the points for several partners. Here
+    persons count once by their resolved identity, and other partners once by number and name.
+    ``loses_lead`` marks the leads that qualify only through such a repetition.
+    """
+    funnel = Funnel(spark, data_dir, rules)
+    registry = funnel.registry
+    people = resolve_persons(registry.partners, registry.establishments)
+    others = registry.partners.where(f"({IS_PERSON_PARTNER}) IS NOT TRUE").select(
+        "cnpj_basico",
+        F.to_json(F.array("identificador_de_socio", "cnpj_cpf_socio", plain_name("nome_socio"))),
+    )
+    counts = (
+        people.select("cnpj_basico", "person_id")
+        .union(others)
+        .groupBy("cnpj_basico")
+        .agg(F.expr("count(DISTINCT person_id) AS partners"))
+    )
+    enough = rules.min_partners
+    unearned = f"IF(qtd_socios >= {enough} AND partners < {enough}, {rules.weights.partners}, 0)"
+    return (
+        funnel.best_rows("qtd_socios")
+        .join(counts, "cnpj_basico")
+        .where("partners < qtd_socios")
+        .selectExpr(
+            "cnpj_basico",
+            "qtd_socios",
+            "partners",
+            "score",
+            f"score - {unearned} AS corrected_score",
+            f"score >= {rules.lead_cut} AND corrected_score < {rules.lead_cut} AS loses_lead",
+        )
+    )
+
+
 def resolve_persons(partners: DataFrame, establishments: DataFrame) -> DataFrame:
     """``resolve_partner_identities`` on given tables."""
     spellings = materialize(_spellings(partners, establishments))

@@ -6,8 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from garimpo.functions.scoring import IN_ACTIVE_SEGMENT
 from garimpo.functions.sql import exprs, literal
-from garimpo.operators import checks
+from garimpo.operators import checks, leads
 from garimpo.plans.funnel import Funnel
 from garimpo.plans.monthly import outputs, stages
 from garimpo.plans.monthly.outputs import RunFolder
@@ -28,8 +29,10 @@ def validation_report(
     """
     funnel = Funnel(spark, data_dir, rules)
     if run_dir is None:
-        volumes = funnel.registry.expected_volumes
-        return checks.check_run(funnel.prepared, funnel.leads("score"), volumes, rules)
+        scored = leads.with_score(funnel.prepared, rules)
+        rows = materialize(scored.select("cnpj_basico", "municipio_nome", "segmento", "score"))
+        lead_list = leads.qualify(rows.where(IN_ACTIVE_SEGMENT), rules)
+        return checks.check_run(rows, lead_list, funnel.registry.expected_volumes, rules)
     run = RunFolder(spark, run_dir)
     stages.validate(funnel, run)
     return run.read(outputs.REPORT)

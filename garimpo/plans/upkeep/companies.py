@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import os
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo.operators.company_files import ACCEPTED, FIELDS, parse_lines
+from garimpo.errors import ConfigurationError
+from garimpo.functions.sql import literal
+from garimpo.operators.company_files import (
+    ACCEPTED,
+    FIELDS,
+    ORIGIN,
+    accepted_records,
+    rejected_lines,
+)
+from garimpo.operators.ordering import number_rows
 from garimpo.session import run_together
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
+from garimpo.sources.schemas import COMPANY_LINES
 from garimpo.sources.scratch import output_folder
 from garimpo.sources.store import Commit, TableStore
 
@@ -18,7 +30,34 @@ LOADED_TABLE = "empresas_carregadas"
 QUARANTINE_TABLE = "linhas_rejeitadas"
 MERGED_TABLE = "empresas"
 
-_ORIGIN = ("linha_id", "remessa", "arquivo")
+# Line ids start with their release as yyyyMM, followed by this many digits.
+_LINE_ID_DIGITS = 13
+
+
+def import_release(
+    spark: SparkSession, data_dir: PathLike, files: PathLike, release: date, encoding: str
+) -> None:
+    """Add all text files of one monthly release to the table of lines in ``data_dir``.
+
+    Ids rise with file name and position. A release is imported once, which keeps them unique.
+    """
+    registry, month = Registry(spark, data_dir), f"{release:%Y-%m}"
+    table = registry.folder / f"{COMPANY_LINES.name}.parquet"
+    if table.exists() and not registry.company_lines.where(f"remessa = '{month}'").isEmpty():
+        raise ConfigurationError(f"Release {month} is already in {table}")
+    lines = spark.read.text(os.fspath(files)).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS read_order",
+        "_metadata.file_name AS arquivo",
+        f"decode(binary(value), {literal(encoding)}) AS linha",
+    )
+    number_rows(lines, ["path", "block", "read_order"]).selectExpr(
+        f"{release:%Y%m}{'0' * _LINE_ID_DIGITS} + posicao AS linha_id",
+        f"'{month}' AS remessa",
+        "arquivo",
+        "linha",
+    ).write.parquet(table.path, mode="append")
 
 
 def load_company_files(
@@ -32,7 +71,7 @@ def load_company_files(
     lines = Registry(spark, data_dir).company_lines
     for table in (LOADED_TABLE, QUARANTINE_TABLE):
         if table in store:
-            lines = lines.join(store.read(table), list(_ORIGIN), "anti")
+            lines = lines.join(store.read(table), ORIGIN, "anti")
     with store.commit() as commit:
         append_lines(commit, lines)
 
@@ -44,15 +83,10 @@ def load_company_files(
 
 def append_lines(commit: Commit, lines: DataFrame) -> list[DataFrame]:
     """Append ``lines`` to the loaded and the quarantine table, and return both parts as stored."""
-    parsed = parse_lines(lines)
-    accepted = parsed.where(f"outcome = '{ACCEPTED}'").selectExpr(*FIELDS, *_ORIGIN)
-    rejected = parsed.where(f"outcome <> '{ACCEPTED}'").selectExpr(
-        *_ORIGIN, "linha", "outcome AS reason"
-    )
     return run_together(
         lines.sparkSession,
-        partial(commit.append, LOADED_TABLE, accepted),
-        partial(commit.append, QUARANTINE_TABLE, rejected),
+        partial(commit.append, LOADED_TABLE, accepted_records(lines)),
+        partial(commit.append, QUARANTINE_TABLE, rejected_lines(lines)),
     )
 
 
@@ -95,10 +129,9 @@ def _merged(table: DataFrame, lines: DataFrame) -> DataFrame:
 
     A record keeps its release and line, so an older release can never overwrite a newer one.
     """
-    accepted = parse_lines(lines).where(f"outcome = '{ACCEPTED}'")
     record = ", ".join(FIELDS[1:])
     return (
-        table.unionByName(accepted.select(*FIELDS, "remessa", "linha_id"), allowMissingColumns=True)
+        table.unionByName(accepted_records(lines), allowMissingColumns=True)
         .groupBy("cnpj_basico")
         .agg(
             F.expr(f"max(struct(remessa, linha_id, {record})) AS newest"),

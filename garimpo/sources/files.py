@@ -55,6 +55,11 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def children(self) -> list[str]:
+        """The names of all that lies directly in this folder."""
+        listing = self._file_system.listStatus(self._hadoop_path)
+        return sorted(status.getPath().getName() for status in listing)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)

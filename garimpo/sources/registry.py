@@ -108,7 +108,9 @@ class Registry:
         """A table with its declared schema."""
         location = self.locate(table)
         if _is_parquet(location):
-            return self.spark.read.schema(table.schema).parquet(location.path)
+            rows = self.spark.read.schema(table.schema).parquet(location.path)
+            # Partition folders add their column even if the schema does not declare it.
+            return rows if rows.columns == table.schema.names else rows.select(table.schema.names)
         typed = (
             f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in table.schema

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from garimpo.errors import MissingInputError
+from garimpo.functions.sql import quoted
 from garimpo.sources.files import Location
 from garimpo.sources.journal import Journal
 
@@ -50,6 +51,15 @@ class Tables:
         schema = StructType.fromJson(self.manifest[name]["schema"])
         return self.root.spark.read.schema(schema).parquet(*folders)
 
+    def create_views(self, database: str) -> None:
+        """Show the tables as they are now to SQL clients, as views in a catalog database."""
+        spark = self.root.spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name in self.manifest:
+            parts = (f"SELECT * FROM parquet.{quoted(path)}" for path in self.folders(name))
+            view = f"{quoted(database)}.{quoted(name)}"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+
     def read_with(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the table's, if it exists yet."""
         return self.read(name).unionByName(rows) if name in self else rows
@@ -75,7 +85,7 @@ class Commit(Tables):
 
 
 class TableStore(Tables):
-    """The committed tables below ``root``. Superseded folders stay until retention removes them."""
+    """The committed tables below ``root``."""
 
     def __init__(self, root: Location):
         self._journal = Journal(root / "_commits")
@@ -104,6 +114,18 @@ class TableStore(Tables):
         self._journal.record({"deliveries": deliveries, "tables": pending.manifest})
         self.manifest = pending.manifest
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, for a retention job to remove while nothing writes.
+
+        The store itself deletes nothing, because a reader may still be on an earlier version.
+        """
+        return [
+            (self.root / name / folder).path
+            for name, table in self.manifest.items()
+            for folder in (self.root / name).children()
+            if f"{name}/{folder}" not in table["folders"]
+        ]
+
     def compact(self, name: str) -> None:
         """Rewrite a table that many small appends have fragmented."""
         with self.commit() as commit:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from garimpo.errors import MissingInputError
 from garimpo.session import apply_defaults
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
@@ -17,6 +18,9 @@ from garimpo.sources.store import Commit, Delivery, TableStore
 BATCH_BYTES_SETTING = "spark.garimpo.streaming.maxBytesPerTrigger"
 _DEFAULT_BATCH_BYTES = 8 * 2**30
 
+# Session setting, such as "1 minute", that keeps a job running and looking for new files so often.
+INTERVAL_SETTING = "spark.garimpo.streaming.interval"
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,10 +43,14 @@ class StreamJob:
     """The stored tables of one streaming job, and the checkpoint that belongs to them."""
 
     def __init__(self, spark: SparkSession, out_dir: PathLike | None, name: str):
-        self._spark = spark
+        self._spark, self._name = spark, name
         folder = output_folder(spark, out_dir, "stream") / name
         self._checkpoint = folder / "_checkpoint"
         self.store = TableStore(folder)
+        if self.store.deliveries and not self._checkpoint.exists():
+            raise MissingInputError(
+                f"The tables at {folder} have lost their checkpoint; start again in a new folder"
+            )
 
     def catch_up(
         self,
@@ -57,8 +65,7 @@ class StreamJob:
         """
 
         def commit_once(batch: DataFrame, number: int) -> None:
-            query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            delivery = Delivery(query_id, number)
+            delivery = Delivery(self._name, number)
             if self.store.includes(delivery):
                 # Stateful operators save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -67,11 +74,13 @@ class StreamJob:
                 write_batch(batch, commit)
 
         apply_defaults(self._spark, _STATE_DEFAULTS)
+        interval = self._spark.conf.get(INTERVAL_SETTING, None)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(commit_once)
             .option("checkpointLocation", self._checkpoint.path)
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start()
         )
         try:

@@ -32,7 +32,10 @@ def land(folder: Path, table: str, rows: list[dict]) -> None:
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, files / f"part-{len(list(files.iterdir())):05d}.parquet")
+    name = f"part-{len(list(files.iterdir())):05d}.parquet"
+    # Hidden while it is written, because a stream may be watching the folder.
+    pq.write_table(content, files / f".{name}")
+    (files / f".{name}").rename(files / name)
 
 
 def root(number: int) -> str:

@@ -108,3 +108,20 @@ def test_every_person_row_is_resolved_once(spark, request, registry):
 
     assert_same_rows([row[:4] for row in resolved], spellings)
     assert all(row.person_id for row in resolved)
+
+
+def test_a_partner_listed_twice_earns_no_points(spark, tmp_path):
+    partners = [person(1, "ANA BELO ZIR"), person(1, "ANA B. ZIR")]
+    partners += [person(2), person(2, "RUI KEL")]
+    partners += [holding(9, 3), holding(9, 3), person(3)]
+    write_tables(
+        tmp_path,
+        estabelecimento=[office(number, cnae_fiscal=None) for number in (1, 2, 3)],
+        empresas=[company(number) for number in (1, 2, 3)],
+        socios=partners,
+    )
+
+    assert_same_rows(
+        JOBS["corrected_partner_counts"](spark, tmp_path).collect(),
+        [(root(1), 2, 1, 65, 50, True), (root(3), 3, 2, 65, 65, False)],
+    )

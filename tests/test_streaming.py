@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from garimpo.catalog import JOBS
-from garimpo.streaming.runner import BATCH_BYTES_SETTING
+from garimpo.errors import MissingInputError
+from garimpo.sources.files import Location
+from garimpo.sources.store import TableStore
+from garimpo.streaming.ingest import REPORT_TABLE, stream_company_files
+from garimpo.streaming.runner import BATCH_BYTES_SETTING, INTERVAL_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_as_specified, settings
 from tests.support.outages import outage_at_commit
-from tests.support.tables import land, write_tables
+from tests.support.tables import company, land, line, write_tables
 
 FEEDS = {
     "stream_company_files": ["empresas_linhas"],
@@ -54,6 +60,36 @@ def test_a_stream_survives_stops_replays_and_any_batching(spark, tmp_path, name)
         catch_up_and_check()
 
 
+def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
+    def await_lines(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while True:
+            store = TableStore(Location(spark, tmp_path) / "company_files")
+            if REPORT_TABLE in store and store.read(REPORT_TABLE).first().line_count == count:
+                return
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+    land(tmp_path, "empresas_linhas", [line(1, "2026-06", company(1))])
+    with settings(spark, {INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor() as pool:
+        pool.submit(stream_company_files, spark, tmp_path, tmp_path)
+        try:
+            await_lines(1)
+            land(tmp_path, "empresas_linhas", [line(2, "2026-06", company(2))])
+            await_lines(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, awkward_registry, tmp_path):
+    stream_company_files(spark, awkward_registry, tmp_path)
+    shutil.rmtree(tmp_path / "company_files" / "_checkpoint")
+
+    with pytest.raises(MissingInputError, match="checkpoint"):
+        stream_company_files(spark, awkward_registry, tmp_path)
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "empresas_linhas.parquet").mkdir()
-    assert JOBS["stream_company_files"](spark, tmp_path).collect() == []
+    assert stream_company_files(spark, tmp_path).collect() == []
