@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 from garimpo.functions.profile import PROFILE_AXES, PROFILE_INPUTS, profile_point
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
+from garimpo.session import run_together
 from garimpo.sources.files import PathLike
 from garimpo.sources.scratch import materialize, measured
 
 # Far below the width of a cluster, so that learning from cells gives the same centres.
 _CELL_SIDE = 0.02
+# K-means can settle on a poor division, so the best of several random starts is kept.
+_STARTS = 3
 
 
 def company_clusters(
@@ -41,6 +46,9 @@ def company_clusters(
         return points.withColumn("cluster_id", F.lit(0))
 
     vectors = VectorAssembler(inputCols=list(PROFILE_AXES), outputCol="features")
-    k_means = KMeans(k=clusters, weightCol="leads", predictionCol="cluster_id", seed=seed, tol=0.01)
-    model = k_means.fit(vectors.transform(cells))
-    return model.transform(vectors.transform(points)).drop("features")
+    weighted = vectors.transform(cells)
+    k_means = partial(KMeans, k=clusters, weightCol="leads", predictionCol="cluster_id", tol=0.01)
+    starts = (k_means(seed=_STARTS * seed + start) for start in range(_STARTS))
+    models = run_together(spark, *(partial(start.fit, weighted) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors.transform(points)).drop("features")

@@ -96,8 +96,8 @@ def size_class_model(
     companies, labelled = measured(materialize, companies, "count(label)")
     if labelled:
         classifier = LogisticRegression(family="multinomial", regParam=0.0005, tol=1e-4)
-        model = fit(classifier, companies.where("label IS NOT NULL"), [*NEUTRAL_INPUTS, "is_active"])
-        predicted = model.transform(companies)
+        examples = companies.where("label IS NOT NULL")
+        predicted = fit(classifier, examples, [*NEUTRAL_INPUTS, "is_active"]).transform(companies)
     else:
         predicted = companies.withColumn("prediction", F.lit(0))
     return predicted.selectExpr(

@@ -52,7 +52,8 @@ def fit_score_weights(
     table = np.array(patterns.collect(), dtype=float).reshape(-1, len(criteria) + 2)
     inputs, companies, wins = table[:, :-2], table[:, -2], table[:, -1]
     points = asdict(rules.weights)
-    learned = zip(criteria, companies @ inputs, _ridge_logistic(inputs, companies, wins), strict=True)
+    coefficients = _ridge_logistic(inputs, companies, wins)
+    learned = zip(criteria, companies @ inputs, coefficients, strict=True)
     return constant_rows(
         spark,
         ["criterion", "points", "examples", "coefficient"],
@@ -108,8 +109,9 @@ def conversion_chances(
     stored = Location(spark, out_dir) / CONVERSION_MODEL
     if not stored.exists():
         raise MissingInputError(f"No conversion model is stored at {stored}")
+    model = PipelineModel.load(stored.path)
     companies = company_features(Registry(spark, data_dir), rules)
-    scored = PipelineModel.load(stored.path).transform(companies.withColumn("channel", F.lit(channel)))
+    scored = model.transform(companies.withColumn("channel", F.lit(channel)))
     return scored.select("cnpj_basico", chance_of_yes().alias("probability"))
 
 
@@ -144,7 +146,8 @@ def contract_value_model(
         predicted = leads.withColumn("prediction", F.lit(lowest).cast("double"))
     else:
         regression = LinearRegression(regParam=0.01, solver="l-bfgs", tol=1e-4)
-        predicted = fit(regression, rows.where("label IS NOT NULL"), _REGISTRY_INPUTS).transform(leads)
+        model = fit(regression, rows.where("label IS NOT NULL"), _REGISTRY_INPUTS)
+        predicted = model.transform(leads)
     bounded = F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction"))
     return predicted.select("cnpj_basico", "segmento", F.exp(bounded).alias("predicted_ticket"))
 

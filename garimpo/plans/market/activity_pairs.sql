@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT cnpj, unnest(list_append(string_split(cnae_fiscal_secundaria, ','), cnae_fiscal)) AS piece
+    SELECT cnpj,
+           unnest(list_append(string_split(cnae_fiscal_secundaria, ','), cnae_fiscal)) AS piece
     FROM estabelecimento
     WHERE situacao_cadastral = '02'
 ), activities AS (

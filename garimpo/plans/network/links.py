@@ -42,7 +42,8 @@ class CompanyLinks:
         A hub is a person with several companies, or one holding with the companies at its ends.
         """
         people = self._shared_seats().selectExpr(
-            "concat(length(masked_number), ':', masked_number, name) AS hub", "cnpj_basico AS vertex"
+            "concat(length(masked_number), ':', masked_number, name) AS hub",
+            "cnpj_basico AS vertex",
         )
         holdings = self.ownership().selectExpr(
             "concat('>', parent, child)", "explode(array(parent, child))"

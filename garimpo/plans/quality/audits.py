@@ -162,7 +162,8 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
         .groupBy("column_id")
         .agg(*exprs(*(f"{sql} AS {name}" for name, sql in (counts | lengths).items())))
     )
-    columns = constant_rows(measured.sparkSession, ["column_id", "table_name", "column_name"], names)
+    heading = ["column_id", "table_name", "column_name"]
+    columns = constant_rows(measured.sparkSession, heading, names)
     profile = columns.join(F.broadcast(measured), "column_id", "left")
     return profile.drop("column_id").fillna(0, list(counts))
 

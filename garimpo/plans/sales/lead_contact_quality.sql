@@ -2,7 +2,8 @@ WITH leads AS (SELECT cnpj FROM {{best_rows}} WHERE score >= 61),
 phone_rows AS (SELECT DISTINCT * FROM estabelecimento),
 details AS (
     SELECT cnpj, cnpj_basico,
-           nullif(regexp_extract(lower(trim(correio_eletronico, ' ')), '^[^@]+@[^@]+$'), '') AS email,
+           nullif(regexp_extract(lower(trim(correio_eletronico, ' ')), '^[^@]+@[^@]+$'), '')
+               AS email,
            CASE WHEN ddd1 > 0 AND telefone1 > 0 THEN concat(ddd1, '-', telefone1) END AS phone
     FROM {{cleaned_phones}}
 ), counted AS (

@@ -68,13 +68,10 @@ def open_leads(
     ``posicao`` is the calling order, by score and then by value.
     """
     funnel = Funnel(spark, data_dir, rules)
-    history = (
-        funnel.registry.contacts.groupBy("cnpj_basico")
-        .agg(
-            F.expr("count(DISTINCT contato_id) AS contacts"),
-            F.expr("max(contatado_em) AS last_contact"),
-            F.expr("bool_or(convertido) AS won"),
-        )
+    history = funnel.registry.contacts.groupBy("cnpj_basico").agg(
+        F.expr("count(DISTINCT contato_id) AS contacts"),
+        F.expr("max(contatado_em) AS last_contact"),
+        F.expr("bool_or(convertido) AS won"),
     )
     queue = (
         funnel.leads("municipio_nome")

@@ -10,8 +10,10 @@ WITH instants AS (
     FROM instants
     WINDOW in_time AS (PARTITION BY cnpj ORDER BY alterado_em NULLS FIRST)
 ), numbered AS (
-    SELECT *, CAST(count(*) FILTER (opens)
-                  OVER (PARTITION BY cnpj ORDER BY alterado_em NULLS FIRST) AS INTEGER) AS version_no
+    SELECT *,
+           CAST(count(*) FILTER (opens) OVER (
+               PARTITION BY cnpj ORDER BY alterado_em NULLS FIRST
+           ) AS INTEGER) AS version_no
     FROM marked
     WHERE operacao <> 'D'
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +57,7 @@ class RunningTotals:
         self.book(self.steps(delivered.selectExpr("*", "0 AS turn"), delivered.count()), commit)
 
     def steps(self, delivered: DataFrame, row_count: int) -> DataFrame:
-        """The ledger rows that each delivery adds, if they are taken in the order of their ``turn``.
+        """The ledger rows that each delivery adds, when taken in the order of their ``turn``.
 
         A backlog of deliveries thus costs one pass over companies and ledger, not one each.
         """
@@ -85,7 +85,7 @@ class RunningTotals:
         )
 
     def book(self, steps: DataFrame, commit: Commit) -> None:
-        """Append one delivery's ``steps`` to the ledger, and move the totals by their difference."""
+        """Append a delivery's ``steps`` to the ledger, and move the totals by their difference."""
         previous = commit.read(self._table).selectExpr(*self._keys, *self._sums)
         totals = self._totals(previous.union(self._differences(steps)))
         run_together(
@@ -165,12 +165,12 @@ def tam_incremental_update(
         month: Delivery(f"{MARKET_TABLE}/{month:%Y-%m}", rows)
         for month, rows in rows_by_month.items()
     }
-    due = {month: delivery for month, delivery in deliveries.items() if not store.includes(delivery)}
+    due = [month for month, delivery in deliveries.items() if not store.includes(delivery)]
     if due:
         backlog = feed.where(one_of("turn", due))
         steps = market.steps(backlog, sum(rows_by_month[month] for month in due))
-        for month, delivery in due.items():
-            with store.commit(delivery) as commit:
+        for month in due:
+            with store.commit(deliveries[month]) as commit:
                 market.book(steps.where(f"turn = {literal(month)}"), commit)
     return store.read(MARKET_TABLE).drop("score_sum")
 

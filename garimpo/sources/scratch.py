@@ -55,7 +55,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def measured(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: str = "count(*)"
 ) -> tuple[DataFrame, Any]:
-    """``store`` the rows, and take a SQL aggregate of them on the way instead of in another pass."""
+    """``store`` the rows, and take a SQL aggregate of them on the way, without another pass."""
     seen = Observation()
     stored = store(rows.observe(seen, F.expr(f"{measure} AS measure")))
     return stored, seen.get["measure"]

@@ -54,10 +54,9 @@ def stream_new_leads(
         regional = funnel.region.named(changes.change_entries(batch).where("NOT deleted"))
         offices = extraction.join_head_offices(regional, commit.read(_WATCHED_TABLE))
         dated = offices.withColumn("changed_on", utc_date("alterado_em"))
-        qualifying = (
-            prepare_and_score(dated, rules, age_on="changed_on")
-            .where(f"score >= {rules.lead_cut:d}")
-            .select("cnpj_basico", "mudanca_id", "alterado_em", "municipio_nome", "segmento", "score")
+        scored = prepare_and_score(dated, rules, age_on="changed_on")
+        qualifying = scored.where(f"score >= {rules.lead_cut:d}").select(
+            "cnpj_basico", "mudanca_id", "alterado_em", "municipio_nome", "segmento", "score"
         )
         alerts = commit.read_with(NEW_LEAD_TABLE, with_value(qualifying, rules))
         commit.replace(NEW_LEAD_TABLE, first_per_key(alerts, ["cnpj_basico"], changes.CHANGE_ORDER))
@@ -100,7 +99,8 @@ def stream_change_follow_up(
     contacts = (
         read_feed(registry, schemas.CONTACTS)
         .where("cnpj_basico IS NOT NULL AND contatado_em IS NOT NULL")
-        .selectExpr("contato_id", "cnpj_basico", "convertido", "unix_micros(contatado_em) AS called")
+        .withColumn("called", F.unix_micros("contatado_em"))
+        .select("contato_id", "cnpj_basico", "convertido", "called")
         .dropDuplicates(["contato_id"])
         .withColumn("period", F.expr(f"called - pmod(called, {span})"))
     )

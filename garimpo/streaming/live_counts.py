@@ -45,7 +45,8 @@ def stream_sector_counts(
             {"secao_nome": ranking_label("cnae_fiscal_principal"), "n_empresas": F.lit(1)}
         ),
     )
-    return job.catch_up(read_feed(funnel.registry, schemas.CHANGES), counts.apply).read(SECTOR_TABLE)
+    feed = read_feed(funnel.registry, schemas.CHANGES)
+    return job.catch_up(feed, counts.apply).read(SECTOR_TABLE)
 
 
 def stream_employment_balance(

@@ -28,8 +28,10 @@ TEXTS = ["CENTRO", " centro  ", "São  João", 'BLOCO "B", FUNDOS', "A\r\nB", "C
 EMAILS = ["a@x.example", " A@X.example ", "É@x.example", "a@@x", "@x", "x@", "", None]
 POSTCODES = ["11000000", "11050-123", "11 099 999", "11100000", "12000000", "1100000", "", None]
 NAMES = ["ANA BEL ZIR", " ana bel zir ", "ANA B. ZIR", "ANA  BEL ZIR", "JOÃO VUX", " ", None]
+ARRIVALS = ["2026-06-30 23:59:59", "2026-07-01", "2026-12-31"]
 WORDS = ["PADARIA", "OFICINA", "MERCADO", "CLÍNICA"]
-BROKEN_LINES = [None, "", " ", '"00000001";"A"', '"00000001";"A"B";"";"";"";""', '"1";"";"";"";"";""']
+BROKEN_LINES = [None, "", " ", '"00000001";"A"', '"00000001";"A"B";"";"";"";""']
+BROKEN_LINES += ['"1";"";"";"";"";""', '"0000000A";"";"";"";"";""']
 BROKEN_LINES += ['"00000001";"A";"";"";"";""\n', '"00000001";"A";"";"";"";"";""', '"00000001";"A']
 
 REGION = [
@@ -151,7 +153,7 @@ class _Maker(random.Random):
             "mudanca_id": change_id,
             "operacao": self.choice(["U"] * 8 + ["I", "I", "D", "D", "u", None]),
             "alterado_em": self.moment(),
-            "recebido_em": instant(self.choice(["2026-06-30 23:59:59", "2026-07-01", "2026-12-31"])),
+            "recebido_em": instant(self.choice(ARRIVALS)),
         }
 
     def movement(self, movement_id: int) -> dict:
@@ -167,9 +169,10 @@ class _Maker(random.Random):
         }
 
     def contact(self, contact_id: int) -> dict:
+        any_root = root(self.randrange(COMPANIES + 10))
         return {
             "contato_id": contact_id,
-            "cnpj_basico": self.choice([root(self.randrange(COMPANIES + 10))] * 6 + [root(7), None]),
+            "cnpj_basico": self.choice([any_root] * 6 + [root(7), None]),
             "contatado_em": self.moment(),
             "registrado_em": instant("2026-12-01"),
             "canal": self.choice(["email", "EMAIL", "visita", None]),

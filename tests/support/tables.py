@@ -86,7 +86,11 @@ def person(number: int, name: str | None = "ANA ZIR", mask: str | None = "***111
 
 
 def holding(owner: int, owned: int) -> dict:
-    return {"cnpj_basico": root(owned), "identificador_de_socio": "1", "cnpj_cpf_socio": cnpj(owner)}
+    return {
+        "cnpj_basico": root(owned),
+        "identificador_de_socio": "1",
+        "cnpj_cpf_socio": cnpj(owner),
+    }
 
 
 def change(change_id: int, number: int, when: str | None, operation: str = "U", **values) -> dict:

@@ -62,11 +62,12 @@ def test_codes_become_integer_text(spark):
 
 def test_only_signed_numbers_take_a_sign(spark):
     assert_gives(spark, parsing.whole_number("value"), {"013": 13, "-4": None, "0000-0000": None})
-    assert_gives(spark, parsing.whole_number("value", signed=True), {"-4": -4, "+3.0": 3, "-": None})
+    signed = {"-4": -4, "+3.0": 3, "-": None}
+    assert_gives(spark, parsing.whole_number("value", signed=True), signed)
 
 
 def test_days_are_utc_days(spark):
-    moments = [instant("2026-06-30 23:59:59.999999"), instant("2026-07-01"), instant("1969-12-31 23:00")]
+    moments = list(map(instant, ["2026-06-30 23:59:59.999999", "2026-07-01", "1969-12-31 23:00"]))
     rows = spark.createDataFrame([[moment] for moment in moments], "at timestamp")
     days = [row[0] for row in rows.select(dates.utc_date("at")).collect()]
     assert days == [moment.date() for moment in moments]

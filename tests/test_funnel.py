@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,8 +19,9 @@ from tests.support.tables import cnpj, company, land, office, person, root, writ
 
 
 def test_extraction_keeps_active_regional_head_offices_of_eligible_companies(spark, tmp_path):
-    offices = [office(1), office(1), office(2, situacao_cadastral="2"), office(3, matriz_filial="2")]
-    offices += [office(4, municipio="101"), office(5), office(6), office(7), office(8)]
+    offices = [office(1), office(1), office(2, situacao_cadastral="2")]
+    offices += [office(3, matriz_filial="2"), office(4, municipio="101")]
+    offices += [office(5), office(6), office(7), office(8)]
     companies = [company(number) for number in (1, 1, 2, 3, 4, 8)]
     companies += [company(5, natureza_juridica="3999"), company(6, natureza_juridica=None)]
     write_tables(tmp_path, estabelecimento=offices, empresas=companies, socios=[person(1)] * 2)
@@ -98,12 +98,14 @@ def test_a_lead_is_the_best_row_of_its_company(spark, tmp_path):
 
     found = Funnel(spark, tmp_path).leads().select("bairro", "score", "ltv_estimado")
 
-    assert_same_rows(found.collect(), [("higher score", 75, 3600), ("smallest spelling", 85, 48000)])
+    expected = [("higher score", 75, 3600), ("smallest spelling", 85, 48000)]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_every_rule_is_a_parameter(spark, tmp_path):
     school = office(1, cnae_fiscal="8511200", data_inicio_atividades="20260101")
-    write_tables(tmp_path, estabelecimento=[school], empresas=[company(1, natureza_juridica="3999")])
+    association = company(1, natureza_juridica="3999")
+    write_tables(tmp_path, estabelecimento=[school], empresas=[association])
     rules = Rules.from_json("""{
         "as_of": "2030-01-01", "excluded_forms": [], "sections_of_interest": ["P"],
         "high_ticket_forms": ["3999"], "high_ticket_capital": 1000, "high_ticket_value": 7,
@@ -117,7 +119,8 @@ def test_every_rule_is_a_parameter(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "text", ["{", "3", '{"cut": 1}', '{"as_of": "June"}', '{"lead_cut": "61"}', '{"weights": {"age": 1.5}}']
+    "text",
+    ["{", "3", '{"cut": 1}', '{"as_of": "May"}', '{"lead_cut": "6"}', '{"weights": {"age": 1.5}}'],
 )
 def test_unusable_rules_are_refused(text):
     with pytest.raises(ConfigurationError):
@@ -190,13 +193,15 @@ def test_the_market_rounds_halves_to_even_and_ranks_by_municipality(spark):
 )
 def test_the_share_check_includes_both_bounds(spark, high, low, status):
     segments = [["High Ticket"]] * high + [["Low Ticket"]] * low + [["Inativa"]]
-    finding = checks.check_segment_share(constant_rows(spark, ["segmento"], segments), DEFAULT_RULES)
-    assert finding.first().status == status
+    prepared = constant_rows(spark, ["segmento"], segments)
+    assert checks.check_segment_share(prepared, DEFAULT_RULES).first().status == status
 
 
 def test_a_damaged_lead_list_is_reported(spark):
     rows = [("1", 60), ("1", 70), ("1", 101), (None, 70), (None, 70)]
-    findings = checks.check_leads(constant_rows(spark, ["cnpj_basico", "score"], rows), DEFAULT_RULES)
+    leads = constant_rows(spark, ["cnpj_basico", "score"], rows)
+
+    findings = checks.check_leads(leads, DEFAULT_RULES)
 
     assert findings.select("check_name", "observed", "status").collect() == [
         ("score_min", 60, "below"),

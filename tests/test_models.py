@@ -1,4 +1,4 @@
-"""Learned jobs: accuracy on rows they never saw, no leaks from them, and no failure on odd input."""
+"""Learned jobs: accuracy on unseen rows, no leaks from them, and no failure on odd input."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ def frame(result) -> pd.DataFrame:
 
 def area_under_roc(outcomes: pd.Series, chances: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (chances.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
+    ranked_right = chances.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return ranked_right / (positives * negatives)
 
 
 def known_contacts(folder, condition: str) -> pd.DataFrame:
@@ -49,7 +50,8 @@ def test_fitted_weights_minimise_the_penalised_loss(spark, request, tables):
     folder = request.getfixturevalue(tables)
     decided = "SELECT cnpj_basico, bool_or(convertido) AS won FROM prospeccoes GROUP BY 1"
     won = {row["cnpj_basico"]: row["won"] for row in records(folder, decided)}
-    rows = [row for row in specified(folder, "best_rows") if won.get(row["cnpj_basico"]) is not None]
+    companies = specified(folder, "best_rows")
+    rows = [row for row in companies if won.get(row["cnpj_basico"]) is not None]
     labels = np.array([won[row["cnpj_basico"]] for row in rows], dtype=float)
     met = {
         "active": [True for row in rows],
@@ -204,13 +206,14 @@ def test_models_cope_without_rows(spark, empty_registry, name):
 
 def test_models_cope_with_a_single_example(spark, tmp_path):
     signed = {"registrado_em": TRAINING_END, "convertido": True, "ticket_mensal": Decimal(50)}
+    earlier = instant("2026-07-01")
     write_tables(
         tmp_path,
         estabelecimento=[office(1), office(2)],
         empresas=[company(1, razao_social=None), company(2, porte_empresa="03")],
         prospeccoes=[
             signed | {"contato_id": 1, "cnpj_basico": root(1), "contatado_em": TRAINING_END},
-            signed | {"contato_id": 2, "cnpj_basico": root(2), "contatado_em": instant("2026-07-01")},
+            signed | {"contato_id": 2, "cnpj_basico": root(2), "contatado_em": earlier},
         ],
     )
 

@@ -73,7 +73,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_registry, plan_of):
 
 
 def test_a_lookup_splits_a_hot_key(spark, plan_of):
-    rows = spark.range(20_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "hash(id)")
+    rows = spark.range(20_000, numPartitions=8)
+    rows = rows.selectExpr("IF(id % 2 = 0, 0, id) AS key", "hash(id)")
     with settings(spark, AS_IF_LARGE):
         joined = lookup(rows, rows.groupBy("key").count(), "key")
         assert len(joined.collect()) == 20_000
@@ -90,7 +91,8 @@ def test_both_extraction_joins_split_a_huge_company(spark, tmp_path, plan_of):
         socios=[person(number) for number in numbers],
     )
     for part in range(4):
-        land(tmp_path, "estabelecimento", [office(1, branch) for branch in range(2 + part, 9_000, 4)])
+        branches = range(2 + part, 9_000, 4)
+        land(tmp_path, "estabelecimento", [office(1, branch) for branch in branches])
 
     with settings(spark, AS_IF_LARGE):
         leads = Funnel(spark, tmp_path).leads("score")

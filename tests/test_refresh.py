@@ -129,7 +129,7 @@ def test_a_dry_run_counts_its_outputs_and_lists_the_absent_ones(spark, awkward_r
     )
 
 
-def test_publishing_leaves_no_row_of_the_previous_run(spark, awkward_registry, tiny_registry, tmp_path):
+def test_publishing_leaves_no_earlier_row(spark, awkward_registry, tiny_registry, tmp_path):
     publish_marts(spark, awkward_registry, tmp_path)
     publish_marts(spark, tiny_registry, tmp_path)
 
