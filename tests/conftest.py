@@ -16,9 +16,6 @@ from tests.support.tables import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
-# Many short queries never repay the optimising compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -26,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that a job which leans on the session's zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",
