@@ -24,6 +24,8 @@ _OWN_SESSION = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stages of a run share most of their generated code, more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
