@@ -110,7 +110,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     elif arguments.format == "csv":
         CsvExport(Location(spark, arguments.save), arguments.job).replace(result)
     else:
-        result.write.parquet((Location(spark, arguments.save) / arguments.job).path, "overwrite")
+        target = Location(spark, arguments.save) / arguments.job
+        result.write.parquet(target.claim().path, mode="overwrite")
 
 
 def _job_options(job: catalog.Job, arguments: argparse.Namespace) -> dict[str, Any]:

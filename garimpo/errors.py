@@ -10,4 +10,4 @@ class MissingInputError(GarimpoError, FileNotFoundError):
 
 
 class ConfigurationError(GarimpoError, ValueError):
-    """A rule or a session setting cannot be used as given."""
+    """A rule, an argument or a session setting cannot be used as given."""

@@ -94,7 +94,8 @@ def conversion_model(
 
     classifier = LogisticRegression(family="binomial", regParam=0.005, tol=1e-4)
     model = fit(classifier, examples.where("label IS NOT NULL"), [*_REGISTRY_INPUTS, "channel"])
-    model.write().overwrite().save((output_folder(spark, out_dir, "model") / CONVERSION_MODEL).path)
+    stored = output_folder(spark, out_dir, "model") / CONVERSION_MODEL
+    model.write().overwrite().save(stored.claim().path)
     return model.transform(later).select(*known, chance_of_yes().alias("probability"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.operators.keyed import lookup
-from garimpo.sources.scratch import materialize
+from garimpo.sources.scratch import materialize, measured
 
 _HASHES_PER_BAND = 8
 # The number of bands is chosen so that a pair at the threshold slips through all this rarely.
@@ -41,19 +41,18 @@ def similar_pairs(
     """
     members = materialize(rows.where("length(name) >= 3").select(group, "name", key).distinct())
     names = materialize(
-        members.select(group, "name")
-        .distinct()
+        members.groupBy(group, "name")
+        .count()
         .withColumns({"name_id": F.xxhash64(group, "name"), "bands": _bands(threshold)})
     )
-    proposals = _pairs_sharing(
-        _buckets(names, group, threshold, crowded), ["bucket"], "name_id", tile
-    )
-    near = _measured(proposals.select("a", "b").distinct(), names, group).where(
-        f"similarity >= {threshold}D"
-    )
+    proposals = _pairs(_buckets(names, group, threshold, crowded), ["bucket"], "name_id", tile)
+    # Stored, so that Spark sees how few they are and looks their names up without a shuffle.
+    proposals = materialize(proposals.select("a", "b").distinct())
+    near = materialize(_compared(proposals, names, group).where(f"similarity >= {threshold}D"))
     for side in "ab":
         near = near.join(members.toDF(group, f"name_{side}", side), [group, f"name_{side}"])
-    equal = _pairs_sharing(members, [group, "name"], key, tile)
+    repeated = names.where("count > 1").select(group, "name", "count")
+    equal = _pairs(members.join(repeated, [group, "name"]), [group, "name"], key, tile)
     return near.selectExpr(
         group, "least(a, b) AS key_a", "greatest(a, b) AS key_b", "similarity"
     ).union(equal.selectExpr(group, "a", "b", "1D"))
@@ -86,16 +85,21 @@ def _bands(threshold: float) -> Column:
 
 
 def _buckets(names: DataFrame, group: str, threshold: float, crowded: int) -> DataFrame:
-    """The ``bucket`` memberships of each ``name_id``, for buckets with more than one name."""
+    """``bucket``, ``name_id`` and the bucket's ``count`` of names, where that is more than one."""
     banded = names.selectExpr("name_id", group, "explode(bands) AS band").selectExpr(
         "name_id", f"xxhash64({group}, band) AS bucket"
     )
-    sizes = banded.groupBy("bucket").count().where("count > 1")
-    shared = materialize(lookup(banded, sizes, "bucket", "inner"))
-    subdivided = _subdivided(shared.where(f"count > {crowded}").join(names, "name_id"), threshold)
-    return materialize(
-        shared.where(f"count <= {crowded}").select("bucket", "name_id").union(subdivided)
-    )
+    shared, largest = measured(materialize, _shared(banded), "coalesce(max(count), 0)")
+    if largest <= crowded:
+        return shared
+    crowd = shared.where(f"count > {crowded}").join(names.select("name_id", "name"), "name_id")
+    subdivided = materialize(_subdivided(materialize(crowd), threshold))
+    return shared.where(f"count <= {crowded}").union(_shared(subdivided))
+
+
+def _shared(memberships: DataFrame) -> DataFrame:
+    sizes = memberships.groupBy("bucket").count().where("count > 1")
+    return lookup(memberships, sizes, "bucket", "inner")
 
 
 def _subdivided(crowd: DataFrame, threshold: float) -> DataFrame:
@@ -116,16 +120,15 @@ def _subdivided(crowd: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _pairs_sharing(rows: DataFrame, keys: list[str], item: str, tile: int) -> DataFrame:
-    """``keys``, ``a`` and ``b`` for the items that share a key, with ``a`` below ``b``."""
-    sizes = rows.groupBy(*keys).count().where("count > 1")
-    shared = lookup(rows, sizes, keys, "inner").selectExpr("*", f"ceil(count / {tile}) AS tiles")
+def _pairs(rows: DataFrame, keys: list[str], item: str, tile: int) -> DataFrame:
+    """``keys``, ``a`` and ``b`` for the ``count`` items that share a key, ``a`` below ``b``."""
+    shared = rows.selectExpr("*", f"ceil(count / {tile}) AS tiles")
     one_tile = shared.selectExpr(*keys, f"{item} AS a", f"pmod(xxhash64({item}), tiles) AS tile")
     all_tiles = shared.selectExpr(*keys, f"{item} AS b", "explode(sequence(0, tiles - 1)) AS tile")
     return one_tile.join(all_tiles, [*keys, "tile"]).where("a < b").drop("tile")
 
 
-def _measured(proposals: DataFrame, names: DataFrame, group: str) -> DataFrame:
+def _compared(proposals: DataFrame, names: DataFrame, group: str) -> DataFrame:
     """The group, both names and their exact ``similarity`` for pairs of name ids."""
     named = proposals.join(names.selectExpr("name_id AS a", group, "name AS name_a"), "a").join(
         names.selectExpr("name_id AS b", group, "name AS name_b"), ["b", group]

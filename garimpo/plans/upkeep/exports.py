@@ -70,7 +70,7 @@ class StateFolders:
             .hint("rebalance", self._FOLDER)
             .sortWithinPartitions(self._FOLDER, "municipio")
             .write.option("partitionOverwriteMode", overwrite)
-            .parquet(self.location.path, mode="overwrite", partitionBy=self._FOLDER)
+            .parquet(self.location.claim().path, mode="overwrite", partitionBy=self._FOLDER)
         )
 
     @staticmethod

@@ -48,7 +48,7 @@ class CsvExport:
         """Write ``rows`` in place of any earlier export; sorted rows stay sorted across parts."""
         first = rows.columns[0]
         marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-        marked.write.csv(self.location.path, mode="overwrite", lineSep="\n", **_DIALECT)
+        marked.write.csv(self.location.claim().path, mode="overwrite", lineSep="\n", **_DIALECT)
         if not self._marker.exists():
             # Some clusters tell Spark's committer to leave no marker.
             self._marker.create_text("")

@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from garimpo.errors import ConfigurationError
+
 PathLike = str | os.PathLike
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -79,6 +81,19 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
             raise FileExistsError(f"{self} was written by another process")
 
+    def claim(self) -> Location:
+        """Mark this path as an output that may be replaced, and return it.
+
+        An existing path without the mark is somebody else's data, and is never overwritten.
+        """
+        folder, _, name = self.path.rpartition("/")
+        mark = Location(self.spark, f"{folder}/_{name}.garimpo")
+        if not mark.exists():
+            if self.exists():
+                raise ConfigurationError(f"{self} is not an output of garimpo; it was left alone")
+            mark.create_text("")
+        return self
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

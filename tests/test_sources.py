@@ -24,6 +24,7 @@ from garimpo.sources.schemas import text_schema
 from garimpo.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from garimpo.sources.store import Delivery, TableStore
 from tests.support.compare import assert_same_rows, query
+from tests.support.tables import office, write_tables
 
 CELL = strategies.none() | strategies.text(' \t\r\n",\\#a0é😀\ufeff\x00', max_size=6)
 
@@ -80,6 +81,15 @@ def test_state_folders_hold_every_distinct_row_unchanged(spark, awkward_registry
     assert_same_rows(Registry(spark, tmp_path).establishments.collect(), expected)
 
 
+def test_an_input_is_never_overwritten_as_if_it_were_an_output(spark, tmp_path):
+    write_tables(tmp_path, estabelecimento=[office(1)])
+
+    with pytest.raises(ConfigurationError, match="left alone"):
+        store_registry_by_state(spark, tmp_path, out_dir=tmp_path)
+
+    assert Registry(spark, tmp_path).establishments.count() == 1
+
+
 def test_one_state_is_read_and_replaced_alone(spark, awkward_registry, place):
     folders = StateFolders(place)
     folders.replace_all(Registry(spark, awkward_registry).establishments)
