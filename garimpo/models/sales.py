@@ -134,7 +134,7 @@ def contract_value_model(
     fees = contacts.each_once(signed, "ticket_mensal").selectExpr(
         "cnpj_basico", "ln(ticket_mensal) AS label"
     )
-    leads = funnel.leads("score").select("cnpj_basico", "segmento")
+    leads = funnel.leads().select("cnpj_basico", "segmento")
     subjects = fees.unionByName(leads, allowMissingColumns=True)
     rows, seen = measured(
         materialize,

@@ -49,6 +49,15 @@ def with_value(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.withColumn("ltv_estimado", scoring.customer_value(rules))
 
 
+def narrowed(scored: DataFrame, *columns: str) -> DataFrame:
+    """Only ``columns`` and what choosing and valuing a best row needs.
+
+    A best row travels through the shuffle as one value, from which Spark cannot prune columns.
+    """
+    needed = ("cnpj_basico", "cnpj_completo", SOURCE_ID, "segmento", "score", *columns)
+    return scored.selectExpr(*dict.fromkeys(needed))
+
+
 def best_rows(scored: DataFrame) -> DataFrame:
     """One row per company: the highest score, then the smallest id."""
     ids = [name for name in ("cnpj_completo", SOURCE_ID) if name in scored.columns]

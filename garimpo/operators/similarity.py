@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from garimpo.operators.keyed import lookup
 from garimpo.sources.scratch import materialize, measured
 
-_HASHES_PER_BAND = 8
-# The number of bands is chosen so that a pair at the threshold slips through all this rarely.
+# A band gets as many hashes as leave a pair at the threshold this chance of agreeing on all.
+_BAND_HIT_RATE = 1 / 6
+# There are as many bands as it takes for such a pair to slip through them all this rarely.
 _MISS_RATE = 0.01
 
 # Buckets above this size mostly hold names that share only common words, and are subdivided.
@@ -65,10 +66,10 @@ def _trigrams(column: str) -> str:
 
 def _bands(threshold: float) -> Column:
     """One 64-bit digest per band of MinHash values of ``name``."""
-    band_misses = 1 - threshold**_HASHES_PER_BAND
-    count = math.ceil(math.log(_MISS_RATE, band_misses)) if band_misses else 1
-    shape = (count, _HASHES_PER_BAND)
-    multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
+    agreement = min(threshold, 0.95)
+    width = max(1, math.floor(math.log(_BAND_HIT_RATE, agreement)))
+    count = math.ceil(math.log(_MISS_RATE, 1 - agreement**width))
+    multipliers = np.random.default_rng(0).integers(2**64, size=(count, width), dtype=np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
     def digests(trigram_hashes: pa.Array) -> pa.Array:
@@ -125,7 +126,10 @@ def _pairs(rows: DataFrame, keys: list[str], item: str, tile: int) -> DataFrame:
     shared = rows.selectExpr("*", f"ceil(count / {tile}) AS tiles")
     one_tile = shared.selectExpr(*keys, f"{item} AS a", f"pmod(xxhash64({item}), tiles) AS tile")
     all_tiles = shared.selectExpr(*keys, f"{item} AS b", "explode(sequence(0, tiles - 1)) AS tile")
-    return one_tile.join(all_tiles, [*keys, "tile"]).where("a < b").drop("tile")
+    # A fixed number of tasks: sized by its few input bytes, the join would run in one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = one_tile.repartition(tasks, *keys, "tile")
+    return spread.join(all_tiles, [*keys, "tile"]).where("a < b").drop("tile")
 
 
 def _compared(proposals: DataFrame, names: DataFrame, group: str) -> DataFrame:

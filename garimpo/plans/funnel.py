@@ -71,26 +71,16 @@ class Funnel:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """The active prepared rows with their score; a company can have several."""
+        """The active prepared rows with their score and source id; a company can have several."""
         return self.score(self.extracted)
 
     def best_rows(self, *columns: str) -> DataFrame:
-        """The best scored row of every company: root, segment, score and ``columns``.
-
-        Without ``columns`` the rows are whole. Naming them keeps the others out of the shuffle.
-        """
-        return leads.best_rows(self._candidates(columns))
+        """The best scored row of every company: its ids, segment, score and ``columns``."""
+        return leads.best_rows(leads.narrowed(self.scored, *columns))
 
     def leads(self, *columns: str) -> DataFrame:
         """The ``best_rows`` that reach the cut, with their ``ltv_estimado``."""
-        return leads.qualify(self._candidates(columns), self.rules)
-
-    def over(self, establishments: DataFrame, rules: Rules) -> Funnel:
-        """The same region and companies, with other establishments and rules."""
-        other = Funnel(self.registry.spark, self.registry.folder, rules)
-        other.registry, other.region = self.registry, self.region
-        other.extracted = other.extract(self.region.named(establishments))
-        return other
+        return leads.qualify(leads.narrowed(self.scored, *columns), self.rules)
 
     def extract(self, establishments: DataFrame) -> DataFrame:
         """Run the extraction on other establishments, such as the whole country's."""
@@ -100,9 +90,3 @@ class Funnel:
     def score(self, extracted: DataFrame) -> DataFrame:
         """Prepare and score any extract, keeping the source id that breaks ties between leads."""
         return leads.prepare_and_score(leads.with_source_id(extracted), self.rules)
-
-    def _candidates(self, columns: tuple[str, ...]) -> DataFrame:
-        if not columns:
-            return self.scored
-        needed = ("cnpj_basico", "cnpj_completo", leads.SOURCE_ID, "segmento", "score", *columns)
-        return self.scored.selectExpr(*dict.fromkeys(needed))

@@ -57,7 +57,7 @@ def score_cut_sensitivity(
     spark: SparkSession, data_dir: PathLike, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show the size and value of the lead list at every qualification cut from 0 to 100."""
-    companies = with_value(Funnel(spark, data_dir, rules).best_rows("score"), rules).selectExpr(
+    companies = with_value(Funnel(spark, data_dir, rules).best_rows(), rules).selectExpr(
         "score AS cut", "1 AS at_cut", f"int({scoring.IS_HIGH_TICKET}) AS high", "ltv_estimado"
     )
     every_cut = spark.range(scoring.MAX_SCORE + 1, numPartitions=1)

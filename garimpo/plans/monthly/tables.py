@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from garimpo.operators import cleaning, sizing
-from garimpo.operators.leads import SOURCE_ID
+from garimpo.operators.leads import SOURCE_ID, qualify
 from garimpo.operators.ordering import ready_to_sort
 from garimpo.plans.funnel import Funnel
 from garimpo.plans.monthly import outputs, stages
@@ -99,8 +99,8 @@ def qualified_leads(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build the prospecting list: the best row of each company at or above the cut, valued."""
-    lead_list = ready_to_sort(Funnel(spark, data_dir, rules).leads())
-    return stages.store_leads(lead_list, RunFolder(spark, out_dir))
+    lead_list = qualify(Funnel(spark, data_dir, rules).scored, rules)
+    return stages.store_leads(ready_to_sort(lead_list), RunFolder(spark, out_dir))
 
 
 def tam_by_municipality(

@@ -65,7 +65,7 @@ def referral_distance(
     routes = graph.nearest_sources(memberships, customers).selectExpr(
         "vertex AS cnpj_basico", "distance", "source AS customer"
     )
-    leads = funnel.leads("score").select("cnpj_basico")
+    leads = funnel.leads().select("cnpj_basico")
     return leads.join(routes, "cnpj_basico", "left").where("distance IS DISTINCT FROM 0")
 
 

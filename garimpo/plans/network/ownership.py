@@ -47,7 +47,7 @@ def holding_portfolio_value(
         edges.selectExpr("stack(2, child, true, parent, false) AS (cnpj_basico, is_owned)")
         .groupBy("cnpj_basico")
         .agg(F.expr("count(*) = 1 AND bool_and(is_owned) AS is_leaf"))
-        .join(funnel.leads("score"), "cnpj_basico", "left")
+        .join(funnel.leads(), "cnpj_basico", "left")
         .selectExpr(
             "cnpj_basico AS child",
             "is_leaf",

@@ -103,7 +103,7 @@ def branch_footprint(
 
     names = registry.companies.join(networks, "cnpj_basico", "semi")
     names = names.select("cnpj_basico", "razao_social").distinct()
-    leads = funnel.leads("score").select("cnpj_basico", "score")
+    leads = funnel.leads().select("cnpj_basico", "score")
     return (
         networks.join(names, "cnpj_basico", "left")
         .join(leads, "cnpj_basico", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.dates import month_starts, utc_midnight
 from garimpo.functions.sql import literal, literals
-from garimpo.operators import changes
+from garimpo.operators import changes, leads
 from garimpo.operators.extraction import IS_ACTIVE_HEAD_OFFICE
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
@@ -112,12 +112,13 @@ def lead_changes(
 
     The later list is made from the snapshot with all changes applied, and with ages taken then.
     """
-    before = Funnel(spark, data_dir, rules)
-    updated = changes.existing(changes.last_entries(_regional_entries(before)))
-    after = before.over(updated, replace(rules, as_of=next_refresh))
+    funnel = Funnel(spark, data_dir, rules)
+    updated = changes.existing(changes.last_entries(_regional_entries(funnel)))
+    extracted = leads.with_source_id(funnel.extract(funnel.region.named(updated)))
+    rescored = leads.prepare_and_score(extracted, replace(rules, as_of=next_refresh))
 
-    def listed(funnel: Funnel, when: str) -> DataFrame:
-        return funnel.leads("municipio_nome").selectExpr(
+    def listed(scored: DataFrame, when: str) -> DataFrame:
+        return leads.qualify(leads.narrowed(scored, "municipio_nome"), rules).selectExpr(
             "cnpj_basico",
             f"score AS score_{when}",
             f"municipio_nome AS municipio_{when}",
@@ -125,8 +126,8 @@ def lead_changes(
         )
 
     return (
-        listed(before, "before")
-        .join(listed(after, "after"), "cnpj_basico", "full")
+        listed(funnel.scored, "before")
+        .join(listed(rescored, "after"), "cnpj_basico", "full")
         .where("NOT (score_before <=> score_after AND municipio_before <=> municipio_after)")
         .selectExpr(
             "cnpj_basico",

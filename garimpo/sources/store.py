@@ -21,6 +21,9 @@ from garimpo.functions.sql import quoted
 from garimpo.sources.files import Location
 from garimpo.sources.journal import Journal
 
+# A table that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS = 100
+
 
 class Delivery(NamedTuple):
     """Identifies a piece of input: a one-off name, or a stream and its rising batch number."""
@@ -113,6 +116,9 @@ class TableStore(Tables):
         deliveries = self.deliveries | ({delivery.source: delivery.number} if delivery else {})
         self._journal.record({"deliveries": deliveries, "tables": pending.manifest})
         self.manifest = pending.manifest
+        for name in self.manifest:
+            if len(self.manifest[name]["folders"]) > MAX_FOLDERS:
+                self._compact(name)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove while nothing writes.
@@ -126,7 +132,6 @@ class TableStore(Tables):
             if f"{name}/{folder}" not in table["folders"]
         ]
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have fragmented."""
+    def _compact(self, name: str) -> None:
         with self.commit() as commit:
             commit.replace(name, self.read(name).hint("rebalance"))

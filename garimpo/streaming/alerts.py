@@ -46,7 +46,7 @@ def stream_new_leads(
     if _WATCHED_TABLE not in job.store:
         # The companies that are no leads yet are found once, not again for every batch.
         profiles = extraction.company_profiles(registry.companies, registry.partners, rules)
-        watched = profiles.join(funnel.leads("score"), "cnpj_basico", "anti")
+        watched = profiles.join(funnel.leads(), "cnpj_basico", "anti")
         with job.store.commit() as start:
             start.replace(_WATCHED_TABLE, watched)
 

@@ -96,7 +96,7 @@ def test_a_lead_is_the_best_row_of_its_company(spark, tmp_path):
     companies = [company(1), company(2, porte_empresa="05"), company(3, porte_empresa="05")]
     write_tables(tmp_path, estabelecimento=offices, empresas=companies)
 
-    found = Funnel(spark, tmp_path).leads().select("bairro", "score", "ltv_estimado")
+    found = Funnel(spark, tmp_path).leads("bairro").select("bairro", "score", "ltv_estimado")
 
     expected = [("higher score", 75, 3600), ("smallest spelling", 85, 48000)]
     assert_same_rows(found.collect(), expected)
@@ -112,10 +112,10 @@ def test_every_rule_is_a_parameter(spark, tmp_path):
         "weights": {"active": 1}, "lead_cut": 56
     }""")
 
-    found = Funnel(spark, tmp_path, rules).leads().select("setor_nome", "score", "ltv_estimado")
+    leads = Funnel(spark, tmp_path, rules).leads("setor_nome")
 
     assert rules.weights == ScoreWeights(active=1)
-    assert found.collect() == [("Educação", 56, 7)]
+    assert leads.select("setor_nome", "score", "ltv_estimado").collect() == [("Educação", 56, 7)]
 
 
 @pytest.mark.parametrize(

@@ -10,11 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from garimpo.catalog import JOBS
 from garimpo.errors import MissingInputError
-from garimpo.models import clusters, forecast, registry, sales
+from garimpo.models import sales
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, specified
+from tests.support.parallel import Results
 from tests.support.tables import company, instant, office, root, write_tables
 
 # The key and the predicted column of each model's result.
@@ -26,9 +26,16 @@ PREDICTIONS = {
     "sector_from_name": (["cnpj"], "predicted"),
     "openings_forecast": (["uf", "month_start"], "forecast"),
 }
+MODELS = [*PREDICTIONS, "company_clusters"]
 TRAINING_END = instant("2026-10-01")
 
 
+@pytest.fixture(scope="module")
+def learned(spark, large_registry, small_registry) -> Results:
+    cases = [(name, large_registry) for name in MODELS if name != "conversion_model"]
+    return Results(spark, [*cases, ("company_clusters", small_registry)])
+
+
 def frame(result) -> pd.DataFrame:
     return pd.DataFrame(result.collect(), columns=result.columns)
 
@@ -90,12 +97,12 @@ def test_scoring_without_a_stored_model_is_refused(spark, empty_registry, tmp_pa
         sales.conversion_chances(spark, empty_registry, tmp_path)
 
 
-def test_fees_are_predicted_better_than_by_a_constant(spark, large_registry):
+def test_fees_are_predicted_better_than_by_a_constant(learned, large_registry):
     signed = known_contacts(large_registry, "convertido AND ticket_mensal > 0")
     signed["log_fee"] = np.log(signed.ticket_mensal.astype(float))
     constant = signed.log_fee[signed.contatado_em < TRAINING_END].mean()
 
-    found = frame(sales.contract_value_model(spark, large_registry))
+    found = frame(learned["contract_value_model", large_registry])
 
     assert len(found) == len(specified(large_registry, "qualified_leads"))
     later = signed[signed.contatado_em >= TRAINING_END].merge(found)
@@ -103,31 +110,31 @@ def test_fees_are_predicted_better_than_by_a_constant(spark, large_registry):
     assert error <= 0.75 * np.linalg.norm(constant - later.log_fee)
 
 
-def test_closures_are_ranked(spark, large_registry):
-    held_out = frame(registry.closure_risk_model(spark, large_registry).where("held_out"))
+def test_closures_are_ranked(learned, large_registry):
+    held_out = frame(learned["closure_risk_model", large_registry]).query("held_out")
 
     assert area_under_roc(held_out.closed, held_out.risk) >= 0.64
     assert held_out.risk.mean() == pytest.approx(held_out.closed.mean(), abs=0.02)
 
 
-def test_sizes_are_predicted_better_than_by_the_most_common(spark, large_registry):
-    result = registry.size_class_model(spark, large_registry)
-    held_out = frame(result.where("held_out AND declared IS NOT NULL"))
+def test_sizes_are_predicted_better_than_by_the_most_common(learned, large_registry):
+    found = frame(learned["size_class_model", large_registry])
+    held_out = found[found.held_out & found.declared.notna()]
 
     most_common = held_out.declared.value_counts(normalize=True).max()
     assert (held_out.predicted == held_out.declared).mean() >= most_common + 0.02
 
 
-def test_sections_are_read_from_names(spark, large_registry):
-    result = registry.sector_from_name(spark, large_registry)
-    held_out = frame(result.where("held_out AND secao_cnae IS NOT NULL"))
+def test_sections_are_read_from_names(learned, large_registry):
+    found = frame(learned["sector_from_name", large_registry])
+    held_out = found[found.held_out & found.secao_cnae.notna()]
 
     assert (held_out.predicted == held_out.secao_cnae).mean() >= 0.7
 
 
 @pytest.mark.parametrize("tables", ["small_registry", "large_registry"])
-def test_eight_clusters_explain_most_of_the_spread(spark, request, tables):
-    found = frame(clusters.company_clusters(spark, request.getfixturevalue(tables)))
+def test_eight_clusters_explain_most_of_the_spread(learned, request, tables):
+    found = frame(learned["company_clusters", request.getfixturevalue(tables)])
 
     points = found[["capital_log", "age_log", "partners_log"]]
     within = points - points.groupby(found.cluster_id).transform("mean")
@@ -135,11 +142,11 @@ def test_eight_clusters_explain_most_of_the_spread(spark, request, tables):
     assert np.square(within).sum().sum() <= 0.3 * np.square(points - points.mean()).sum().sum()
 
 
-def test_openings_are_forecast_within_fifteen_percent(spark, large_registry):
+def test_openings_are_forecast_within_fifteen_percent(learned, large_registry):
     months = specified(large_registry, "monthly_openings_closures")
     openings = Counter({(row["uf"], row["month_start"]): row["openings"] for row in months})
 
-    found = frame(forecast.openings_forecast(spark, large_registry))
+    found = frame(learned["openings_forecast", large_registry])
 
     assert len(found) == 12 * len({state for state, _ in openings})
     assert list(found.actual) == [openings[row.uf, row.month_start] for row in found.itertuples()]
@@ -184,14 +191,20 @@ def other_answers(tmp_path_factory):
     return folders
 
 
+@pytest.fixture(scope="module")
+def on_odd_input(spark, awkward_registry, other_answers, empty_registry) -> Results:
+    cases = [(name, awkward_registry) for name in PREDICTIONS] + list(other_answers.items())
+    return Results(spark, cases + [(name, empty_registry) for name in MODELS])
+
+
 @pytest.mark.parametrize("name", PREDICTIONS)
 def test_odd_rows_get_predictions_that_ignore_hidden_labels(
-    spark, awkward_registry, other_answers, name
+    on_odd_input, awkward_registry, other_answers, name
 ):
     keys, predicted = PREDICTIONS[name]
 
     found, other = (
-        frame(JOBS[name](spark, folder)).set_index(keys)[predicted]
+        frame(on_odd_input[name, folder]).set_index(keys)[predicted]
         for folder in (awkward_registry, other_answers[name])
     )
 
@@ -199,9 +212,9 @@ def test_odd_rows_get_predictions_that_ignore_hidden_labels(
     assert_same_rows(other.items(), found.items(), tolerance=1e-4)
 
 
-@pytest.mark.parametrize("name", [*PREDICTIONS, "company_clusters"])
-def test_models_cope_without_rows(spark, empty_registry, name):
-    assert JOBS[name](spark, empty_registry).collect() == []
+@pytest.mark.parametrize("name", MODELS)
+def test_models_cope_without_rows(on_odd_input, empty_registry, name):
+    assert on_odd_input[name, empty_registry].collect() == []
 
 
 def test_models_cope_with_a_single_example(spark, tmp_path):
@@ -216,9 +229,10 @@ def test_models_cope_with_a_single_example(spark, tmp_path):
             signed | {"contato_id": 2, "cnpj_basico": root(2), "contatado_em": earlier},
         ],
     )
+    results = Results(spark, [(name, tmp_path) for name in MODELS])
 
     def predictions(name: str) -> set:
-        return {row[-1] for row in JOBS[name](spark, tmp_path).collect()}
+        return {row[-1] for row in results[name, tmp_path].collect()}
 
     assert all(0 <= chance <= 1 for chance in predictions("conversion_model"))
     assert all(0 <= risk <= 1 for risk in predictions("closure_risk_model"))

@@ -8,6 +8,7 @@ from garimpo.catalog import JOBS
 from garimpo.operators.graph import connected_components
 from garimpo.plans.network.identities import resolve_partner_identities
 from tests.support.compare import assert_as_specified, assert_same_rows, query, settings
+from tests.support.parallel import Results
 from tests.support.tables import company, holding, instant, office, person, root, write_tables
 
 GRAPH_JOBS = ["economic_groups", "ultimate_owners", "holding_portfolio_value", "referral_distance"]
@@ -37,9 +38,24 @@ def hard_graph(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def results(spark, hard_graph) -> Results:
+    return Results(spark, [(name, hard_graph) for name in GRAPH_JOBS])
+
+
 @pytest.mark.parametrize("name", GRAPH_JOBS)
-def test_chains_cycles_diamonds_and_hubs(spark, hard_graph, name):
-    assert_as_specified(JOBS[name](spark, hard_graph), hard_graph, name)
+def test_chains_cycles_diamonds_and_hubs(results, hard_graph, name):
+    assert_as_specified(results[name, hard_graph], hard_graph, name)
+
+
+def test_graphs_too_large_to_broadcast_give_the_same_rows(spark, awkward_registry, monkeypatch):
+    for module in ("keyed", "graph"):
+        monkeypatch.setattr(f"garimpo.operators.{module}.MAX_BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = Results(spark, [(name, awkward_registry) for name in GRAPH_JOBS])
+
+    for name in GRAPH_JOBS:
+        assert_as_specified(shuffled[name, awkward_registry], awkward_registry, name)
 
 
 def test_components_are_found_when_every_task_sees_only_a_few_edges(spark):

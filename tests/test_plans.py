@@ -95,7 +95,7 @@ def test_both_extraction_joins_split_a_huge_company(spark, tmp_path, plan_of):
         land(tmp_path, "estabelecimento", [office(1, branch) for branch in branches])
 
     with settings(spark, AS_IF_LARGE):
-        leads = Funnel(spark, tmp_path).leads("score")
+        leads = Funnel(spark, tmp_path).leads()
         assert len(leads.collect()) == len(numbers)
 
     assert plan_of(leads).count("skew=true") == 2

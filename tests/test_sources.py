@@ -130,14 +130,14 @@ def test_a_writer_that_fell_behind_cannot_commit(spark, place):
     assert TableStore(place).read("a").count() == 1
 
 
-def test_compaction_keeps_the_rows(spark, place):
+def test_a_fragmented_table_is_compacted(spark, place, monkeypatch):
+    monkeypatch.setattr("garimpo.sources.store.MAX_FOLDERS", 2)
     store = TableStore(place)
     for start in range(3):
-        with store.commit() as commit:
+        with store.commit(Delivery("feed", start)) as commit:
             commit.append("a", spark.range(start, start + 1))
 
-    store.compact("a")
-
+    assert TableStore(place).deliveries == {"feed": 2}
     assert len(store.folders("a")) == 1
     assert_same_rows(store.read("a").collect(), [(0,), (1,), (2,)])
 
