@@ -133,10 +133,10 @@ def _job_options(job: catalog.Job, arguments: argparse.Namespace) -> dict[str, A
 
 
 def _option_value(text: str, default: Any) -> Any:
-    """``text`` read as the same kind of value as the parameter's default."""
+    """``text`` as a JSON list, or else as the same kind of value as the parameter's default."""
     if isinstance(default, date):
         return date.fromisoformat(text)
-    return json.loads(text) if isinstance(default, (int, float, tuple)) else text
+    return json.loads(text) if isinstance(default, (int, float)) or text.startswith("[") else text
 
 
 def _existing_store(path: str) -> TableStore:

@@ -33,6 +33,14 @@ def lookup(
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def per_label(labels: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each of a report's fixed labels with its row of ``summary``, or nulls where it has none.
+
+    The summary is grouped by the label in the first column, so it is as short as the list is.
+    """
+    return labels.join(F.broadcast(summary), labels.columns[0], "left")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by the SQL expressions in ``order``, nulls first."""
     return _one_per_key(rows, keys, order, "min_by")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from garimpo.functions import scoring
 from garimpo.functions.sql import constant_rows, exprs, mapped
 from garimpo.operators import sizing
+from garimpo.operators.keyed import per_label
 from garimpo.operators.leads import with_value
 from garimpo.operators.ordering import rank_summary
 from garimpo.plans.funnel import Funnel
@@ -75,7 +76,7 @@ def score_label_distribution(
         ],
     )
     counts = Funnel(spark, data_dir, rules).scored.groupBy("score_label").count()
-    return labels.join(F.broadcast(counts), "score_label", "left").selectExpr(
+    return per_label(labels, counts).selectExpr(
         *labels.columns,
         "coalesce(count, 0) AS quantidade",
         f"min_score >= {rules.lead_cut:d} AS qualified",
@@ -88,7 +89,7 @@ def executive_totals(
     """Give the region's headline figures: companies, Hot Leads and their value in each segment."""
     segments = constant_rows(spark, ["segmento"], [[name] for name in rules.segment_values])
     sums = sizing.market_sums(Funnel(spark, data_dir, rules).scored, keys=[])
-    complete = segments.join(F.broadcast(sums), "segmento", "left")
+    complete = per_label(segments, sums)
     return sizing.market_measures(complete, [], rules).drop("score_medio").fillna(0)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from garimpo.functions import scoring
 from garimpo.functions.sql import constant_rows, exprs, literals
+from garimpo.operators.keyed import per_label
 from garimpo.operators.leads import with_value
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
@@ -49,7 +50,7 @@ def capital_threshold_scenarios(
     measures = ("high_ticket", "hot_leads", "leads", "ltv_total_estimado")
     totals = companies.groupBy("threshold").agg(*(F.sum(name).alias(name) for name in measures))
     scenarios = constant_rows(spark, ["threshold"], [[threshold] for threshold in thresholds])
-    complete = scenarios.join(F.broadcast(totals), "threshold", "left").fillna(0)
+    complete = per_label(scenarios, totals).fillna(0)
     return complete.selectExpr("bigint(threshold) AS threshold", *measures)
 
 

@@ -48,16 +48,17 @@ def cohort_survival(
     of its status; without a credible such date it is left out.
     """
     anniversary = f"date_add(opened, {DAYS_PER_YEAR} * horizon_years)"
+    reached = f"{anniversary} <= {literal(rules.as_of)}"
+    # Counted by condition, because a filter would be pushed down and parse every date again.
     return (
         _head_office_lives(Registry(spark, data_dir).establishments)
-        .where(f"{IS_ACTIVE} OR status_since >= opened")
         .selectExpr("*", f"explode(array({literals(horizons)})) AS horizon_years")
-        .where(f"{anniversary} <= {literal(rules.as_of)}")
         .groupBy(F.expr("year(opened) AS opening_year"), "horizon_years")
         .agg(
-            F.expr("count(*) AS at_risk"),
-            F.expr(f"count_if({IS_ACTIVE} OR status_since >= {anniversary}) AS survivors"),
+            F.expr(f"count_if({reached} AND ({IS_ACTIVE} OR ended >= opened)) AS at_risk"),
+            F.expr(f"count_if({reached} AND ({IS_ACTIVE} OR ended >= {anniversary})) AS survivors"),
         )
+        .where("at_risk > 0")
         .selectExpr("*", "survivors / at_risk AS survival_rate")
     )
 
@@ -83,7 +84,7 @@ def monthly_flows(establishments: DataFrame) -> DataFrame:
     """``openings`` and ``closures`` of head offices for each state and month that has either."""
     events = f"""stack(2,
         true, trunc(opened, 'month'),
-        false, IF({IS_CLOSED}, trunc(status_since, 'month'), NULL)) AS (is_opening, month_start)"""
+        false, IF({IS_CLOSED}, trunc(ended, 'month'), NULL)) AS (is_opening, month_start)"""
     return (
         _head_office_lives(establishments.where("uf IS NOT NULL"), "uf")
         .selectExpr("uf", events)
@@ -94,14 +95,15 @@ def monthly_flows(establishments: DataFrame) -> DataFrame:
 
 
 def _head_office_lives(establishments: DataFrame, *columns: str) -> DataFrame:
-    """Each head office once, with its status, its opening date and the date of that status."""
+    """Each head office once, with its status, and when it ``opened`` and ``ended``."""
+    ended = F.when(F.expr(IS_ACTIVE), None).otherwise(compact_date("data_situacao_cadastral"))
     return (
         establishments.where(IS_HEAD_OFFICE)
         .select(
             "cnpj",
             "situacao_cadastral",
             compact_date("data_inicio_atividades").alias("opened"),
-            compact_date("data_situacao_cadastral").alias("status_since"),
+            ended.alias("ended"),
             *columns,
         )
         .distinct()

@@ -14,7 +14,7 @@ from garimpo.plans.monthly.outputs import RunFolder
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.session import run_together
 from garimpo.sources.files import PathLike
-from garimpo.sources.scratch import materialize
+from garimpo.sources.scratch import staged
 from garimpo.sources.store import TableStore
 
 
@@ -30,9 +30,9 @@ def publish_marts(
     the same snapshot.
     """
     funnel = Funnel(spark, data_dir, rules)
-    extracted = materialize(funnel.extracted)
-    sectors = sizing.count_sectors(extracted, rules)
-    store = stages.publish(funnel.score(extracted), sectors, RunFolder(spark, out_dir), rules)
+    with staged(funnel.extracted) as extracted:
+        sectors = sizing.count_sectors(extracted, rules)
+        store = stages.publish(funnel.score(extracted), sectors, RunFolder(spark, out_dir), rules)
     return store.read(outputs.SCORES.name)
 
 

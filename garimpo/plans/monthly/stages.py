@@ -18,7 +18,7 @@ from garimpo.plans.monthly import outputs
 from garimpo.plans.monthly.outputs import Output, RunFolder
 from garimpo.rules import Rules
 from garimpo.session import run_together
-from garimpo.sources.scratch import materialize
+from garimpo.sources.scratch import staged
 from garimpo.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -55,21 +55,22 @@ def prepare(funnel: Funnel, run: RunFolder) -> CleaningReport:
 
 def score(funnel: Funnel, run: RunFolder) -> None:
     """Score the stored companies, and replace the dashboard's files and tables."""
-    scored = materialize(leads.score(run.read(outputs.SEGMENTED), funnel.rules))
+    prepared = run.read(outputs.SEGMENTED)
     if run.has(outputs.CLEAN_SECTORS):
         sectors = run.read(outputs.CLEAN_SECTORS)
     else:
         log.warning("No sector counts are stored, so the sector ranking will be empty")
         sectors = run.spark.createDataFrame([], outputs.RANKING.schema)
-    tables = publish(scored, sectors, run, funnel.rules)
-    market = sizing.rank_by_municipality_total(tables.read(outputs.MARKET.name))
-    run_together(
-        run.spark,
-        partial(run.replace, outputs.SCORES, scored),
-        partial(store_leads, tables.read(outputs.LEADS.name), run),
-        partial(store_ranked, market, outputs.MARKET, run),
-        partial(store_ranked, sizing.rank_sectors(sectors), outputs.RANKING, run),
-    )
+    with staged(leads.score(prepared, funnel.rules)) as scored:
+        tables = publish(scored, sectors, run, funnel.rules)
+        market = sizing.rank_by_municipality_total(tables.read(outputs.MARKET.name))
+        run_together(
+            run.spark,
+            partial(run.replace, outputs.SCORES, scored),
+            partial(store_leads, tables.read(outputs.LEADS.name), run),
+            partial(store_ranked, market, outputs.MARKET, run),
+            partial(store_ranked, sizing.rank_sectors(sectors), outputs.RANKING, run),
+        )
 
 
 def validate(funnel: Funnel, run: RunFolder) -> bool:

@@ -11,6 +11,7 @@ from garimpo.functions import scoring
 from garimpo.functions.sql import constant_rows, exprs, literal
 from garimpo.operators import cleaning
 from garimpo.operators.extraction import IS_ACTIVE, IS_HEAD_OFFICE
+from garimpo.operators.keyed import per_label
 from garimpo.operators.leads import with_score
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, HIGH_TICKET, INACTIVE, LOW_TICKET, Rules
@@ -164,8 +165,7 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     )
     heading = ["column_id", "table_name", "column_name"]
     columns = constant_rows(measured.sparkSession, heading, names)
-    profile = columns.join(F.broadcast(measured), "column_id", "left")
-    return profile.drop("column_id").fillna(0, list(counts))
+    return per_label(columns, measured).drop("column_id").fillna(0, list(counts))
 
 
 def _passes(rows: DataFrame, steps: dict[str, str]) -> DataFrame:

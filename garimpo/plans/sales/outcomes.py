@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.sql import constant_rows, exprs
 from garimpo.operators import contacts
+from garimpo.operators.keyed import per_label
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
@@ -45,7 +46,7 @@ def ltv_from_contracts(
     )
     segments = constant_rows(spark, ["segmento"], [[name] for name in rules.segment_values])
     return (
-        segments.join(F.broadcast(per_segment), "segmento", "left")
+        per_label(segments, per_segment)
         .fillna(0, ["contracts", "quantidade"])
         .selectExpr("* EXCEPT (quantidade)", "mean_ticket * mean_months AS ltv", "quantidade")
         .selectExpr("*", "quantidade * ltv AS market_value")

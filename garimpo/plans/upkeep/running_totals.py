@@ -17,7 +17,7 @@ from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.session import run_together
 from garimpo.sources.files import PathLike
-from garimpo.sources.scratch import materialize, output_folder
+from garimpo.sources.scratch import output_folder, staged
 from garimpo.sources.store import Commit, Delivery, TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -54,7 +54,9 @@ class RunningTotals:
 
     def apply(self, delivered: DataFrame, commit: Commit) -> None:
         """Take in one delivery of changes. Changes that were applied before have no effect."""
-        self.book(self.steps(delivered.selectExpr("*", "0 AS turn"), delivered.count()), commit)
+        single_turn = delivered.selectExpr("*", "0 AS turn")
+        with staged(self.steps(single_turn, delivered.count())) as steps:
+            self.book(steps, commit)
 
     def steps(self, delivered: DataFrame, row_count: int) -> DataFrame:
         """The ledger rows that each delivery adds, when taken in the order of their ``turn``.
@@ -75,7 +77,7 @@ class RunningTotals:
             .union(concerned(self._ledger, "cnpj").selectExpr("cnpj", "NULL", "entry"))
         )
         earlier = "PARTITION BY cnpj ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return materialize(
+        return (
             candidates.groupBy("cnpj", "turn")
             .agg(F.expr("max(entry) AS entry"))
             .selectExpr("*", f"max(entry) OVER ({earlier}) AS superseded")
@@ -141,6 +143,7 @@ def running_market(store: TableStore, funnel: Funnel) -> RunningTotals:
         keys=["municipio_nome", "segmento"],
         sums=list(sizing.MARKET_SUMS),
         measure=measure,
+        # The sum of scores stays in the table, because the next mean is worked out from it.
         finish=partial(sizing.market_measures, keys=["municipio_nome", "score_sum"], rules=rules),
     )
 
@@ -168,10 +171,10 @@ def tam_incremental_update(
     due = [month for month, delivery in deliveries.items() if not store.includes(delivery)]
     if due:
         backlog = feed.where(one_of("turn", due))
-        steps = market.steps(backlog, sum(rows_by_month[month] for month in due))
-        for month in due:
-            with store.commit(deliveries[month]) as commit:
-                market.book(steps.where(f"turn = {literal(month)}"), commit)
+        with staged(market.steps(backlog, sum(rows_by_month[month] for month in due))) as steps:
+            for month in due:
+                with store.commit(deliveries[month]) as commit:
+                    market.book(steps.where(f"turn = {literal(month)}"), commit)
     return store.read(MARKET_TABLE).drop("score_sum")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from garimpo.errors import ConfigurationError
@@ -35,36 +36,36 @@ class Location:
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
-        return self._file_system.exists(self._hadoop_path)
+        return self.file_system.exists(self.hadoop_path)
 
     def is_file(self) -> bool:
         """Whether this is a single file rather than a folder. It must exist."""
-        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+        return self.file_system.getFileStatus(self.hadoop_path).isFile()
 
     def size(self) -> int:
         """Bytes stored here, all files below a folder included."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def fingerprint(self) -> str:
         """A value that changes when the file, or the table in this folder, is rewritten."""
         # Object stores have no times for folders, so a table is dated by its completion marker.
         dated = self if self.is_file() else self / SUCCESS_MARKER
-        status = dated._file_system.getFileStatus(dated._hadoop_path) if dated.exists() else None
+        status = dated.file_system.getFileStatus(dated.hadoop_path) if dated.exists() else None
         return f"{status.getModificationTime() if status else 0}:{self.size()}"
 
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among the children matching a glob pattern."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        matches = self.file_system.globStatus((self / pattern).hadoop_path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def children(self) -> list[str]:
         """The names of all that lies directly in this folder."""
-        listing = self._file_system.listStatus(self._hadoop_path)
+        listing = self.file_system.listStatus(self.hadoop_path)
         return sorted(status.getPath().getName() for status in listing)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._file_system.open(self._hadoop_path)
+        stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -72,13 +73,13 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
-        draft = Location(self.spark, f"{self.path}.draft")._hadoop_path
-        stream = self._file_system.create(draft, True)
+        draft = Location(self.spark, f"{self.path}.draft").hadoop_path
+        stream = self.file_system.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
+        if self.exists() or not self.file_system.rename(draft, self.hadoop_path):
             raise FileExistsError(f"{self} was written by another process")
 
     def claim(self) -> Location:
@@ -95,9 +96,11 @@ class Location:
         return self
 
     @cached_property
-    def _hadoop_path(self):
+    def hadoop_path(self) -> JavaObject:
+        """This path as Hadoop's own object."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self) -> JavaObject:
+        """The Hadoop file system that serves this path."""
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -35,10 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     For large results: they can be pruned by column, and Spark plans joins on their measured size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stored_in(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, which then removes the folder made for it."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.file_system.delete(folder.hadoop_path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -61,6 +69,11 @@ def measured(
     return stored, seen.get["measure"]
 
 
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:

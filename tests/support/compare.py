@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -37,6 +38,15 @@ def specified(folder: Path, name: str) -> list[dict]:
     return records(folder, specifications.sql(name))
 
 
+def profile_point(company: dict) -> tuple[float, float, float]:
+    """A scored company's coordinates for capital, age and partners, worked out without Spark."""
+    return (
+        math.log10(1 + max(company["capital_social"], 0)),
+        math.log2(1 + max(company["anos_operacao"] or 0, 0)),
+        math.log2(1 + company["qtd_socios"]),
+    )
+
+
 def assert_as_specified(result: DataFrame, folder: Path, name: str) -> None:
     columns, expected = query(folder, specifications.sql(name))
     assert result.columns == columns

@@ -15,7 +15,7 @@ from garimpo.operators.nearest import nearest
 from garimpo.operators.similarity import similar_pairs
 from garimpo.plans.quality.duplicates import similar_company_names
 from garimpo.plans.sales.targeting import lookalike_leads
-from tests.support.compare import records, specified
+from tests.support.compare import profile_point, records, specified
 
 REGISTRIES = ["small_registry", "awkward_registry", "empty_registry"]
 
@@ -77,14 +77,7 @@ def test_lookalike_leads(spark, request, registry):
     folder = request.getfixturevalue(registry)
     companies = {row["cnpj_basico"]: row for row in specified(folder, "best_rows")}
     signed = {row["cnpj_basico"] for row in records(folder, "FROM prospeccoes WHERE convertido")}
-    points = {
-        key: (
-            math.log10(1 + max(row["capital_social"], 0)),
-            math.log2(1 + max(row["anos_operacao"] or 0, 0)),
-            math.log2(1 + row["qtd_socios"]),
-        )
-        for key, row in companies.items()
-    }
+    points = {key: profile_point(row) for key, row in companies.items()}
     customers = defaultdict(set)
     for key in signed & companies.keys():
         customers[companies[key]["setor_nome"]].add(key)

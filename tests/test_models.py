@@ -13,7 +13,7 @@ import pytest
 from garimpo.errors import MissingInputError
 from garimpo.models import sales
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_same_rows, records, specified
+from tests.support.compare import assert_same_rows, profile_point, records, specified
 from tests.support.parallel import Results
 from tests.support.tables import company, instant, office, root, write_tables
 
@@ -193,7 +193,7 @@ def other_answers(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def on_odd_input(spark, awkward_registry, other_answers, empty_registry) -> Results:
-    cases = [(name, awkward_registry) for name in PREDICTIONS] + list(other_answers.items())
+    cases = [(name, awkward_registry) for name in MODELS] + list(other_answers.items())
     return Results(spark, cases + [(name, empty_registry) for name in MODELS])
 
 
@@ -212,6 +212,15 @@ def test_odd_rows_get_predictions_that_ignore_hidden_labels(
     assert_same_rows(other.items(), found.items(), tolerance=1e-4)
 
 
+def test_odd_leads_get_their_point_and_equal_points_one_cluster(on_odd_input, awkward_registry):
+    found = on_odd_input["company_clusters", awkward_registry].collect()
+
+    leads = specified(awkward_registry, "qualified_leads")
+    expected = [(lead["cnpj_basico"], *profile_point(lead)) for lead in leads]
+    assert_same_rows([row[:4] for row in found], expected)
+    assert len({row[1:] for row in found}) == len({row[1:4] for row in found})
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_models_cope_without_rows(on_odd_input, empty_registry, name):
     assert on_odd_input[name, empty_registry].collect() == []

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from garimpo.catalog import JOBS
 from garimpo.operators.graph import connected_components
 from garimpo.plans.network.identities import resolve_partner_identities
-from tests.support.compare import assert_as_specified, assert_same_rows, query, settings
+from tests.support.compare import assert_as_specified, assert_same_rows, query, records, settings
 from tests.support.parallel import Results
 from tests.support.tables import company, holding, instant, office, person, root, write_tables
 
@@ -111,6 +113,34 @@ def test_incomplete_partner_rows_go_to_the_one_person_who_fits(spark, tmp_path):
     }
 
 
+def test_rows_damaged_on_purpose_find_their_person_again(spark, large_registry, tmp_path):
+    rows = records(
+        large_registry,
+        """SELECT DISTINCT cnpj_basico, identificador_de_socio, cnpj_cpf_socio, nome_socio
+           FROM socios
+           WHERE identificador_de_socio = '2' AND cnpj_cpf_socio <> ''
+             AND regexp_full_match(nome_socio, '[A-Z]{2,} [A-Z]{2,} [A-Z]{2,}')
+           ORDER BY ALL""",
+    )
+    # A person's second row loses part of its identity, in ways made up for the test.
+    seen, true_names = Counter(), {}
+    for at, row in enumerate(rows):
+        number, name = row["cnpj_cpf_socio"], row["nome_socio"]
+        seen[number, name] += 1
+        if seen[number, name] == 2:
+            first, middle, last = name.split()
+            damaged = [(number, f"{first} {middle[0]}. {last}"), (number, None), (None, name)]
+            row["cnpj_cpf_socio"], row["nome_socio"] = damaged[at % 3]
+            true_names[row["cnpj_basico"], *damaged[at % 3]] = name
+
+    resolved = resolve_partner_identities(spark, write_tables(tmp_path, socios=rows))
+
+    matched = resolved.where("matched_within IS NOT NULL").collect()
+    right = sum(row.person_name == true_names[row[:3]] for row in matched)
+    assert right >= 0.99 * len(matched)
+    assert right >= 0.95 * len(true_names)
+
+
 @pytest.mark.parametrize("registry", ["small_registry", "awkward_registry", "empty_registry"])
 def test_every_person_row_is_resolved_once(spark, request, registry):
     folder = request.getfixturevalue(registry)

@@ -21,7 +21,7 @@ from garimpo.sources.csv import CsvExport
 from garimpo.sources.files import Location
 from garimpo.sources.registry import Registry
 from garimpo.sources.schemas import text_schema
-from garimpo.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from garimpo.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, staged
 from garimpo.sources.store import Delivery, TableStore
 from tests.support.compare import assert_same_rows, query
 from tests.support.tables import office, write_tables
@@ -152,6 +152,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_staged_table_is_gone_after_its_block(spark):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+
+    with staged(spark.range(3)) as rows:
+        assert rows.count() == 3
+
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = None
