@@ -7,18 +7,23 @@ written to scratch space, and the loops end when the graph is exhausted, never a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few
+from garimpo.functions.sql import constant_rows
+from garimpo.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
 from garimpo.sources.scratch import checkpoint, materialize, measured
 
 # The edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
 
+# A vertex is a hub if its parents times its children exceed this.
+MAX_PATHS_THROUGH_A_VERTEX = 10_000_000
+
 # Strides are doubled only while that takes no more than this many rows per edge of the graph.
 _MAX_STRIDE_GROWTH = 2
 
@@ -81,6 +86,40 @@ def descendants(edges: DataFrame, first_steps: DataFrame, plain_depth: int = 12)
     return known
 
 
+def descendant_sums(
+    edges: DataFrame, weights: DataFrame, max_paths: int = MAX_PATHS_THROUGH_A_VERTEX
+) -> DataFrame:
+    """For each ``vertex`` with descendants, the sum of their ``weights``, each counted once.
+
+    ``weights`` has ``vertex`` and numeric columns. A hub with many parents and many children would
+    pair all that lies above it with all that lies below. So the part below is added up once and
+    credited to every ancestor, and those search only what they reach outside it.
+    """
+    measures = weights.columns[1:]
+    sums = [F.sum(name).alias(name) for name in measures]
+
+    def searched(steps: DataFrame, first_steps: DataFrame) -> DataFrame:
+        reached = descendants(steps, first_steps)
+        return lookup(reached, weights, "vertex").selectExpr("ancestor AS vertex", *measures)
+
+    terms = []
+    edges = edges.select("parent", "child")
+    while hub := _paths_through(edges).where(f"paths > {max_paths}").sort(F.desc("paths")).head():
+        below = _reach(edges, hub.vertex)
+        above = _reach(edges.toDF("child", "parent"), hub.vertex)
+        common = weights.join(below, "vertex")
+        total = common.agg(*sums).head()
+        outside = materialize(edges.join(below.toDF("child"), "child", "anti"))
+        terms += [
+            above.withColumns({name: F.lit(total[name]) for name in measures}),
+            # The hub, and whatever shares a cycle with it, is part of that total itself.
+            common.join(above, "vertex").selectExpr("vertex", *(f"-{name}" for name in measures)),
+            searched(outside, outside.join(above.toDF("parent"), "parent")),
+        ]
+        edges = materialize(edges.join(above.toDF("parent"), "parent", "anti"))
+    return reduce(DataFrame.union, terms, searched(edges, edges)).groupBy("vertex").agg(*sums)
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``vertex``, ``distance`` and smallest nearest ``source`` for all that a source reaches.
 
@@ -161,11 +200,20 @@ def _doubled(strides: DataFrame) -> DataFrame:
 
 
 def _doubled_size(strides: DataFrame) -> float:
-    """The rows that ``_doubled`` would join, counted from the degrees without making them."""
+    """The rows that ``_doubled`` would join, counted without making them."""
+    return _paths_through(strides).selectExpr("coalesce(sum(paths), 0)").head()[0]
+
+
+def _paths_through(edges: DataFrame) -> DataFrame:
+    """Each ``vertex`` with the number of two-step ``paths`` that have it in the middle."""
     return (
-        strides.selectExpr("stack(2, parent, true, child, false) AS (via, leaves)")
-        .groupBy("via")
-        .agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS through"))
-        .selectExpr("coalesce(sum(through), 0)")
-        .first()[0]
+        edges.selectExpr("stack(2, parent, true, child, false) AS (vertex, outgoing)")
+        .groupBy("vertex")
+        .agg(F.expr("double(count_if(outgoing)) * count_if(NOT outgoing) AS paths"))
     )
+
+
+def _reach(edges: DataFrame, start: str | int) -> DataFrame:
+    """``start`` and its descendants, as ``vertex``."""
+    reached = descendants(edges, edges.where(F.col("parent") == start)).select("vertex")
+    return materialize(reached.union(constant_rows(edges.sparkSession, ["vertex"], [[start]])))

@@ -64,8 +64,8 @@ def holding_portfolio_value(
     with_own_leaves = (
         leaves.union(inner.select("child", *_WORTH).distinct()).groupBy("vertex").agg(*sums)
     )
-    further = lookup(graph.descendants(inner, inner), with_own_leaves, "vertex")
-    portfolios = leaves.union(further.select("ancestor", *_WORTH)).groupBy("vertex").agg(*sums)
+    further = graph.descendant_sums(inner, with_own_leaves)
+    portfolios = leaves.union(further).groupBy("vertex").agg(*sums)
     direct = holdings.groupBy(F.expr("parent AS vertex")).agg(F.expr("sum(leads) AS direct_leads"))
     return (
         portfolios.where("leads > 0")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 
 from garimpo.catalog import JOBS
-from garimpo.operators.graph import connected_components
+from garimpo.functions.sql import constant_rows
+from garimpo.operators.graph import connected_components, descendant_sums
 from garimpo.plans.network.identities import resolve_partner_identities
+from garimpo.sources.scratch import materialize
 from tests.support.compare import assert_as_specified, assert_same_rows, query, records, settings
 from tests.support.parallel import Results
 from tests.support.tables import company, holding, instant, office, person, root, write_tables
@@ -71,6 +74,26 @@ def test_components_are_found_when_every_task_sees_only_a_few_edges(spark):
     assert all(vertex % 7 == component % 7 for vertex, component in found.items())
 
 
+def test_summing_around_hubs_counts_every_descendant_once(spark):
+    draw = random.Random(0)
+    links = {(draw.randrange(90), draw.randrange(90)) for _ in range(35)}
+    for hub, neighbours in [(90, range(40)), (91, range(60, 90))]:
+        links |= {(vertex, hub) for vertex in draw.sample(neighbours, 6)}
+        links |= {(hub, vertex) for vertex in draw.sample(neighbours, 6)}
+    links = {(parent, child) for parent, child in links | {(1, 90), (90, 1)} if parent != child}
+    reach = set(links)
+    while longer := {(a, d) for a, b in reach for c, d in links if b == c and a != d} - reach:
+        reach |= longer
+    expected = Counter()
+    for ancestor, vertex in reach:
+        expected[ancestor] += 1_000 + vertex
+
+    edges = materialize(constant_rows(spark, ["parent", "child"], links))
+    weights = spark.range(92).selectExpr("int(id) AS vertex", "1000 + id AS weight")
+
+    assert dict(descendant_sums(edges, weights, max_paths=20).collect()) == expected
+
+
 def test_incomplete_partner_rows_go_to_the_one_person_who_fits(spark, tmp_path):
     ana, shared = "***111111**", "***222222**"
     partners = {
