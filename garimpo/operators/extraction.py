@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.sql import one_of
 from garimpo.operators.keyed import lookup
+from garimpo.operators.salting import Salt
 from garimpo.rules import Rules
 
 # SQL predicates on the registry's own codes. They compare exact text and so reach the scan.
@@ -28,16 +29,22 @@ _EXTRACT_NAMES = {
     "data_inicio_atividades": "data_inicio_atividade",
 }
 
+UNSALTED = Salt("cnpj_basico")
+
 
 def extract(
-    establishments: DataFrame, companies: DataFrame, partners: DataFrame, rules: Rules
+    establishments: DataFrame,
+    companies: DataFrame,
+    partners: DataFrame,
+    rules: Rules,
+    salt: Salt = UNSALTED,
 ) -> DataFrame:
     """One row per active head office and eligible company row, with the number of partners.
 
     Repeated rows on either side multiply, and a head office without such a company disappears.
     """
-    offices = join_head_offices(establishments, eligible_companies(companies, rules))
-    rows = with_partner_counts(offices, partners)
+    offices = join_head_offices(establishments, eligible_companies(companies, rules), salt)
+    rows = with_partner_counts(offices, partners, salt)
     return rows.selectExpr(*(name for name in EXTRACT_COLUMNS if name in rows.columns))
 
 
@@ -47,16 +54,18 @@ def eligible_companies(companies: DataFrame, rules: Rules) -> DataFrame:
     return companies.where(f"natureza_juridica IS NOT NULL AND NOT {excluded}")
 
 
-def join_head_offices(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+def join_head_offices(
+    establishments: DataFrame, companies: DataFrame, salt: Salt = UNSALTED
+) -> DataFrame:
     """The active head offices of ``companies``, under the extract's column names."""
     offices = establishments.where(IS_ACTIVE_HEAD_OFFICE).withColumnsRenamed(_EXTRACT_NAMES)
-    return offices.join(companies, "cnpj_basico")
+    return salt.left(offices).join(salt.right(companies), salt.on)
 
 
-def with_partner_counts(rows: DataFrame, partners: DataFrame) -> DataFrame:
+def with_partner_counts(rows: DataFrame, partners: DataFrame, salt: Salt = UNSALTED) -> DataFrame:
     """Add ``qtd_socios``: the company's partner rows, repeats included, 0 without any."""
     counts = partners.groupBy("cnpj_basico").agg(F.expr("count(*) AS qtd_socios"))
-    return lookup(rows, counts, "cnpj_basico").fillna({"qtd_socios": 0})
+    return lookup(rows, salt.summary(counts), salt.on).fillna({"qtd_socios": 0})
 
 
 def company_profiles(companies: DataFrame, partners: DataFrame, rules: Rules) -> DataFrame:

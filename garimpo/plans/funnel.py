@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from garimpo.operators import cleaning, extraction, leads, sizing
 from garimpo.operators.keyed import MAX_BROADCAST_ROWS
 from garimpo.operators.region import Region
+from garimpo.operators.salting import Salt
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
-from garimpo.sources.metadata import stored_bytes
+from garimpo.sources.metadata import is_broadcast_anyway, stored_bytes
 from garimpo.sources.registry import Registry
 
 # From this size on, a table repays a small extra job that narrows its scan or its shuffle.
@@ -57,7 +58,7 @@ class Funnel:
             roots = F.broadcast(offices.select("cnpj_basico"))
             companies = companies.join(roots, "cnpj_basico", "semi")
             partners = partners.join(roots, "cnpj_basico", "semi")
-        return extraction.extract(offices, companies, partners, self.rules)
+        return extraction.extract(offices, companies, partners, self.rules, self._salt)
 
     @cached_property
     def sector_counts(self) -> DataFrame:
@@ -83,10 +84,18 @@ class Funnel:
         return leads.qualify(leads.narrowed(self.scored, *columns), self.rules)
 
     def extract(self, establishments: DataFrame) -> DataFrame:
-        """Run the extraction on other establishments, such as the whole country's."""
-        registry = self.registry
-        return extraction.extract(establishments, registry.companies, registry.partners, self.rules)
+        """Run the extraction on another selection of the registry, such as the whole country."""
+        companies, partners = self.registry.companies, self.registry.partners
+        return extraction.extract(establishments, companies, partners, self.rules, self._salt)
 
     def score(self, extracted: DataFrame) -> DataFrame:
         """Prepare and score any extract, keeping the source id that breaks ties between leads."""
         return leads.prepare_and_score(leads.with_source_id(extracted), self.rules)
+
+    @cached_property
+    def _salt(self) -> Salt:
+        registry = self.registry
+        if is_broadcast_anyway(registry.companies):
+            return extraction.UNSALTED
+        offices = registry.establishments.where(extraction.IS_ACTIVE_HEAD_OFFICE)
+        return Salt.sampled(offices, registry.companies, "cnpj_basico")

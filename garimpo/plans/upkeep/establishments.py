@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from garimpo.functions.dates import month_starts, utc_midnight
 from garimpo.functions.sql import literal, literals
 from garimpo.operators import changes, leads
-from garimpo.operators.extraction import IS_ACTIVE_HEAD_OFFICE
+from garimpo.operators.extraction import IS_ACTIVE_HEAD_OFFICE, extract
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.session import run_together
@@ -113,9 +113,11 @@ def lead_changes(
     The later list is made from the snapshot with all changes applied, and with ages taken then.
     """
     funnel = Funnel(spark, data_dir, rules)
+    registry = funnel.registry
     updated = changes.existing(changes.last_entries(_regional_entries(funnel)))
-    extracted = leads.with_source_id(funnel.extract(funnel.region.named(updated)))
-    rescored = leads.prepare_and_score(extracted, replace(rules, as_of=next_refresh))
+    extracted = extract(funnel.region.named(updated), registry.companies, registry.partners, rules)
+    later = replace(rules, as_of=next_refresh)
+    rescored = leads.prepare_and_score(leads.with_source_id(extracted), later)
 
     def listed(scored: DataFrame, when: str) -> DataFrame:
         return leads.qualify(leads.narrowed(scored, "municipio_nome"), rules).selectExpr(

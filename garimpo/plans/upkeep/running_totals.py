@@ -102,12 +102,12 @@ class RunningTotals:
         snapshot = changes.snapshot_entries(funnel.head_offices).selectExpr("*", "NULL AS turn")
         with self._store.commit() as commit:
             opening = self._contributions(snapshot, commit.replace(self._profiles, profiles))
-            ledger = commit.append(self._ledger, opening.drop("turn").distinct())
+            ledger = commit.append(self._ledger, opening.drop("turn"))
             commit.replace(self._table, self._totals(ledger.select("entry.share.*")))
 
     def _contributions(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
         """Ledger rows for the entries that the extraction keeps."""
-        regional = self._funnel.region.named(entries.where("NOT deleted"))
+        regional = self._funnel.region.named(entries.where("NOT deleted")).distinct()
         measured = self._measure(extraction.join_head_offices(regional, profiles))
         share = (*self._keys, *(f"copies * {name} AS {name}" for name in self._sums))
         return _ledger_rows(measured, f"struct({', '.join(share)})")

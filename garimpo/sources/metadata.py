@@ -10,6 +10,12 @@ def stored_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether the table is below the session's own limit for broadcasting a side of a join."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return stored_bytes(table) <= limit
+
+
 def stores_integers(table: DataFrame, column: str) -> bool:
     """Whether the footer of the table's first Parquet file declares ``column`` as an integer."""
     files = table._jdf.inputFiles()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.dates import utc_date
 from garimpo.operators import changes, extraction
-from garimpo.operators.keyed import first_per_key, lookup
+from garimpo.operators.keyed import broadcast_if_few, first_per_key, lookup
 from garimpo.operators.leads import prepare_and_score, with_value
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources import schemas
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
+from garimpo.sources.scratch import measured
 from garimpo.sources.store import Commit
 from garimpo.streaming.runner import StreamJob, read_feed
 
@@ -52,7 +53,7 @@ def stream_new_leads(
 
     def alert(batch: DataFrame, commit: Commit) -> None:
         regional = funnel.region.named(changes.change_entries(batch).where("NOT deleted"))
-        offices = extraction.join_head_offices(regional, commit.read(_WATCHED_TABLE))
+        offices = extraction.join_head_offices(regional.distinct(), commit.read(_WATCHED_TABLE))
         dated = offices.withColumn("changed_on", utc_date("alterado_em"))
         scored = prepare_and_score(dated, rules, age_on="changed_on")
         qualifying = scored.where(f"score >= {rules.lead_cut:d}").select(
@@ -123,8 +124,9 @@ def stream_change_follow_up(
 
 def _revise_status_alerts(snapshot: DataFrame, batch: DataFrame, commit: Commit) -> None:
     """Log the batch's changes, and redo the alerts of just the establishments they concern."""
-    arrived = commit.append(_CHANGE_LOG_TABLE, changes.change_entries(batch))
-    touched = arrived.select("cnpj").distinct()
+    log = partial(commit.append, _CHANGE_LOG_TABLE)
+    arrived, count = measured(log, changes.change_entries(batch))
+    touched = broadcast_if_few(arrived.select("cnpj").distinct(), count)
     alerts = changes.status_alerts(
         lookup(snapshot, touched, "cnpj", "semi"),
         lookup(commit.read(_CHANGE_LOG_TABLE), touched, "cnpj", "semi"),

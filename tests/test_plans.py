@@ -6,11 +6,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from garimpo.catalog import JOBS
 from garimpo.operators.keyed import lookup
 from garimpo.plans.funnel import Funnel
-from tests.support.compare import settings
+from tests.support.compare import assert_as_specified, settings
 from tests.support.tables import company, land, office, person, write_tables
 
 # Thresholds scaled down, so that a few thousand rows are planned like billions.
@@ -99,3 +100,34 @@ def test_both_extraction_joins_split_a_huge_company(spark, tmp_path, plan_of):
         assert len(leads.collect()) == len(numbers)
 
     assert plan_of(leads).count("skew=true") == 2
+
+
+def test_copies_on_either_side_are_spread_over_the_tasks(spark, tmp_path, monkeypatch, plan_of):
+    write_tables(
+        tmp_path,
+        estabelecimento=[office(2)] * 2 + [office(3)],
+        empresas=[company(1)] * 2 + [company(3)],
+        socios=[person(1), person(2), person(2)],
+    )
+    for _ in range(30):
+        land(tmp_path, "estabelecimento", [office(1)] * 100)
+        land(tmp_path, "empresas", [company(2)] * 100)
+    monkeypatch.setattr("garimpo.operators.salting.HOT_ROWS", 500)
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "1m"}
+
+    with settings(spark, AS_IF_LARGE | unaided):
+        extracted = Funnel(spark, tmp_path).extracted
+        rows_per_task = extracted.groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in rows_per_task.collect()) < 2_000
+        assert "razao_social" not in plan_of(rows_per_task)
+        assert_as_specified(extracted, tmp_path, "extract_region")
+
+
+def test_salting_changes_no_row(spark, awkward_registry, monkeypatch):
+    monkeypatch.setattr("garimpo.operators.salting.HOT_ROWS", 3)
+    with settings(spark, AS_IF_LARGE):
+        leads = JOBS["qualified_leads"](spark, awkward_registry)
+        country = JOBS["national_tam_rollup"](spark, awkward_registry)
+
+    assert_as_specified(leads, awkward_registry, "qualified_leads")
+    assert_as_specified(country, awkward_registry, "national_tam_rollup")
