@@ -164,8 +164,10 @@ def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
         vertices = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
         ranks = np.empty(len(vertices.dictionary), dtype=np.int64)
         ranks[vertices.indices] = np.concatenate([chunk["rank_a"], chunk["rank_b"]])
+        # Number the vertices by rank, so that the smaller number is the better vertex.
         by_rank = np.argsort(ranks)
         a, b = np.argsort(by_rank)[vertices.indices].reshape(2, -1)
+        # Union-find on whole arrays: hook the worse end of every edge under the better, flatten.
         leaders = np.arange(len(ranks))
         while (apart := a != b).any():
             np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))

@@ -26,5 +26,8 @@ def stores_integers(table: DataFrame, column: str) -> bool:
     footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
         spark._jsparkSession.sessionState().newHadoopConf(), path
     )
-    stored = footer.getFileMetaData().getSchema().getType(column).asPrimitiveType()
-    return stored.getPrimitiveTypeName().name() in ("INT32", "INT64")
+    schema = footer.getFileMetaData().getSchema()
+    if not schema.containsField(column):
+        return False
+    stored = schema.getType(column).asPrimitiveType().getPrimitiveTypeName()
+    return stored.name() in ("INT32", "INT64")

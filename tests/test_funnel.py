@@ -14,8 +14,9 @@ from garimpo.operators import checks, cleaning, sizing
 from garimpo.plans.funnel import Funnel
 from garimpo.plans.market.scenarios import capital_threshold_scenarios
 from garimpo.rules import DEFAULT_RULES, Rules, ScoreWeights
+from garimpo.sources.schemas import ESTABLISHMENTS
 from tests.support.compare import assert_as_specified, assert_same_rows
-from tests.support.tables import cnpj, company, land, office, person, root, write_tables
+from tests.support.tables import REGION, cnpj, company, land, office, person, root, write_tables
 
 
 def test_extraction_keeps_active_regional_head_offices_of_eligible_companies(spark, tmp_path):
@@ -50,6 +51,18 @@ def test_municipality_codes_may_be_integers(spark, tmp_path, monkeypatch, stored
     assert found.collect() == [(root(1), "0101", "ALTO")]
 
 
+def test_establishments_may_be_partitioned_by_municipality(spark, tmp_path):
+    land(tmp_path, "municipios_dim", REGION)
+    land(tmp_path, "empresas", [company(1), company(2)])
+    land(tmp_path, "socios", [])
+    offices = spark.createDataFrame([office(1), office(2, municipio="0909")], ESTABLISHMENTS.schema)
+    offices.write.partitionBy("municipio").parquet(str(tmp_path / "estabelecimento.parquet"))
+
+    found = Funnel(spark, tmp_path).extracted.select("cnpj_basico", "municipio")
+
+    assert found.collect() == [(root(1), "0101")]
+
+
 def test_the_region_may_be_a_hand_edited_csv_file(spark, tmp_path):
     land(tmp_path, "estabelecimento", [office(1), office(2, municipio="0202")])
     land(tmp_path, "empresas", [company(1), company(2)])
