@@ -7,11 +7,10 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.errors import MissingInputError
-from garimpo.functions.sql import exprs
 from garimpo.operators import checks, cleaning, leads, sizing
 from garimpo.plans.funnel import Funnel
 from garimpo.plans.monthly import outputs
@@ -88,16 +87,16 @@ def validate(funnel: Funnel, run: RunFolder) -> bool:
 
 def store_prepared(extracted: DataFrame, run: RunFolder, rules: Rules) -> CleaningReport:
     """Store the prepared companies, and the cleaned sector counts if any were counted."""
-    seen = Observation()
-    kept = cleaning.is_kept(extracted, rules)
-    watched = extracted.observe(seen, *exprs("count(*) AS loaded", f"count_if({kept}) AS kept"))
-    run.replace(outputs.SEGMENTED, cleaning.prepare(leads.with_source_id(watched), rules))
+    prepared = cleaning.prepare(leads.with_source_id(extracted), rules)
+    audit = extracted.selectExpr("count(*)", f"count_if({cleaning.is_kept(extracted, rules)})")
+    _, (loaded, kept) = run_together(
+        run.spark, partial(run.replace, outputs.SEGMENTED, prepared), audit.head
+    )
     if run.has(outputs.SECTOR_COUNTS):
         counts = cleaning.clean_counts(run.read_as_text(outputs.SECTOR_COUNTS))
         run.replace(outputs.CLEAN_SECTORS, counts)
 
-    rows = seen.get
-    report = CleaningReport(rows["loaded"], rows["kept"], rows["loaded"] - rows["kept"])
+    report = CleaningReport(loaded, kept, loaded - kept)
     log.info("Cleaning loaded %d rows, kept %d and discarded %d", *report)
     return report
 

@@ -12,8 +12,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from garimpo.errors import ConfigurationError
 from garimpo.sources.files import Location, PathLike
@@ -46,7 +45,27 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _stored_in(folder, rows)
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
+        _remove(folder)
+
+
+class Passes:
+    """The state of a loop, as a table that each pass replaces. Only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the rows, which may read the previous state, and then remove that state."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "table")
+        stored = _stored_in(self._folder, rows)
+        if previous:
+            _remove(previous)
+        return stored
+
+    def close(self) -> None:
+        """Remove the latest state too, once nothing will read it."""
+        if self._folder:
+            _remove(self._folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,10 +82,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def measured(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: str = "count(*)"
 ) -> tuple[DataFrame, Any]:
-    """``store`` the rows, and take a SQL aggregate of them on the way, without another pass."""
-    seen = Observation()
-    stored = store(rows.observe(seen, F.expr(f"{measure} AS measure")))
-    return stored, seen.get["measure"]
+    """``store`` the rows, and take a SQL aggregate of what was stored."""
+    stored = store(rows)
+    return stored, stored.selectExpr(measure).collect()[0][0]
 
 
 def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
@@ -74,6 +92,10 @@ def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def _remove(folder: Location) -> None:
+    folder.file_system.delete(folder.hadoop_path, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
