@@ -27,6 +27,9 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     longest piece left opens a sequence. Its gap is closed by one, two or three pieces with exactly
     that sum; where there are none, the best-fitting piece goes in and the rest of the gap is looked
     up again. Every pattern is repeated for as long as its pieces last.
+
+    A piece of over half the capacity needs a sequence anyway, and the place beside it is reserved for
+    the best fit. Closing it with short pieces would leave that one to open a further sequence.
     """
     stock = _Stock(counts, capacity)
     plan = []
@@ -36,7 +39,8 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     while longest := stock.best_fit(capacity, Counter()):
         pieces, gap = Counter([longest]), capacity - longest
         while gap and (fitting := stock.best_fit(gap, pieces)):
-            added = stock.complement(gap, pieces) or [fitting]
+            is_reserved = 2 * longest > capacity and pieces.total() == 1
+            added = [fitting] if is_reserved else stock.complement(gap, pieces) or [fitting]
             pieces.update(added)
             gap -= sum(added)
         plan.append(stock.consume(pieces))
