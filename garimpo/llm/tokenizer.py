@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from itertools import islice
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from garimpo.sources.files import PathLike
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A worker remembers this many short fragments, about 100 MB, and then starts afresh.
+# A worker remembers this many short fragments, about 100 MB. It then keeps the half that it met
+# first, which holds the common ones.
 _MAX_REMEMBERED = 750_000
 _MAX_REMEMBERED_CHARS = 40
 
@@ -65,6 +68,7 @@ class Encoder:
         starts = np.zeros(len(data) + 1, bool)
         # Unlike a space, such a line feed is a pre-token of its own.
         starts[text_offsets] = starts[cuts] = starts[cuts[data[cuts] == 0x0A] + 1] = True
+        starts[_punctuation_after_words(data)] = True
         bounds = np.flatnonzero(starts)
         fragments = cut_at(data, bounds).dictionary_encode()
         encoded = self._encoded(fragments.dictionary.to_numpy(False).tolist())
@@ -78,9 +82,9 @@ class Encoder:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
             shared["tokenizer"].encode_special_tokens = True
+        if len(shared["fragments"]) > _MAX_REMEMBERED:
+            shared["fragments"] = dict(islice(shared["fragments"].items(), _MAX_REMEMBERED // 2))
         remembered = shared["fragments"]
-        if len(remembered) > _MAX_REMEMBERED:
-            remembered.clear()
 
         ids = list(map(remembered.get, fragments))
         new = [place for place, known in enumerate(ids) if known is None]
@@ -117,3 +121,12 @@ def safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The strings between consecutive ``bounds`` of UTF-8 ``data``, without copying it."""
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
+def _punctuation_after_words(data: np.ndarray) -> np.ndarray:
+    """Further pre-token boundaries, which make a word the same fragment before any sign."""
+    is_sign, is_word = (
+        np.isin(np.arange(256), list(signs.encode())) for signs in (punctuation, ascii_letters + digits)
+    )
+    places = np.flatnonzero(is_sign[data[1:]])
+    return places[is_word[data[places]]] + 1
