@@ -55,11 +55,11 @@ def fit_detector(
     """Learn from at most ``max_examples`` rows of ``text`` and true ``spans``, chosen by hash.
 
     A span has a ``start``, the name of a ``kind`` and an ``end``, and a candidate is right if it
-    equals one. A quarter of the texts is held out to calibrate the thresholds: a candidate passes
+    covers one of its kind. A quarter of the texts is held out to calibrate the thresholds: a candidate passes
     where its chance of being right makes a miss, at ``miss_cost``, dearer than a needless redaction.
     """
     is_right = f"""exists(spans, span ->
-        span.start = found.start AND span.end = found.end AND span.kind = {kind_name("found")}
+        span.kind = {kind_name("found")} AND found.start <= span.start AND span.end <= found.end
     )"""
     candidates = (
         examples.select("text", "spans")

@@ -97,7 +97,7 @@ GENERATORS = (
     # Whatever is assigned to a name, and long runs that are not just a word.
     Pattern(
         "secret",
-        r"""(?<=[=:] {0,2}["']?)[^\s"'=:,;<>/][^\s"',;<>]{5,}+""",
+        r"""(?<=[=:] {0,2}["']?)[^\s"'=:,;<>/][^\s"',;<>]{4,}[^\s"',;<>.)\]}]""",
         needs="contains(whole, '=') OR contains(whole, ':')",
     ),
     Pattern(
