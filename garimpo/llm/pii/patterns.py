@@ -103,7 +103,7 @@ GENERATORS = (
     Pattern(
         "secret",
         r"[A-Za-z0-9_-]{20,}+",
-        needs="true",
+        needs="has_digit OR whole RLIKE '[A-Z][a-z_-]*+[A-Z]'",
         check="value RLIKE '[0-9]|[A-Z].*[A-Z]'",
     ),
     # United States and Brazilian personal tax numbers.
