@@ -84,15 +84,13 @@ def versions(
     )
 
 
-def status_alerts(
-    snapshot: DataFrame, changes: DataFrame, max_rows_per_key: int = MAX_ROWS_PER_KEY
-) -> DataFrame:
+def status_alerts(entries: DataFrame, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
     """The changes by which a known establishment stops being active, or becomes active again."""
     state = f"""named_struct(
         'status', IF(deleted, 'deleted', situacao_cadastral),
         'active', (NOT deleted AND {IS_ACTIVE}) IS TRUE) AS state"""
-    entries = snapshot.unionByName(changes).selectExpr("cnpj", *CHANGE_ORDER, state).distinct()
-    skewed = has_hot_key(changes, "cnpj", max_rows_per_key)
+    skewed = has_hot_key(entries, "cnpj", max_rows_per_key)
+    entries = entries.selectExpr("cnpj", *CHANGE_ORDER, state).distinct()
     return (
         Sequences.of(entries, ["cnpj"], CHANGE_ORDER, sliced=skewed)
         .with_previous("state", "state_before")

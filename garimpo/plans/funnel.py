@@ -15,6 +15,7 @@ from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
 from garimpo.sources.metadata import is_broadcast_anyway, stored_bytes
 from garimpo.sources.registry import Registry
+from garimpo.sources.scratch import materialize
 
 # From this size on, a table repays a small extra job that narrows its scan or its shuffle.
 LARGE_TABLE_BYTES = 128 * 2**20
@@ -23,8 +24,8 @@ LARGE_TABLE_BYTES = 128 * 2**20
 class Funnel:
     """Registry, extract, prepared companies, scored companies, leads.
 
-    Nothing is stored in between, so Spark reads only the columns and runs only the rules that a
-    job's result depends on.
+    Spark runs only the rules that a job's result depends on. The one thing that is stored on the way
+    is the region's part of a large table, so that the table is scanned just once.
     """
 
     def __init__(self, spark: SparkSession, data_dir: PathLike, rules: Rules = DEFAULT_RULES):
@@ -42,23 +43,13 @@ class Funnel:
         establishments = self.registry.establishments
         if stored_bytes(establishments) >= LARGE_TABLE_BYTES:
             establishments = self.registry.establishments_in(self.region.codes)
-        return self.region.named(establishments.where(extraction.IS_ACTIVE_HEAD_OFFICE))
+        offices = self.region.named(establishments.where(extraction.IS_ACTIVE_HEAD_OFFICE))
+        return self.stored_if_large(offices)
 
     @cached_property
     def extracted(self) -> DataFrame:
-        """The region's active head offices with company attributes, values as in the registry.
-
-        A region is usually a sliver of the country. If its offices are counted as few, their roots
-        filter companies and partners where they are read, and the rest of the country is never
-        shuffled. Otherwise the three tables meet in one shuffle by company.
-        """
-        offices = self.head_offices
-        companies, partners = self.registry.companies, self.registry.partners
-        if stored_bytes(companies) >= LARGE_TABLE_BYTES and offices.count() <= MAX_BROADCAST_ROWS:
-            roots = F.broadcast(offices.select("cnpj_basico"))
-            companies = companies.join(roots, "cnpj_basico", "semi")
-            partners = partners.join(roots, "cnpj_basico", "semi")
-        return extraction.extract(offices, companies, partners, self.rules, self._salt)
+        """The region's active head offices with company attributes, values as in the registry."""
+        return self.extract(self.head_offices)
 
     @cached_property
     def sector_counts(self) -> DataFrame:
@@ -84,18 +75,29 @@ class Funnel:
         return leads.qualify(leads.narrowed(self.scored, *columns), self.rules)
 
     def extract(self, establishments: DataFrame) -> DataFrame:
-        """Run the extraction on another selection of the registry, such as the whole country."""
+        """Run the extraction on any selection of the registry, from one town to the whole country.
+
+        A region is usually a sliver of the country. If its offices are counted as few, their roots
+        filter companies and partners where they are read, and the rest of the country is never
+        shuffled. Otherwise the three tables meet in one shuffle by company.
+        """
+        offices = establishments.where(extraction.IS_ACTIVE_HEAD_OFFICE)
         companies, partners = self.registry.companies, self.registry.partners
-        return extraction.extract(establishments, companies, partners, self.rules, self._salt)
+        if stored_bytes(companies) >= LARGE_TABLE_BYTES and offices.count() <= MAX_BROADCAST_ROWS:
+            roots = F.broadcast(offices.select("cnpj_basico"))
+            eligible = extraction.eligible_companies(companies, self.rules)
+            companies = materialize(eligible.join(roots, "cnpj_basico", "semi"))
+            partners = partners.join(roots, "cnpj_basico", "semi")
+        salt = extraction.UNSALTED
+        if not is_broadcast_anyway(companies):
+            salt = Salt.sampled(offices, companies, "cnpj_basico")
+        return extraction.extract(offices, companies, partners, self.rules, salt)
+
+    def stored_if_large(self, selection: DataFrame) -> DataFrame:
+        """Store a selection from a large registry, before it is counted, sampled and joined."""
+        is_large = stored_bytes(self.registry.establishments) >= LARGE_TABLE_BYTES
+        return materialize(selection) if is_large else selection
 
     def score(self, extracted: DataFrame) -> DataFrame:
         """Prepare and score any extract, keeping the source id that breaks ties between leads."""
         return leads.prepare_and_score(leads.with_source_id(extracted), self.rules)
-
-    @cached_property
-    def _salt(self) -> Salt:
-        registry = self.registry
-        if is_broadcast_anyway(registry.companies):
-            return extraction.UNSALTED
-        offices = registry.establishments.where(extraction.IS_ACTIVE_HEAD_OFFICE)
-        return Salt.sampled(offices, registry.companies, "cnpj_basico")

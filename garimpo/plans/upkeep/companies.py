@@ -99,17 +99,22 @@ def merge_company_releases(
     """Upsert one ``release`` of company files, or all there are, into the stored company table.
 
     The table starts from the registry snapshot. ``outcome`` tells whether a company is now
-    ``inserted``, ``updated`` or ``unchanged`` against that snapshot.
+    ``inserted``, ``updated`` or ``unchanged`` against that snapshot. A further release reads and
+    writes only the companies that it names.
     """
     registry = Registry(spark, data_dir)
     store = TableStore(output_folder(spark, out_dir, "companies"))
     lines = registry.company_lines
     if release is not None:
         lines = lines.where(F.col("remessa") == release)
-    table = store.read(MERGED_TABLE) if MERGED_TABLE in store else _unmerged(registry.companies)
+    records = accepted_records(lines)
     with store.commit() as commit:
-        merged = commit.replace(MERGED_TABLE, _merged(table, lines))
-    return merged.selectExpr(
+        if MERGED_TABLE in store:
+            known, write = store.read_matching(MERGED_TABLE, records), commit.upsert
+        else:
+            known, write = _unmerged(registry.companies), commit.replace
+        write(MERGED_TABLE, _merged(known, records), "cnpj_basico")
+    return store.read(MERGED_TABLE).selectExpr(
         *FIELDS,
         "remessa",
         f"""CASE WHEN remessa IS NULL OR replaced = struct({", ".join(FIELDS[1:])}) THEN 'unchanged'
@@ -124,14 +129,14 @@ def _unmerged(companies: DataFrame) -> DataFrame:
     )
 
 
-def _merged(table: DataFrame, lines: DataFrame) -> DataFrame:
+def _merged(table: DataFrame, records: DataFrame) -> DataFrame:
     """The table with each company's newest line, and the snapshot record that it ``replaced``.
 
     A record keeps its release and line, so an older release can never overwrite a newer one.
     """
     record = ", ".join(FIELDS[1:])
     return (
-        table.unionByName(accepted_records(lines), allowMissingColumns=True)
+        table.unionByName(records, allowMissingColumns=True)
         .groupBy("cnpj_basico")
         .agg(
             F.expr(f"max(struct(remessa, linha_id, {record})) AS newest"),

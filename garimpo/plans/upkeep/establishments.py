@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from garimpo.functions.dates import month_starts, utc_midnight
 from garimpo.functions.sql import literal, literals
 from garimpo.operators import changes, leads
-from garimpo.operators.extraction import IS_ACTIVE_HEAD_OFFICE, extract
+from garimpo.operators.extraction import IS_ACTIVE_HEAD_OFFICE
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.session import run_together
@@ -32,21 +32,22 @@ def upsert_establishments(
 
     The table starts from the registry snapshot and takes a further delivery on every run with the
     same ``out_dir``. It remembers deletes, so a late older change revives nothing. Changes without
-    a time or with an unknown operation go to a quarantine table.
+    a time or with an unknown operation go to a quarantine table. A further delivery reads and writes
+    only the establishments that it names.
     """
     registry = Registry(spark, data_dir)
     store = TableStore(output_folder(spark, out_dir, "establishments"))
-    if CURRENT_TABLE in store:
-        known = store.read(CURRENT_TABLE)
-    else:
-        known = changes.snapshot_entries(registry.establishments)
-    current = changes.last_entries(known.unionByName(changes.change_entries(registry.changes)))
-    rejected = store.read_with(QUARANTINE_TABLE, changes.rejected_changes(registry.changes))
+    entries = changes.change_entries(registry.changes)
+    rejected = changes.rejected_changes(registry.changes).distinct()
     with store.commit() as commit:
+        if CURRENT_TABLE in store:
+            known, write = store.read_matching(CURRENT_TABLE, entries), commit.upsert
+        else:
+            known, write = changes.snapshot_entries(registry.establishments), commit.replace
         run_together(
             spark,
-            partial(commit.replace, CURRENT_TABLE, current),
-            partial(commit.replace, QUARANTINE_TABLE, rejected.distinct()),
+            partial(write, CURRENT_TABLE, changes.last_entries(known.unionByName(entries)), "cnpj"),
+            partial(write, QUARANTINE_TABLE, rejected, "mudanca_id"),
         )
     return changes.existing(store.read(CURRENT_TABLE))
 
@@ -113,9 +114,8 @@ def lead_changes(
     The later list is made from the snapshot with all changes applied, and with ages taken then.
     """
     funnel = Funnel(spark, data_dir, rules)
-    registry = funnel.registry
     updated = changes.existing(changes.last_entries(_regional_entries(funnel)))
-    extracted = extract(funnel.region.named(updated), registry.companies, registry.partners, rules)
+    extracted = funnel.extract(funnel.stored_if_large(funnel.region.named(updated)))
     later = replace(rules, as_of=next_refresh)
     rescored = leads.prepare_and_score(leads.with_source_id(extracted), later)
 

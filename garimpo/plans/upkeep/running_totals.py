@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from garimpo.functions.dates import utc_date
 from garimpo.functions.sql import literal, one_of
 from garimpo.operators import changes, extraction, sizing
-from garimpo.operators.keyed import broadcast_if_few
 from garimpo.operators.leads import SOURCE_ID, prepare_and_score, with_source_id
+from garimpo.operators.ordering import ready_to_sort
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.session import run_together
@@ -33,7 +33,7 @@ class RunningTotals:
 
     A ledger records what each establishment contributes. A delivery appends the entries that
     supersede recorded ones, then takes their old contribution out of the totals and puts the new
-    one in. Only the delivery's own establishments are scored, shuffled and written.
+    one in. Only the delivery's own establishments are looked up, scored, shuffled and written.
     """
 
     def __init__(
@@ -55,26 +55,26 @@ class RunningTotals:
     def apply(self, delivered: DataFrame, commit: Commit) -> None:
         """Take in one delivery of changes. Changes that were applied before have no effect."""
         single_turn = delivered.selectExpr("*", "0 AS turn")
-        with staged(self.steps(single_turn, delivered.count())) as steps:
+        with staged(self.steps(single_turn)) as steps:
             self.book(steps, commit)
 
-    def steps(self, delivered: DataFrame, row_count: int) -> DataFrame:
+    def steps(self, delivered: DataFrame) -> DataFrame:
         """The ledger rows that each delivery adds, when taken in the order of their ``turn``.
 
         A backlog of deliveries thus costs one pass over companies and ledger, not one each.
         """
         entries = changes.change_entries(delivered, "turn")
-
-        def concerned(table: str, key: str) -> DataFrame:
-            keys = broadcast_if_few(entries.select(key).distinct(), row_count)
-            return self._store.read(table).join(keys, key, "semi")
-
+        profiles, recorded = run_together(
+            delivered.sparkSession,
+            partial(self._store.read_matching, self._profiles, entries),
+            partial(self._store.read_matching, self._ledger, entries),
+        )
         # A change that contributes nothing must still supersede the entry before it. So each gets
         # an empty row, which its contribution outranks if it has one.
         candidates = (
-            self._contributions(entries, concerned(self._profiles, "cnpj_basico"))
+            self._contributions(entries, profiles)
             .union(_ledger_rows(entries, share="NULL"))
-            .union(concerned(self._ledger, "cnpj").selectExpr("cnpj", "NULL", "entry"))
+            .union(recorded.selectExpr("cnpj", "NULL", "entry"))
         )
         earlier = "PARTITION BY cnpj ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return (
@@ -101,8 +101,9 @@ class RunningTotals:
         profiles = extraction.company_profiles(registry.companies, registry.partners, funnel.rules)
         snapshot = changes.snapshot_entries(funnel.head_offices).selectExpr("*", "NULL AS turn")
         with self._store.commit() as commit:
-            opening = self._contributions(snapshot, commit.replace(self._profiles, profiles))
-            ledger = commit.append(self._ledger, opening.drop("turn"))
+            profiles = commit.replace(self._profiles, profiles, index="cnpj_basico")
+            opening = ready_to_sort(self._contributions(snapshot, profiles).drop("turn"))
+            ledger = commit.replace(self._ledger, opening, index="cnpj")
             commit.replace(self._table, self._totals(ledger.select("entry.share.*")))
 
     def _contributions(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -156,22 +157,21 @@ def tam_incremental_update(
 ) -> DataFrame:
     """Keep the market-size table current from the change feed, one month of arrivals at a time.
 
-    Each delivery is recorded with its number of rows. A later run with the same ``out_dir`` skips
-    the recorded months, and takes a month again only if more of it has arrived.
+    Each delivery is recorded with a digest of its distinct change ids. A later run with the same
+    ``out_dir`` skips a month only if it holds exactly the changes of a recorded delivery.
     """
     funnel = Funnel(spark, data_dir, rules)
     store = TableStore(output_folder(spark, out_dir, "market"))
     market = running_market(store, funnel)
     feed = funnel.registry.changes.withColumn("turn", F.trunc(utc_date("recebido_em"), "month"))
-    rows_by_month = dict(sorted(feed.groupBy("turn").count().collect()))
+    digest = "sum(DISTINCT CAST(xxhash64(mudanca_id) AS DECIMAL(28, 0)))"
     deliveries = {
-        month: Delivery(f"{MARKET_TABLE}/{month:%Y-%m}", rows)
-        for month, rows in rows_by_month.items()
+        month: Delivery(f"{MARKET_TABLE}/{month:%Y-%m}/{int(ids) % 2**64:016x}")
+        for month, ids in sorted(feed.groupBy("turn").agg(F.expr(digest)).collect())
     }
     due = [month for month, delivery in deliveries.items() if not store.includes(delivery)]
     if due:
-        backlog = feed.where(one_of("turn", due))
-        with staged(market.steps(backlog, sum(rows_by_month[month] for month in due))) as steps:
+        with staged(market.steps(feed.where(one_of("turn", due)))) as steps:
             for month in due:
                 with store.commit(deliveries[month]) as commit:
                     market.book(steps.where(f"turn = {literal(month)}"), commit)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import cached_property
 
@@ -47,11 +48,14 @@ class Location:
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def fingerprint(self) -> str:
-        """A value that changes when the file, or the table in this folder, is rewritten."""
-        # Object stores have no times for folders, so a table is dated by its completion marker.
-        dated = self if self.is_file() else self / SUCCESS_MARKER
-        status = dated.file_system.getFileStatus(dated.hadoop_path) if dated.exists() else None
-        return f"{status.getModificationTime() if status else 0}:{self.size()}"
+        """A digest of the name, length and modification time of every file here."""
+        listing, files = self.file_system.listFiles(self.hadoop_path, True), []
+        own_path = self.file_system.makeQualified(self.hadoop_path).toString()
+        while listing.hasNext():
+            file = listing.next()
+            name = file.getPath().toString().removeprefix(own_path)
+            files.append((name, file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among the children matching a glob pattern."""

@@ -4,26 +4,44 @@ Overwriting a Parquet folder destroys the old rows before the new ones exist, an
 tables. So every write goes to a new folder, and one journal entry then switches all tables over
 and notes which delivery they now include. A job that stops midway leaves the previous tables
 readable, and can simply be run again.
+
+A small delivery leaves a large table as it is. Its rows go to a folder of their own, and take the
+place of earlier ones when the table is read or compacted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from garimpo.errors import MissingInputError
-from garimpo.functions.sql import quoted
+from garimpo.functions.sql import literal, quoted
+from garimpo.operators.keyed import broadcast_if_few, lookup
 from garimpo.sources.files import Location
 from garimpo.sources.journal import Journal
 
 # A table that appends have spread over more folders than this is rewritten as one.
 MAX_FOLDERS = 100
 
+# Up to this many keys become a filter on the scan. More would touch most pages, and are joined.
+MAX_LISTED_KEYS = 500
+
+# Parquet notes the range of values in every page, so a key is found by reading this many rows.
+_INDEXED_PAGE_ROWS = 1_000
+
+_UPSERTED = """
+    SELECT {columns} FROM {base} AS base ANTI JOIN {deltas} AS deltas USING ({key})
+    UNION ALL
+    SELECT {columns}
+    FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY _delta DESC) AS _age FROM {deltas})
+    WHERE _age = 1 AND NOT _removed"""
+
 
 class Delivery(NamedTuple):
     """Identifies a piece of input: a one-off name, or a stream and its rising batch number."""
@@ -48,43 +66,100 @@ class Tables:
             raise MissingInputError(f"Table {name} is missing from the store at {self.root}")
         return [(self.root / folder).path for folder in self.manifest[name]["folders"]]
 
+    def is_intact(self, name: str) -> bool:
+        """Whether the table exists, and its folders still hold all the bytes that were written."""
+        if name not in self:
+            return False
+        folders = [self.root / folder for folder in self.manifest[name]["folders"]]
+        if not all(folder.exists() for folder in folders):
+            return False
+        return sum(folder.size() for folder in folders) >= self.manifest[name].get("bytes", 0)
+
+    def fingerprint(self, name: str) -> list[str] | None:
+        """A value that changes with any file of the table; none unless the table is intact."""
+        if not self.is_intact(name):
+            return None
+        return [Location(self.root.spark, path).fingerprint() for path in self.folders(name)]
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
-        folders = self.folders(name)
-        schema = StructType.fromJson(self.manifest[name]["schema"])
-        return self.root.spark.read.schema(schema).parquet(*folders)
-
-    def create_views(self, database: str) -> None:
-        """Show the tables as they are now to SQL clients, as views in a catalog database."""
-        spark = self.root.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for name in self.manifest:
-            parts = (f"SELECT * FROM parquet.{quoted(path)}" for path in self.folders(name))
-            view = f"{quoted(database)}.{quoted(name)}"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+        return self._read(name, lambda rows: rows)
+
+    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of an indexed table that have one of the values of that column in ``wanted``."""
+        column = self.manifest[name]["index"]
+        keys = wanted.select(column).distinct()
+        if len(listed := keys.take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+            condition = _any_of([f"{quoted(column)} = {literal(key)}" for (key,) in listed])
+            return self._read(name, lambda rows: rows.where(condition))
+        keys = broadcast_if_few(keys, wanted.count())
+        return self._read(name, lambda rows: lookup(rows, keys, column, "semi").select(rows.columns))
 
     def read_with(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the table's, if it exists yet."""
         return self.read(name).unionByName(rows) if name in self else rows
 
+    def _read(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        spark, (first, *later) = self.root.spark, self.folders(name)
+        schema = StructType.fromJson(self.manifest[name]["schema"])
+        if "key" not in self.manifest[name]:
+            return narrow(spark.read.schema(schema).parquet(first, *later))
+        base = narrow(spark.read.schema(schema).parquet(first))
+        schema = schema.add("_removed", "boolean").add("_delta", "integer")
+        deltas = narrow(spark.read.schema(schema).parquet(*later))
+        return spark.sql(self._upserted(name, "{base}", "{deltas}"), base=base, deltas=deltas)
+
+    def _select(self, name: str) -> str:
+        """``read`` as a statement that any SQL client can run."""
+        first, *later = (f"SELECT * FROM parquet.{quoted(path)}" for path in self.folders(name))
+        if "key" not in self.manifest[name]:
+            return " UNION ALL ".join([first, *later])
+        return self._upserted(name, f"({first})", f"({' UNION ALL '.join(later)})")
+
+    def _upserted(self, name: str, base: str, deltas: str) -> str:
+        table = self.manifest[name]
+        columns = ", ".join(quoted(field["name"]) for field in table["schema"]["fields"])
+        return _UPSERTED.format(columns=columns, key=quoted(table["key"]), base=base, deltas=deltas)
+
 
 class Commit(Tables):
     """The tables as they will be once the commit ends. Nobody else sees them before that."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as stored."""
-        return self._write(name, rows, kept=[])
+    def replace(self, name: str, rows: DataFrame, index: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return them as stored.
+
+        With an ``index`` column they are laid out in its order, for ``read_matching``.
+        """
+        table = {"schema": rows.schema.jsonValue(), "index": index, "folders": []}
+        return self._write(name, rows.repartitionByRange(index) if index else rows, table)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return just these rows as stored."""
-        return self._write(name, rows, kept=self.manifest[name]["folders"] if name in self else [])
+        return self._write(name, rows, self.manifest[name]) if name in self else self.replace(name, rows)
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: str, removed: str = "false") -> None:
+        """Let ``rows`` take the place of the table's rows with the same unique ``key``.
+
+        Where the SQL condition ``removed`` holds, a row only takes the stored one away.
+        """
+        table = self.manifest[name]
+        delta = rows.select(
+            *(field["name"] for field in table["schema"]["fields"]),
+            F.expr(removed).alias("_removed"),
+            F.lit(len(table["folders"])).alias("_delta"),
+        )
+        self._write(name, delta, table | {"key": key})
+
+    def _write(self, name: str, rows: DataFrame, table: dict) -> DataFrame:
         folder = f"{name}/{uuid.uuid4().hex}"
-        path = (self.root / folder).path
-        rows.write.parquet(path)
-        self.manifest[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
-        return self.root.spark.read.schema(rows.schema).parquet(path)
+        target, writer = self.root / folder, rows.write
+        if index := table.get("index"):
+            writer = rows.sortWithinPartitions(index).write
+            writer.option("parquet.page.row.count.limit", _INDEXED_PAGE_ROWS)
+        writer.parquet(target.path)
+        size = table.get("bytes", 0) + target.size()
+        self.manifest[name] = table | {"folders": [*table["folders"], folder], "bytes": size}
+        return self.root.spark.read.schema(rows.schema).parquet(target.path)
 
 
 class TableStore(Tables):
@@ -114,12 +189,15 @@ class TableStore(Tables):
         pending = Commit(self.root, self.manifest)
         yield pending
         deliveries = self.deliveries | ({delivery.source: delivery.number} if delivery else {})
-        self._journal.record({"deliveries": deliveries, "tables": pending.manifest})
-        self.manifest = pending.manifest
+        self._record(deliveries=deliveries, tables=pending.manifest)
         for name in self.manifest:
             if len(self.manifest[name]["folders"]) > MAX_FOLDERS:
                 self._compact(name)
 
+    def create_views(self, database: str) -> None:
+        """Show the tables to SQL clients as views in a catalog database, now and after each commit."""
+        self._record(databases=sorted({database, *self._journal.state.get("databases", [])}))
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove while nothing writes.
 
@@ -132,6 +210,23 @@ class TableStore(Tables):
             if f"{name}/{folder}" not in table["folders"]
         ]
 
+    def _record(self, **changed: object) -> None:
+        self._journal.record(self._journal.state | changed)
+        self.manifest = self._journal.state.get("tables", {})
+        for database in map(quoted, self._journal.state.get("databases", [])):
+            self.root.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            for name in self.manifest:
+                view = f"{database}.{quoted(name)}"
+                self.root.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(name)}")
+
     def _compact(self, name: str) -> None:
         with self.commit() as commit:
-            commit.replace(name, self.read(name).hint("rebalance"))
+            commit.replace(name, self.read(name).hint("rebalance"), self.manifest[name].get("index"))
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced tree of ORs. Of a long IN list, Parquet would use only the least and greatest."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})"

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo.functions.dates import utc_date
 from garimpo.operators import changes, extraction
-from garimpo.operators.keyed import broadcast_if_few, first_per_key, lookup
+from garimpo.operators.keyed import first_per_key
 from garimpo.operators.leads import prepare_and_score, with_value
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources import schemas
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
-from garimpo.sources.scratch import measured
 from garimpo.sources.store import Commit
-from garimpo.streaming.runner import StreamJob, read_feed
+from garimpo.streaming.runner import StreamJob, once_per_id, read_feed
 
 NEW_LEAD_TABLE = "novos_leads"
 STATUS_TABLE = "alertas_situacao"
 FOLLOW_UP_TABLE = "contatos_apos_mudanca"
 
 _WATCHED_TABLE = "empresas_observadas"
-_CHANGE_LOG_TABLE = "mudancas"
+_STATUS_LOG_TABLE = "situacoes"
+_STATUS_LOG_COLUMNS = ["cnpj", *changes.CHANGE_ORDER, "deleted", "situacao_cadastral"]
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -49,18 +47,22 @@ def stream_new_leads(
         profiles = extraction.company_profiles(registry.companies, registry.partners, rules)
         watched = profiles.join(funnel.leads(), "cnpj_basico", "anti")
         with job.store.commit() as start:
-            start.replace(_WATCHED_TABLE, watched)
+            start.replace(_WATCHED_TABLE, watched, index="cnpj_basico")
 
     def alert(batch: DataFrame, commit: Commit) -> None:
         regional = funnel.region.named(changes.change_entries(batch).where("NOT deleted"))
-        offices = extraction.join_head_offices(regional.distinct(), commit.read(_WATCHED_TABLE))
+        companies = commit.read_matching(_WATCHED_TABLE, regional)
+        offices = extraction.join_head_offices(regional.distinct(), companies)
         dated = offices.withColumn("changed_on", utc_date("alterado_em"))
         scored = prepare_and_score(dated, rules, age_on="changed_on")
         qualifying = scored.where(f"score >= {rules.lead_cut:d}").select(
             "cnpj_basico", "mudanca_id", "alterado_em", "municipio_nome", "segmento", "score"
         )
-        alerts = commit.read_with(NEW_LEAD_TABLE, with_value(qualifying, rules))
-        commit.replace(NEW_LEAD_TABLE, first_per_key(alerts, ["cnpj_basico"], changes.CHANGE_ORDER))
+        alerts, write = with_value(qualifying, rules), commit.replace
+        if NEW_LEAD_TABLE in commit:
+            alerts, write = alerts.union(commit.read_matching(NEW_LEAD_TABLE, regional)), commit.upsert
+        earliest = first_per_key(alerts, ["cnpj_basico"], changes.CHANGE_ORDER)
+        write(NEW_LEAD_TABLE, earliest, "cnpj_basico")
 
     return job.catch_up(read_feed(registry, schemas.CHANGES), alert).read(NEW_LEAD_TABLE)
 
@@ -73,40 +75,53 @@ def stream_status_alerts(
     A late change takes its place in time, which can add, alter or withdraw the alerts around it.
     """
     registry = Registry(spark, data_dir)
-    revise = partial(_revise_status_alerts, changes.snapshot_entries(registry.establishments))
     job = StreamJob(spark, out_dir, "status_alerts")
-    return job.catch_up(read_feed(registry, schemas.CHANGES), revise).read(STATUS_TABLE)
+    if _STATUS_LOG_TABLE not in job.store:
+        snapshot = changes.snapshot_entries(registry.establishments).select(_STATUS_LOG_COLUMNS)
+        with job.store.commit() as start:
+            start.replace(_STATUS_LOG_TABLE, snapshot.distinct(), index="cnpj")
+    feed = read_feed(registry, schemas.CHANGES)
+    return job.catch_up(feed, _revise_status_alerts).read(STATUS_TABLE)
 
 
 def stream_change_follow_up(
-    spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, hours: int = 168
+    spark: SparkSession,
+    data_dir: PathLike,
+    out_dir: PathLike | None = None,
+    hours: int = 168,
+    salts: int = 3,
 ) -> DataFrame:
     """Pair each change to an active head office with the company's contacts in the next ``hours``.
 
-    A pair appears whichever side arrives first, and however late the other one is.
+    A pair appears whichever side arrives first, and however late the other one is. The pairs of one
+    company and period are spread over ``salts`` squared keys, and each row is kept ``salts`` times.
+    Both ``hours`` and ``salts`` shape the stored state, so they must stay the same for an ``out_dir``.
     """
     registry = Registry(spark, data_dir)
     span = hours * 3_600 * _MICROS_PER_SECOND
+    every_salt = f"explode(sequence(0L, {salts - 1:d}))"
     # Time is cut into periods as long as the span, and a change waits in its own and the next. So
     # a much-contacted company spreads over many keys, and rows meet only those close in time.
     triggers = (
         changes.change_entries(read_feed(registry, schemas.CHANGES))
         .where(f"NOT deleted AND {extraction.IS_ACTIVE_HEAD_OFFICE}")
         .selectExpr("mudanca_id", "cnpj_basico", "unix_micros(alterado_em) AS changed")
-        .dropDuplicates(["mudanca_id"])
+        .transform(once_per_id, "mudanca_id")
         .withColumn("start", F.expr(f"changed - pmod(changed, {span})"))
         .selectExpr("* EXCEPT (start)", f"explode(array(start, start + {span})) AS period")
+        .selectExpr("*", f"pmod(xxhash64(mudanca_id), {salts:d}) AS row", f"{every_salt} AS column")
     )
     contacts = (
         read_feed(registry, schemas.CONTACTS)
         .where("cnpj_basico IS NOT NULL AND contatado_em IS NOT NULL")
         .withColumn("called", F.unix_micros("contatado_em"))
         .select("contato_id", "cnpj_basico", "convertido", "called")
-        .dropDuplicates(["contato_id"])
+        .transform(once_per_id, "contato_id")
         .withColumn("period", F.expr(f"called - pmod(called, {span})"))
+        .selectExpr("*", f"{every_salt} AS row", f"pmod(xxhash64(contato_id), {salts:d}) AS column")
     )
     pairs = (
-        triggers.join(contacts, ["cnpj_basico", "period"])
+        triggers.join(contacts, ["cnpj_basico", "period", "row", "column"])
         .where(f"called >= changed AND called < changed + {span}")
         .selectExpr(
             "mudanca_id",
@@ -122,15 +137,21 @@ def stream_change_follow_up(
     return store.read(FOLLOW_UP_TABLE)
 
 
-def _revise_status_alerts(snapshot: DataFrame, batch: DataFrame, commit: Commit) -> None:
-    """Log the batch's changes, and redo the alerts of just the establishments they concern."""
-    log = partial(commit.append, _CHANGE_LOG_TABLE)
-    arrived, count = measured(log, changes.change_entries(batch))
-    touched = broadcast_if_few(arrived.select("cnpj").distinct(), count)
-    alerts = changes.status_alerts(
-        lookup(snapshot, touched, "cnpj", "semi"),
-        lookup(commit.read(_CHANGE_LOG_TABLE), touched, "cnpj", "semi"),
+def _revise_status_alerts(batch: DataFrame, commit: Commit) -> None:
+    """Log the batch's changes, and store what they alter in their establishments' alerts."""
+    entries = changes.change_entries(batch).select(_STATUS_LOG_COLUMNS)
+    arrived = commit.append(_STATUS_LOG_TABLE, entries.distinct())
+    alerts = changes.status_alerts(commit.read_matching(_STATUS_LOG_TABLE, arrived))
+    if STATUS_TABLE not in commit:
+        commit.replace(STATUS_TABLE, alerts, index="cnpj")
+        return
+    stored = commit.read_matching(STATUS_TABLE, arrived)
+    altered = (
+        alerts.selectExpr("*", "1 AS sign")
+        .union(stored.selectExpr("*", "-1"))
+        .groupBy(alerts.columns)
+        .agg(F.expr("sum(sign) AS sign"))
+        .where("sign <> 0")
     )
-    if STATUS_TABLE in commit:
-        alerts = alerts.unionByName(lookup(commit.read(STATUS_TABLE), touched, "cnpj", "anti"))
-    commit.replace(STATUS_TABLE, alerts)
+    revised = first_per_key(altered, ["mudanca_id"], ["-sign"])
+    commit.upsert(STATUS_TABLE, revised, "mudanca_id", removed="sign < 0")

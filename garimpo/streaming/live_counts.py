@@ -16,7 +16,7 @@ from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources import schemas
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
-from garimpo.streaming.runner import StreamJob, read_feed
+from garimpo.streaming.runner import StreamJob, once_per_id, read_feed
 
 SECTOR_TABLE = "setores_ranking"
 BALANCE_TABLE = "saldo_mensal"
@@ -62,7 +62,7 @@ def stream_employment_balance(
         read_feed(registry, schemas.JOB_MOVEMENTS)
         .where(f"{employment.IS_HIRE_OR_EXIT} AND data_movimento IS NOT NULL")
         .drop("cnae_fiscal")
-        .dropDuplicates(["movimento_id"])
+        .transform(once_per_id, "movimento_id")
         .withColumn("delay", F.datediff(utc_date("declarado_em"), "data_movimento"))
     )
     months = (

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from garimpo.errors import MissingInputError
@@ -39,6 +41,20 @@ def read_feed(registry: Registry, table: Table) -> DataFrame:
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source.path)
 
 
+def once_per_id(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a feed once, where rows with the same whole number in ``key`` are copies.
+
+    Streaming deduplication sends every copy to the task that holds the id's state. So the copies
+    that are read together are dropped first, and one row delivered endlessly cannot flood that task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+
+
 class StreamJob:
     """The stored tables of one streaming job, and the checkpoint that belongs to them."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from garimpo.catalog import JOBS
 from garimpo.operators.keyed import lookup
 from garimpo.plans.funnel import Funnel
+from garimpo.sources.scratch import materialize
 from tests.support.compare import assert_as_specified, settings
 from tests.support.tables import company, land, office, person, write_tables
 
@@ -35,8 +37,11 @@ def plan_of(spark, capsys):
 
 def test_the_extraction_filters_reach_the_scans(spark, small_registry, plan_of, monkeypatch):
     monkeypatch.setattr("garimpo.plans.funnel.LARGE_TABLE_BYTES", 0)
+    stored = Mock(side_effect=materialize)
+    monkeypatch.setattr("garimpo.plans.funnel.materialize", stored)
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(Funnel(spark, small_registry).extracted)
+        plan += "".join(plan_of(call.args[0]) for call in stored.call_args_list)
 
     assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan)) == 2
     for pushed in (

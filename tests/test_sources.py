@@ -142,6 +142,24 @@ def test_a_fragmented_table_is_compacted(spark, place, monkeypatch):
     assert_same_rows(store.read("a").collect(), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize(("max_folders", "max_listed"), [(100, 500), (2, 0)])
+def test_upserts_replace_and_remove_rows(spark, place, monkeypatch, max_folders, max_listed):
+    monkeypatch.setattr("garimpo.sources.store.MAX_FOLDERS", max_folders)
+    monkeypatch.setattr("garimpo.sources.store.MAX_LISTED_KEYS", max_listed)
+    store = TableStore(place)
+    with store.commit() as commit:
+        commit.replace("a", constant_rows(spark, ["value", "id"], [("old", n) for n in range(4)]), "id")
+    store.create_views("upserted")
+    for delta in ([("new", 1), ("", 2), ("", 3)], [("newer", 1), ("back", 3)], [("added", 4)]):
+        with store.commit() as commit:
+            commit.upsert("a", constant_rows(spark, ["value", "id"], delta), "id", "value = ''")
+
+    expected = [("old", 0), ("newer", 1), ("back", 3), ("added", 4)]
+    assert_same_rows(TableStore(place).read("a").collect(), expected)
+    assert_same_rows(spark.table("upserted.a").collect(), expected)
+    assert_same_rows(store.read_matching("a", spark.range(3)).collect(), expected[:2])
+
+
 def test_a_missing_stored_table_is_named(place):
     with pytest.raises(MissingInputError, match="absent_table"):
         TableStore(place).read("absent_table")

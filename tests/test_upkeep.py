@@ -74,24 +74,20 @@ def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(
-    ("operator", "specification"),
-    [(changes.versions, "establishment_history"), (changes.status_alerts, "stream_status_alerts")],
-)
-def test_a_busy_establishment_is_sliced_with_the_same_result(
-    spark, awkward_registry, operator, specification
-):
+@pytest.mark.parametrize("specification", ["establishment_history", "stream_status_alerts"])
+def test_a_busy_establishment_is_sliced_with_the_same_result(spark, awkward_registry, specification):
     registry = Registry(spark, awkward_registry)
     many_slices = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
+    snapshot = changes.snapshot_entries(registry.establishments)
+    entries = changes.change_entries(registry.changes)
     with settings(spark, many_slices):
-        result = operator(
-            changes.snapshot_entries(registry.establishments),
-            changes.change_entries(registry.changes),
-            max_rows_per_key=10,
-        )
+        if specification == "establishment_history":
+            result = changes.versions(snapshot, entries, max_rows_per_key=10)
+        else:
+            result = changes.status_alerts(snapshot.unionByName(entries), max_rows_per_key=10)
 
     assert_as_specified(result, awkward_registry, specification)
 
@@ -104,7 +100,7 @@ def test_the_market_resumes_after_a_stop_and_takes_late_arrivals(spark, tmp_path
 
     with outage_at_commit(after=2):
         running_totals.tam_incremental_update(spark, data, out)
-    assert list(TableStore(out).deliveries) == ["tam_por_municipio/2026-06"]
+    assert [name.split("/")[1] for name in TableStore(out).deliveries] == ["2026-06"]
 
     land(data, "estabelecimento_mudancas", feed[400:])
     market = running_totals.tam_incremental_update(spark, data, out)
@@ -113,3 +109,13 @@ def test_the_market_resumes_after_a_stop_and_takes_late_arrivals(spark, tmp_path
     applied = TableStore(out).manifest
     running_totals.tam_incremental_update(spark, data, out)
     assert TableStore(out).manifest == applied
+
+
+def test_a_smaller_second_delivery_of_the_same_month_is_applied(spark, tmp_path):
+    registry = {"estabelecimento": list(map(office, range(5))), "empresas": list(map(company, range(5)))}
+    for at, closed in enumerate([(1, 2), (3,)]):
+        deletes = [change(number, number, "2026-11-01", "D") for number in closed]
+        data = write_tables(tmp_path / str(at), **registry, estabelecimento_mudancas=deletes)
+        market = running_totals.tam_incremental_update(spark, data, tmp_path / "store")
+
+    assert market.first().quantidade == 2
