@@ -45,7 +45,7 @@ def one_of(expression: str, values: Iterable[Value]) -> str:
     return f"{expression} IN ({listed})" if listed else "false"
 
 
-def mapped(expression: str, mapping: Mapping[str, Value], default: Value = None) -> str:
+def mapped(expression: str, mapping: Mapping[Value, Value], default: Value = None) -> str:
     """The value that a small ``mapping`` holds for ``expression``, else ``default``."""
     if not mapping:
         return literal(default)

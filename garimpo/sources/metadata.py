@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
+# How Spark and Hive name the folder of an integer partition value, or of a null one.
+_INTEGER_FOLDER = re.compile("0|-?[1-9][0-9]{0,17}|__HIVE_DEFAULT_PARTITION__")
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The size of the table's files, from the listing that Spark has already made."""
@@ -17,7 +22,12 @@ def is_broadcast_anyway(table: DataFrame) -> bool:
 
 
 def stores_integers(table: DataFrame, column: str) -> bool:
-    """Whether the footer of the table's first Parquet file declares ``column`` as an integer."""
+    """Whether a Parquet table keeps ``column`` as an integer.
+
+    A partition column has no declared type. It is an integer if all its folders are named as integers
+    are written, so one leading zero makes it text. Any other column has the type in the first file's
+    footer, and Spark refuses to read a file that differs from it.
+    """
     files = table._jdf.inputFiles()
     if not files:
         return False
@@ -28,6 +38,7 @@ def stores_integers(table: DataFrame, column: str) -> bool:
     )
     schema = footer.getFileMetaData().getSchema()
     if not schema.containsField(column):
-        return False
+        values = re.findall(f"/{column}=([^/]*)/", " ".join(files))
+        return bool(values) and all(map(_INTEGER_FOLDER.fullmatch, values))
     stored = schema.getType(column).asPrimitiveType().getPrimitiveTypeName()
     return stored.name() in ("INT32", "INT64")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from garimpo.errors import MissingInputError
 from garimpo.functions.parsing import padded_id
-from garimpo.functions.sql import one_of
+from garimpo.functions.sql import literal, mapped, one_of
 from garimpo.session import PLAN_DEFAULTS, apply_defaults
 from garimpo.sources import schemas
 from garimpo.sources.csv import read_text_table
@@ -19,6 +21,8 @@ from garimpo.sources.schemas import Table
 
 MUNICIPALITY_CODE_WIDTH = 4
 
+_NUMERIC_CODE = " *[0-9]{1,9} *"
+
 
 class Registry:
     """Reads ``<data_dir>/<table>.parquet``, a single file or a folder of them.
@@ -91,7 +95,8 @@ class Registry:
         """The establishments of the given municipalities, or all of them without ``codes``.
 
         Some registries store the municipality as an integer. The codes are converted rather than
-        the column, so that Parquet can skip row groups either way, and the result has text codes.
+        the column, so that Parquet can skip row groups either way. The result has text codes: a
+        number is spelled as in the region, with or without zeros, and padded if it is not there.
         """
         rows = self.read(schemas.ESTABLISHMENTS)
         in_parquet = _is_parquet(self.locate(schemas.ESTABLISHMENTS))
@@ -100,9 +105,11 @@ class Registry:
         numeric = schemas.text_schema(" ".join(rows.columns), municipio=schemas.BIGINT)
         rows = self.read(schemas.ESTABLISHMENTS._replace(schema=numeric))
         if codes is not None:
-            numbers = [int(code) for code in codes if code.isdecimal()]
+            numbers = [int(code) for code in codes if re.fullmatch(_NUMERIC_CODE, code)]
             rows = rows.where(one_of("municipio", numbers))
-        return rows.withColumn("municipio", padded_id("municipio", MUNICIPALITY_CODE_WIDTH))
+        padded = padded_id("municipio", MUNICIPALITY_CODE_WIDTH)
+        respelled = F.expr(mapped("municipio", self._unpadded_codes))
+        return rows.withColumn("municipio", F.coalesce(respelled, padded))
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema."""
@@ -133,6 +140,16 @@ class Registry:
             return None
         return f"{location}:{location.fingerprint()}"
 
+    @cached_property
+    def _unpadded_codes(self) -> dict[int, str]:
+        """The region's spelling of each code that it does not write with the usual zeros."""
+        if self.fingerprint(schemas.MUNICIPALITIES) is None:
+            return {}
+        numeric = self.municipalities.where(f"rf RLIKE {literal(f'^{_NUMERIC_CODE}$')}")
+        codes = {code for (code,) in numeric.select("rf").collect()}
+        usual = f"0{MUNICIPALITY_CODE_WIDTH}d"
+        return {int(code): code for code in sorted(codes) if format(int(code), usual) not in codes}
+
     def _read_as_stored(self, table: Table) -> DataFrame:
         location = self.locate(table)
         if _is_parquet(location):

@@ -63,6 +63,25 @@ def test_establishments_may_be_partitioned_by_municipality(spark, tmp_path):
     assert found.collect() == [(root(1), "0101")]
 
 
+@pytest.mark.parametrize("large", [False, True])
+@pytest.mark.parametrize("partitions", [[], ["municipio"]])
+def test_integer_codes_match_the_region_however_it_spells_them(spark, tmp_path, monkeypatch, large, partitions):
+    if large:
+        monkeypatch.setattr("garimpo.plans.funnel.LARGE_TABLE_BYTES", 0)
+    land(tmp_path, "municipios_dim", [REGION[0], REGION[1] | {"rf": "202"}])
+    land(tmp_path, "empresas", list(map(company, range(4))))
+    land(tmp_path, "socios", [])
+    offices = [office(at, municipio=code) for at, code in enumerate(["101", "202", "909", None])]
+    table = spark.createDataFrame(offices, ESTABLISHMENTS.schema)
+    table.withColumn("municipio", table.municipio.cast("int")).write.parquet(
+        str(tmp_path / "estabelecimento.parquet"), partitionBy=partitions
+    )
+
+    found = Funnel(spark, tmp_path).extracted.select("cnpj_basico", "municipio_nome")
+
+    assert sorted(found.collect()) == [(root(0), "ALTO"), (root(1), "BAIXO")]
+
+
 def test_the_region_may_be_a_hand_edited_csv_file(spark, tmp_path):
     land(tmp_path, "estabelecimento", [office(1), office(2, municipio="0202")])
     land(tmp_path, "empresas", [company(1), company(2)])
