@@ -55,19 +55,23 @@ def check_segment_share(prepared: DataFrame, rules: Rules) -> DataFrame:
 
 
 def check_leads(leads: DataFrame, rules: Rules) -> DataFrame:
-    """Check that every lead scores between the cut and the maximum, and is listed once."""
+    """Check that every lead scores between the cut and the maximum, and is listed once.
+
+    A check whose column the list lacks is reported as ``missing``.
+    """
+    has_score, has_key = "score" in leads.columns, "cnpj_basico" in leads.columns
+    score = "try_cast(score AS BIGINT)" if has_score else "bigint(NULL)"
+    # The struct makes rows without a key count as one company.
+    repeats = "count(*) - count(DISTINCT struct(cnpj_basico))" if has_key else "0L"
     extremes = leads.selectExpr(
-        "bigint(min(score)) AS lowest",
-        "bigint(max(score)) AS highest",
-        # The struct makes rows without a key count as one company.
-        "count(*) - count(DISTINCT struct(cnpj_basico)) AS repeats",
+        f"min({score}) AS lowest", f"max({score}) AS highest", f"{repeats} AS repeats"
     )
     bounds = f"{rules.lead_cut:d}, {MAX_SCORE}"
     measured = extremes.selectExpr(f"""stack(3,
         'score_min', 'all', lowest, {bounds},
         'score_max', 'all', highest, {bounds},
         'duplicate_leads', 'all', repeats, 0, 0)""")
-    return _findings(measured, missing="false")
+    return _findings(measured, f"NOT IF(check_name = 'duplicate_leads', {has_key}, {has_score})")
 
 
 def _findings(measured: DataFrame, missing: str) -> DataFrame:

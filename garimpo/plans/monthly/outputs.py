@@ -120,8 +120,8 @@ class RunFolder:
         return TableStore(self.root / name)
 
     def missing_outputs(self) -> list[str]:
-        """The names of the required files and stores that are absent or unfinished."""
+        """The names of the required files and stores that are absent, unfinished or damaged."""
         missing = [output.name for output in REQUIRED_OUTPUTS if not self.has(output)]
         store = self.store()
-        published = all(table in store for table in DASHBOARD_TABLES)
+        published = all(map(store.is_intact, DASHBOARD_TABLES))
         return missing if published else [*missing, DASHBOARD_STORE]

@@ -17,14 +17,11 @@ from garimpo.plans.monthly.outputs import Output, RunFolder
 from garimpo.plans.monthly.stages import STAGES, Stage
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.session import run_together
-from garimpo.sources import schemas
 from garimpo.sources.files import PathLike
 from garimpo.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
-_SNAPSHOT = (schemas.ESTABLISHMENTS, schemas.COMPANIES, schemas.PARTNERS, schemas.MUNICIPALITIES)
-
 
 class StageFailedError(GarimpoError):
     """A stage failed, and no later one was started. ``statuses`` tells how far the run came."""
@@ -40,24 +37,23 @@ def refresh(
 ) -> dict[str, str]:
     """Run the stages in order, and return for each whether it was ``done`` or ``skipped``.
 
-    Every finished stage is recorded in the run folder with a fingerprint of what it stored. With
-    ``resume``, and the same rules and registry as before, stages are skipped for as long as their
-    outputs still match; from the first that does not, all run again.
+    Every finished stage is recorded in the run folder with fingerprints of its rules, the tables it
+    read and the files it stored. With ``resume``, stages are skipped for as long as all of those
+    still match; from the first that does not, all run again.
     """
     progress = Journal(run.root / "_progress")
-    inputs = _inputs_fingerprint(funnel)
-    same_inputs = progress.state.get("inputs") == inputs
-    recorded = progress.state["finished"] if resume and same_inputs else {}
+    recorded = progress.state.get("finished", {}) if resume else {}
     finished: dict[str, list] = {}
     statuses = {stage.name: "not_run" for stage in stages}
 
     def record() -> None:
-        state = {"inputs": inputs, "finished": dict(finished)}
+        state = {"finished": dict(finished)}
         if progress.state != state:
             progress.record(state)
 
     for stage in stages:
-        if stage.name in recorded and recorded[stage.name] == _outputs_fingerprint(stage, run):
+        inputs = [repr(funnel.rules), *map(funnel.registry.fingerprint, stage.reads)]
+        if stage.name in recorded and recorded[stage.name] == inputs + _stored_by(stage, run):
             finished[stage.name] = recorded[stage.name]
             statuses[stage.name] = "skipped"
         else:
@@ -69,7 +65,7 @@ def refresh(
             except Exception as error:
                 statuses[stage.name] = "failed"
                 raise StageFailedError(stage.name, error, statuses) from error
-            finished[stage.name] = _outputs_fingerprint(stage, run)
+            finished[stage.name] = inputs + _stored_by(stage, run)
             statuses[stage.name] = "done"
             record()
         log.info("Stage %s: %s", stage.name, statuses[stage.name])
@@ -123,13 +119,11 @@ def refresh_restart(
     )
 
 
-def _inputs_fingerprint(funnel: Funnel) -> list:
-    return [repr(funnel.rules), *map(funnel.registry.fingerprint, _SNAPSHOT)]
-
-
-def _outputs_fingerprint(stage: Stage, run: RunFolder) -> list:
+def _stored_by(stage: Stage, run: RunFolder) -> list:
     files = [run.export(output).fingerprint() for output in stage.stores]
-    return [*files, run.store().version] if stage.publishes else files
+    if stage.publishes:
+        files += map(run.store().fingerprint, outputs.DASHBOARD_TABLES)
+    return files
 
 
 def _content(store: str, name: str, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from garimpo.plans.monthly import outputs
 from garimpo.plans.monthly.outputs import Output, RunFolder
 from garimpo.rules import Rules
 from garimpo.session import run_together
+from garimpo.sources import schemas
+from garimpo.sources.csv import read_text_table
 from garimpo.sources.scratch import staged
 from garimpo.sources.store import TableStore
 
@@ -78,7 +80,8 @@ def validate(funnel: Funnel, run: RunFolder) -> bool:
         raise MissingInputError(f"The run at {run.root} lacks {', '.join(missing)}")
     findings = checks.check_run(
         run.read(outputs.SEGMENTED),
-        run.read(outputs.LEADS),
+        # By its own header, so that a column it lacks is a finding rather than a failure.
+        read_text_table(run.export(outputs.LEADS).location),
         funnel.registry.expected_volumes,
         funnel.rules,
     )
@@ -139,18 +142,21 @@ def publish(scored: DataFrame, sectors: DataFrame, run: RunFolder, rules: Rules)
 
 
 class Stage(NamedTuple):
-    """A step of the refresh: the files it stores, main output first, and whether it publishes."""
+    """A step of the refresh: the files it stores, main output first, and the tables it reads."""
 
     name: str
     run: Callable[[Funnel, RunFolder], object]
     stores: tuple[Output, ...]
+    reads: tuple[schemas.Table, ...] = ()
     publishes: bool = False
 
 
+_SNAPSHOT = (schemas.ESTABLISHMENTS, schemas.COMPANIES, schemas.PARTNERS, schemas.MUNICIPALITIES)
+
 STAGES = (
-    Stage("extract", extract, (outputs.EXTRACT,)),
+    Stage("extract", extract, (outputs.EXTRACT,), reads=_SNAPSHOT),
     Stage("sectors", count_sectors, (outputs.SECTOR_COUNTS,)),
     Stage("prepare", prepare, (outputs.SEGMENTED, outputs.CLEAN_SECTORS)),
     Stage("score", score, outputs.DASHBOARD_FILES, publishes=True),
-    Stage("validate", validate, (outputs.REPORT,)),
+    Stage("validate", validate, (outputs.REPORT,), reads=(schemas.EXPECTED_VOLUMES,)),
 )

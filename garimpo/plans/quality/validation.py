@@ -6,15 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garimpo.functions.scoring import IN_ACTIVE_SEGMENT
 from garimpo.functions.sql import exprs, literal
-from garimpo.operators import checks, leads
+from garimpo.operators import checks
 from garimpo.plans.funnel import Funnel
 from garimpo.plans.monthly import outputs, stages
 from garimpo.plans.monthly.outputs import RunFolder
+from garimpo.plans.monthly.refresh import refresh
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import Location, PathLike
-from garimpo.sources.scratch import materialize
 
 
 def validation_report(
@@ -25,16 +24,12 @@ def validation_report(
 ) -> DataFrame:
     """Check volumes against outside estimates, the High Ticket share, and the lead list.
 
-    With ``run_dir`` the stored outputs of that run are checked, and missing ones are named in an
-    error. Without it the same checks show what a run on the present registry would report.
+    The stored outputs of the run in ``run_dir`` are checked, and missing ones are named in an error.
+    Without it, a trial run on the present registry is stored in scratch space and checked.
     """
-    funnel = Funnel(spark, data_dir, rules)
+    funnel, run = Funnel(spark, data_dir, rules), RunFolder(spark, run_dir)
     if run_dir is None:
-        scored = leads.with_score(funnel.prepared, rules)
-        rows = materialize(scored.select("cnpj_basico", "municipio_nome", "segmento", "score"))
-        lead_list = leads.qualify(rows.where(IN_ACTIVE_SEGMENT), rules)
-        return checks.check_run(rows, lead_list, funnel.registry.expected_volumes, rules)
-    run = RunFolder(spark, run_dir)
+        refresh(funnel, run, stages=stages.STAGES[:-1])
     stages.validate(funnel, run)
     return run.read(outputs.REPORT)
 

@@ -17,8 +17,9 @@ from garimpo.plans.monthly import outputs, stages
 from garimpo.plans.monthly.outputs import RunFolder
 from garimpo.plans.monthly.publishing import publish_marts
 from garimpo.plans.monthly.refresh import refresh
-from garimpo.plans.quality.validation import inspect_outputs, validate_outputs
+from garimpo.plans.quality.validation import inspect_outputs, validate_outputs, validation_report
 from garimpo.rules import DEFAULT_RULES
+from garimpo.sources.scratch import materialize
 from tests.support.compare import assert_as_specified, assert_same_rows, specified
 from tests.support.tables import company, land, office, write_tables
 
@@ -131,10 +132,12 @@ def test_a_dry_run_counts_its_outputs_and_lists_the_absent_ones(spark, awkward_r
 
 def test_publishing_leaves_no_earlier_row(spark, awkward_registry, tiny_registry, tmp_path):
     publish_marts(spark, awkward_registry, tmp_path)
+    assert command("share", "--store", tmp_path / outputs.DASHBOARD_STORE, "--database", "bi") == 0
     publish_marts(spark, tiny_registry, tmp_path)
 
     store = RunFolder(spark, tmp_path).store()
     assert [store.read(name).count() for name in outputs.DASHBOARD_TABLES] == [4, 2, 1, 4]
+    assert [spark.table(f"bi.{name}").count() for name in outputs.DASHBOARD_TABLES] == [4, 2, 1, 4]
 
 
 @pytest.mark.usefixtures("spark")
@@ -198,6 +201,50 @@ def test_resuming_publishes_again_if_the_dashboard_store_is_gone(spark, tiny_reg
     assert list(refresh(funnel, run, resume=True).values()) == ["skipped"] * 3 + ["done"] * 2
 
 
+def test_damage_to_a_stored_run_is_noticed_and_mended(spark, tiny_registry, tmp_path):
+    run = RunFolder(spark, tmp_path)
+
+    def redone() -> list[str]:
+        statuses = refresh(Funnel(spark, tiny_registry), run, resume=True)
+        return [stage for stage, status in statuses.items() if status == "done"]
+
+    def warnings() -> set[tuple]:
+        report = validation_report(spark, tiny_registry, tmp_path).where("status <> 'ok'")
+        return set(report.select("check_name", "status").collect())
+
+    redone()
+    assert warnings() == set()
+
+    lead_list = materialize(run.read(outputs.LEADS))
+    run.replace(outputs.LEADS, lead_list.union(lead_list.withColumn("score", lead_list.score - 20)))
+    assert warnings() == {("duplicate_leads", "above"), ("score_min", "below")}
+    run.export(outputs.LEADS).replace(lead_list.drop("score"))
+    assert warnings() == {("score_min", "missing"), ("score_max", "missing")}
+    run.export(outputs.LEADS).replace(lead_list.drop("cnpj_basico"))
+    assert warnings() == {("duplicate_leads", "missing")}
+    assert redone() == ["score", "validate"]
+
+    shutil.rmtree(tmp_path / outputs.DASHBOARD_STORE / outputs.LEADS.name)
+    assert inspect_outputs(run).where("NOT present").first().output_name == outputs.DASHBOARD_STORE
+    assert redone() == ["score", "validate"]
+
+    land(tiny_registry, "volumes_esperados", [{"municipio_nome": "ALTO", "minimo": 9, "maximo": 99}])
+    assert redone() == ["validate"]
+    assert warnings() == {("volume", "below")}
+
+    next((tmp_path / outputs.DASHBOARD_STORE / outputs.LEADS.name).rglob("*.parquet")).unlink()
+    assert run.missing_outputs() == [outputs.DASHBOARD_STORE]
+
+
+def test_an_edit_that_keeps_the_size_of_an_input_is_noticed(spark, tiny_registry, tmp_path):
+    run, region = RunFolder(spark, tmp_path), tiny_registry / "municipios_dim.parquet"
+    for code, extracted in (("0101", 5), ("0103", 0)):
+        shutil.rmtree(region)
+        land(tiny_registry, "municipios_dim", [{"rf": code, "municipio_nome": "ALTO"}])
+        refresh(Funnel(spark, tiny_registry), run, resume=True, stages=stages.STAGES[:1])
+        assert run.read(outputs.EXTRACT).count() == extracted
+
+
 @pytest.mark.usefixtures("spark")
 def test_any_job_runs_with_options_and_saves_its_result(tiny_registry, tmp_path):
     (tmp_path / "rules.json").write_text('{"lead_cut": 80}')
