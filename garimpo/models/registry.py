@@ -9,9 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +33,9 @@ from garimpo.sources.scratch import materialize, measured
 # The size classes a company can declare: micro, small, medium or large.
 DECLARED_SIZES = ("1", "3", "5")
 
-# Words in fewer names than this are proper names, which say nothing about the trade.
-_MIN_NAMES_PER_WORD = 20
+# A word's sections are blended with this many names that follow the overall shares. So a proper
+# name, seen once or twice, says little, and a trade word says more the more often it is seen.
+_SMOOTHING_NAMES = 20
 
 
 def closure_risk_model(
@@ -108,7 +107,8 @@ def size_class_model(
 def sector_from_name(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Infer each head office's section from the words of its legal and trade name.
 
-    This recovers the sector points of offices whose activity code is missing or unusable.
+    This recovers the sector points of offices whose activity code is missing or unusable. The model
+    is naive Bayes. Its counts stay in a table that is joined to the names, so every word takes part.
     """
     registry = Registry(spark, data_dir)
     offices = (
@@ -118,28 +118,30 @@ def sector_from_name(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     )
     names = registry.companies.select("cnpj_basico", "razao_social").distinct()
     words = r"regexp_extract_all(upper(concat_ws(' ', razao_social, nome_fantasia)), r'\pL+', 0)"
-    known_section = "IF(held_out, NULL, secao_cnae)"
-    rows, (seen, examples) = measured(
-        materialize,
+    rows = materialize(
         lookup(offices, names, "cnpj_basico", "inner").select(
             "cnpj",
             section_letter("cnae_fiscal").alias("secao_cnae"),
             F.expr(f"{IS_HELD_OUT} AS held_out"),
-            # Every name also has the empty word, so that the vocabulary is never empty.
-            F.expr(f"array_union({words}, array('')) AS words"),
-        ),
-        f"struct(sort_array(collect_set({known_section})), count({known_section}))",
+            F.expr(f"array_distinct({words}) AS words"),
+        )
     )
     known = ["cnpj", "secao_cnae", "held_out"]
-    if not seen:
+    is_example = "NOT held_out AND secao_cnae IS NOT NULL"
+    examples = dict(sorted(rows.where(is_example).groupBy("secao_cnae").count().collect()))
+    if not examples:
         return rows.selectExpr(*known, "string(NULL) AS predicted")
 
-    sections = f"array({literals(seen)})"
-    training = rows.where("NOT held_out AND secao_cnae IS NOT NULL").selectExpr(
-        "words", f"array_position({sections}, secao_cnae) - 1D AS label"
+    shares = {section: count / sum(examples.values()) for section, count in examples.items()}
+    uses = rows.selectExpr(*known, "explode_outer(words) AS word")
+    evidence = ", ".join(
+        f"log1p(count_if(secao_cnae = {literal(section)}) / {literal(_SMOOTHING_NAMES * share)})"
+        for section, share in shares.items()
     )
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=min(examples, _MIN_NAMES_PER_WORD)
+    model = uses.where(is_example).groupBy("word").agg(F.expr(f"array({evidence}) AS evidence"))
+    scores = ", ".join(
+        f"struct(ln({literal(share)}) + coalesce(sum(evidence[{at}]), 0), {literal(section)})"
+        for at, (section, share) in enumerate(shares.items())
     )
-    model = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(training)
-    return model.transform(rows).selectExpr(*known, f"{sections}[int(prediction)] AS predicted")
+    best = F.expr(f"array_max(array({scores})).col2 AS predicted")
+    return lookup(uses, model, "word").groupBy(known).agg(best)

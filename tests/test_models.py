@@ -9,6 +9,9 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from garimpo.errors import MissingInputError
 from garimpo.models import sales
@@ -132,6 +135,23 @@ def test_sections_are_read_from_names(learned, large_registry):
     assert (held_out.predicted == held_out.secao_cnae).mean() >= 0.7
 
 
+def test_a_word_counts_however_few_names_have_it(spark, tmp_path):
+    trades = [("PADARIA", "1091101")] * 20 + [("OBRAS", "4120400")] * 20 + [("FRETES", "4930202")] * 10
+    write_tables(
+        tmp_path,
+        estabelecimento=[office(at, cnae_fiscal=code) for at, (_, code) in enumerate(trades)],
+        empresas=[company(at, razao_social=f"{word} LTDA") for at, (word, _) in enumerate(trades)],
+    )
+    found = Results(spark, [("sector_from_name", tmp_path)])["sector_from_name", tmp_path].collect()
+    assert len(found) == len(trades) and all(row.predicted == row.secao_cnae for row in found)
+
+
+@pytest.mark.usefixtures("learned")
+def test_a_callers_own_model_works_after_the_jobs(spark):
+    rows = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), F.expr("id % 2 AS label"))
+    assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).collect()) == 4
+
+
 @pytest.mark.parametrize("tables", ["small_registry", "large_registry"])
 def test_eight_clusters_explain_most_of_the_spread(learned, request, tables):
     found = frame(learned["company_clusters", request.getfixturevalue(tables)])
