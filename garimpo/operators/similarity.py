@@ -50,8 +50,7 @@ def similar_pairs(
     # Stored, so that Spark sees how few they are and looks their names up without a shuffle.
     proposals = materialize(proposals.select("a", "b").distinct())
     near = materialize(_compared(proposals, names, group).where(f"similarity >= {threshold}D"))
-    for side in "ab":
-        near = near.join(members.toDF(group, f"name_{side}", side), [group, f"name_{side}"])
+    near = _expanded(near, members, group, tile)
     repeated = names.where("count > 1").select(group, "name", "count")
     equal = _pairs(members.join(repeated, [group, "name"]), [group, "name"], key, tile)
     return near.selectExpr(
@@ -126,17 +125,37 @@ def _pairs(rows: DataFrame, keys: list[str], item: str, tile: int) -> DataFrame:
     shared = rows.selectExpr("*", f"ceil(count / {tile}) AS tiles")
     one_tile = shared.selectExpr(*keys, f"{item} AS a", f"pmod(xxhash64({item}), tiles) AS tile")
     all_tiles = shared.selectExpr(*keys, f"{item} AS b", "explode(sequence(0, tiles - 1)) AS tile")
-    # A fixed number of tasks: sized by its few input bytes, the join would run in one.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = one_tile.repartition(tasks, *keys, "tile")
-    return spread.join(all_tiles, [*keys, "tile"]).where("a < b").drop("tile")
+    return _spread_join(one_tile, all_tiles, [*keys, "tile"]).where("a < b").drop("tile")
+
+
+def _expanded(near: DataFrame, members: DataFrame, group: str, tile: int) -> DataFrame:
+    """The keys ``a`` and ``b`` behind each pair of near names, paired in square tiles."""
+
+    def side(own: str, other: str) -> DataFrame:
+        named = near.join(members.toDF(group, f"name_{own}", own), [group, f"name_{own}"])
+        return named.selectExpr(
+            "*",
+            f"pmod(xxhash64({own}), ceil(count_{own} / {tile})) AS tile_{own}",
+            f"explode(sequence(0, ceil(count_{other} / {tile}) - 1)) AS tile_{other}",
+        )
+
+    keys = [group, "name_a", "name_b", "tile_a", "tile_b"]
+    return _spread_join(side("a", "b"), side("b", "a").select(*keys, "b"), keys)
+
+
+def _spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A join in a fixed number of tasks: sized by its few input bytes, it would run in one."""
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
 
 
 def _compared(proposals: DataFrame, names: DataFrame, group: str) -> DataFrame:
-    """The group, both names and their exact ``similarity`` for pairs of name ids."""
-    named = proposals.join(names.selectExpr("name_id AS a", group, "name AS name_a"), "a").join(
-        names.selectExpr("name_id AS b", group, "name AS name_b"), ["b", group]
-    )
+    """The group, both names with their counts, and the exact ``similarity`` of pairs of name ids."""
+
+    def side(end: str) -> DataFrame:
+        return names.select("name_id", group, "name", "count").toDF(end, group, f"name_{end}", f"count_{end}")
+
+    named = proposals.join(side("a"), "a").join(side("b"), ["b", group])
     first, second = _trigrams("name_a"), _trigrams("name_b")
     jaccard = f"size(array_intersect({first}, {second})) / size(array_union({first}, {second}))"
-    return named.selectExpr(group, "name_a", "name_b", f"{jaccard} AS similarity")
+    return named.selectExpr("* EXCEPT (a, b)", f"{jaccard} AS similarity")

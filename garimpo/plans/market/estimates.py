@@ -37,7 +37,7 @@ def approx_distinct_partners(spark: SparkSession, data_dir: PathLike) -> DataFra
         "cnpj_basico", "xxhash64(masked_number, name) AS person"
     )
     states = (
-        lookup(people, presence, "cnpj_basico", "inner")
+        lookup(people.distinct(), presence, "cnpj_basico", "inner")
         .groupBy("uf")
         .agg(F.hll_sketch_agg("person", _SKETCH_BITS).alias("sketch"))
     )

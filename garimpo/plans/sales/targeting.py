@@ -101,8 +101,8 @@ def branch_footprint(
     networks = funnel.region.named(places, how="left").groupBy("cnpj_basico").agg(*reach)
     networks = materialize(networks.where("regional_branches > 0"))
 
-    names = registry.companies.join(networks, "cnpj_basico", "semi")
-    names = names.select("cnpj_basico", "razao_social").distinct()
+    names = registry.companies.select("cnpj_basico", "razao_social").distinct()
+    names = names.join(networks, "cnpj_basico", "semi")
     leads = funnel.leads().select("cnpj_basico", "score")
     return (
         networks.join(names, "cnpj_basico", "left")
