@@ -86,6 +86,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
     ),
     "Company network": (
         groups.economic_groups,
+        groups.resolved_economic_groups,
         groups.group_market_value,
         groups.referral_distance,
         ownership.ultimate_owners,

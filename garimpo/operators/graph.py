@@ -1,12 +1,14 @@
 """Graph algorithms as loops of joins and aggregates.
 
-No step gathers a vertex's neighbours, so a vertex may touch any share of the edges. Each pass is
-written to scratch space, and the loops end when the graph is exhausted, never at a fixed depth.
+A vertex may touch any share of the edges: a task is given a whole component only if that is counted
+as small. Each pass is written to scratch space, and the loops end when the graph is exhausted, never
+at a fixed depth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack, closing
 from functools import reduce
 
 import numpy as np
@@ -14,14 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.functions.sql import constant_rows
-from garimpo.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
-from garimpo.sources.scratch import checkpoint, materialize, measured
+from garimpo.functions.sql import constant_rows, exprs
+from garimpo.operators import small_graphs
+from garimpo.operators.keyed import broadcast_if_few, lookup
+from garimpo.sources.scratch import Passes, checkpoint, materialize, measured, staged
 
 # The edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
 
-# A vertex is a hub if its parents times its children exceed this.
+# A component with up to this many edges is searched by one task, however deep it is.
+MAX_SMALL_COMPONENT = 200_000
+
+# A vertex is a hub if its ancestors times its descendants exceed this.
 MAX_PATHS_THROUGH_A_VERTEX = 10_000_000
 
 # Strides are doubled only while that takes no more than this many rows per edge of the graph.
@@ -35,24 +41,25 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     merges every vertex into the best one that some task finds connected to it. That shrinks any
     graph, even one long chain, by a constant factor, so all passes cost little more than the first.
     """
-    merges = []
-    edges, remaining = measured(materialize, _simple(edges))
-    while remaining or not merges:
-        merge = materialize(_merge_targets(edges, len(merges), chunk_edges))
-        merges.append((merge, 2 * remaining))
-        for end in "ab":
-            edges = edges.join(merge.toDF(end, f"merged_{end}"), end)
-        edges = _simple(edges.selectExpr("merged_a AS a", "merged_b AS b"))
-        edges, remaining = measured(materialize, edges)
-
-    components, vertices = merges.pop()
-    for merge, more_vertices in reversed(merges):
-        later = broadcast_if_few(components.toDF("component", "final"), vertices)
-        components = merge.join(later, "component", "left").selectExpr(
-            "vertex", "coalesce(final, component) AS component"
-        )
-        vertices = more_vertices
-    return components
+    with ExitStack() as scratch:
+        passes, merges = scratch.enter_context(closing(Passes())), []
+        edges, remaining = measured(passes.store, _simple(edges))
+        while remaining or not merges:
+            merge = scratch.enter_context(staged(_merge_targets(edges, len(merges), chunk_edges)))
+            merges.append((merge, 2 * remaining))
+            for end in "ab":
+                edges = edges.join(merge.toDF(end, f"merged_{end}"), end)
+            edges = _simple(edges.selectExpr("merged_a AS a", "merged_b AS b"))
+            edges, remaining = measured(passes.store, edges)
+
+        components, vertices = merges.pop()
+        for merge, more_vertices in reversed(merges):
+            later = broadcast_if_few(components.toDF("component", "final"), vertices)
+            components = merge.join(later, "component", "left").selectExpr(
+                "vertex", "coalesce(final, component) AS component"
+            )
+            vertices = more_vertices
+        return materialize(components)
 
 
 def descendants(edges: DataFrame, first_steps: DataFrame, plain_depth: int = 12) -> DataFrame:
@@ -68,9 +75,10 @@ def descendants(edges: DataFrame, first_steps: DataFrame, plain_depth: int = 12)
     frontier, size = measured(checkpoint, direct)
     known, total = frontier, size
     strides, stride, searched = edges.select("parent", "child"), 1, 1
+    doublings = Passes()
     while size:
         if searched > plain_depth and _doubled_size(strides) <= _MAX_STRIDE_GROWTH * edges.count():
-            strides, stride = materialize(_doubled(strides)), 2 * stride
+            strides, stride = doublings.store(_doubled(strides)), 2 * stride
             frontier, size = known.where(f"depth > {searched - stride}"), total
         reached = (
             strides.withColumnRenamed("parent", "vertex")
@@ -83,6 +91,7 @@ def descendants(edges: DataFrame, first_steps: DataFrame, plain_depth: int = 12)
         frontier, size = measured(checkpoint, fresh)
         known, total = known.union(frontier), total + size
         searched += stride
+    doublings.close()
     return known
 
 
@@ -91,64 +100,105 @@ def descendant_sums(
 ) -> DataFrame:
     """For each ``vertex`` with descendants, the sum of their ``weights``, each counted once.
 
-    ``weights`` has ``vertex`` and numeric columns. A hub with many parents and many children would
-    pair all that lies above it with all that lies below. So the part below is added up once and
-    credited to every ancestor, and those search only what they reach outside it.
+    ``weights`` has ``vertex`` and bigint columns. No ancestor is paired with its descendants in a
+    small component. A large one is cut at a hub, such as any member of a large cycle or long chain:
+    all below it is added up once and credited to all above it, and the two remainders are solved in
+    the same way. Only a large component without a hub is searched pair by pair.
     """
     measures = weights.columns[1:]
     sums = [F.sum(name).alias(name) for name in measures]
-
-    def searched(steps: DataFrame, first_steps: DataFrame) -> DataFrame:
-        reached = descendants(steps, first_steps)
-        return lookup(reached, weights, "vertex").selectExpr("ancestor AS vertex", *measures)
-
-    terms = []
-    edges = edges.select("parent", "child")
-    while hub := _paths_through(edges).where(f"paths > {max_paths}").sort(F.desc("paths")).head():
-        below = _reach(edges, hub.vertex)
-        above = _reach(edges.toDF("child", "parent"), hub.vertex)
-        common = weights.join(below, "vertex")
-        total = common.agg(*sums).head()
-        outside = materialize(edges.join(below.toDF("child"), "child", "anti"))
-        terms += [
-            above.withColumns({name: F.lit(total[name]) for name in measures}),
-            # The hub, and whatever shares a cycle with it, is part of that total itself.
-            common.join(above, "vertex").selectExpr("vertex", *(f"-{name}" for name in measures)),
-            searched(outside, outside.join(above.toDF("parent"), "parent")),
+    with ExitStack() as scratch:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(rows))
+
+        edges, weights = stored(edges.select("parent", "child")), stored(weights)
+        components = connected_components(edges.toDF("a", "b")).toDF("parent", "component")
+        edges = stored(_with_sizes(edges.join(components, "parent")))
+        small = edges.where("is_small").join(weights.withColumnRenamed("vertex", "child"), "child", "left")
+        terms = [
+            small.select("parent", "child", *measures, "component")
+            .fillna(0, measures)
+            .groupBy("component")
+            .applyInArrow(small_graphs.descendant_sums, weights.schema.toNullable())
         ]
-        edges = materialize(edges.join(above.toDF("parent"), "parent", "anti"))
-    return reduce(DataFrame.union, terms, searched(edges, edges)).groupBy("vertex").agg(*sums)
 
-
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """``vertex``, ``distance`` and smallest nearest ``source`` for all that a source reaches.
+        edges = edges.where("NOT is_small").select("parent", "child")
+        if hub := _paths_through(edges).sort(F.desc("paths"), F.xxhash64("vertex")).head():
+            below = stored(_reach(edges, hub.vertex))
+            above = stored(_reach(edges.toDF("child", "parent"), hub.vertex))
+            if not hub.paths or below.count() * above.count() <= max_paths:
+                reached = lookup(descendants(edges, edges), weights, "vertex")
+                terms.append(reached.select("ancestor", *measures))
+            else:
+                common = weights.join(below, "vertex")
+                total = common.agg(*sums).head()
+                outside = edges.join(below.toDF("child"), "child", "anti").select("parent", "child")
+                entries = above.select(F.lit(hub.vertex), "vertex").where(above.vertex != hub.vertex)
+                beside = _reach(stored(outside.union(entries)), hub.vertex).toDF("parent")
+                terms += [
+                    above.withColumns({name: F.lit(total[name]) for name in measures}),
+                    # The hub, and whatever shares a cycle with it, is part of that total itself.
+                    common.join(above, "vertex").select("vertex", *(-F.col(name) for name in measures)),
+                    descendant_sums(outside.join(beside, "parent"), weights, max_paths).join(above, "vertex"),
+                    descendant_sums(edges.join(above.toDF("parent"), "parent", "anti"), weights, max_paths),
+                ]
+        return materialize(reduce(DataFrame.union, terms).groupBy("vertex").agg(*sums))
+
+
+def nearest_sources(memberships: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each target ``vertex`` with its ``distance`` and smallest nearest ``source``, or with nulls.
 
     Two vertices are one step apart if they share a ``hub`` in ``memberships``. The search passes
     through the hub, so its members are never paired with each other.
+
+    Only components with both a source and a target are searched, the small ones in a single pass. A
+    large one is searched level by level, and loses the hubs that were passed. What is left of it
+    after some levels is again divided into components.
     """
-    memberships, total = measured(checkpoint, memberships)
-    # Either way Spark knows the size of a level's hubs, and need not shuffle all memberships.
-    sized = F.broadcast if total <= MAX_BROADCAST_ROWS else materialize
-    nearest = F.expr("min(route) AS route")
-
-    start = sources.selectExpr("vertex", "struct(0 AS distance, vertex AS source) AS route")
-    frontier, size = measured(checkpoint, start)
-    found = before = frontier
-    while size:
-        entered = memberships.join(broadcast_if_few(frontier, size), "vertex")
-        offers = memberships.join(sized(entered.groupBy("hub").agg(nearest)), "hub").selectExpr(
-            "vertex", "struct(route.distance + 1 AS distance, route.source) AS route", "true AS new"
-        )
-        # Links go both ways, so whatever was reached earlier lies in the last two levels.
-        reached = (
-            offers.union(frontier.union(before).selectExpr("*", "false"))
-            .groupBy("vertex")
-            .agg(nearest, F.expr("bool_and(new) AS new"))
-        )
-        before = frontier
-        frontier, size = measured(checkpoint, reached.where("new").drop("new"))
-        found = found.union(frontier)
-    return found.select("vertex", "route.*")
+    targets, found, levels = materialize(targets), [], 4
+    with closing(Passes()) as passes, closing(Passes()) as frontiers:
+        frontier = frontiers.store(sources.selectExpr("vertex", "0 AS distance", "vertex AS source"))
+        found.append(materialize(frontier.join(targets, "vertex", "semi")))
+        memberships = passes.store(memberships)
+        while not memberships.isEmpty():
+            memberships = passes.store(_open_components(memberships, frontier, targets))
+            searched = memberships.where("is_small").join(frontier, "vertex", "left")
+            routes = searched.groupBy("component").applyInArrow(small_graphs.routes, frontier.schema)
+            found.append(materialize(routes.join(targets, "vertex", "semi")))
+
+            memberships = memberships.where("NOT is_small").select("hub", "vertex")
+            for _ in range(levels):
+                if memberships.isEmpty():
+                    break
+                nearest = exprs("min(distance) + 1 AS distance", "min(source) AS source")
+                with staged(memberships.join(frontier, "vertex").groupBy("hub").agg(*nearest)) as passed:
+                    offers = memberships.join(passed, "hub").groupBy("vertex", "distance")
+                    reached = offers.agg(F.expr("min(source) AS source"))
+                    frontier = frontiers.store(reached.join(frontier, "vertex", "anti"))
+                    memberships = passes.store(memberships.join(passed, "hub", "anti"))
+                found.append(materialize(frontier.join(targets, "vertex", "semi")))
+            levels *= 2
+    return targets.join(reduce(DataFrame.union, found), "vertex", "left")
+
+
+def _open_components(memberships: DataFrame, frontier: DataFrame, targets: DataFrame) -> DataFrame:
+    """The memberships of the components in which the frontier can still reach a target."""
+    anchors = memberships.groupBy("hub").agg(F.expr("min(vertex) AS a"))
+    stars = lookup(memberships, anchors, "hub").selectExpr("a", "vertex AS b")
+    components = connected_components(stars)
+    entered, wanted = (
+        components.join(vertices, "vertex", "semi").select("component").distinct()
+        for vertices in (frontier, targets.join(frontier, "vertex", "anti"))
+    )
+    labelled = memberships.join(components, "vertex")
+    return _with_sizes(lookup(labelled, entered.join(wanted, "component"), "component", "semi"))
+
+
+def _with_sizes(edges: DataFrame) -> DataFrame:
+    """Add whether each edge's ``component`` ``is_small``."""
+    is_small = F.expr(f"count(*) <= {MAX_SMALL_COMPONENT} AS is_small")
+    return lookup(edges, edges.groupBy("component").agg(is_small), "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -218,4 +268,4 @@ def _paths_through(edges: DataFrame) -> DataFrame:
 def _reach(edges: DataFrame, start: str | int) -> DataFrame:
     """``start`` and its descendants, as ``vertex``."""
     reached = descendants(edges, edges.where(F.col("parent") == start)).select("vertex")
-    return materialize(reached.union(constant_rows(edges.sparkSession, ["vertex"], [[start]])))
+    return reached.union(constant_rows(edges.sparkSession, ["vertex"], [[start]]))

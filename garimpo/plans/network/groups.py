@@ -9,11 +9,12 @@ from garimpo.functions.sql import exprs
 from garimpo.operators import contacts, graph
 from garimpo.operators.keyed import lookup
 from garimpo.plans.funnel import Funnel
+from garimpo.plans.network.identities import resolve_persons
 from garimpo.plans.network.links import CompanyLinks
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
-from garimpo.sources.scratch import materialize
+from garimpo.sources.scratch import staged
 
 
 def economic_groups(spark: SparkSession, data_dir: PathLike) -> DataFrame:
@@ -23,12 +24,19 @@ def economic_groups(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     without links is a group of its own.
     """
     registry = Registry(spark, data_dir)
-    roots = registry.companies.select("cnpj_basico").distinct()
-    return roots.join(_linked_groups(registry), "cnpj_basico", "left").selectExpr(
-        "cnpj_basico",
-        "coalesce(group_id, cnpj_basico) AS group_id",
-        "coalesce(group_size, 1) AS group_size",
-    )
+    return _all_groups(registry, CompanyLinks(registry))
+
+
+def resolved_economic_groups(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+    """Group the companies like ``economic_groups``, but by the persons behind the partner rows.
+
+    An abbreviated name, or a row without name or number, then still links its company to the others
+    of that person.
+    """
+    registry = Registry(spark, data_dir)
+    people = resolve_persons(registry.partners, registry.establishments)
+    with staged(people.selectExpr("cnpj_basico", "person_id AS person")) as seats:
+        return _all_groups(registry, CompanyLinks(registry, seats))
 
 
 def group_market_value(
@@ -45,7 +53,7 @@ def group_market_value(
     )
     return (
         funnel.leads("municipio")
-        .join(_linked_groups(funnel.registry), "cnpj_basico")
+        .join(_linked_groups(CompanyLinks(funnel.registry)), "cnpj_basico")
         .groupBy("group_id", "group_size")
         .agg(*totals)
         .where("leads > 1")
@@ -62,16 +70,26 @@ def referral_distance(
     funnel = Funnel(spark, data_dir, rules)
     memberships = CompanyLinks(funnel.registry).memberships()
     customers = contacts.customers(funnel.registry.contacts).toDF("vertex")
-    routes = graph.nearest_sources(memberships, customers).selectExpr(
-        "vertex AS cnpj_basico", "distance", "source AS customer"
+    leads = funnel.leads().selectExpr("cnpj_basico AS vertex")
+    return (
+        graph.nearest_sources(memberships, customers, leads)
+        .where("distance IS DISTINCT FROM 0")
+        .selectExpr("vertex AS cnpj_basico", "distance", "source AS customer")
+    )
+
+
+def _all_groups(registry: Registry, links: CompanyLinks) -> DataFrame:
+    roots = registry.companies.select("cnpj_basico").distinct()
+    return roots.join(_linked_groups(links), "cnpj_basico", "left").selectExpr(
+        "cnpj_basico",
+        "coalesce(group_id, cnpj_basico) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
     )
-    leads = funnel.leads().select("cnpj_basico")
-    return leads.join(routes, "cnpj_basico", "left").where("distance IS DISTINCT FROM 0")
 
 
-def _linked_groups(registry: Registry) -> DataFrame:
+def _linked_groups(links: CompanyLinks) -> DataFrame:
     """``group_id`` and ``group_size`` of every company that has at least one link."""
-    members = materialize(graph.connected_components(CompanyLinks(registry).spanning_edges()))
+    members = graph.connected_components(links.spanning_edges())
     groups = members.groupBy("component").agg(
         *exprs("min(vertex) AS group_id", "count(*) AS group_size")
     )

@@ -6,8 +6,9 @@ incomplete row is attributed to such a person only if exactly one fits it in the
 which any does: the same company, else the municipality of its head office, else the country.
 Otherwise it stays a person of its own, since a wrong merge would fuse two economic groups.
 
-Rows are never compared with each other. Every person publishes the few incomplete forms under which
-they could appear, those are reduced to "one person" or "several", and rows look up their own form.
+A clue proposes who could be meant: the number with the name's initials, or what else is left of the
+row. A person fits if every word that the row spells out is theirs. The fits of each distinct form are
+reduced to "one person" or "several", and rows look up their own form.
 """
 
 from __future__ import annotations
@@ -28,12 +29,15 @@ from garimpo.sources.scratch import materialize
 
 _SPELLING = ["cnpj_basico", "cnpj_cpf_socio", "nome_socio"]
 
-# First and last name in full, and the names between them as initials.
-_SHORT_NAME = r"regexp_replace(name, r'(?<= )(\S)\S*(?= )', '$1')"
+# The particles between Portuguese names, which abbreviations keep or drop at will. "E." is an initial.
+_PARTICLE = r"(?i)(?<=\S)\s++(?:d[aeo]s?|e)(?=\s++\S)"
+
+_INITIALS = "array_join(transform(words, word -> left(word, 1)), '')"
+_WORDS_AGREE = "forall(zip_with(written, words, (a, b) -> a IS NULL OR a IN (b, left(b, 1))), x -> x)"
 
 # Each kind of incomplete row, and the SQL for the clue that such a row still gives.
 _CLUES = {
-    "abbreviated_name": f"concat(number, '|', {_SHORT_NAME})",
+    "abbreviated_name": f"concat(number, '|', {_INITIALS})",
     "missing_name": "number",
     "missing_number": "name",
 }
@@ -126,16 +130,18 @@ def _spellings(partners: DataFrame, establishments: DataFrame) -> DataFrame:
             {
                 "number": F.expr(r"nullif(regexp_replace(cnpj_cpf_socio, r'\D', ''), '')"),
                 "name": plain_name("nome_socio"),
+                "words": F.regexp_replace("nome_socio", _PARTICLE, ""),
             }
         )
+        .withColumn("words", F.split(plain_name("words"), " "))
         .selectExpr(
             "*",
             f"named_struct('id', {person_id}, 'name', name) AS own",
-            r"""CASE WHEN number IS NULL AND name IS NULL THEN 'anonymous'
-                     WHEN number IS NULL THEN 'missing_number'
-                     WHEN name IS NULL THEN 'missing_name'
-                     WHEN name RLIKE r' \S ' THEN 'abbreviated_name'
-                     ELSE 'complete' END AS evidence""",
+            """CASE WHEN number IS NULL AND name IS NULL THEN 'anonymous'
+                    WHEN number IS NULL THEN 'missing_number'
+                    WHEN name IS NULL THEN 'missing_name'
+                    WHEN exists(words, word -> length(word) = 1) THEN 'abbreviated_name'
+                    ELSE 'complete' END AS evidence""",
         )
     )
 
@@ -143,20 +149,27 @@ def _spellings(partners: DataFrame, establishments: DataFrame) -> DataFrame:
 def _attributed(incomplete: DataFrame, complete: DataFrame) -> DataFrame:
     """The incomplete spellings with their ``person`` and the circle they were matched within."""
     own_clue = " ".join(f"WHEN '{kind}' THEN {clue}" for kind, clue in _CLUES.items())
-    questions = incomplete.selectExpr("*", f"CASE evidence {own_clue} END AS clue")
+    questions = incomplete.selectExpr(
+        "*", f"CASE evidence {own_clue} END AS clue", "coalesce(words, array()) AS written"
+    )
 
     all_clues = ", ".join(f"'{kind}', {clue}" for kind, clue in _CLUES.items())
     offers = complete.selectExpr(
-        "cnpj_basico", "municipio", "own", f"stack({len(_CLUES)}, {all_clues}) AS (evidence, clue)"
+        "cnpj_basico",
+        "municipio",
+        "own",
+        "words",
+        f"stack({len(_CLUES)}, {all_clues}) AS (evidence, clue)",
     )
-    clue = ["evidence", "clue"]
+    form = ["evidence", "clue", "written"]
     answers = (
-        lookup(offers, questions.select(*clue).distinct(), clue, "semi")
+        lookup(offers, questions.select(form).distinct(), ["evidence", "clue"], "inner")
+        .where(_WORDS_AGREE)
         .selectExpr("*", _CIRCLES)
-        .groupBy(*clue, "circle", "place")
+        .groupBy(*form, "circle", "place")
         .agg(*exprs("min(own) AS fit", "min(own) = max(own) AS is_sole"))
     )
-    replies = lookup(questions.selectExpr("*", _CIRCLES), answers, [*clue, "circle", "place"])
+    replies = lookup(questions.selectExpr("*", _CIRCLES), answers, [*form, "circle", "place"])
     return first_per_key(replies, _SPELLING, ["fit IS NULL", "width"]).selectExpr(
         *incomplete.columns,
         "IF(is_sole, fit, own) AS person",

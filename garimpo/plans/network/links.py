@@ -12,14 +12,18 @@ from garimpo.operators.partners import persons, shareholdings
 from garimpo.sources.registry import Registry
 from garimpo.sources.scratch import materialize
 
-_PERSON = ["masked_number", "name"]
-
 
 class CompanyLinks:
-    """Two registered companies are linked if one owns the other or if they share a person."""
+    """Two registered companies are linked if one owns the other or if they share a person.
+
+    ``seats`` gives the ``person`` ids in each ``cnpj_basico``. Without it, two partner rows are the
+    same person if they spell number and name alike.
+    """
 
-    def __init__(self, registry: Registry):
+    def __init__(self, registry: Registry, seats: DataFrame | None = None):
         self._companies, self._partners = registry.companies, registry.partners
+        as_spelled = "concat(length(masked_number), ':', masked_number, name) AS person"
+        self._seats = seats or persons(self._partners).selectExpr("cnpj_basico", as_spelled)
 
     def ownership(self) -> DataFrame:
         """The distinct pairs of an owner, ``parent``, and a company that it holds, ``child``."""
@@ -41,24 +45,21 @@ class CompanyLinks:
 
         A hub is a person with several companies, or one holding with the companies at its ends.
         """
-        people = self._shared_seats().selectExpr(
-            "concat(length(masked_number), ':', masked_number, name) AS hub",
-            "cnpj_basico AS vertex",
-        )
+        people = self._shared_seats().selectExpr("person AS hub", "cnpj_basico AS vertex")
         holdings = self.ownership().selectExpr(
             "concat('>', parent, child)", "explode(array(parent, child))"
         )
-        return people.distinct().union(holdings)
+        return people.union(holdings)
 
     def _shared_seats(self) -> DataFrame:
         """The seats of persons with several companies; ``anchor`` is the first of those."""
-        seats = persons(self._partners).join(self._unregistered, "cnpj_basico", "anti")
+        seats = self._seats.distinct().join(self._unregistered, "cnpj_basico", "anti")
         people = (
-            seats.groupBy(*_PERSON)
+            seats.groupBy("person")
             .agg(F.expr("min(cnpj_basico) AS anchor"), F.expr("max(cnpj_basico) AS last"))
             .where("anchor < last")
         )
-        return lookup(seats, people, _PERSON, "inner")
+        return lookup(seats, people, "person", "inner")
 
     @cached_property
     def _unregistered(self) -> DataFrame:

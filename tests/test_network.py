@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from operator import ne
+from pathlib import Path
 
+import hypothesis
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from garimpo.catalog import JOBS
 from garimpo.functions.sql import constant_rows
-from garimpo.operators.graph import connected_components, descendant_sums
+from garimpo.operators import small_graphs
+from garimpo.operators.graph import connected_components, descendant_sums, nearest_sources
 from garimpo.plans.network.identities import resolve_partner_identities
-from garimpo.sources.scratch import materialize
+from garimpo.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.support.compare import assert_as_specified, assert_same_rows, query, records, settings
 from tests.support.parallel import Results
 from tests.support.tables import company, holding, instant, office, person, root, write_tables
@@ -53,9 +60,9 @@ def test_chains_cycles_diamonds_and_hubs(results, hard_graph, name):
     assert_as_specified(results[name, hard_graph], hard_graph, name)
 
 
-def test_graphs_too_large_to_broadcast_give_the_same_rows(spark, awkward_registry, monkeypatch):
-    for module in ("keyed", "graph"):
-        monkeypatch.setattr(f"garimpo.operators.{module}.MAX_BROADCAST_ROWS", 0)
+def test_graphs_too_large_for_one_task_give_the_same_rows(spark, awkward_registry, monkeypatch):
+    monkeypatch.setattr("garimpo.operators.keyed.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("garimpo.operators.graph.MAX_SMALL_COMPONENT", 3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = Results(spark, [(name, awkward_registry) for name in GRAPH_JOBS])
 
@@ -74,24 +81,53 @@ def test_components_are_found_when_every_task_sees_only_a_few_edges(spark):
     assert all(vertex % 7 == component % 7 for vertex, component in found.items())
 
 
-def test_summing_around_hubs_counts_every_descendant_once(spark):
+def sums_by_closure(links: set[tuple[int, int]]) -> Counter:
+    reach = set(links)
+    while longer := {(a, d) for a, b in reach for c, d in links if b == c and a != d} - reach:
+        reach |= longer
+    sums = Counter()
+    for ancestor, vertex in reach:
+        sums[ancestor] += 1_000 + vertex
+    return sums
+
+
+@given(st.sets(st.tuples(*[st.integers(0, 12)] * 2).filter(lambda ends: ne(*ends)), min_size=1))
+@hypothesis.settings(max_examples=300, deadline=None)
+def test_a_small_component_counts_every_descendant_once(links):
+    edges = [{"parent": a, "child": b, "weight": 1_000 + b, "component": 0} for a, b in links]
+    sums = small_graphs.descendant_sums(pa.Table.from_pylist(edges)).to_pydict()
+    assert dict(zip(*sums.values())) == sums_by_closure(links)
+
+
+def test_the_passes_of_a_loop_leave_only_its_result(spark):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    connected_components(spark.range(500, numPartitions=8).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_route_continues_from_a_large_component_into_its_remains(spark, monkeypatch):
+    monkeypatch.setattr("garimpo.operators.graph.MAX_SMALL_COMPONENT", 30)
+    memberships = spark.range(20).selectExpr("id AS hub", "explode(array(id, id + 1)) AS vertex")
+    ends, everyone = spark.range(0, 21, 20).toDF("vertex"), spark.range(21).toDF("vertex")
+    assert sorted(nearest_sources(memberships, ends, everyone).collect()) == [
+        (vertex, *min((vertex, 0), (20 - vertex, 20))) for vertex in range(21)
+    ]
+
+
+def test_summing_around_hubs_counts_every_descendant_once(spark, monkeypatch):
+    monkeypatch.setattr("garimpo.operators.graph.MAX_SMALL_COMPONENT", 11)
     draw = random.Random(0)
     links = {(draw.randrange(90), draw.randrange(90)) for _ in range(35)}
     for hub, neighbours in [(90, range(40)), (91, range(60, 90))]:
         links |= {(vertex, hub) for vertex in draw.sample(neighbours, 6)}
         links |= {(hub, vertex) for vertex in draw.sample(neighbours, 6)}
     links = {(parent, child) for parent, child in links | {(1, 90), (90, 1)} if parent != child}
-    reach = set(links)
-    while longer := {(a, d) for a, b in reach for c, d in links if b == c and a != d} - reach:
-        reach |= longer
-    expected = Counter()
-    for ancestor, vertex in reach:
-        expected[ancestor] += 1_000 + vertex
 
     edges = materialize(constant_rows(spark, ["parent", "child"], links))
     weights = spark.range(92).selectExpr("int(id) AS vertex", "1000 + id AS weight")
 
-    assert dict(descendant_sums(edges, weights, max_paths=20).collect()) == expected
+    assert dict(descendant_sums(edges, weights, max_paths=20).collect()) == sums_by_closure(links)
 
 
 def test_incomplete_partner_rows_go_to_the_one_person_who_fits(spark, tmp_path):
@@ -136,6 +172,28 @@ def test_incomplete_partner_rows_go_to_the_one_person_who_fits(spark, tmp_path):
     }
 
 
+def test_every_written_word_must_agree_and_any_may_be_an_initial(spark, tmp_path):
+    meant = {
+        ("1", "RUI BELO C. KEL"): "RUI BELO C KEL",
+        ("1", "RUI BRAGA C. KEL"): "RUI BRAGA COSTA KEL",
+        ("2", "A. BELO ZIR"): "ANA BELO ZIR",
+        ("2", "ANA BELO Z."): "ANA BELO ZIR",
+        ("3", None): "EVA SILVA E SOUZA",
+        ("3", "Eva S. Souza"): "EVA SILVA E SOUZA",
+        ("4", "IVO E. DOS REIS"): "IVO ELIAS DOS REIS",
+    }
+    full = ["RUI BRAGA COSTA KEL", "ANA BELO ZIR", "EVA SILVA E SOUZA", "IVO ELIAS DOS REIS"]
+    partners = [person(at, name, str(at)) for at, name in enumerate(full, 1)]
+    partners += [person(at, name, mask) for at, (mask, name) in enumerate(meant, 10)]
+    write_tables(tmp_path, socios=partners, empresas=list(map(company, range(1, 17))))
+
+    resolved = resolve_partner_identities(spark, tmp_path).where("evidence <> 'complete'").collect()
+    assert {row[1:3]: row.person_name for row in resolved} == meant
+
+    groups = JOBS["resolved_economic_groups"](spark, tmp_path).where(f"cnpj_basico >= '{root(10)}'")
+    assert [int(row.group_id) for row in sorted(groups.collect())] == [10, 1, 2, 2, 3, 3, 4]
+
+
 def test_rows_damaged_on_purpose_find_their_person_again(spark, large_registry, tmp_path):
     rows = records(
         large_registry,
