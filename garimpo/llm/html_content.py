@@ -25,6 +25,8 @@ from garimpo.sources.files import PathLike
 
 # A tag that never belongs to an article outweighs this many words that always do.
 TAG_COST = 3.25
+# A headline is short and often boxed off from the text, so each of its words counts this often.
+HEADLINE_WEIGHT = 5
 
 # The tags of running text, which the prior expects inside an article.
 _PROSE_TAGS = frozenset(
@@ -54,7 +56,7 @@ _COUNTS = pa.schema(
 
 
 def main_texts(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """Extract the article of every page, with weights learned from the pages that declare theirs."""
+    """Extract every page's article, with weights learned from the pages that declare theirs."""
     pages = read_table(spark, data_dir, "pages")
     return extract_main_text(pages, fit_weights(pages))
 
@@ -117,7 +119,9 @@ def main_text(page: Page, weights: Weights) -> str:
         scores.append(score if token.text is None else score * token.n_words)
     best = best_stretch(scores)
     return "\n\n".join(
-        text for block, text in _blocks(page.tokens) if block.start < best.stop and best.start < block.stop
+        text
+        for block, text in _blocks(page.tokens)
+        if block.start < best.stop and best.start < block.stop
     )
 
 
@@ -144,7 +148,9 @@ def _feature(token: Token, article: int) -> Feature:
 def _score(feature: Feature, hits: int = 0, seen: int = 0) -> float:
     """A word's chance of being content, or a tag's cost times its chance of not being content."""
     chance = (hits + _PRIOR_TOKENS * _prior(feature)) / (seen + _PRIOR_TOKENS)
-    return -TAG_COST * (1 - chance) if feature.kind == "tag" else chance
+    if feature.kind == "tag":
+        return -TAG_COST * (1 - chance)
+    return HEADLINE_WEIGHT * chance if feature.name == "h1" else chance
 
 
 def _prior(feature: Feature) -> float:

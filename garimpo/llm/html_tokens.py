@@ -16,11 +16,12 @@ def _names(listed: str) -> frozenset[str]:
 
 
 # HTML elements by their role: those that end a block of text, sit inside one, or have no content.
-BLOCKS = _names("""address article aside blockquote body caption center dd details div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main nav ol p pre section
-    summary table tbody td tfoot th thead tr ul""")
-_INLINE = _names("""a abbr b br cite code del em font i img ins kbd mark q s small span strong sub sup
-    time u""")
+BLOCKS = _names("""
+    address article aside blockquote body caption center dd details div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main nav ol p pre section summary
+    table tbody td tfoot th thead tr ul""")
+_INLINE = _names("""
+    a abbr b br cite code del em font i img ins kbd mark q s small span strong sub sup time u""")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 
 # Elements that show no running text, and those that frame an article instead of being part of it.
@@ -28,11 +29,15 @@ _UNSEEN = _names("audio button canvas datalist iframe noscript object select svg
 _FURNITURE = _names("aside dialog footer form header menu nav")
 
 # Words in a class, id or role that mark such a frame.
-_FURNITURE_WORDS = _names("""ad ads adsbygoogle advert advertisement advertising adverts alert
-    alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
-    cookies copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo recommended related replies share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""")
+_FURNITURE_WORDS = _names("""
+    ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog discussion disqus foot footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice overlay pagination popup promo rail recommended related replies
+    reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    trending widget""")
+# Words that make a header the article's own, as in "entry-header".
+_ARTICLE_WORDS = _names("article entry post story")
 
 # Start tags that end an open element without its end tag.
 _IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "a": ("a",)}
@@ -91,7 +96,7 @@ class _Element(NamedTuple):
 def read_page(html: str | None) -> Page:
     """Tokenise a page. A menu, advert, form or the like shrinks to one tag, without its text.
 
-    An element that looks like one but holds the headline and most of the words is only a wrapper.
+    An element that looks like one but holds the article and most of the words is only a wrapper.
     """
     reader = _Reader(html or "", frozenset())
     while wrappers := reader.wrappers():
@@ -107,7 +112,7 @@ class _Reader:
         self._open, self._depths = [_Element("", "body")], Counter()
         self._frame_words, self._container_words = Counter(), Counter()
         self._articles, self._headlined = set(), set()
-        self._around_headline: dict[int, frozenset[int]] = {}
+        self._around: dict[tuple[int, str], frozenset[int]] = {}
         self._frames: list[tuple[int, int]] = []
 
         position = 0
@@ -123,10 +128,13 @@ class _Reader:
         self._text(html[position:])
 
     def wrappers(self) -> frozenset[int]:
-        """The supposed frames around a headline, if they hide most of the page's words."""
-        for frame, nested in self._around_headline.items():
-            if 2 * self._frame_words[frame] > self._frame_words.total():
-                return nested
+        """The supposed frames around the page's article, if they hide most of its words."""
+        if not self.article():
+            n_words = self._frame_words.total()
+            for (frame, landmark), nested in self._around.items():
+                is_comment = landmark == "article" and self._headlined
+                if 2 * self._frame_words[frame] > n_words and not is_comment:
+                    return nested
         return frozenset()
 
     def article(self) -> int:
@@ -147,7 +155,9 @@ class _Reader:
             self._frame_words[element.frame] += n_words
             if not element.frame:
                 self._container_words[element.container] += n_words
-                self.tokens.append(Token(element.block, element.container, text, n_words, element.in_link))
+                self.tokens.append(
+                    Token(element.block, element.container, text, n_words, element.in_link)
+                )
 
     def _start(self, name: str, attributes: str, identity: int) -> None:
         if name in BLOCKS and self._open[-1].block == "p" and not self._open[-1].unseen:
@@ -167,14 +177,15 @@ class _Reader:
             container = identity
         if name == "h1" and not frame:
             self._headlined.add(container)
-        elif name in ("h1", "main") and frame and frame not in self._around_headline:
-            self._around_headline[frame] = frozenset(found for _, found in self._frames)
+        elif name in ("h1", "main", "article") and frame and (frame, name) not in self._around:
+            self._around[frame, name] = frozenset(found for _, found in self._frames)
 
         if not (parent.frame or parent.unseen) and (name in BLOCKS or not unseen):
             self.tokens.append(Token(_tag_name(name, bool(frame)), parent.container))
         if name not in _VOID and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
             block = name if name in BLOCKS else block
-            self._open.append(_Element(name, block, container, in_link or name == "a", unseen, frame))
+            in_link = in_link or name == "a"
+            self._open.append(_Element(name, block, container, in_link, unseen, frame))
             self._depths[name] += 1
         elif self._frames and self._frames[-1][1] == identity:
             self._frames.pop()
@@ -182,11 +193,11 @@ class _Reader:
     def _is_frame(self, name: str, hints: frozenset[str], container: int) -> bool:
         if name in ("html", "body", "main"):
             return False
-        marks = hints & _FURNITURE_WORDS
-        if container not in self._articles:
-            return name in _FURNITURE or bool(marks)
+        marks = hints & _FURNITURE_WORDS | {name} & _FURNITURE
         # An article's own header holds its headline, and an article within it is a comment on it.
-        return name == "article" or (name in _FURNITURE and name != "header") or bool(marks - {"header"})
+        if container or hints & _ARTICLE_WORDS:
+            marks -= {"header"}
+        return bool(marks) or (name == "article" and container in self._articles)
 
     def _end(self, name: str) -> None:
         if self._depths[name]:

@@ -11,14 +11,21 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from garimpo.llm.html_content import best_stretch, extract_main_text, fit_weights, main_text, main_texts
+from garimpo.llm.html_content import (
+    best_stretch,
+    extract_main_text,
+    fit_weights,
+    main_text,
+    main_texts,
+)
 from garimpo.llm.html_tokens import read_page
 from tests.llm.support import frame, prose, stored, with_clashes
 
 SCHEMA = "page_id long, url string, html string"
 STORY = prose(1, 40)
 FURNISHED = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{ x: "<p>" }}</style></head>
-<body class="has-sidebar"><header><h1>Site</h1><nav><ul><li><a href="/">Home<li><a>News</ul></nav></header>
+<body class="has-sidebar"><header><h1>Site</h1>
+<nav><ul><li><a href="/">Home<li><a>News</ul></nav></header>
 <div id="cookieNotice"><p>{prose(2, 30)}</p><button>OK</button></div>
 <main><article class="post tag-social"><header><h1>Fish &amp; chips</h1></header>
 <p title="a>b">One <b>bo</b>ld
@@ -38,7 +45,9 @@ def unmarked_page(seed):
         return prose(draw.getrandbits(30), draw.randint(least, most))
 
     def menu():
-        return "".join(f"<li><a href='/'>{words(1, 12)}</a></li>" for _ in range(draw.randint(3, 9)))
+        return "".join(
+            f"<li><a href='/'>{words(1, 12)}</a></li>" for _ in range(draw.randint(3, 9))
+        )
 
     title, *paragraphs = words(2, 8), *(words(1, 60) for _ in range(draw.randint(2, 9)))
     html = f"""<div><ul>{menu()}</ul></div><div>{words(10, 40)}</div>
@@ -56,10 +65,25 @@ def test_the_scan_finds_the_greatest_sum(scores):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        (FURNISHED, ["Fish & chips", "One bold word, a link and 1 < 2.", "first", "second", STORY, "End."]),
-        (f"<form><div class='sidebar-wrap'><nav>a</nav><h1>T</h1><p>{STORY}</div></form>", ["T", STORY]),
+        (
+            FURNISHED,
+            ["Fish & chips", "One bold word, a link and 1 < 2.", "first", "second", STORY, "End."],
+        ),
+        (
+            f"<form><div class='sidebar-wrap'><nav>a</nav><h1>T</h1><p>{STORY}</div></form>",
+            ["T", STORY],
+        ),
         (f"<article>{prose(2, 99)}</article><article><h1>T</h1><p>{STORY}</article>", ["T", STORY]),
-        (f"<div role=main><table><tr><td>a<td>b<tr><td>{STORY}</table></div><p>out", ["a", "b", STORY]),
+        (
+            f"<div role=main><table><tr><td>a<td>b<tr><td>{STORY}</table></div><p>out",
+            ["a", "b", STORY],
+        ),
+        (f"<nav>a</nav><article class='comments-open'><h2>T</h2><p>{STORY}", ["T", STORY]),
+        (
+            f"<div class=post-header><h1>T</h1></div><p>{prose(2, 12)}<div id=comments>"
+            f"<article>{STORY}",
+            ["T", prose(2, 12)],
+        ),
         ("plain &lt;text&gt; &#x1F642; &amp;amp;", ["plain <text> 🙂 &amp;"]),
         ("</p></div><p>kept<script>never closed", ["kept"]),
         ("<nav>only a menu</nav>", []),
@@ -69,7 +93,9 @@ def test_the_article_and_nothing_else(html, blocks):
     assert main_text(read_page(html), {}) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<div>", "<b>x", "</i>", "<!--", '<a b="', "<p><b>", "9"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<div>", "<b>x", "</i>", "<!--", '<a b="', "<p><b>", "9"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     assert isinstance(main_text(read_page("&#" + unit * 50_000), {}), str)
 
@@ -80,13 +106,21 @@ def test_learned_weights_find_the_article_on_held_out_pages(spark):
     assert all((score < 0) == (kind == "tag") for (_, kind, _), score in weights.items())
 
     held_out = [(read_page(html), text) for html, text in map(unmarked_page, range(100, 300))]
-    learned, unlearned = (sum(main_text(page, w) == text for page, text in held_out) for w in (weights, {}))
+    learned, unlearned = (
+        sum(main_text(page, w) == text for page, text in held_out) for w in (weights, {})
+    )
     assert learned >= 196 and unlearned < 100
 
 
 def test_odd_rows(spark):
     long = prose(3, 200_000)
-    rows = [(None, None, None), (1, "u", ""), (2, "u", "<p>🙂"), (2, "u", "<p>🙂"), (3, "u", f"<main>{long}")]
+    rows = [
+        (None, None, None),
+        (1, "u", ""),
+        (2, "u", "<p>🙂"),
+        (2, "u", "<p>🙂"),
+        (3, "u", f"<main>{long}"),
+    ]
     pages = with_clashes(frame(spark, rows, SCHEMA), "text", "n_chars", "answer")
     assert Counter(map(tuple, extract_main_text(pages, fit_weights(pages)).collect())) == {
         (None, None, "", 0): 1,
@@ -103,7 +137,9 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus_with_and_without_its_article_tags(spark, corpus):
     found = {row.page_id: row.text for row in main_texts(spark, corpus).collect()}
-    weights = fit_weights(spark.read.parquet(str(corpus / "pages.parquet")).where("page_id % 2 = 0"))
+    weights = fit_weights(
+        spark.read.parquet(str(corpus / "pages.parquet")).where("page_id % 2 = 0")
+    )
     for page in stored(corpus, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(unescape(part).split()) for part in re.split("<[^>]*>", article))
