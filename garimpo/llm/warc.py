@@ -95,10 +95,11 @@ def write_archives(
 ) -> None:
     """Store ``page_id``, ``url`` and ``html`` as ``.warc.gz`` files in a folder that is new.
 
-    Of equal payloads from ``min_revisit_bytes`` on, the page with the largest id is the response and
-    the others revisit it. Every row gets a record: exact repeats of that row are responses too, and
-    other ties go by the record id. Null HTML is an empty payload, a null URL is ``about:blank``, and a
-    null id is the smallest. Other columns are ignored, and an empty table gives an empty archive.
+    Of equal payloads from ``min_revisit_bytes`` on, the page with the largest id is the response
+    and the others revisit it. Every row gets a record: exact repeats of that row are responses too,
+    and other ties go by the record id. Null HTML is an empty payload, a null URL is
+    ``about:blank``, and a null id is the smallest. Other columns are ignored, and an empty table
+    gives an empty archive.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = (
@@ -134,12 +135,13 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: PathLike) -> DataFrame:
-    """One row per logical record in the plain or gzipped archives at ``path``, with its ``payload``.
+    """Each logical record of the plain or gzipped archives at ``path``, with its ``payload``.
 
     The segments of a record may lie in any files, in any order, and more than once. Only they are
-    shuffled. Nothing is dropped: ``status`` is ``ok``, or else ``damaged record``, ``missing
-    segment``, ``wrong total length``, ``broken framing`` or ``wrong digest``, and the payload is null.
-    A revisit has no payload of its own. A task holds one whole file, which must be under 2 GB.
+    shuffled. Nothing is dropped: ``status`` is ``ok``, or else ``damaged record``,
+    ``missing segment``, ``wrong total length``, ``broken framing`` or ``wrong digest``, and the
+    payload is null. A revisit has no payload of its own. A task holds one whole file, which must be
+    under 2 GB.
     """
     files = spark.read.format("binaryFile").load(Location(spark, path).path)
     whole = _parts(files, segmented=False).selectExpr(
@@ -185,15 +187,17 @@ def capture_index(captures: DataFrame) -> DataFrame:
     index = materialize(captures.withColumn("payload", F.length("payload").cast("long")))
     responses = (
         index.where("record_type = 'response' AND status = 'ok'")
-        .groupBy(F.col("record_id").alias("refers_to_record"))
+        .groupBy(F.col("record_id").alias("source"))
         .agg(F.expr("max(struct(page_id, payload, payload_digest)) AS response"))
     )
-    return lookup(index, responses, "refers_to_record").selectExpr(
+    # A response is its own source. With a null key instead, all of them would meet in one task.
+    index = index.withColumn("source", F.coalesce("refers_to_record", "record_id"))
+    return lookup(index, responses, "source").selectExpr(
         "page_id",
         "coalesce(payload, response.payload) AS payload_bytes",
         "coalesce(payload_digest, response.payload_digest) AS payload_digest",
         "record_type",
-        "response.page_id AS refers_to",
+        "IF(record_type = 'revisit', response.page_id, NULL) AS refers_to",
         "IF(record_type = 'revisit' AND response IS NULL, 'missing response', status) AS status",
     )
 
@@ -234,7 +238,8 @@ def _records_of(capture: dict, date: str, layout: ArchiveLayout) -> Iterator[byt
 def _as_line(member: bytes) -> bytes:
     """A gzip member without its last byte, a zero that the writer puts back as the line separator.
 
-    A member ends with the top byte of its length. From 16 MiB on, an empty member supplies the zero.
+    A member ends with the top byte of its length. From 16 MiB on, an empty member supplies the
+    zero.
     """
     return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
 
@@ -273,7 +278,8 @@ def _head(fields: dict[str, str]) -> dict:
 
 def _number(fields: dict[str, str], name: str) -> int | None:
     value = fields.get(name, "")
-    return int(value) if re.fullmatch("-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63 else None
+    is_bigint = re.fullmatch("-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63
+    return int(value) if is_bigint else None
 
 
 def _decoded(batches: Batches) -> Batches:

@@ -36,8 +36,8 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
         for line in stream:
             if line.strip() in _VERSIONS:
                 fields = _fields(stream)
-                length = fields.get("content-length", "")
-                block = _exactly(stream, int(length)) if re.fullmatch("[0-9]{1,18}", length) else None
+                length = re.fullmatch("[0-9]{1,18}", fields.get("content-length", ""))
+                block = _exactly(stream, int(length[0])) if length else None
                 in_step = block is not None
                 yield fields, block
             elif in_step and line.strip():

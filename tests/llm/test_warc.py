@@ -10,7 +10,13 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
-from garimpo.llm.warc import ArchiveLayout, archived_pages, capture_index, read_archives, write_archives
+from garimpo.llm.warc import (
+    ArchiveLayout,
+    archived_pages,
+    capture_index,
+    read_archives,
+    write_archives,
+)
 from garimpo.llm.warc_format import http_payload, record, records
 from tests.llm.support import ODD_TEXTS, frame, prose, specified, with_clashes
 from tests.support.compare import assert_same_rows
@@ -35,13 +41,18 @@ def test_pages_come_back_from_segments_in_many_files(spark, tmp_path):
     pages = [(n, f"http://a.example/{n}", html) for n, html in enumerate(texts)]
     pages += [(None, None, "no id"), (-1, "http://a.example/ x\r\nWARC-Type: revisit", "odd url")]
     layout = ArchiveLayout(chunk_bytes=77, segment_bytes=300, records_per_file=20)
-    write_archives(with_clashes(frame(spark, pages, SCHEMA), "payload", "id"), tmp_path / "a", layout)
+    write_archives(
+        with_clashes(frame(spark, pages, SCHEMA), "payload", "id"), tmp_path / "a", layout
+    )
 
     read = read_archives(spark, tmp_path / "a").collect()
     assert Counter((row.page_id, bytes(row.payload), row.record_type) for row in read) == Counter(
         (page_id, (html or "").encode(), "response") for page_id, _, html in pages
     )
-    assert {row.url for row in read} >= {"about:blank", "http://a.example/%20x%0D%0AWARC-Type:%20revisit"}
+    assert {row.url for row in read} >= {
+        "about:blank",
+        "http://a.example/%20x%0D%0AWARC-Type:%20revisit",
+    }
 
     archives = list((tmp_path / "a").glob("part-*.warc.gz"))
     assert len(archives) > 10
@@ -56,9 +67,17 @@ def test_pages_come_back_from_segments_in_many_files(spark, tmp_path):
 
 def test_large_copies_revisit_the_page_with_the_largest_id(spark, tmp_path):
     small, large = "x" * 999, "é" * 500
-    pages = [(1, "u", small), (2, "u", small), (3, "u", large), (None, "u", large), *[(9, "u", large)] * 2]
+    pages = [
+        (1, "u", small),
+        (2, "u", small),
+        (3, "u", large),
+        (None, "u", large),
+        *[(9, "u", large)] * 2,
+    ]
     write_archives(frame(spark, pages, SCHEMA), tmp_path / "a", ArchiveLayout(segment_bytes=400))
-    short, long = ((len(html.encode()), hashlib.sha1(html.encode()).hexdigest()) for html in (small, large))
+    short, long = (
+        (len(html.encode()), hashlib.sha1(html.encode()).hexdigest()) for html in (small, large)
+    )
     assert Counter(map(tuple, capture_index(read_archives(spark, tmp_path / "a")).collect())) == {
         (1, *short, "response", None, "ok"): 1,
         (2, *short, "response", None, "ok"): 1,
@@ -106,4 +125,6 @@ def test_an_empty_table(spark, tmp_path):
 
 
 def test_the_sample_corpus(spark, corpus):
-    assert_same_rows(archived_pages(spark, corpus).collect(), specified(corpus, "pages", "archived_pages"))
+    assert_same_rows(
+        archived_pages(spark, corpus).collect(), specified(corpus, "pages", "archived_pages")
+    )
