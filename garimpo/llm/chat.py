@@ -16,12 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from garimpo.errors import ConfigurationError
 from garimpo.llm.batches import Batches, batch_of, slices
 from garimpo.llm.chat_template import TURN_START, escape, header, render
+from garimpo.llm.corpus import read_table
 from garimpo.llm.tokenizer import Encoder
 from garimpo.operators.keyed import broadcast_if_few
 from garimpo.operators.ordering import number_rows
@@ -74,15 +75,26 @@ class _Turn(NamedTuple):
     target: np.ndarray
 
 
+def chat_windows(
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    budget: WindowBudget = DEFAULT_BUDGET,
+    tokenizer: PathLike | None = None,
+) -> DataFrame:
+    """Turn all conversations into training windows, with their token ids and loss masks."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), budget, tokenizer)
+
+
 def format_conversations(
     turns: DataFrame, budget: WindowBudget = DEFAULT_BUDGET, tokenizer: PathLike | None = None
 ) -> DataFrame:
     """One row per window of the conversations in ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A window has ``n_repeated_turns`` of context and then ``n_new_turns``, which start at the position
-    ``first_turn``, from 0. ``loss_spans`` are the code points of its ``text`` that hold new assistant
-    texts. ``loss_mask`` marks the same in ``input_ids``, with their end marks. The two marks have
-    the first ids after the tokenizer's vocabulary.
+    A window has ``n_repeated_turns`` of context and then ``n_new_turns``, which start at the
+    position ``first_turn``, from 0. ``loss_spans`` are the code points of its ``text`` that hold
+    new assistant texts. ``loss_mask`` marks the same in ``input_ids``, with their end marks. The
+    two marks have the first ids after the tokenizer's vocabulary.
 
     A turn is never cut: one that does not fit beside the system turn gets a window that is
     ``over_budget``. A null role or text is empty. Turns without a number come last, ties go by role
@@ -148,7 +160,8 @@ def _encoded_turns(batches: Batches, encoder: Encoder) -> Iterator[_Turn]:
         # Encoded apart, so that no token straddles the edge of the loss mask.
         ids, offsets = encoder.encode(pa.array(headers + texts, pa.large_string()))
         parts = [ids[start:end] for start, end in pairwise(offsets.tolist())]
-        for row, head, text, head_ids, text_ids in zip(rows, headers, texts, parts, parts[len(batch) :]):
+        encoded = zip(parts[: len(batch)], parts[len(batch) :])
+        for row, head, text, (head_ids, text_ids) in zip(rows, headers, texts, encoded):
             turn_ids = np.concatenate([opening, head_ids, text_ids, closing]).astype(np.int32)
             target = np.zeros(len(turn_ids), bool)
             target[1 + len(head_ids) :][: len(text_ids) + 1] = row[-1] == "assistant"
