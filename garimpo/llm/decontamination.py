@@ -91,7 +91,8 @@ def find_overlaps(
     ignored, and an empty table on either side gives no rows.
     """
     extent = "min(start_word) AS start_word", "max(end_word) AS end_word", "max(n_equal) AS n_equal"
-    return _verified_windows(documents, items, rule).groupBy("doc_id", "item_id").agg(*exprs(*extent))
+    windows = _verified_windows(documents, items, rule)
+    return windows.groupBy("doc_id", "item_id").agg(*exprs(*extent))
 
 
 def drop_contaminated(

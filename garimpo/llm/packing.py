@@ -67,8 +67,8 @@ def pack_documents(
     ``start`` within the document, ``length``, the checksum ``ids_crc32`` and, on request, ``ids``.
 
     A null or empty text is the end id alone. Every row is packed, repeated or without an id. Pieces
-    of equal length are interchangeable, so which of them meet follows the input's layout; the number
-    of sequences does not. Other columns are ignored. An empty table gives no rows.
+    of equal length are interchangeable, so which of them meet follows the input's layout; the
+    number of sequences does not. Other columns are ignored. An empty table gives no rows.
     """
     if capacity < 1:
         raise ConfigurationError("A sequence must hold at least one token")
@@ -124,8 +124,8 @@ def _cut(
                 cuts = [first, *reversed(range(last, first, -capacity))]
                 for number, (start, end) in enumerate(pairwise(cuts)):
                     piece = ids[start:end]
-                    kept = piece if with_ids else None
-                    rows.append((doc_id, number, start - first, len(piece), zlib.crc32(piece), kept))
+                    content = len(piece), zlib.crc32(piece), piece if with_ids else None
+                    rows.append((doc_id, number, start - first, *content))
             yield batch_of(rows, _PIECES)
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
@@ -136,8 +136,8 @@ def _cut(
 def _slots(plan: list[Pattern]) -> pa.Table:
     """For each length of each pattern, the ranks of the pieces that go there.
 
-    The table's size depends on the capacity and not on the corpus, since a pattern is repeated until
-    one of its lengths runs short.
+    The table's size depends on the capacity and not on the corpus, since a pattern is repeated
+    until one of its lengths runs short.
     """
     rows, used, sequence = [], Counter(), 0
     for pieces, sequences in plan:

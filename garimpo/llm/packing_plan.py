@@ -28,8 +28,8 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     that sum; where there are none, the best-fitting piece goes in and the rest of the gap is looked
     up again. Every pattern is repeated for as long as its pieces last.
 
-    A piece of over half the capacity needs a sequence anyway, and the place beside it is reserved for
-    the best fit. Closing it with short pieces would leave that one to open a further sequence.
+    A piece of over half the capacity needs a sequence anyway, and the place beside it is reserved
+    for the best fit. Closing it with short pieces would leave that one to open a further sequence.
     """
     stock = _Stock(counts, capacity)
     plan = []

@@ -29,8 +29,8 @@ def personal_data(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
     """One row per input row: the strict matches' counts and digest, and all ``spans``.
 
-    Spans are ``kind:start:end`` in code points, joined by commas in order of start and then kind. All
-    strict matches stay, even where they overlap. A candidate at or above its threshold is added
+    Spans are ``kind:start:end`` in code points, joined by commas in order of start and then kind.
+    All strict matches stay, even where they overlap. A candidate at or above its threshold is added
     unless another span already covers it, and ``n_added`` counts those.
 
     A null text is empty, and long texts are searched whole. Every row is handled on its own, so ids
@@ -53,11 +53,11 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
 def redact(documents: DataFrame, detector: Detector) -> DataFrame:
     """Every row, with each span of ``find_personal_data`` replaced by a mark such as ``[EMAIL]``.
 
-    Spans that overlap are removed together, under the mark of the first. A text without spans, a null
-    one included, is unchanged, and so are all other columns.
+    Spans that overlap are removed together, under the mark of the first. A text without spans, a
+    null one included, is unchanged, and so are all other columns.
     """
-    # UTF-32 has four bytes per code point, so a stretch is found without walking the text before it.
-    # The decoder takes a leading byte-order mark for itself, and so it is given one.
+    # UTF-32 has four bytes per code point, so a stretch is found without walking the text before
+    # it. The decoder takes a leading byte-order mark for itself, and so it is given one.
     stretch = "decode(concat(X'0000FEFF', substring(wide, 4 * {0} + 1, 4 * ({1} - {0}))), 'UTF-32')"
     parts = f"""transform(spans, (span, n) -> IF(
         span.start < done[n], '', {stretch.format("done[n]", "span.start")} || {placeholder("span")}

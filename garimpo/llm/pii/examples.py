@@ -1,8 +1,8 @@
 """Labelled texts for teams that have none: made-up personal data and look-alikes, in context.
 
 Real personal data should not be collected just to train its detector. All values here are drawn at
-random from shapes, in which ``#`` is a digit, ``!`` a digit from 1, ``%`` a hexadecimal digit, ``^``
-a capital, ``~`` a small letter and ``*`` a letter or digit.
+random from shapes, in which ``#`` is a digit, ``!`` a digit from 1, ``%`` a hexadecimal digit,
+``^`` a capital, ``~`` a small letter and ``*`` a letter or digit.
 """
 
 from __future__ import annotations
@@ -38,39 +38,106 @@ class _Family(NamedTuple):
 _CARDS = ("#" * 16, "4" + "#" * 15, "5" + "#" * 15, "37" + "#" * 13)
 _GROUPED_CARDS = ("4### #### #### ####", "5###-####-####-####", "37## ###### #####")
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64)
-_ORDERS = ("order ", "Order no. ", "invoice ", "tracking number ", "serial: ", "ref ", "id=", "SKU ")
+_ORDERS = (
+    "order ",
+    "Order no. ",
+    "invoice ",
+    "tracking number ",
+    "serial: ",
+    "ref ",
+    "id=",
+    "SKU ",
+)
 _CALLS = ("call ", "Call me at ", "Tel. ", "phone: ", "fax ", "Telefon ", "mobile ")
 _SECRET_NAMES = ("password=", "passwd: ", 'token = "', "API_KEY=", '"secret": "', "TOKEN = '")
 
 _FAMILIES = (
     _Family("email", (*_PLAIN, "mail: "), ("~~~.##@~~~~#.example.com", "~~é~~@~~~~.example")),
-    _Family("email", (*_PLAIN, "contact "), ("~~~~ [at] ~~~~ [dot] example", "~~~(at)~~~~.example")),
+    _Family(
+        "email", (*_PLAIN, "contact "), ("~~~~ [at] ~~~~ [dot] example", "~~~(at)~~~~.example")
+    ),
     _Family(None, _PLAIN, ("~~~~@2x.png", "~~~~~@!.#.#")),
-    _Family("ip", (*_PLAIN, "host ", "IP: "), ("1##.!#.1##.!#", "!#.1##.!.1##", "20#.21#.1##.1##", "!.!#.!.!#")),
-    _Family("ip", (*_PLAIN, "address "), ("2001:db8::%%%%:%%%", "2001:db8" + ":%%%%" * 6, "fe80::%%:%%%")),
+    _Family(
+        "ip",
+        (*_PLAIN, "host ", "IP: "),
+        ("1##.!#.1##.!#", "!#.1##.!.1##", "20#.21#.1##.1##", "!.!#.!.!#"),
+    ),
+    _Family(
+        "ip",
+        (*_PLAIN, "address "),
+        ("2001:db8::%%%%:%%%", "2001:db8" + ":%%%%" * 6, "fe80::%%:%%%"),
+    ),
     _Family(None, ("version ", "v", "build ", "section "), ("!.#.#.#", "!#.#.!#.1##")),
     _Family(None, _PLAIN, ("1#:2#:3#", "!.#.3##.9##", "!.!.!.!.!.!#", "!.9##.###.###")),
     _Family("card", (*_PLAIN, "card ", "Visa: "), _CARDS),
     _Family("card", (*_PLAIN, "card number "), _GROUPED_CARDS),
     _Family(None, _ORDERS, (*_CARDS, *_GROUPED_CARDS)),
-    _Family(None, (*_PLAIN, "ISBN ", "timestamp "), ("978" + "#" * 10, "1" + "#" * 12, "978-#-####-####-#")),
-    _Family(None, _PLAIN, ("#." + "#" * 15, "#." + "#" * 16, "199# 199# 200# 201#", "20##0!1#1#2#3#")),
-    _Family("phone", (*_PLAIN, *_CALLS), ("+1 (###) ###-####", "(###) ###-####", "!##-###-####", "!##.###.####")),
-    _Family("phone", (*_PLAIN, *_CALLS), ("+4# ## #### ####", "+33 ! ## ## ## ##", "(!#) 9####-####", "+!#########")),
-    _Family("phone", (*_PLAIN, *_CALLS), ("0! ## ## ## ##", "0!# #### ####", "0!## #######", "1-8##-###-####")),
-    _Family("phone", _CALLS, ("!##-####", "!#########", "!## ### ###", "0!#/#######", "!## ### ####")),
+    _Family(
+        None,
+        (*_PLAIN, "ISBN ", "timestamp "),
+        ("978" + "#" * 10, "1" + "#" * 12, "978-#-####-####-#"),
+    ),
+    _Family(
+        None, _PLAIN, ("#." + "#" * 15, "#." + "#" * 16, "199# 199# 200# 201#", "20##0!1#1#2#3#")
+    ),
+    _Family(
+        "phone",
+        (*_PLAIN, *_CALLS),
+        ("+1 (###) ###-####", "(###) ###-####", "!##-###-####", "!##.###.####"),
+    ),
+    _Family(
+        "phone",
+        (*_PLAIN, *_CALLS),
+        ("+4# ## #### ####", "+33 ! ## ## ## ##", "(!#) 9####-####", "+!#########"),
+    ),
+    _Family(
+        "phone",
+        (*_PLAIN, *_CALLS),
+        ("0! ## ## ## ##", "0!# #### ####", "0!## #######", "1-8##-###-####"),
+    ),
+    _Family(
+        "phone", _CALLS, ("!##-####", "!#########", "!## ### ###", "0!#/#######", "!## ### ####")
+    ),
     _Family(None, _ORDERS, ("!##-###-####", "!#########", "0!#-#######", "###-##-####")),
-    _Family(None, _PLAIN, ("20##-0!-1#", "1#.0!.20##", "0!/1#/19##", "19##-20##", "!###-!###", "!##-####")),
-    _Family(None, (*_PLAIN, "$", "total "), ("! ### ###", "!#.###.###", "!## ### ###", "!######", "!#########", "!####.##")),
+    _Family(
+        None,
+        _PLAIN,
+        ("20##-0!-1#", "1#.0!.20##", "0!/1#/19##", "19##-20##", "!###-!###", "!##-####"),
+    ),
+    _Family(
+        None,
+        (*_PLAIN, "$", "total "),
+        ("! ### ###", "!#.###.###", "!## ### ###", "!######", "!#########", "!####.##"),
+    ),
     _Family("secret", _SECRET_NAMES, (*_DIGESTS, "%" * 18, "*" * 24)),
     _Family("secret", _SECRET_NAMES, ("*" * 8, "*" * 12, "^~~~~~##", "~~~~~~~#", "~" * 9)),
-    _Family("secret", (*_PLAIN, "key "), ("AKIA" + "^" * 16, "AKIA^^#^^^#^^^^#^^^^", "ghp_" + "*" * 36, "sk-" + "*" * 32)),
+    _Family(
+        "secret",
+        (*_PLAIN, "key "),
+        ("AKIA" + "^" * 16, "AKIA^^#^^^#^^^^#^^^^", "ghp_" + "*" * 36, "sk-" + "*" * 32),
+    ),
     _Family("secret", ("Bearer ",), ("*" * 32, "*" * 48)),
-    _Family(None, (*_PLAIN, "commit ", "sha256: ", "checksum="), (*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
-    _Family(None, ("Note: ", "~~~~=", '~~~~ = "', "~~~~~: "), ("~" * 7, "^~~~~~~~~", "~~~~_~~~~", "*" * 10, "!####.##")),
-    _Family(None, (*_PLAIN, "~~~/"), ("^" * 20, "^" * 24, "^~~~~~~^~~~~~~^~~~~~~~", "~~~~~-~~~~~~-~~~~-20##")),
+    _Family(
+        None,
+        (*_PLAIN, "commit ", "sha256: ", "checksum="),
+        (*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
+    ),
+    _Family(
+        None,
+        ("Note: ", "~~~~=", '~~~~ = "', "~~~~~: "),
+        ("~" * 7, "^~~~~~~~~", "~~~~_~~~~", "*" * 10, "!####.##"),
+    ),
+    _Family(
+        None,
+        (*_PLAIN, "~~~/"),
+        ("^" * 20, "^" * 24, "^~~~~~~^~~~~~~^~~~~~~~", "~~~~~-~~~~~~-~~~~-20##"),
+    ),
     _Family("taxid", (*_PLAIN, "SSN ", "CPF: "), ("###-##-####", "###.###.###-##")),
-    _Family("iban", (*_PLAIN, "IBAN "), ("DE##" + " ####" * 4 + " ##", "GB##^^^^" + "#" * 14, "FR" + "#" * 25)),
+    _Family(
+        "iban",
+        (*_PLAIN, "IBAN "),
+        ("DE##" + " ####" * 4 + " ##", "GB##^^^^" + "#" * 14, "FR" + "#" * 25),
+    ),
 )
 
 
@@ -81,8 +148,9 @@ def synthetic_examples(spark: SparkSession, size: int = 8000, seed: int = 0) ->
         return f"{choices}[int(pmod(xxhash64({seed:d}, id, '{draw}'), size({choices})))]"
 
     def filled(shapes: str, draw: str) -> str:
+        chance = f"xxhash64({seed:d}, id, '{draw}', n)"
         sign = let(
-            f"substring(signs, 1 + int(pmod(xxhash64({seed:d}, id, '{draw}', n), length(signs))), 1)",
+            f"substring(signs, 1 + int(pmod({chance}, length(signs))), 1)",
             signs=f"coalesce({mapped('sign', _ALPHABETS)}, sign)",
         )
         signs = f"regexp_extract_all({one_of(shapes, draw)}, '(?s).', 0)"
@@ -106,5 +174,7 @@ def synthetic_examples(spark: SparkSession, size: int = 8000, seed: int = 0) ->
             f"{filled('shapes', 'value')} AS value",
             f"{filled(f'array({literals(_TAILS)})', 'tail')} AS tail",
         )
-        .selectExpr("lead || value || tail AS text", f"IF(kind IS NULL, array(), array({span})) AS spans")
+        .selectExpr(
+            "lead || value || tail AS text", f"IF(kind IS NULL, array(), array({span})) AS spans"
+        )
     )

@@ -17,8 +17,8 @@ _CUES = {
 }
 # The name that a secret is assigned to, directly before it.
 _SECRET_NAME = (
-    r"""(?:(?:pass(?:word|wd|wort)?|pwd|senha|secret|token|[_ -]key|apikey)["']? {0,2}[=:]|bearer)"""
-    r""" {0,2}["']?\z"""
+    r"""(?:(?:pass(?:word|wd|wort)?|pwd|senha|secret|token|[_ -]key|apikey)["']? {0,2}[=:]"""
+    r"""|bearer) {0,2}["']?\z"""
 )
 # Words that announce a number or code that identifies no person.
 _HARMLESS_CUES = (

@@ -55,8 +55,9 @@ def fit_detector(
     """Learn from at most ``max_examples`` rows of ``text`` and true ``spans``, chosen by hash.
 
     A span has a ``start``, the name of a ``kind`` and an ``end``, and a candidate is right if it
-    covers one of its kind. A quarter of the texts is held out to calibrate the thresholds: a candidate passes
-    where its chance of being right makes a miss, at ``miss_cost``, dearer than a needless redaction.
+    covers one of its kind. A quarter of the texts is held out to calibrate the thresholds: a
+    candidate passes where its chance of being right makes a miss, at ``miss_cost``, dearer than a
+    needless redaction.
     """
     is_right = f"""exists(spans, span ->
         span.kind = {kind_name("found")} AND found.start <= span.start AND span.end <= found.end
@@ -87,7 +88,9 @@ def fit_detector(
     by_kind = defaultdict(list)
     for kind, *outcome in sorted(outcomes):
         by_kind[kind].append(outcome)
-    return Detector(margin, tuple(threshold(by_kind[kind], miss_cost) for kind in range(len(KINDS))))
+    return Detector(
+        margin, tuple(threshold(by_kind[kind], miss_cost) for kind in range(len(KINDS)))
+    )
 
 
 def margin_sql(model: GBTClassificationModel) -> str:
@@ -111,7 +114,7 @@ def threshold(outcomes: list[tuple[float, int, int]], miss_cost: float) -> float
 
 
 def _subtree(lines: Iterator[str]) -> str:
-    """One node of a tree's description, which lists a split, its left side, "Else" and its right."""
+    """One node from a tree's description: a split, its left side, "Else" and its right side."""
     line = next(lines)
     if not (split := _SPLIT.search(line)):
         return f"{float(line.rpartition(':')[2])!r}d"

@@ -1,7 +1,7 @@
 """The strict patterns and the candidate generators, as expressions over one text.
 
-Every pattern runs in linear time: none restarts inside a run that it has just rejected, and repeated
-groups are possessive, so that a long match cannot exhaust the stack.
+Every pattern runs in linear time: none restarts inside a run that it has just rejected, and
+repeated groups are possessive, so that a long match cannot exhaust the stack.
 """
 
 from __future__ import annotations
@@ -86,12 +86,19 @@ GENERATORS = (
     ),
     # Card numbers in one run or in their printed groups, even beside other numbers.
     Pattern("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])"),
-    Pattern("card", r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
+    Pattern(
+        "card",
+        r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])",
+    ),
     # North American numbers, and any groups of digits with one kind of separator.
-    Pattern("phone", r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
     Pattern(
         "phone",
-        r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{1,5}\) ?)?[0-9]{1,12}+(?:([ ./-])[0-9]{2,8}+(?:\1[0-9]{2,4}){0,3})?(?![0-9])",
+        r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    ),
+    Pattern(
+        "phone",
+        r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{1,5}\) ?)?[0-9]{1,12}+"
+        r"(?:([ ./-])[0-9]{2,8}+(?:\1[0-9]{2,4}){0,3})?(?![0-9])",
         check=f"length({digits_of('value')}) BETWEEN 7 AND 15",
     ),
     # Whatever is assigned to a name, and long runs that are not just a word.
@@ -107,8 +114,13 @@ GENERATORS = (
         check="value RLIKE '[0-9]|[A-Z].*[A-Z]'",
     ),
     # United States and Brazilian personal tax numbers.
-    Pattern("taxid", r"(?<![0-9])[0-9]{3}(?:-[0-9]{2}-[0-9]{4}|\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![0-9])"),
-    Pattern("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])"),
+    Pattern(
+        "taxid", r"(?<![0-9])[0-9]{3}(?:-[0-9]{2}-[0-9]{4}|\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![0-9])"
+    ),
+    Pattern(
+        "iban",
+        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
+    ),
 )
 
 
@@ -122,11 +134,12 @@ def base_spans(text: str) -> str:
 
 def spans_of(found: str) -> str:
     """The ``start``, ``kind`` and ``end`` of each of an array of matches."""
-    return f"transform({found}, one -> named_struct('start', one.start, 'kind', one.kind, 'end', one.end))"
+    span = "named_struct('start', one.start, 'kind', one.kind, 'end', one.end)"
+    return f"transform({found}, one -> {span})"
 
 
 def matches(text: str, patterns: tuple[Pattern, ...]) -> str:
-    """An array of the matches of all patterns: each span, its ``value``, ``before`` and ``after``."""
+    """An array of all patterns' matches: each span, its ``value``, ``before`` and ``after``."""
     every = ", ".join(f"IF({pattern.needs}, {_located(pattern)}, array())" for pattern in patterns)
     return let(f"concat({every})", whole=f"coalesce({text}, '')", has_digit="whole RLIKE '[0-9]'")
 

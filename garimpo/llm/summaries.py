@@ -22,7 +22,7 @@ def merged_vector(
     dtype: type,
     merge: np.ufunc,
 ) -> np.ndarray:
-    """Let every task ``fill`` a zeroed vector from its rows, and ``merge`` the vectors cell by cell.
+    """Let every task ``fill`` a zeroed vector from its rows, and ``merge`` these cell by cell.
 
     They are merged in blocks across the cluster, so only one vector is ever collected.
     """

@@ -127,7 +127,8 @@ def attach_edits(documents: DataFrame, edits: DataFrame) -> DataFrame:
 class TokenTree:
     """Sums of characters and tokens. Node 1 is the root, and node n has the children 2n and 2n + 1.
 
-    The second half of the nodes are the slots of the leaves, in the text's order. A slot may be empty.
+    The second half of the nodes are the slots of the leaves, in the text's order. A slot may be
+    empty.
     """
 
     chars: list[int]
@@ -204,7 +205,7 @@ def _summed(level: list[int]) -> list[int]:
 
 
 def _leaves(texts: pa.Array, encoder: Encoder) -> list[list[Leaf]]:
-    """Each text cut at the first safe place in every ``LEAF_BYTES`` after the first, and counted."""
+    """Each text cut at the first safe place in every further ``LEAF_BYTES``, and counted."""
     data, offsets = utf8_bytes(texts)
     cuts = safe_cuts(data, offsets)
     text_start = np.repeat(offsets[:-1], np.diff(cuts.searchsorted(offsets)))
@@ -212,7 +213,8 @@ def _leaves(texts: pa.Array, encoder: Encoder) -> list[list[Leaf]]:
     chosen = (cell_start > text_start) & (np.diff(cell_start, prepend=-1) > 0)
     bounds = np.union1d(offsets, cuts[chosen])
     pieces = cut_at(data, bounds)
-    leaves = list(zip(pc.utf8_length(pieces).to_pylist(), np.diff(encoder.encode(pieces)[1]).tolist()))
+    _, token_offsets = encoder.encode(pieces)
+    leaves = list(zip(pc.utf8_length(pieces).to_pylist(), np.diff(token_offsets).tolist()))
     return [leaves[first:end] for first, end in pairwise(bounds.searchsorted(offsets).tolist())]
 
 

@@ -120,13 +120,14 @@ def safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The strings between consecutive ``bounds`` of UTF-8 ``data``, without copying it."""
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return pa.LargeStringArray.from_buffers(
+        len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
+    )
 
 
 def _punctuation_after_words(data: np.ndarray) -> np.ndarray:
     """Further pre-token boundaries, which make a word the same fragment before any sign."""
-    is_sign, is_word = (
-        np.isin(np.arange(256), list(signs.encode())) for signs in (punctuation, ascii_letters + digits)
-    )
+    is_sign = np.isin(np.arange(256), list(punctuation.encode()))
+    is_word = np.isin(np.arange(256), list((ascii_letters + digits).encode()))
     places = np.flatnonzero(is_sign[data[1:]])
     return places[is_word[data[places]]] + 1

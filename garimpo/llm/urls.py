@@ -1,4 +1,4 @@
-"""URL filtering by explicit rules, and by reputation in the link graph, in built-in expressions only.
+"""URL filtering by rules and by reputation in the link graph, in built-in expressions only.
 
 Trust is a personalised PageRank that flows from trusted hosts along links: good sites link to good
 sites. Distrust flows from blocked hosts against the links: whoever links to spam is suspect, while
@@ -65,7 +65,9 @@ class UrlPolicy:
 
     def __post_init__(self) -> None:
         if not 0 <= self.damping < 1 or self.tolerance <= 0:
-            raise ConfigurationError("Damping must be from 0 to below 1, and the tolerance positive")
+            raise ConfigurationError(
+                "Damping must be from 0 to below 1, and the tolerance positive"
+            )
         if any(rule.verdict not in (ALLOW, BLOCK) for rule in self.rules):
             raise ConfigurationError(f"A rule's verdict is {ALLOW} or {BLOCK}")
 
@@ -90,8 +92,8 @@ def judge_urls(
     ``host`` and ``verdict``; where seeds disagree, blocking wins.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null HTML has no
-    links. Of equally long rules the first wins. Repeated rows are each judged, but a link between two
-    hosts counts once. Other columns are ignored, and an empty table gives no rows.
+    links. Of equally long rules the first wins. Repeated rows are each judged, but a link between
+    two hosts counts once. Other columns are ignored, and an empty table gives no rows.
     """
     ruled = pages.selectExpr(
         "page_id",
@@ -133,9 +135,10 @@ def host_reputation(
 ) -> DataFrame:
     """``trust``, ``distrust`` and ``host_verdict`` of every ``host`` that either score reaches.
 
-    A score is the sum of what arrives after any number of steps, each of which shares out the damped
-    score evenly among a host's links. Both flow in the same passes. Only the last step's arrivals are
-    joined to the links, and they are summed before the shuffle, so a host may have any degree.
+    A score is the sum of what arrives after any number of steps, each of which shares out the
+    damped score evenly among a host's links. Both flow in the same passes. Only the last step's
+    arrivals are joined to the links, and they are summed before the shuffle, so a host may have any
+    degree.
     """
     seeds = materialize(
         seeds.where(f"host <> '' AND verdict IN ('{ALLOW}', '{BLOCK}')")
@@ -153,7 +156,8 @@ def host_reputation(
         while scores.selectExpr("coalesce(sum(arrived), 0)").head()[0] > enough:
             share = f"{literal(policy.damping)} * arrived / count AS share"
             shares = scores.where("arrived > 0").join(degrees, node).selectExpr(*node, share)
-            arrivals = lookup(steps, shares, node, "inner").select("is_trust", "next_host", "share", "share")
+            followed = lookup(steps, shares, node, "inner")
+            arrivals = followed.select("is_trust", "next_host", "share", "share")
             settled = scores.withColumn("arrived", F.lit(0.0))
             scores = passes.store(settled.union(arrivals).groupBy(*node).agg(*totals))
 
@@ -185,7 +189,8 @@ def _longest_rule(rules: Sequence[UrlRule]) -> str:
     """A struct of the ``rule`` and ``verdict`` for the columns ``host`` and ``path``."""
     fitting = [
         f"""IF(
-            endswith('.' || host, {literal(f".{host.lower()}")}) AND startswith(path, {literal(path)}),
+            endswith('.' || host, {literal(f".{host.lower()}")})
+                AND startswith(path, {literal(path)}),
             named_struct('rule', {literal(host + path)}, 'verdict', '{verdict}'),
             NULL
         )"""

@@ -45,7 +45,9 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 
 def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghij", k=draw.randint(3, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(draw.choices("abcdefghij", k=draw.randint(3, 8))) for _ in range(n_words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -29,7 +29,9 @@ def bare(text):
 def brute_force(text, item):
     words, wanted, windows = bare(text), bare(item), []
     for shift in range(-len(wanted), len(words)):
-        equal = [n for n, word in enumerate(wanted, shift) if 0 <= n < len(words) and words[n] == word]
+        equal = [
+            n for n, word in enumerate(wanted, shift) if 0 <= n < len(words) and words[n] == word
+        ]
         windows += [[n for n in equal if start <= n < start + 13] for start in equal]
     windows = [window for window in windows if len(window) >= max(min(11, len(wanted)), 8)]
     return windows and (min(map(min, windows)), max(map(max, windows)) + 1, max(map(len, windows)))
@@ -43,10 +45,14 @@ def test_overlaps_equal_brute_force(spark):
     draw = random.Random(0)
     items = [*ODD_TEXTS, *(prose(n, n) for n in (7, 8, 10, 11, 12, 13, 30, 60))]
     texts = [*ODD_TEXTS, prose(30, 30).upper().replace(" ", "!! | "), prose(30, 6)]
-    texts += [replaced(prose(13, 13), places) for k in (2, 3) for places in combinations(range(13), k)]
+    texts += [
+        replaced(prose(13, 13), places) for k in (2, 3) for places in combinations(range(13), k)
+    ]
     for n in range(200):
         leak = replaced(draw.choice(items[-8:]), draw.sample(range(60), draw.randint(0, 25)))
-        texts.append(f"{prose(100 + n, draw.randint(0, 9))} {leak} {prose(400 + n, draw.randint(0, 9))}")
+        texts.append(
+            f"{prose(100 + n, draw.randint(0, 9))} {leak} {prose(400 + n, draw.randint(0, 9))}"
+        )
 
     found = find_overlaps(documents(spark, texts), benchmark(spark, items)).collect()
     assert sorted(found) == [

@@ -64,7 +64,9 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused(spark, tmp_path):
 @settings(max_examples=200, deadline=None)
 @given(st.integers(1, 40), st.data())
 def test_a_plan_uses_every_piece_once(capacity, data):
-    counts = data.draw(st.dictionaries(st.integers(1, capacity), st.integers(1, 9) | st.just(10**12)))
+    counts = data.draw(
+        st.dictionaries(st.integers(1, capacity), st.integers(1, 9) | st.just(10**12))
+    )
     used = Counter()
     for pieces, sequences in plan_sequences(counts, capacity):
         assert sum(pieces.elements()) <= capacity and sequences > 0

@@ -18,7 +18,13 @@ def data_folder(spark, folder, texts):
 
 def test_every_stage_takes_effect(spark, tmp_path, plain_ids):
     clean = [(1, prose(1, 90)), (2, prose(2, 3000)), (None, prose(3, 90))]
-    removed = [(1, prose(1, 90)), (3, prose(1, 88)), (4, None), (5, "short"), (6, f"{prose(4, 50)} {prose(9, 30)}")]
+    removed = [
+        (1, prose(1, 90)),
+        (3, prose(1, 88)),
+        (4, None),
+        (5, "short"),
+        (6, f"{prose(4, 50)} {prose(9, 30)}"),
+    ]
     personal = f"{prose(5, 40)} ana@mail.example"
     folder = data_folder(spark, tmp_path, [*clean, *removed, (7, personal)])
 

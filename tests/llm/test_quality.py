@@ -76,7 +76,11 @@ def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
 
 def test_kept_rows_are_unchanged_whatever_their_ids_and_columns(spark):
     good = [(1, prose(1, 30), "a"), (1, prose(1, 30), "a"), (None, prose(2, 30), None)]
-    bad = [(1, prose(3, 30).upper(), "b"), (2, None, None), (3, " | ".join(words_of(prose(4, 30))), "c")]
+    bad = [
+        (1, prose(3, 30).upper(), "b"),
+        (2, None, None),
+        (3, " | ".join(words_of(prose(4, 30))), "c"),
+    ]
     rows = with_clashes(frame(spark, good + bad, SCHEMA), "kept", "host", "document", "words")
     kept = keep_good_documents(rows)
     assert kept.columns == rows.columns
@@ -89,8 +93,12 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, corpus):
     judged = document_quality(spark, corpus).select("doc_id", *MEASURES, "kept").collect()
-    assert_same_rows([row[:-1] for row in judged], specified(corpus, "documents", "document_measures"))
+    assert_same_rows(
+        [row[:-1] for row in judged], specified(corpus, "documents", "document_measures")
+    )
 
     good = {row["doc_id"]: bool(row["quality"]) for row in stored(corpus, "labels")}
-    agreed = [row.kept == good[row.doc_id] for row in judged if row.doc_id in good and row.n_words >= 20]
+    agreed = [
+        row.kept == good[row.doc_id] for row in judged if row.doc_id in good and row.n_words >= 20
+    ]
     assert np.mean(agreed) > 0.98

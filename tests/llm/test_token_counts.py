@@ -23,18 +23,26 @@ def random_edits(draw, text):
     ends = sorted(draw.sample(range(len(text) + 1), min(len(text) + 1, draw.choice([0, 1, 3, 40]))))
     for earliest, end in zip([0, *ends], ends):
         start = max(earliest, end - draw.choice([0, 0, 1, 2, 9, 900]))
-        yield start, end, "".join(draw.choices(PARTS, k=draw.choices([0, 1, 3, 900], [9, 9, 9, 1])[0]))
+        (size,) = draw.choices([0, 1, 3, 900], [9, 9, 9, 1])
+        yield start, end, "".join(draw.choices(PARTS, k=size))
 
 
 def test_counts_stay_exact_through_series_of_edits(spark, encoder, plain_ids):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, *("".join(draw.choices(PARTS, k=draw.randint(1, 1500))) for _ in range(300))]
+    texts = [
+        *ODD_TEXTS,
+        *("".join(draw.choices(PARTS, k=draw.randint(1, 1500))) for _ in range(300)),
+    ]
     counted = with_token_trees(documents(spark, texts), encoder)
     for _ in range(4):
-        edits = [(n, *edit) for n, text in enumerate(texts) for edit in random_edits(draw, text or "")]
+        edits = [
+            (n, *edit) for n, text in enumerate(texts) for edit in random_edits(draw, text or "")
+        ]
         for n, start, end, replacement in reversed(edits):
             texts[n] = (texts[n] or "")[:start] + replacement + (texts[n] or "")[end:]
-        counted = materialize(apply_edits(attach_edits(counted, frame(spark, edits, EDITS)), encoder))
+        counted = materialize(
+            apply_edits(attach_edits(counted, frame(spark, edits, EDITS)), encoder)
+        )
         for row in counted.collect():
             assert row.text == texts[row.doc_id]
             assert row.token_tree.n_tokens == len(plain_ids(row.text))
@@ -65,8 +73,18 @@ def test_a_small_edit_to_a_long_text_encodes_little(spark, encoder, plain_ids):
 
 
 def test_odd_edits_and_rows(spark, encoder):
-    rows = frame(spark, [(1, "abcdef"), (1, "abcdef"), (None, "as it was"), (2, None)], "doc_id long, text string")
-    edits = [(1, -5, 2, "<"), (1, 1, 3, None), (1, 5, 99, ">"), (1, None, 4, "no"), (2, 7, 3, "new")]
+    rows = frame(
+        spark,
+        [(1, "abcdef"), (1, "abcdef"), (None, "as it was"), (2, None)],
+        "doc_id long, text string",
+    )
+    edits = [
+        (1, -5, 2, "<"),
+        (1, 1, 3, None),
+        (1, 5, 99, ">"),
+        (1, None, 4, "no"),
+        (2, 7, 3, "new"),
+    ]
     counted = with_token_trees(with_clashes(rows, "token_tree", "edits", "n_tokens"), encoder)
     edited = apply_edits(attach_edits(counted, frame(spark, edits, EDITS)), encoder).collect()
     assert Counter((row.text, row.token_tree.n_tokens, row.n_tokens) for row in edited) == {
@@ -87,4 +105,6 @@ def test_the_sample_corpus(spark, corpus, plain_ids):
         assert counts[row["doc_id"]].n_tokens == len(plain_ids(row["text"]))
     untouched = [row for row in counts.values() if not row.n_edits]
     assert 0 < len(untouched) < len(counts)
-    assert all(row.n_tokens_edited == row.n_tokens and not row.n_reencoded_chars for row in untouched)
+    assert all(
+        row.n_tokens_edited == row.n_tokens and not row.n_reencoded_chars for row in untouched
+    )

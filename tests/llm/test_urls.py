@@ -26,7 +26,13 @@ def test_the_longest_rule_decides(spark):
         ("http://net/", "net", "/", "net/", "block"),
         ("http://example.net?q=/en/", "example.net", "", None, "allow"),
         ("http://example.net:80/", "example.net:80", "/", None, "allow"),
-        ("x://example.com/de/a://b.org/fr/", "example.com", "/de/a://b.org/fr/", "example.com/de/", "block"),
+        (
+            "x://example.com/de/a://b.org/fr/",
+            "example.com",
+            "/de/a://b.org/fr/",
+            "example.com/de/",
+            "block",
+        ),
         ("http://example.com/de", "example.com", "/de", None, "allow"),
         ("http://É.org/fr/\nx#/", "É.org", "/fr/\nx", "org/fr/", "allow"),
         ("http://casino-x.org/fr/", "casino-x.org", "/fr/", "org/fr/", "allow"),
@@ -36,13 +42,16 @@ def test_the_longest_rule_decides(spark):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = with_clashes(frame(spark, [(None, url, None) for url, *_ in cases], SCHEMA), "host", "rule")
+    pages = with_clashes(
+        frame(spark, [(None, url, None) for url, *_ in cases], SCHEMA), "host", "rule"
+    )
     judged = judge_urls(pages).select("host", "path", "rule", "verdict").collect()
     assert Counter(map(tuple, judged)) == Counter(case[1:] for case in cases)
 
 
 def test_only_endorsing_links_between_hosts_count(spark):
-    html = f"""<a href="/local"></a><A class=x HREF='//B.example?q'></A><a href=http://c.example></a>
+    html = f"""<a href="/local"></a><A class=x HREF='//B.example?q'></A>
+        <a href=http://c.example></a>
         <a rel="nofollow" href="https://d.example/"></a><!-- {linking("e.example")} -->
         <script>'{linking("f.example")}'</script><img src="https://g.example/i.png">
         {prose(1, 100_000)} {linking("a.example", "h.example", "h.example")}"""
@@ -54,9 +63,12 @@ def test_scores_solve_the_pagerank_equations(spark):
     draw, size, policy = random.Random(0), 30, UrlPolicy(damping=0.4, tolerance=1e-4)
     edges = {tuple(draw.sample(range(size), 2)) for _ in range(60)} | {(n, 0) for n in range(1, 20)}
     seeds = {"trust": [1, 2, 3], "distrust": [0, 4]}
-    listed = [(str(n), "allow") for n in [*seeds["trust"], 4]] + [(str(n), "block") for n in seeds["distrust"]]
+    listed = [(str(n), "allow") for n in [*seeds["trust"], 4]]
+    listed += [(str(n), "block") for n in seeds["distrust"]]
     links = frame(spark, [(str(a), str(b)) for a, b in edges], "source string, target string")
-    found = host_reputation(links, frame(spark, listed, "host string, verdict string"), policy).collect()
+    found = host_reputation(
+        links, frame(spark, listed, "host string, verdict string"), policy
+    ).collect()
 
     forward = np.zeros((size, size))
     forward[tuple(zip(*edges))] = 1
@@ -89,5 +101,7 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, corpus):
     judged = url_verdicts(spark, corpus).collect()
-    assert sorted(row.page_id for row in judged) == sorted(row["page_id"] for row in stored(corpus, "pages"))
+    assert sorted(row.page_id for row in judged) == sorted(
+        row["page_id"] for row in stored(corpus, "pages")
+    )
     assert {row.verdict for row in judged if row.rule is None} == {"allow", "block"}
