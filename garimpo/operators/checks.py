@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from garimpo.functions.scoring import IN_ACTIVE_SEGMENT, IS_HIGH_TICKET, MAX_SCORE
-from garimpo.functions.sql import exprs, literal
+from garimpo.functions.sql import constant_rows, exprs
 from garimpo.rules import Rules
 
 # Aggregates over prepared rows, and the share that follows from them.
@@ -30,28 +30,31 @@ def check_run(
     prepared: DataFrame, leads: DataFrame, expected_volumes: DataFrame, rules: Rules
 ) -> DataFrame:
     """All findings on a run: volumes, the High Ticket share, and the range and keys of leads."""
-    return (
-        check_volumes(prepared, expected_volumes)
-        .unionByName(check_segment_share(prepared, rules))
-        .unionByName(check_leads(leads, rules))
-    )
-
+    return check_companies(prepared, expected_volumes, rules).unionByName(check_leads(leads, rules))
 
-def check_volumes(prepared: DataFrame, expected_volumes: DataFrame) -> DataFrame:
-    """Compare the rows of each municipality that has an outside estimate with its range."""
-    counts = prepared.groupBy("municipio_nome").count()
-    volumes = expected_volumes.join(counts, "municipio_nome", "left").selectExpr(
-        "'volume'", "municipio_nome", "coalesce(count, 0)", "minimo", "maximo"
-    )
-    return _findings(volumes, missing="observed = 0")
 
+def check_companies(prepared: DataFrame, expected_volumes: DataFrame, rules: Rules) -> DataFrame:
+    """Check each municipality's rows against its outside estimate, and the High Ticket share.
 
-def check_segment_share(prepared: DataFrame, rules: Rules) -> DataFrame:
-    """Check that High Ticket is a credible percentage of the active rows."""
-    share = prepared.agg(*exprs(*SEGMENT_COUNTS)).selectExpr(
-        "'high_ticket_share'", "'all'", HIGH_TICKET_SHARE, *map(literal, rules.high_ticket_share)
+    One aggregate gives both: a row per municipality, and the total.
+    """
+    counts = prepared.rollup("municipio_nome").agg(
+        *exprs("count(*) AS count", *SEGMENT_COUNTS, "grouping(municipio_nome) = 1 AS is_total")
+    )
+    counts = counts.selectExpr("*", "IF(is_total, 'all', municipio_nome) AS subject")
+    bounds = ["is_total", "subject", "lower", "upper"]
+    expected = constant_rows(counts.sparkSession, bounds, [(True, "all", *rules.high_ticket_share)])
+    expected = expected.union(
+        expected_volumes.selectExpr("false", "municipio_nome", "minimo", "maximo")
+    )
+    measured = expected.join(counts, ["is_total", "subject"], "left").selectExpr(
+        "IF(is_total, 'high_ticket_share', 'volume')",
+        "subject",
+        f"IF(is_total, {HIGH_TICKET_SHARE}, coalesce(count, 0))",
+        "lower",
+        "upper",
     )
-    return _findings(share, missing="observed IS NULL")
+    return _findings(measured, missing="IF(check_name = 'volume', observed = 0, observed IS NULL)")
 
 
 def check_leads(leads: DataFrame, rules: Rules) -> DataFrame:

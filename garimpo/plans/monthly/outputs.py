@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from garimpo.operators.leads import SOURCE_ID
 from garimpo.sources.csv import CsvExport
 from garimpo.sources.files import PathLike
 from garimpo.sources.schemas import BIGINT, DATE, DOUBLE, INT, text_schema
-from garimpo.sources.scratch import output_folder
+from garimpo.sources.scratch import output_folder, staged
 from garimpo.sources.store import TableStore
 
 # The output columns that are not text.
@@ -93,6 +95,20 @@ class RunFolder:
     def __init__(self, spark: SparkSession, out_dir: PathLike | None = None):
         self.spark = spark
         self.root = output_folder(spark, out_dir, "run")
+        self._scratch: ExitStack | None = None
+        self._handed_over: dict[str, DataFrame] = {}
+
+    @contextmanager
+    def handing_over(self) -> Iterator[None]:
+        """Within the block, company rows pass from stage to stage as Parquet in scratch space.
+
+        Their CSV files are still written, but those can be neither split nor read by column.
+        """
+        try:
+            with ExitStack() as self._scratch:
+                yield
+        finally:
+            self._scratch, self._handed_over = None, {}
 
     def export(self, output: Output) -> CsvExport:
         """The files of one output."""
@@ -104,13 +120,20 @@ class RunFolder:
 
     def replace(self, output: Output, rows: DataFrame) -> DataFrame:
         """Store the output's columns of ``rows`` in their order, and return them as stored."""
-        self.export(output).replace(rows.selectExpr(*map(quoted, output.schema.names)))
+        rows = rows.selectExpr(*map(quoted, output.schema.names))
+        if self._scratch and output in (EXTRACT, SEGMENTED):
+            rows = self._handed_over[output.name] = self._scratch.enter_context(staged(rows))
+        self.export(output).replace(rows)
         return self.read(output)
 
     def read(self, output: Output) -> DataFrame:
         """A stored output with its declared types."""
         return self.export(output).read(output.schema)
 
+    def handed_over(self, output: Output) -> DataFrame | None:
+        """The rows that an earlier stage stored within ``handing_over``, if one did."""
+        return self._handed_over.get(output.name)
+
     def read_as_text(self, output: Output) -> DataFrame:
         """A stored output with every column as text, for the stages that do their own parsing."""
         return self.export(output).read(text_schema(" ".join(output.schema.names)))

@@ -17,6 +17,11 @@ from garimpo.sources.files import PathLike
 from garimpo.sources.scratch import staged
 from garimpo.sources.store import TableStore
 
+# The columns of the extract that market size and sector ranking depend on.
+_AGGREGATE_INPUTS = """
+    cnpj_basico cnpj cnae_fiscal_principal situacao_cadastral data_inicio_atividade
+    natureza_juridica porte_empresa capital_social qtd_socios municipio_nome""".split()
+
 
 def publish_marts(
     spark: SparkSession,
@@ -56,13 +61,14 @@ def publish_aggregates(
     Writes the market and ranking files first; ``copy_aggregates`` alone serves a finished run.
     """
     funnel, run = Funnel(spark, data_dir, rules), RunFolder(spark, out_dir)
-    market = sizing.market_by_municipality(funnel.scored, rules)
-    ranking = sizing.rank_sectors(funnel.sector_counts)
-    run_together(
-        spark,
-        partial(stages.store_ranked, market, outputs.MARKET, run),
-        partial(stages.store_ranked, ranking, outputs.RANKING, run),
-    )
+    with staged(funnel.extracted.select(_AGGREGATE_INPUTS)) as extracted:
+        market = sizing.market_by_municipality(funnel.score(extracted), rules)
+        ranking = sizing.rank_sectors(sizing.count_sectors(extracted, rules))
+        run_together(
+            spark,
+            partial(stages.store_ranked, market, outputs.MARKET, run),
+            partial(stages.store_ranked, ranking, outputs.RANKING, run),
+        )
     store = copy_aggregates(run)
 
     def labelled(table: str, **renamed: str) -> DataFrame:

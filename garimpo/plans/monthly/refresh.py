@@ -51,24 +51,25 @@ def refresh(
         if progress.state != state:
             progress.record(state)
 
-    for stage in stages:
-        inputs = [repr(funnel.rules), *map(funnel.registry.fingerprint, stage.reads)]
-        if stage.name in recorded and recorded[stage.name] == inputs + _stored_by(stage, run):
-            finished[stage.name] = recorded[stage.name]
-            statuses[stage.name] = "skipped"
-        else:
-            # Withdraw the marks of this and all later stages before their files are touched.
-            recorded = {}
-            record()
-            try:
-                stage.run(funnel, run)
-            except Exception as error:
-                statuses[stage.name] = "failed"
-                raise StageFailedError(stage.name, error, statuses) from error
-            finished[stage.name] = inputs + _stored_by(stage, run)
-            statuses[stage.name] = "done"
-            record()
-        log.info("Stage %s: %s", stage.name, statuses[stage.name])
+    with run.handing_over():
+        for stage in stages:
+            inputs = [repr(funnel.rules), *map(funnel.registry.fingerprint, stage.reads)]
+            if stage.name in recorded and recorded[stage.name] == inputs + _stored_by(stage, run):
+                finished[stage.name] = recorded[stage.name]
+                statuses[stage.name] = "skipped"
+            else:
+                # Withdraw the marks of this and all later stages before their files are touched.
+                recorded = {}
+                record()
+                try:
+                    stage.run(funnel, run)
+                except Exception as error:
+                    statuses[stage.name] = "failed"
+                    raise StageFailedError(stage.name, error, statuses) from error
+                finished[stage.name] = inputs + _stored_by(stage, run)
+                statuses[stage.name] = "done"
+                record()
+            log.info("Stage %s: %s", stage.name, statuses[stage.name])
     return statuses
 
 

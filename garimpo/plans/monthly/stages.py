@@ -45,18 +45,17 @@ def extract(funnel: Funnel, run: RunFolder) -> None:
 
 def count_sectors(funnel: Funnel, run: RunFolder) -> None:
     """Count the stored extract by municipality and sector."""
-    extracted = run.read_as_text(outputs.EXTRACT)
-    run.replace(outputs.SECTOR_COUNTS, sizing.count_sectors(extracted, funnel.rules))
+    run.replace(outputs.SECTOR_COUNTS, sizing.count_sectors(_extracted(run), funnel.rules))
 
 
 def prepare(funnel: Funnel, run: RunFolder) -> CleaningReport:
     """Clean and segment the stored extract."""
-    return store_prepared(run.read_as_text(outputs.EXTRACT), run, funnel.rules)
+    return store_prepared(_extracted(run), run, funnel.rules)
 
 
 def score(funnel: Funnel, run: RunFolder) -> None:
     """Score the stored companies, and replace the dashboard's files and tables."""
-    prepared = run.read(outputs.SEGMENTED)
+    prepared = run.handed_over(outputs.SEGMENTED) or run.read(outputs.SEGMENTED)
     if run.has(outputs.CLEAN_SECTORS):
         sectors = run.read(outputs.CLEAN_SECTORS)
     else:
@@ -141,6 +140,10 @@ def publish(scored: DataFrame, sectors: DataFrame, run: RunFolder, rules: Rules)
     return store
 
 
+def _extracted(run: RunFolder) -> DataFrame:
+    return run.handed_over(outputs.EXTRACT) or run.read_as_text(outputs.EXTRACT)
+
+
 class Stage(NamedTuple):
     """A step of the refresh: the files it stores, main output first, and the tables it reads."""
 

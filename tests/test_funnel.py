@@ -65,7 +65,9 @@ def test_establishments_may_be_partitioned_by_municipality(spark, tmp_path):
 
 @pytest.mark.parametrize("large", [False, True])
 @pytest.mark.parametrize("partitions", [[], ["municipio"]])
-def test_integer_codes_match_the_region_however_it_spells_them(spark, tmp_path, monkeypatch, large, partitions):
+def test_integer_codes_match_the_region_however_it_spells_them(
+    spark, tmp_path, monkeypatch, large, partitions
+):
     if large:
         monkeypatch.setattr("garimpo.plans.funnel.LARGE_TABLE_BYTES", 0)
     land(tmp_path, "municipios_dim", [REGION[0], REGION[1] | {"rf": "202"}])
@@ -225,8 +227,10 @@ def test_the_market_rounds_halves_to_even_and_ranks_by_municipality(spark):
 )
 def test_the_share_check_includes_both_bounds(spark, high, low, status):
     segments = [["High Ticket"]] * high + [["Low Ticket"]] * low + [["Inativa"]]
-    prepared = constant_rows(spark, ["segmento"], segments)
-    assert checks.check_segment_share(prepared, DEFAULT_RULES).first().status == status
+    prepared = constant_rows(spark, ["segmento"], segments).selectExpr("*", "'A' AS municipio_nome")
+    volumes = constant_rows(spark, ["municipio_nome", "minimo", "maximo"], [("all", 1, 99)])
+    findings = checks.check_companies(prepared, volumes, DEFAULT_RULES).collect()
+    assert [row.status for row in sorted(findings)] == [status, "missing"]
 
 
 def test_a_damaged_lead_list_is_reported(spark):

@@ -41,7 +41,8 @@ def test_market_size_order_and_validation(spark, tmp_path):
         kinds = [("05", "47", high_hot), ("05", None, high - high_hot)]
         kinds += [("01", "47", low_hot), ("01", None, low - low_hot)]
         for number, (size, activity, copies) in enumerate(kinds, 4 * at):
-            tables["estabelecimento"] += [office(number, municipio=code, cnae_fiscal=activity)] * copies
+            seat = office(number, municipio=code, cnae_fiscal=activity)
+            tables["estabelecimento"] += [seat] * copies
             tables["empresas"].append(company(number, porte_empresa=size))
             tables["socios"] += [person(number)] * 2
     write_tables(tmp_path, municipios_dim=region, volumes_esperados=volumes, **tables)
@@ -51,12 +52,16 @@ def test_market_size_order_and_validation(spark, tmp_path):
         ("Low Ticket", 275_988, 14_087, 993_556_800, 50_713_200),
     ]
     market = JOBS["tam_by_municipality"](spark, tmp_path).orderBy("posicao").collect()
-    assert [row.quantidade for row in market] == [n for row in MUNICIPALITIES for n in (row[0], row[2])]
+    assert [row.quantidade for row in market] == [
+        n for row in MUNICIPALITIES for n in (row[0], row[2])
+    ]
 
     funnel = Funnel(spark, tmp_path)
-    findings = checks.check_volumes(funnel.prepared, funnel.registry.expected_volumes).collect()
-    (share,) = checks.check_segment_share(funnel.prepared, funnel.rules).collect()
-    assert [row.status for row in [*findings, share]] == ["ok"] * 10
+    findings = checks.check_companies(
+        funnel.prepared, funnel.registry.expected_volumes, funnel.rules
+    )
+    share, *volumes = findings.orderBy("check_name").collect()
+    assert [row.status for row in [share, *volumes]] == ["ok"] * 10
     assert round(share.observed, 1) == 3.9
 
 
