@@ -108,7 +108,8 @@ def sector_from_name(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Infer each head office's section from the words of its legal and trade name.
 
     This recovers the sector points of offices whose activity code is missing or unusable. The model
-    is naive Bayes. Its counts stay in a table that is joined to the names, so every word takes part.
+    is naive Bayes. Its counts stay in a table that is joined to the names, so every word takes
+    part.
     """
     registry = Registry(spark, data_dir)
     offices = (

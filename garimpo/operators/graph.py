@@ -1,8 +1,8 @@
 """Graph algorithms as loops of joins and aggregates.
 
 A vertex may touch any share of the edges: a task is given a whole component only if that is counted
-as small. Each pass is written to scratch space, and the loops end when the graph is exhausted, never
-at a fixed depth.
+as small. Each pass is written to scratch space, and the loops end when the graph is exhausted,
+never at a fixed depth.
 """
 
 from __future__ import annotations
@@ -106,44 +106,51 @@ def descendant_sums(
     the same way. Only a large component without a hub is searched pair by pair.
     """
     measures = weights.columns[1:]
-    sums = [F.sum(name).alias(name) for name in measures]
     with ExitStack() as scratch:
-
-        def stored(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(rows))
-
-        edges, weights = stored(edges.select("parent", "child")), stored(weights)
+        edges = scratch.enter_context(staged(edges.select("parent", "child")))
+        weights = scratch.enter_context(staged(weights))
         components = connected_components(edges.toDF("a", "b")).toDF("parent", "component")
-        edges = stored(_with_sizes(edges.join(components, "parent")))
-        small = edges.where("is_small").join(weights.withColumnRenamed("vertex", "child"), "child", "left")
-        terms = [
-            small.select("parent", "child", *measures, "component")
+        edges = scratch.enter_context(staged(_with_sizes(edges.join(components, "parent"))))
+        small = (
+            edges.where("is_small")
+            .join(weights.withColumnRenamed("vertex", "child"), "child", "left")
+            .select("parent", "child", *measures, "component")
             .fillna(0, measures)
             .groupBy("component")
             .applyInArrow(small_graphs.descendant_sums, weights.schema.toNullable())
-        ]
-
-        edges = edges.where("NOT is_small").select("parent", "child")
-        if hub := _paths_through(edges).sort(F.desc("paths"), F.xxhash64("vertex")).head():
-            below = stored(_reach(edges, hub.vertex))
-            above = stored(_reach(edges.toDF("child", "parent"), hub.vertex))
-            if not hub.paths or below.count() * above.count() <= max_paths:
-                reached = lookup(descendants(edges, edges), weights, "vertex")
-                terms.append(reached.select("ancestor", *measures))
-            else:
-                common = weights.join(below, "vertex")
-                total = common.agg(*sums).head()
-                outside = edges.join(below.toDF("child"), "child", "anti").select("parent", "child")
-                entries = above.select(F.lit(hub.vertex), "vertex").where(above.vertex != hub.vertex)
-                beside = _reach(stored(outside.union(entries)), hub.vertex).toDF("parent")
-                terms += [
-                    above.withColumns({name: F.lit(total[name]) for name in measures}),
-                    # The hub, and whatever shares a cycle with it, is part of that total itself.
-                    common.join(above, "vertex").select("vertex", *(-F.col(name) for name in measures)),
-                    descendant_sums(outside.join(beside, "parent"), weights, max_paths).join(above, "vertex"),
-                    descendant_sums(edges.join(above.toDF("parent"), "parent", "anti"), weights, max_paths),
-                ]
-        return materialize(reduce(DataFrame.union, terms).groupBy("vertex").agg(*sums))
+        )
+        large = edges.where("NOT is_small").select("parent", "child")
+        terms = reduce(DataFrame.union, _terms_of_large(large, weights, max_paths, scratch), small)
+        return materialize(terms.groupBy("vertex").sum(*measures).toDF(*weights.columns))
+
+
+def _terms_of_large(
+    edges: DataFrame, weights: DataFrame, max_paths: int, scratch: ExitStack
+) -> list[DataFrame]:
+    """Rows like ``weights`` that add up to the ``descendant_sums`` of large components."""
+    measures = weights.columns[1:]
+    if not (hub := _paths_through(edges).sort(F.desc("paths"), F.xxhash64("vertex")).head()):
+        return []
+    below = scratch.enter_context(staged(_reach(edges, hub.vertex)))
+    above = scratch.enter_context(staged(_reach(edges.toDF("child", "parent"), hub.vertex)))
+    if not hub.paths or below.count() * above.count() <= max_paths:
+        return [lookup(descendants(edges, edges), weights, "vertex").select("ancestor", *measures)]
+
+    common = weights.join(below, "vertex")
+    total = common.groupBy().sum(*measures).head()
+    outside = edges.join(below.toDF("child"), "child", "anti").select("parent", "child")
+    # The hub is no longer among these edges, so it can serve as one start for all its ancestors.
+    entries = above.where(above.vertex != hub.vertex).select(F.lit(hub.vertex), "vertex")
+    reached = _reach(scratch.enter_context(staged(outside.union(entries))), hub.vertex)
+    beside = outside.join(reached.toDF("parent"), "parent")
+    unrelated = edges.join(above.toDF("parent"), "parent", "anti")
+    return [
+        above.select("vertex", *map(F.lit, total)),
+        # The hub, and whatever shares a cycle with it, is part of that total itself.
+        common.join(above, "vertex").selectExpr("vertex", *(f"-{name}" for name in measures)),
+        descendant_sums(beside, weights, max_paths).join(above, "vertex"),
+        descendant_sums(unrelated, weights, max_paths),
+    ]
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
@@ -157,27 +164,31 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, targets: DataFra
     after some levels is again divided into components.
     """
     targets, found, levels = materialize(targets), [], 4
-    with closing(Passes()) as passes, closing(Passes()) as frontiers:
-        frontier = frontiers.store(sources.selectExpr("vertex", "0 AS distance", "vertex AS source"))
-        found.append(materialize(frontier.join(targets, "vertex", "semi")))
-        memberships = passes.store(memberships)
+
+    def note(routes: DataFrame) -> None:
+        found.append(materialize(routes.join(targets, "vertex", "semi")))
+
+    start = sources.selectExpr("vertex", "0 AS distance", "vertex AS source")
+    nearest = F.expr("min(source) AS source")
+    with closing(Passes()) as remains, closing(Passes()) as frontiers:
+        memberships, frontier = remains.store(memberships), frontiers.store(start)
+        note(frontier)
         while not memberships.isEmpty():
-            memberships = passes.store(_open_components(memberships, frontier, targets))
-            searched = memberships.where("is_small").join(frontier, "vertex", "left")
-            routes = searched.groupBy("component").applyInArrow(small_graphs.routes, frontier.schema)
-            found.append(materialize(routes.join(targets, "vertex", "semi")))
+            memberships = remains.store(_open_components(memberships, frontier, targets))
+            small = memberships.where("is_small").join(frontier, "vertex", "left")
+            note(small.groupBy("component").applyInArrow(small_graphs.routes, frontier.schema))
 
             memberships = memberships.where("NOT is_small").select("hub", "vertex")
             for _ in range(levels):
                 if memberships.isEmpty():
                     break
-                nearest = exprs("min(distance) + 1 AS distance", "min(source) AS source")
-                with staged(memberships.join(frontier, "vertex").groupBy("hub").agg(*nearest)) as passed:
-                    offers = memberships.join(passed, "hub").groupBy("vertex", "distance")
-                    reached = offers.agg(F.expr("min(source) AS source"))
-                    frontier = frontiers.store(reached.join(frontier, "vertex", "anti"))
-                    memberships = passes.store(memberships.join(passed, "hub", "anti"))
-                found.append(materialize(frontier.join(targets, "vertex", "semi")))
+                entered = memberships.join(frontier, "vertex")
+                hubs = entered.groupBy("hub", F.expr("distance + 1 AS distance")).agg(nearest)
+                with staged(hubs) as hubs:
+                    offers = memberships.join(hubs, "hub").groupBy("vertex", "distance")
+                    frontier = frontiers.store(offers.agg(nearest).join(frontier, "vertex", "anti"))
+                    memberships = remains.store(memberships.join(hubs, "hub", "anti"))
+                note(frontier)
             levels *= 2
     return targets.join(reduce(DataFrame.union, found), "vertex", "left")
 

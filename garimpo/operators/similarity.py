@@ -150,12 +150,10 @@ def _spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
 
 
 def _compared(proposals: DataFrame, names: DataFrame, group: str) -> DataFrame:
-    """The group, both names with their counts, and the exact ``similarity`` of pairs of name ids."""
-
-    def side(end: str) -> DataFrame:
-        return names.select("name_id", group, "name", "count").toDF(end, group, f"name_{end}", f"count_{end}")
-
-    named = proposals.join(side("a"), "a").join(side("b"), ["b", group])
+    """The group, both names and counts, and the exact ``similarity`` for pairs of name ids."""
+    names = names.select("name_id", group, "name", "count")
+    of_a, of_b = (names.toDF(end, group, f"name_{end}", f"count_{end}") for end in "ab")
+    named = proposals.join(of_a, "a").join(of_b, ["b", group])
     first, second = _trigrams("name_a"), _trigrams("name_b")
     jaccard = f"size(array_intersect({first}, {second})) / size(array_union({first}, {second}))"
     return named.selectExpr("* EXCEPT (a, b)", f"{jaccard} AS similarity")

@@ -56,7 +56,8 @@ def descendant_sums(edges: pa.Table) -> pa.Table:
         below[node_of[parent]] |= {node_of[child]} - {node_of[parent]}
     parents = Counter(child for children in below for child in children)
 
-    # Per node: the weight of its own tree, the shared nodes below it, and the weight of their trees.
+    # Per node: the weight of its own tree, the shared nodes below it, and the weight of their
+    # trees.
     own, shared, shared_weight, waiting = {}, {}, {}, parents.copy()
     for node in reversed(range(len(cycles))):
         own[node] = sum(weight.get(vertex, nothing) for vertex in cycles[node])
@@ -82,7 +83,7 @@ def descendant_sums(edges: pa.Table) -> pa.Table:
 
 
 def _strong_components(pairs: list[tuple]) -> list[list]:
-    """The groups of vertices that all reach each other, parents first, by Kosaraju's two searches."""
+    """The groups of vertices that reach each other, parents first, by Kosaraju's method."""
     children, parents = defaultdict(list), defaultdict(list)
     for parent, child in pairs:
         children[parent].append(child)

@@ -24,8 +24,8 @@ LARGE_TABLE_BYTES = 128 * 2**20
 class Funnel:
     """Registry, extract, prepared companies, scored companies, leads.
 
-    Spark runs only the rules that a job's result depends on. The one thing that is stored on the way
-    is the region's part of a large table, so that the table is scanned just once.
+    Spark runs only the rules that a job's result depends on. The one thing that is stored on the
+    way is the region's part of a large table, so that the table is scanned just once.
     """
 
     def __init__(self, spark: SparkSession, data_dir: PathLike, rules: Rules = DEFAULT_RULES):

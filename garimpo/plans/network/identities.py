@@ -7,8 +7,8 @@ which any does: the same company, else the municipality of its head office, else
 Otherwise it stays a person of its own, since a wrong merge would fuse two economic groups.
 
 A clue proposes who could be meant: the number with the name's initials, or what else is left of the
-row. A person fits if every word that the row spells out is theirs. The fits of each distinct form are
-reduced to "one person" or "several", and rows look up their own form.
+row. A person fits if every word that the row spells out is theirs. The fits of each distinct form
+are reduced to "one person" or "several", and rows look up their own form.
 """
 
 from __future__ import annotations
@@ -29,11 +29,15 @@ from garimpo.sources.scratch import materialize
 
 _SPELLING = ["cnpj_basico", "cnpj_cpf_socio", "nome_socio"]
 
-# The particles between Portuguese names, which abbreviations keep or drop at will. "E." is an initial.
+# The particles between Portuguese names, which abbreviations keep or drop at will. "E." is an
+# initial.
 _PARTICLE = r"(?i)(?<=\S)\s++(?:d[aeo]s?|e)(?=\s++\S)"
 
 _INITIALS = "array_join(transform(words, word -> left(word, 1)), '')"
-_WORDS_AGREE = "forall(zip_with(written, words, (a, b) -> a IS NULL OR a IN (b, left(b, 1))), x -> x)"
+_WORDS_AGREE = """forall(
+    zip_with(written, words, (given, word) -> given IS NULL OR given IN (word, left(word, 1))),
+    agrees -> agrees
+)"""
 
 # Each kind of incomplete row, and the SQL for the clue that such a row still gives.
 _CLUES = {

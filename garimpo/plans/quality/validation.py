@@ -24,8 +24,8 @@ def validation_report(
 ) -> DataFrame:
     """Check volumes against outside estimates, the High Ticket share, and the lead list.
 
-    The stored outputs of the run in ``run_dir`` are checked, and missing ones are named in an error.
-    Without it, a trial run on the present registry is stored in scratch space and checked.
+    The stored outputs of the run in ``run_dir`` are checked, and missing ones are named in an
+    error. Without it, a trial run on the present registry is stored in scratch space and checked.
     """
     funnel, run = Funnel(spark, data_dir, rules), RunFolder(spark, run_dir)
     if run_dir is None:

@@ -32,8 +32,8 @@ def upsert_establishments(
 
     The table starts from the registry snapshot and takes a further delivery on every run with the
     same ``out_dir``. It remembers deletes, so a late older change revives nothing. Changes without
-    a time or with an unknown operation go to a quarantine table. A further delivery reads and writes
-    only the establishments that it names.
+    a time or with an unknown operation go to a quarantine table. A further delivery reads and
+    writes only the establishments that it names.
     """
     registry = Registry(spark, data_dir)
     store = TableStore(output_folder(spark, out_dir, "establishments"))

@@ -24,9 +24,9 @@ def is_broadcast_anyway(table: DataFrame) -> bool:
 def stores_integers(table: DataFrame, column: str) -> bool:
     """Whether a Parquet table keeps ``column`` as an integer.
 
-    A partition column has no declared type. It is an integer if all its folders are named as integers
-    are written, so one leading zero makes it text. Any other column has the type in the first file's
-    footer, and Spark refuses to read a file that differs from it.
+    A partition column has no declared type. It is an integer if all its folders are named as
+    integers are written, so one leading zero makes it text. Any other column has the type in the
+    first file's footer, and Spark refuses to read a file that differs from it.
     """
     files = table._jdf.inputFiles()
     if not files:

@@ -55,7 +55,7 @@ class Passes:
         self._folder: Location | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """``materialize`` the rows, which may read the previous state, and then remove that state."""
+        """``materialize`` the rows, and then remove the previous state, which they may read."""
         previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "table")
         stored = _stored_in(self._folder, rows)
         if previous:

@@ -93,7 +93,7 @@ class Tables:
             condition = _any_of([f"{quoted(column)} = {literal(key)}" for (key,) in listed])
             return self._read(name, lambda rows: rows.where(condition))
         keys = broadcast_if_few(keys, wanted.count())
-        return self._read(name, lambda rows: lookup(rows, keys, column, "semi").select(rows.columns))
+        return self._read(name, lambda rows: lookup(rows, keys, column, "semi")[rows.columns])
 
     def read_with(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the table's, if it exists yet."""
@@ -135,7 +135,9 @@ class Commit(Tables):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return just these rows as stored."""
-        return self._write(name, rows, self.manifest[name]) if name in self else self.replace(name, rows)
+        if name not in self:
+            return self.replace(name, rows)
+        return self._write(name, rows, self.manifest[name])
 
     def upsert(self, name: str, rows: DataFrame, key: str, removed: str = "false") -> None:
         """Let ``rows`` take the place of the table's rows with the same unique ``key``.
@@ -195,7 +197,7 @@ class TableStore(Tables):
                 self._compact(name)
 
     def create_views(self, database: str) -> None:
-        """Show the tables to SQL clients as views in a catalog database, now and after each commit."""
+        """Keep the tables visible to SQL clients as views in a catalog database, from now on."""
         self._record(databases=sorted({database, *self._journal.state.get("databases", [])}))
 
     def unused_folders(self) -> list[str]:
@@ -220,8 +222,9 @@ class TableStore(Tables):
                 self.root.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(name)}")
 
     def _compact(self, name: str) -> None:
+        index = self.manifest[name].get("index")
         with self.commit() as commit:
-            commit.replace(name, self.read(name).hint("rebalance"), self.manifest[name].get("index"))
+            commit.replace(name, self.read(name).hint("rebalance"), index)
 
 
 def _any_of(conditions: Sequence[str]) -> str:

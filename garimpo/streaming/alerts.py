@@ -60,7 +60,8 @@ def stream_new_leads(
         )
         alerts, write = with_value(qualifying, rules), commit.replace
         if NEW_LEAD_TABLE in commit:
-            alerts, write = alerts.union(commit.read_matching(NEW_LEAD_TABLE, regional)), commit.upsert
+            stored = commit.read_matching(NEW_LEAD_TABLE, regional)
+            alerts, write = alerts.union(stored), commit.upsert
         earliest = first_per_key(alerts, ["cnpj_basico"], changes.CHANGE_ORDER)
         write(NEW_LEAD_TABLE, earliest, "cnpj_basico")
 
@@ -95,7 +96,8 @@ def stream_change_follow_up(
 
     A pair appears whichever side arrives first, and however late the other one is. The pairs of one
     company and period are spread over ``salts`` squared keys, and each row is kept ``salts`` times.
-    Both ``hours`` and ``salts`` shape the stored state, so they must stay the same for an ``out_dir``.
+    Both ``hours`` and ``salts`` shape the stored state, so they must stay the same for an
+    ``out_dir``.
     """
     registry = Registry(spark, data_dir)
     span = hours * 3_600 * _MICROS_PER_SECOND

@@ -45,7 +45,8 @@ def once_per_id(stream: DataFrame, key: str) -> DataFrame:
     """Each row of a feed once, where rows with the same whole number in ``key`` are copies.
 
     Streaming deduplication sends every copy to the task that holds the id's state. So the copies
-    that are read together are dropped first, and one row delivered endlessly cannot flood that task.
+    that are read together are dropped first, and one row delivered endlessly cannot flood that
+    task.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,13 +40,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_registry() -> Path:
     """About 8,000 establishments."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_registry() -> Path:
     """About 80,000 establishments: enough to learn from and to estimate."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,9 @@ def awkward_registry(tmp_path_factory: pytest.TempPathFactory) -> Path:
 def empty_registry(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """All tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), municipios_dim=[])
+
+
+def _sample(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name

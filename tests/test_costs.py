@@ -28,7 +28,9 @@ def country(tmp_path_factory):
     places = ["0101"] + ["0909"] * 19
     return write_tables(
         tmp_path_factory.mktemp("country"),
-        estabelecimento=[office(n, municipio=places[n % 20], cnae_fiscal=None) for n in range(COMPANIES)],
+        estabelecimento=[
+            office(n, municipio=places[n % 20], cnae_fiscal=None) for n in range(COMPANIES)
+        ],
         empresas=[company(n) for n in range(COMPANIES)],
     )
 
@@ -47,10 +49,13 @@ def country(tmp_path_factory):
 def test_one_change_costs_little_however_much_is_stored(spark, country, tmp_path, name):
     data = shutil.copytree(country, tmp_path / "data")
     statuses = ["02", "08"]
-    backlog = [change(n, n, "2026-07-01", situacao_cadastral=statuses[n % 2]) for n in range(20_000)]
+    backlog = [
+        change(n, n, "2026-07-01", situacao_cadastral=statuses[n % 2]) for n in range(20_000)
+    ]
     land(data, "estabelecimento_mudancas", backlog)
     before = JOBS[name](spark, data, tmp_path / "out")
 
+    # The feed is rotated: the backlog's file is emptied, and one change arrives in a new one.
     max((data / "estabelecimento_mudancas.parquet").iterdir()).unlink()
     land(data, "estabelecimento_mudancas", [])
     further = [change(30_000, 10_001, "2026-08-01")]
@@ -65,7 +70,8 @@ def test_one_change_costs_little_however_much_is_stored(spark, country, tmp_path
 
 def test_a_large_extraction_reads_each_table_once(spark, country, tmp_path, monkeypatch):
     monkeypatch.setattr("garimpo.plans.funnel.LARGE_TABLE_BYTES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), cost_of(spark, tmp_path) as cost:
+    never_small = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, never_small), cost_of(spark, tmp_path) as cost:
         assert Funnel(spark, country).extracted.count() == COMPANIES / 20
 
     assert cost.read < 2.5 * COMPANIES and cost.shuffled < COMPANIES / 5
@@ -78,7 +84,8 @@ def test_cross_ownership_and_long_chains_need_few_rows(spark, tmp_path):
     with cost_of(spark, tmp_path) as cost:
         sums = dict(graph.descendant_sums(chain.union(mutual), weights).collect())
 
-    assert sums == dict.fromkeys(range(1_500), 1_499) | {n: 15_000 - n for n in range(10_000, 15_000)}
+    along_chain = {vertex: 15_000 - vertex for vertex in range(10_000, 15_000)}
+    assert sums == dict.fromkeys(range(1_500), 1_499) | along_chain
     assert cost.shuffled < 100_000
 
 
@@ -103,7 +110,11 @@ def test_the_companies_of_two_near_names_are_paired_by_many_tasks(spark):
 
 
 def test_copies_and_a_much_contacted_company_flood_no_task_of_a_stream(spark, tmp_path):
-    called = {"cnpj_basico": root(1), "contatado_em": instant("2026-07-02"), "registrado_em": instant("2026-07-02")}
+    called = {
+        "cnpj_basico": root(1),
+        "contatado_em": instant("2026-07-02"),
+        "registrado_em": instant("2026-07-02"),
+    }
     write_tables(
         tmp_path,
         estabelecimento_mudancas=[change(1, 1, "2026-07-01")] * 20_000,

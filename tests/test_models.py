@@ -136,7 +136,8 @@ def test_sections_are_read_from_names(learned, large_registry):
 
 
 def test_a_word_counts_however_few_names_have_it(spark, tmp_path):
-    trades = [("PADARIA", "1091101")] * 20 + [("OBRAS", "4120400")] * 20 + [("FRETES", "4930202")] * 10
+    trades = [("PADARIA", "1091101")] * 20 + [("OBRAS", "4120400")] * 20
+    trades += [("FRETES", "4930202")] * 10
     write_tables(
         tmp_path,
         estabelecimento=[office(at, cnae_fiscal=code) for at, (_, code) in enumerate(trades)],
@@ -148,7 +149,9 @@ def test_a_word_counts_however_few_names_have_it(spark, tmp_path):
 
 @pytest.mark.usefixtures("learned")
 def test_a_callers_own_model_works_after_the_jobs(spark):
-    rows = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), F.expr("id % 2 AS label"))
+    rows = spark.range(4).select(
+        array_to_vector(F.array("id")).alias("features"), F.expr("id % 2 AS label")
+    )
     assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).collect()) == 4
 
 

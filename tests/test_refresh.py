@@ -228,7 +228,9 @@ def test_damage_to_a_stored_run_is_noticed_and_mended(spark, tiny_registry, tmp_
     assert inspect_outputs(run).where("NOT present").first().output_name == outputs.DASHBOARD_STORE
     assert redone() == ["score", "validate"]
 
-    land(tiny_registry, "volumes_esperados", [{"municipio_nome": "ALTO", "minimo": 9, "maximo": 99}])
+    land(
+        tiny_registry, "volumes_esperados", [{"municipio_nome": "ALTO", "minimo": 9, "maximo": 99}]
+    )
     assert redone() == ["validate"]
     assert warnings() == {("volume", "below")}
 

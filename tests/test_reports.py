@@ -42,16 +42,23 @@ def rows(columns: str, *values: tuple, **shared) -> list[dict]:
     return [dict(zip(columns.split(), row)) | shared for row in values]
 
 
+LISTED_TWICE = office(
+    3, bairro="Vila  Nova", correio_eletronico="a@b@c", data_inicio_atividades="20110101"
+)
 TABLES = {
     "municipios_dim": REGION + rows("rf municipio_nome", ("0303", "ALTO"), ("0404", "VAZIO")),
     "estabelecimento": [
         office(1, bairro=" centro ", correio_eletronico="a@x.example"),
         *[office(1, 2, matriz_filial="2", municipio="0202")] * 2,
         office(1, 3, matriz_filial="2", municipio="0909", uf="XB"),
-        office(2, bairro="CENTRO", correio_eletronico=" Conta@x.example", ddd1="13", telefone1="555"),
-        *[office(3, bairro="Vila  Nova", correio_eletronico="a@b@c", data_inicio_atividades="20110101")] * 2,
+        office(
+            2, bairro="CENTRO", correio_eletronico=" Conta@x.example", ddd1="13", telefone1="555"
+        ),
+        *[LISTED_TWICE] * 2,
         office(3, 2, municipio="0909"),
-        office(4, municipio="0202", bairro=" ", cnae_fiscal=FARMING, data_inicio_atividades="20130101")
+        office(
+            4, municipio="0202", bairro=" ", cnae_fiscal=FARMING, data_inicio_atividades="20130101"
+        )
         | {"cnae_fiscal_secundaria": f"{RETAIL}, {BUILDING},{RETAIL},{FARMING},471"},
         office(5, municipio="0303", data_inicio_atividades="20241115"),
         office(6, municipio="0202", cnae_fiscal=BUILDING),
@@ -221,14 +228,20 @@ ALL_ROWS = {
         *((year, horizon, 1, 1, 1.0) for year in (2011, 2013) for horizon in (1, 2, 5)),
     ],
     "secondary_activity_leads": [(root(4), "BAIXO", LOW, 50, 75, 2, BUILDING)],
-    "branch_footprint": [(root(1), "EMPRESA 1", 2, 1, 2, 2, True), (root(10), None, 1, 1, 1, 1, False)],
+    "branch_footprint": [
+        (root(1), "EMPRESA 1", 2, 1, 2, 2, True),
+        (root(10), None, 1, 1, 1, 1, False),
+    ],
     "lead_contact_quality": [
         (root(1), "a@x.example", None, 1, 0, True),
         (root(2), "conta@x.example", "13-555", 2, 2, False),
         (root(3), None, None, 0, 0, False),
         (root(6), None, None, 0, 0, False),
     ],
-    "ltv_from_contracts": [(HIGH, 2, 150.0, 15.0, 2250.0, 3, 6750.0), (LOW, 0, None, None, None, 4, None)],
+    "ltv_from_contracts": [
+        (HIGH, 2, 150.0, 15.0, 2250.0, 3, 6750.0),
+        (LOW, 0, None, None, None, 4, None),
+    ],
     "score_conversion_lift": [
         (100, 1, 1, 1, 1.0, 1.5, 0.5),
         (85, 2, 1, 1, 1.0, 1.5, 1.0),

@@ -148,7 +148,9 @@ def test_upserts_replace_and_remove_rows(spark, place, monkeypatch, max_folders,
     monkeypatch.setattr("garimpo.sources.store.MAX_LISTED_KEYS", max_listed)
     store = TableStore(place)
     with store.commit() as commit:
-        commit.replace("a", constant_rows(spark, ["value", "id"], [("old", n) for n in range(4)]), "id")
+        commit.replace(
+            "a", constant_rows(spark, ["value", "id"], [("old", n) for n in range(4)]), "id"
+        )
     store.create_views("upserted")
     for delta in ([("new", 1), ("", 2), ("", 3)], [("newer", 1), ("back", 3)], [("added", 4)]):
         with store.commit() as commit:

@@ -75,7 +75,9 @@ def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path):
 
 
 @pytest.mark.parametrize("specification", ["establishment_history", "stream_status_alerts"])
-def test_a_busy_establishment_is_sliced_with_the_same_result(spark, awkward_registry, specification):
+def test_a_busy_establishment_is_sliced_with_the_same_result(
+    spark, awkward_registry, specification
+):
     registry = Registry(spark, awkward_registry)
     many_slices = {
         "spark.sql.shuffle.partitions": "40",
@@ -112,7 +114,10 @@ def test_the_market_resumes_after_a_stop_and_takes_late_arrivals(spark, tmp_path
 
 
 def test_a_smaller_second_delivery_of_the_same_month_is_applied(spark, tmp_path):
-    registry = {"estabelecimento": list(map(office, range(5))), "empresas": list(map(company, range(5)))}
+    registry = {
+        "estabelecimento": list(map(office, range(5))),
+        "empresas": list(map(company, range(5))),
+    }
     for at, closed in enumerate([(1, 2), (3,)]):
         deletes = [change(number, number, "2026-11-01", "D") for number in closed]
         data = write_tables(tmp_path / str(at), **registry, estabelecimento_mudancas=deletes)
