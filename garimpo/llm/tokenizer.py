@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from itertools import islice
+from functools import partial
+from itertools import islice, pairwise
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 
@@ -18,17 +19,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from garimpo.errors import ConfigurationError
+from garimpo.llm.batches import offsets_of
 from garimpo.sources.files import PathLike
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A worker remembers this many short fragments, about 100 MB. It then keeps the half that it met
+# A worker remembers this many short fragments, about 50 MB. It then keeps the half that it met
 # first, which holds the common ones.
-_MAX_REMEMBERED = 750_000
+_MAX_REMEMBERED = 340_000
 _MAX_REMEMBERED_CHARS = 40
+_RUN_WORDS = 100
 
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -53,6 +57,7 @@ class Encoder:
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
             or any(definition[step] for step in ("normalizer", "truncation", "padding"))
+            or not definition["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
             or not all(token["special"] for token in definition["added_tokens"])
         ):
             raise ConfigurationError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -78,27 +83,43 @@ class Encoder:
     def _encoded(self, fragments: list[str]) -> pa.Array:
         """The ids of each fragment, as the bytes of unsigned 32-bit numbers."""
         shared = self._shared.value
-        if "tokenizer" not in shared:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
-            shared["tokenizer"].encode_special_tokens = True
         if len(shared["fragments"]) > _MAX_REMEMBERED:
             shared["fragments"] = dict(islice(shared["fragments"].items(), _MAX_REMEMBERED // 2))
         remembered = shared["fragments"]
 
         ids = list(map(remembered.get, fragments))
         new = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), 1024):
-            places = new[first : first + 1024]
-            encodings = shared["tokenizer"].encode_batch_fast(
-                [fragments[place] for place in places], add_special_tokens=False
-            )
-            for place, encoding in zip(places, encodings):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if len(fragments[place]) <= _MAX_REMEMBERED_CHARS:
-                    remembered[fragments[place]] = ids[place]
+        for place, packed in zip(new, self._tokenised([fragments[place] for place in new])):
+            ids[place] = packed
+            if len(fragments[place]) <= _MAX_REMEMBERED_CHARS:
+                remembered[fragments[place]] = packed
         return pa.array(ids, pa.large_binary())
 
+    def _tokenised(self, fragments: list[str]) -> list[bytes]:
+        """A call to the tokenizer costs as much as a word, so words are sent in runs.
+
+        The ids are divided among the fragments again by the number of bytes that each stands for.
+        """
+        shared = self._shared.value
+        if "tokenizer" not in shared:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared["tokenizer"] = tokenizer = Tokenizer.from_str(shared["definition"])
+            tokenizer.encode_special_tokens = True
+            tokens = map(tokenizer.id_to_token, range(self.vocabulary_size))
+            shared["token_bytes"] = np.array([len(token or "") for token in tokens])
+
+        runs, ids = [[]], array("I")
+        for fragment in fragments:
+            if fragment[0] != " " or not fragment[1:2].isalnum() or len(runs[-1]) >= _RUN_WORDS:
+                runs.append([])
+            runs[-1].append(fragment)
+        encode = partial(shared["tokenizer"].encode_batch_fast, add_special_tokens=False)
+        for run in runs:
+            ids.extend(encode(["".join(run)])[0].ids)
+        fragment_offsets = offsets_of([len(fragment.encode()) for fragment in fragments])
+        cuts = offsets_of(shared["token_bytes"][ids]).searchsorted(fragment_offsets)
+        return [ids[start:end].tobytes() for start, end in pairwise(cuts.tolist())]
+
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets of the values. Null is empty."""
