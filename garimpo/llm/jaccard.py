@@ -25,6 +25,7 @@ from xxhash import xxh3_128_digest
 
 from garimpo.errors import ConfigurationError
 from garimpo.functions.sql import exprs
+from garimpo.llm.arrays import let, total
 from garimpo.llm.batches import Batches, batch_of, offsets_of, slices
 from garimpo.llm.corpus import keyed_texts, only_keys, read_table, without_keys
 from garimpo.llm.shingles import ShingleOrder, signatures
@@ -40,7 +41,8 @@ TILE_SIDE = 256
 # With more comparisons than this left, another pass of pivots is tried first.
 MAX_DIRECT_COMPARISONS = 200_000_000
 
-# The parity bitmap of a set, in 64-bit words. Two differ in at most as many bits as the sets do.
+# Each token flips one bit of its set's parity bitmap, so two bitmaps differ in at most as many bits
+# as the sets do in tokens. The fine one has a few bits per token; the coarse one, these 64-bit words.
 _PARITY_WORDS = 8
 
 _SETS = pa.schema(
@@ -51,6 +53,7 @@ _SETS = pa.schema(
         "fingerprint": pa.binary(),
         "tokens": pa.list_(pa.int64()),
         "parity": pa.list_(pa.int64()),
+        "fine_parity": pa.list_(pa.int64()),
         "signature": pa.list_(pa.int64()),
         "bound": pa.list_(pa.int64()),
     }
@@ -161,7 +164,7 @@ class _SelfJoin:
         copies with a linear number of pairs. Afterwards only pairs in different components can
         change anything, and all of those are examined.
         """
-        links = self._stored(self._verified(self._pivot_pairs(self._postings, 0)))
+        links = self._pivot_links(self._postings, 0)
         earlier_work, attempt = inf, 0
         while True:
             components = self._stored(connected_components(links))
@@ -170,9 +173,8 @@ class _SelfJoin:
             if work <= MAX_DIRECT_COMPARISONS or work > 0.75 * earlier_work:
                 break
             earlier_work, attempt = work, attempt + 1
-            pairs = self._pivot_pairs(members.where("is_outsider"), attempt)
-            links = links.union(self._stored(self._verified(pairs)))
-        if not work or (bridges := self._stored(self._verified(self._pairs(members)))).isEmpty():
+            links = links.union(self._pivot_links(members.where("is_outsider"), attempt))
+        if not work or (bridges := self._verified(self._pairs(members))).isEmpty():
             return components
         return connected_components(components.toDF("a", "b").union(bridges.select("a", "b")))
 
@@ -181,22 +183,24 @@ class _SelfJoin:
         apart = self._postings.selectExpr("*", "vertex AS component")
         return self._verified(self._pairs(self._unsettled(apart)))
 
-    def _pivot_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
-        """Each set with the pivot of each of its signatures.
+    def _pivot_links(self, postings: DataFrame, attempt: int) -> DataFrame:
+        """Links between sets and the pivots of their signatures, at most one proposed by each set.
 
-        The first choice is the set with the fewest rarer tokens: among near copies, the original.
-        Later attempts draw the pivot at random.
+        The first pivot is the set with the fewest rarer tokens: among near copies, the original.
+        Later attempts draw it at random. A set tries the pivot that the most sets resemble.
         """
         rank = f"xxhash64({attempt}, vertex)" if attempt else "size - bound"
         pivots = postings.groupBy("signature").agg(
             *exprs(f"min(struct({rank} AS rank, size, vertex, bound)) AS pivot", "count(*) AS n")
         )
-        return (
+        pairs = self._plausible(
             lookup(postings, pivots.where("n > 1"), "signature", "inner")
             .where("vertex <> pivot.vertex")
             .where(self._suffices("least(bound, pivot.bound)", "size + pivot.size"))
             .selectExpr("vertex AS a", "pivot.vertex AS b")
         )
+        favourite = F.expr("max(struct(count, b)).b AS b")
+        return self._verified(lookup(pairs, pairs.groupBy("b").count(), "b").groupBy("a").agg(favourite))
 
     def _unsettled(self, postings: DataFrame) -> DataFrame:
         """The postings of signatures that span components. Outsiders are those not in the largest."""
@@ -243,26 +247,37 @@ class _SelfJoin:
         )
         unequal = " + ".join(f"bit_count(x.parity[{n}] ^ y.parity[{n}])" for n in range(_PARITY_WORDS))
         overlap = f"least(x.bound, y.bound, (x.size + y.size - ({unequal})) div 2)"
-        return (
+        return self._plausible(
             outsiders.join(others, ["signature", "tile_row", "tile_column"])
             .where("x.component <> y.component AND (x.vertex < y.vertex OR NOT y.is_outsider)")
             .where(self._suffices(overlap, "x.size + y.size"))
             .selectExpr("least(x.vertex, y.vertex) AS a", "greatest(x.vertex, y.vertex) AS b")
         )
 
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that their fine bitmaps leave open, at a small part of the cost of their sets."""
+        folded = "aggregate(sequence(n, size(long) - 1, size(short)), word, (w, at) -> w ^ long[at])"
+        unequal = let(
+            total(f"transform(short, (word, n) -> bit_count({folded}))"),
+            short="IF(size_a < size_b, value_a, value_b)",
+            long="IF(size_a < size_b, value_b, value_a)",
+        )
+        return self._reaching(pairs, "fine_parity", f"(size_a + size_b - {unequal}) div 2")
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        pairs = self._stored(pairs.distinct())
-        ends = broadcast_if_few(pairs.selectExpr("stack(2, a, b) AS vertex"), 2 * pairs.count())
-        tokens = self._column("tokens").join(ends, "vertex", "semi")
-        for end in "ba":
-            pairs = pairs.join(tokens.toDF(end, f"tokens_{end}"), end)
-        # Through a generator, so that the filter does not intersect the sets a second time.
-        measures = """inline(array(named_struct(
-            'overlap', bigint(size(array_intersect(tokens_a, tokens_b))),
-            'sizes', bigint(size(tokens_a)) + size(tokens_b)
-        )))"""
-        return (
-            pairs.selectExpr("a", "b", measures)
+        return self._reaching(pairs, "tokens", "bigint(size(array_intersect(value_a, value_b)))")
+
+    def _reaching(self, pairs: DataFrame, column: str, overlap: str) -> DataFrame:
+        """The distinct pairs whose ``overlap``, from the two values of a column, is enough."""
+        pairs = self._stored(pairs.select("a", "b").distinct())
+        count, values = pairs.count(), self._column(column, "size")
+        first, second = (values.toDF(end, f"value_{end}", f"size_{end}") for end in "ab")
+        # Through a generator, so that the filter does not work out the overlap a second time.
+        measures = f"explode(array({overlap})) AS overlap", "size_a + size_b AS sizes"
+        return self._stored(
+            first.join(broadcast_if_few(pairs, count), "a")
+            .join(second.join(broadcast_if_few(pairs.select("b"), count), "b", "semi"), "b")
+            .selectExpr("a", "b", *measures)
             .where(self._suffices("overlap", "sizes"))
             .selectExpr("a", "b", "overlap / (sizes - overlap) AS jaccard")
         )
@@ -272,8 +287,8 @@ class _SelfJoin:
         above, below = self._threshold.as_integer_ratio()
         return f"{above + below} * ({overlap}) >= {above} * ({sizes})"
 
-    def _column(self, name: str) -> DataFrame:
-        return self.sets.where(f"{name} IS NOT NULL").select("vertex", name)
+    def _column(self, name: str, *others: str) -> DataFrame:
+        return self.sets.where(f"{name} IS NOT NULL").select("vertex", name, *others)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return self._scratch.enter_context(staged(rows))
@@ -309,13 +324,15 @@ def _shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
             keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
             rows = []
             for key, tokens, own in zip(keys, sets, by_set):
-                index = (tokens, _parity(tokens), found[own], bounds[own]) if len(own) else [None] * 4
+                index = (tokens, *_parities(tokens), found[own], bounds[own]) if len(own) else [None] * 5
                 rows.append((*key, len(tokens), xxh3_128_digest(tokens), *index))
             yield batch_of(rows, _SETS)
 
     return texts.mapInArrow(described, from_arrow_schema(_SETS))
 
 
-def _parity(tokens: np.ndarray) -> np.ndarray:
-    bits = 64 * _PARITY_WORDS
-    return np.packbits(np.bincount(tokens % bits, minlength=bits) & 1).view(np.int64)
+def _parities(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The coarse and the fine bitmap. Lengths are powers of two, so a longer folds onto a shorter."""
+    bits = max(64 * _PARITY_WORDS, 2 << len(tokens).bit_length())
+    fine = np.packbits(np.bincount(tokens % bits, minlength=bits) & 1).view(np.int64)
+    return np.bitwise_xor.reduce(fine.reshape(-1, _PARITY_WORDS)), fine
