@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of word shingles, and the groups of near duplicates that it links.
 
 Three scans read the texts and none shuffles them. The first counts shingles, the second finds the
-signatures that occur more than once, and the third stores the sets that have such a signature.
+signatures that occur more than once, and the third stores the sets that have enough of those.
 Equal sets become one vertex. Every proposed pair is measured on its whole sets.
 
 Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
@@ -28,7 +28,7 @@ from garimpo.functions.sql import exprs
 from garimpo.llm.arrays import let, total
 from garimpo.llm.batches import Batches, batch_of, offsets_of, slices
 from garimpo.llm.corpus import keyed_texts, only_keys, read_table, without_keys
-from garimpo.llm.shingles import ShingleOrder, signatures
+from garimpo.llm.shingles import ShingleOrder, signatures, worth_joining
 from garimpo.llm.summaries import HashFilter
 from garimpo.operators.graph import connected_components
 from garimpo.operators.keyed import broadcast_if_few, lookup
@@ -324,6 +324,7 @@ def _shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
             keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
             rows = []
             for key, tokens, own in zip(keys, sets, by_set):
+                own = own[worth_joining(tokens, bounds[own], threshold)]
                 index = (tokens, *_parities(tokens), found[own], bounds[own]) if len(own) else [None] * 5
                 rows.append((*key, len(tokens), xxh3_128_digest(tokens), *index))
             yield batch_of(rows, _SETS)

@@ -94,13 +94,14 @@ def signatures(tokens: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.
     """The distinct signatures of an ordered set, each with a bound on the overlap.
 
     Two sets with a Jaccard similarity of ``threshold`` or more share a signature whose bound, in
-    both of them, is at least their true overlap.
+    both of them, is at least their true overlap. A rare prefix goes on for some ``_spare`` tokens,
+    whose bounds are too low for that, and which serve only ``worth_joining``.
     """
     size = len(tokens)
-    least_overlap = -(-size * threshold.numerator // threshold.denominator)
+    least_overlap = _least_overlap(size, threshold)
     prefix = min(size - least_overlap + 1, size)
-    rare = min(int(tokens.searchsorted(1 << BAND_SHIFT)), prefix)
-    if rare == prefix:
+    rare = min(int(tokens.searchsorted(1 << BAND_SHIFT)), prefix + _spare(size, threshold))
+    if rare >= prefix:
         return tokens[:rare], np.arange(size, size - rare, -1)
 
     bounds = dict(zip(tokens[:rare].tolist(), range(size, 0, -1)))
@@ -113,6 +114,28 @@ def signatures(tokens: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.
     return np.fromiter(bounds, np.int64), np.fromiter(bounds.values(), np.int64)
 
 
+def worth_joining(tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Which of a set's signatures may lead to a link, given the ``bounds`` of those that recur.
+
+    In a large corpus nearly every set shares some rare token by chance. But one with a similar set
+    shares one more for every spare token of the smaller of the two.
+    """
+    least_overlap = _least_overlap(len(tokens), threshold)
+    last = len(tokens) - least_overlap + _spare(len(tokens), threshold)
+    if 0 < len(bounds) <= _spare(least_overlap, threshold) and not tokens[last] >> BAND_SHIFT:
+        return np.zeros(len(bounds), bool)
+    return bounds >= least_overlap
+
+
+def _least_overlap(size: int, threshold: Fraction) -> int:
+    return -(-size * threshold.numerator // threshold.denominator)
+
+
+def _spare(size: int, threshold: Fraction) -> int:
+    least_overlap = _least_overlap(size, threshold)
+    return min(size - least_overlap, least_overlap) // 2
+
+
 def _group_count(size: int, threshold: Fraction) -> int:
     """Tokens combine only within groups: enough of them to keep the combinations linear in size.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from garimpo.llm import jaccard
-from garimpo.llm.shingles import BAND_SHIFT, signatures
+from garimpo.llm.shingles import BAND_SHIFT, signatures, worth_joining
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, stored, with_clashes, words_of
 
 
@@ -74,11 +74,14 @@ def test_similar_sets_share_a_signature_that_bounds_their_overlap(threshold):
             tokens.sort()
         apart = int(union * (1 - threshold))
         cut = draw.randint(0, apart)
-        first, second = (
-            dict(zip(*signatures(np.sort(own + tokens[apart:]), threshold)))
-            for own in (tokens[:cut], tokens[cut:apart])
-        )
-        assert max(min(first[key], second[key]) for key in first.keys() & second) >= union - apart
+        sets = [np.sort(own + tokens[apart:]) for own in (tokens[:cut], tokens[cut:apart])]
+        found, bounds = zip(*(signatures(one, threshold) for one in sets))
+        _, *places = np.intersect1d(*found, return_indices=True)
+        usable = [
+            worth_joining(one, own[shared], threshold) & (own[shared] >= union - apart)
+            for one, own, shared in zip(sets, bounds, places)
+        ]
+        assert (usable[0] & usable[1]).any()
 
 
 def test_combinations_stay_linear_in_the_size_of_a_set():
