@@ -10,8 +10,12 @@ from garimpo.operators.keyed import broadcast_if_few
 from garimpo.session import apply_defaults
 from garimpo.sources.files import Location, PathLike
 
-# Lets adaptive execution split a hot join key even where that costs a later step its partitioning.
-_PLAN_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_PLAN_DEFAULTS = {
+    # Split a hot join key even where that costs a later step its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
