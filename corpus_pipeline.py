@@ -36,9 +36,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> Dat
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Mask personal data and secrets, and keep ``n_chars`` true to the text."""
-    redacted = redact(docs, default_detector(spark))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Mask personal data and secrets, and move ``n_chars`` by what that adds or removes."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    docs = docs.withColumn("n_chars", F.col("n_chars") - length)
+    return redact(docs, default_detector(spark)).withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
