@@ -34,5 +34,17 @@ def test_every_stage_takes_effect(spark, tmp_path, plain_ids):
     assert tokens == {doc_id: len(plain_ids(text)) + 1 for doc_id, text in wanted}
 
 
+def test_redaction_changes_only_the_text_and_its_length(spark, tmp_path):
+    alone = [
+        (1, "plain", "en", "a", 5),
+        (2, "uncounted", None, None, None),
+        (3, None, "en", "a", 7),
+    ]
+    docs = frame(spark, [*alone, (4, "to ana@mail.example", "en", "a", 19)], SCHEMA)
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, tmp_path)
+    assert redacted.dtypes == docs.dtypes
+    assert sorted(redacted.collect()) == [*alone, (4, "to [EMAIL]", "en", "a", 10)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
