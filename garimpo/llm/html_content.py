@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from garimpo.llm.batches import Batches, batch_of, slices
 from garimpo.llm.corpus import read_table
-from garimpo.llm.html_tokens import BLOCKS, FURNITURE_TAG, Page, Token, read_page
+from garimpo.llm.html_tokens import BLOCKS, FURNITURE_TAG, PROSE_WORDS, Page, Token, read_page
 from garimpo.sources.files import PathLike
 
 # A tag that never belongs to an article outweighs this many words that always do.
@@ -30,7 +30,8 @@ HEADLINE_WEIGHT = 5
 
 # The tags of running text, which the prior expects inside an article.
 _PROSE_TAGS = frozenset(
-    "abbr b blockquote br cite code em h1 h2 h3 h4 h5 h6 i mark p pre q strong sub sup u".split()
+    """abbr b blockquote br cite code em h1 h2 h3 h4 h5 h6 i li mark ol p pre q strong sub sup u
+    ul""".split()
 )
 # The prior counts as this many tokens, so it only decides for features that are hardly ever seen.
 _PRIOR_TOKENS = 5
@@ -39,8 +40,8 @@ _PRIOR_TOKENS = 5
 class Feature(NamedTuple):
     """What a token is scored by. There are at most a few thousand, whatever the pages hold.
 
-    ``place`` is inside or outside the element that the page declares its article, or unmarked if it
-    declares none. ``kind`` is tag, link, phrase or prose.
+    ``place`` is inside or outside the element that the page declares its article. If it declares
+    none, ``place`` is the page's core or the rest. ``kind`` is tag, link, phrase or prose.
     """
 
     place: str
@@ -93,17 +94,18 @@ def fit_weights(pages: DataFrame, label: str | None = None) -> Weights:
         for batch in slices(batches, "html"):
             for html, answer in zip(*batch.to_pydict().values()):
                 page = read_page(html)
+                unmarked = page._replace(article=0)
                 for token, is_content in zip(page.tokens, _labels(page, answer)):
                     size = 1 if token.text is None else token.n_words
-                    seen[feature := _feature(token, page.article)] += size
-                    hits[feature] += size * is_content
+                    for feature in {_feature(token, page), _feature(token, unmarked)}:
+                        seen[feature] += size
+                        hits[feature] += size * is_content
         yield batch_of([(*feature, hits[feature], n) for feature, n in seen.items()], _COUNTS)
 
     answers = pages[label] if label else F.lit(None).cast("string")
     counts = (
         pages.select("html", answers.alias("answer"))
         .mapInArrow(counted, from_arrow_schema(_COUNTS))
-        .withColumn("place", F.expr("explode(array_distinct(array(place, 'unmarked')))"))
         .groupBy(*Feature._fields)
         .sum("hits", "seen")
     )
@@ -114,7 +116,7 @@ def main_text(page: Page, weights: Weights) -> str:
     """The text of the best stretch of one page, widened to whole blocks."""
     scores = []
     for token in page.tokens:
-        feature = _feature(token, page.article)
+        feature = _feature(token, page)
         score = weights.get(feature) or _score(feature)
         scores.append(score if token.text is None else score * token.n_words)
     best = best_stretch(scores)
@@ -137,11 +139,14 @@ def best_stretch(scores: Iterable[float]) -> range:
     return best
 
 
-def _feature(token: Token, article: int) -> Feature:
-    place = "unmarked" if not article else "inside" if token.container == article else "outside"
+def _feature(token: Token, page: Page) -> Feature:
+    if page.article:
+        place = "inside" if token.container == page.article else "outside"
+    else:
+        place = "core" if token.box in page.core else "rest"
     if token.text is None:
         return Feature(place, "tag", token.name)
-    kind = "link" if token.in_link else "prose" if token.n_words >= 10 else "phrase"
+    kind = "link" if token.in_link else "prose" if token.n_words >= PROSE_WORDS else "phrase"
     return Feature(place, kind, token.name)
 
 
@@ -154,11 +159,14 @@ def _score(feature: Feature, hits: int = 0, seen: int = 0) -> float:
 
 
 def _prior(feature: Feature) -> float:
-    if feature.place != "unmarked":
+    if feature.place in ("inside", "outside"):
         return 0.99 if feature.place == "inside" else 0.001
-    if feature.kind == "link":
-        return 0.1
-    return 0.9 if feature.kind == "prose" or feature.name in _PROSE_TAGS else 0.3
+    is_headline = feature.name == "h1" and feature.kind != "link"
+    if feature.place == "rest" and not is_headline:
+        return 0.5 if feature.kind == "tag" and feature.name in _PROSE_TAGS else 0.1
+    if feature.kind == "tag":
+        return 0.97 if feature.name in _PROSE_TAGS else 0.6
+    return 0.2 if feature.kind == "link" else 0.9
 
 
 def _labels(page: Page, answer: str | None) -> list[bool]:
@@ -177,7 +185,7 @@ def _blocks(tokens: list[Token]) -> Iterator[tuple[range, str]]:
     One line break is white space; a second in a row ends the block.
     """
     start, parts, after_break = 0, [], False
-    for index, token in enumerate([*tokens, Token("body", 0)]):
+    for index, token in enumerate([*tokens, Token("body", 0, 0)]):
         if token.text is not None:
             parts.append(token.text)
             after_break = after_break and not token.n_words

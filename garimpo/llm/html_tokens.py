@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Hashable
 from html import unescape
 from typing import NamedTuple
 
@@ -15,13 +16,15 @@ def _names(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
 
 
-# HTML elements by their role: those that end a block of text, sit inside one, or have no content.
+# HTML elements by their role: those that end a block of text, sit inside one, group blocks, or have
+# no content.
 BLOCKS = _names("""
     address article aside blockquote body caption center dd details div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main nav ol p pre section summary
     table tbody td tfoot th thead tr ul""")
 _INLINE = _names("""
     a abbr b br cite code del em font i img ins kbd mark q s small span strong sub sup time u""")
+_BOXES = _names("article body center div form main section td")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 
 # Elements that show no running text, and those that frame an article instead of being part of it.
@@ -61,33 +64,47 @@ _QUALIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 # A character reference with more digits than any code point, and than Python will convert.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
+
+# A run of this many words is prose. The first after the headline counts some more for its box.
+PROSE_WORDS = 10
+_LEAD_BONUS = 50
+
 FURNITURE_TAG = "furniture"
 
 
 class Token(NamedTuple):
     """A tag, or a run of text in the block element ``name``.
 
-    ``container`` tells apart the article and main elements of a page; it is 0 outside them.
+    ``container`` tells apart the article and main elements of a page; it is 0 outside them. ``box``
+    stands for the innermost element that groups blocks, together with its siblings of the same
+    class.
     """
 
     name: str
     container: int
+    box: Hashable
     text: str | None = None
     n_words: int = 0
     in_link: bool = False
 
 
 class Page(NamedTuple):
-    """The tokens of a page, and the container that its markup declares the article; 0 for none."""
+    """The tokens of a page, and two signs of where its article is.
+
+    ``article`` is the container that the markup declares, or 0. ``core`` has the boxes that
+    directly hold the headline and the most running text.
+    """
 
     tokens: list[Token]
     article: int
+    core: set[Hashable]
 
 
 class _Element(NamedTuple):
     name: str
     block: str
     container: int = 0
+    box: int = 0
     in_link: bool = False
     unseen: bool = False
     frame: int = 0
@@ -99,16 +116,54 @@ def read_page(html: str | None) -> Page:
     An element that looks like one but holds the article and most of the words is only a wrapper.
     """
     reader = _Reader(html or "", frozenset())
-    while wrappers := reader.wrappers():
-        reader = _Reader(html, reader.exempt | wrappers)
-    return Page(reader.tokens, reader.article())
+    if wrappers := reader.wrappers():
+        reader = _Reader(html, wrappers)
+    return Page(reader.tokens, reader.article(), reader.boxes.core())
+
+
+class _Boxes:
+    """Weighs a page's boxes by their own words. Before the headline, each is another box."""
+
+    def __init__(self) -> None:
+        self._outer, self._family, self._words = {0: 0}, {0: 0}, Counter()
+        self._headline: Hashable | None = None
+        self._awaits_lead = False
+
+    def open(self, box: int, outer: int, name: str, attributes: str) -> None:
+        classes = dict(_ATTRIBUTE.findall(attributes)).get("class")
+        self._outer[box] = outer
+        self._family[box] = (outer, name, classes) if classes or name == "section" else box
+
+    def key(self, box: int) -> Hashable:
+        return self._family[box], self._headline is not None
+
+    def add_headline(self, box: int) -> None:
+        if self._headline is None:
+            self._headline, self._awaits_lead = (self._family[box], True), True
+
+    def add_text(self, element: _Element, n_words: int) -> Hashable:
+        """Count a run of text, and return the key of the box that it belongs to."""
+        box, follows_headline = element.box, self._headline is not None
+        is_known = self._words[box, follows_headline] or self.key(box) == self._headline
+        if element.block == "div" and not is_known:
+            # A div with nothing but text serves as a paragraph of the box around it.
+            box = self._outer[box]
+        if not element.in_link and element.block != "h1":
+            if self._awaits_lead and n_words >= PROSE_WORDS:
+                n_words, self._awaits_lead = n_words + _LEAD_BONUS, False
+            self._words[box, follows_headline] += n_words
+        return self.key(box)
+
+    def core(self) -> set[Hashable]:
+        box, follows_headline = max(self._words, key=self._words.get, default=(0, False))
+        return {self._headline, (self._family[box], follows_headline)}
 
 
 class _Reader:
     """One pass over the markup. Elements are known by the position after their start tag."""
 
     def __init__(self, html: str, exempt: frozenset[int]):
-        self.exempt, self.tokens = exempt, []
+        self._exempt, self.tokens, self.boxes = exempt, [], _Boxes()
         self._open, self._depths = [_Element("", "body")], Counter()
         self._frame_words, self._container_words = Counter(), Counter()
         self._articles, self._headlined = set(), set()
@@ -138,13 +193,18 @@ class _Reader:
         return frozenset()
 
     def article(self) -> int:
-        """The container with words: an article before a main element, then by headline and size."""
-
-        def merit(container: int) -> tuple:
-            is_article, words = container in self._articles, self._container_words[container]
-            return is_article, container in self._headlined, words
-
-        return max((found for found in +self._container_words if found), key=merit, default=0)
+        """The best container: an article before a main element, then by headline and size.
+
+        One that has neither the page's headline nor most of its words is a teaser or a comment.
+        """
+        half = self._container_words.total() / 2
+        merits = [
+            (container in self._articles, container in self._headlined, words, container)
+            for container, words in self._container_words.items()
+            if container and words
+            if container in self._headlined or not self._headlined or words > half
+        ]
+        return max(merits)[-1] if merits else 0
 
     def _text(self, raw: str) -> None:
         element = self._open[-1]
@@ -155,20 +215,19 @@ class _Reader:
             self._frame_words[element.frame] += n_words
             if not element.frame:
                 self._container_words[element.container] += n_words
-                self.tokens.append(
-                    Token(element.block, element.container, text, n_words, element.in_link)
-                )
+                place = element.block, element.container, self.boxes.add_text(element, n_words)
+                self.tokens.append(Token(*place, text, n_words, element.in_link))
 
     def _start(self, name: str, attributes: str, identity: int) -> None:
         if name in BLOCKS and self._open[-1].block == "p" and not self._open[-1].unseen:
             self._close("p")
         while self._open[-1].name in _IMPLIED_ENDS.get(name, ()):
             self._close(self._open[-1].name)
-        _, block, container, in_link, unseen, frame = parent = self._open[-1]
+        _, block, container, box, in_link, unseen, frame = parent = self._open[-1]
 
         hints, hidden = _hints(attributes) if attributes else (frozenset(), False)
         unseen = unseen or name in _UNSEEN or (hidden and name not in ("html", "body"))
-        if self._is_frame(name, hints, container) and identity not in self.exempt:
+        if self._is_frame(name, hints, container) and identity not in self._exempt:
             frame = frame or identity
             self._frames.append((len(self._open), identity))
         elif container not in self._articles and (name == "article" or "articlebody" in hints):
@@ -177,15 +236,19 @@ class _Reader:
             container = identity
         if name == "h1" and not frame:
             self._headlined.add(container)
+            self.boxes.add_headline(box)
         elif name in ("h1", "main", "article") and frame and (frame, name) not in self._around:
             self._around[frame, name] = frozenset(found for _, found in self._frames)
 
         if not (parent.frame or parent.unseen) and (name in BLOCKS or not unseen):
-            self.tokens.append(Token(_tag_name(name, bool(frame)), parent.container))
-        if name not in _VOID and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
+            self._tag(_tag_name(name, bool(frame)))
+        if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             block = name if name in BLOCKS else block
             in_link = in_link or name == "a"
-            self._open.append(_Element(name, block, container, in_link, unseen, frame))
+            if name in _BOXES:
+                self.boxes.open(identity, box, name, attributes)
+                box = identity
+            self._open.append(_Element(name, block, container, box, in_link, unseen, frame))
             self._depths[name] += 1
         elif self._frames and self._frames[-1][1] == identity:
             self._frames.pop()
@@ -203,7 +266,11 @@ class _Reader:
         if self._depths[name]:
             element = self._close(name)
             if not (element.frame or element.unseen):
-                self.tokens.append(Token(_tag_name(name, False), self._open[-1].container))
+                self._tag(_tag_name(name, False))
+
+    def _tag(self, name: str) -> None:
+        parent = self._open[-1]
+        self.tokens.append(Token(name, parent.container, self.boxes.key(parent.box)))
 
     def _close(self, name: str) -> _Element:
         while True:

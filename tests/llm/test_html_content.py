@@ -51,7 +51,8 @@ def unmarked_page(seed):
 
     title, *paragraphs = words(2, 8), *(words(1, 60) for _ in range(draw.randint(2, 9)))
     html = f"""<div><ul>{menu()}</ul></div><div>{words(10, 40)}</div>
-        <div><h2>{title}</h2>{"".join(f"<p>{text}</p>" for text in paragraphs)}</div>
+        <div><h2>{title}</h2>{"".join(f"<p>{text}</p>" for text in paragraphs)}
+        <h4>More stories</h4><ul>{menu()}</ul></div>
         <div>{words(10, 40)}</div><div><ul>{menu()}</ul></div>"""
     return html, "\n\n".join([title, *paragraphs])
 
@@ -84,6 +85,14 @@ def test_the_scan_finds_the_greatest_sum(scores):
             f"<article>{STORY}",
             ["T", prose(2, 12)],
         ),
+        (f"<ul><li><a>{STORY}</a></ul><h1>T</h1><p>{STORY}<div><p>{prose(2, 12)}", ["T", STORY]),
+        (f"<table><td><h1>T</h1>{STORY}<br><br>End.<td>{prose(2, 20)}", ["T", STORY, "End."]),
+        (
+            f"<div><h1>T</h1><div class=a><p>{STORY}</div><div class=a><p>{prose(2, 9)}</div></div>"
+            f"<div class=b><div class=c><b>Reader</b><p>{prose(3, 60)}</div></div>",
+            ["T", STORY, prose(2, 9)],
+        ),
+        (f"<main><h1>T</h1><p>{STORY}</p><article>{prose(2, 20)}</article>", ["T", STORY]),
         ("plain &lt;text&gt; &#x1F642; &amp;amp;", ["plain <text> 🙂 &amp;"]),
         ("</p></div><p>kept<script>never closed", ["kept"]),
         ("<nav>only a menu</nav>", []),
@@ -94,7 +103,7 @@ def test_the_article_and_nothing_else(html, blocks):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<", "<a ", "<div>", "<b>x", "</i>", "<!--", '<a b="', "<p><b>", "9"]
+    "unit", ["<", "<a ", "<div>", "<b>x", "</i>", "<!--", '<a b="', "<p><b>", "<nav><h1>x", "9"]
 )
 def test_hostile_markup_takes_linear_time(unit):
     assert isinstance(main_text(read_page("&#" + unit * 50_000), {}), str)
