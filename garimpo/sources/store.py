@@ -29,7 +29,7 @@ from garimpo.sources.journal import Journal
 # A table that appends have spread over more folders than this is rewritten as one.
 MAX_FOLDERS = 100
 
-# Up to this many keys become a filter on the scan. More would touch most pages, and are joined.
+# Up to this many keys become a filter on the scan. More would bloat the plan, and are joined.
 MAX_LISTED_KEYS = 500
 
 # Parquet notes the range of values in every page, so a key is found by reading this many rows.
