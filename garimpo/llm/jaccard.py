@@ -151,11 +151,12 @@ class _SelfJoin:
             .groupBy("fingerprint")
             .agg(*exprs("min(vertex) AS vertex", first, "count(*) AS n_rows"))
         )
-        self._postings = self._stored(
+        postings = (
             self.sets.where("signature IS NOT NULL")
             .join(self.vertices, "vertex", "semi")
             .selectExpr("vertex", "size", "inline(arrays_zip(signature, bound))")
         )
+        self._postings = self._stored(_merged_signatures(postings))
 
     def components(self) -> DataFrame:
         """The ``component`` of each linked ``vertex``, without listing the links inside a group.
@@ -294,6 +295,21 @@ class _SelfJoin:
         return self._scratch.enter_context(staged(rows))
 
 
+def _merged_signatures(postings: DataFrame) -> DataFrame:
+    """One signature, with each set's best bound, for all those that the same sets have.
+
+    Sets that share a passage share hundreds of signatures, and would meet again under each.
+    """
+    holders = postings.groupBy("signature").agg(
+        *exprs("count(*) AS n", "xxhash64(count(*), bit_xor(xxhash64(vertex))) AS holders")
+    )
+    return (
+        lookup(postings, holders.where("n > 1"), "signature", "inner")
+        .groupBy(F.col("holders").alias("signature"), "vertex", "size")
+        .agg(F.expr("max(bound) AS bound"))
+    )
+
+
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """``rows`` with the ``component`` of their ``vertex``; one without links is its own."""
     labelled = rows.join(broadcast_if_few(components, components.count()), "vertex", "left")
