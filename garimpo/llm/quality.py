@@ -185,6 +185,7 @@ def _equal_to_previous(ordered: str) -> str:
 
 def _repeat_words(window: int) -> str:
     """How many of ``words`` lie in a window that occurs twice. Windows are compared by hash."""
+    members = ", ".join(f"words[at + {place}]" for place in range(window))
     covered = let(
         total(f"transform(starts, (at, place) -> least(get(starts, place + 1) - at, {window}))"),
         ordered="sort_array(transform(windows, (hash, at) -> named_struct('hash', hash, 'at', at)))",
@@ -195,8 +196,5 @@ def _repeat_words(window: int) -> str:
     )
     return let(
         f"IF(size(array_distinct(windows)) = size(windows), 0L, {covered})",
-        windows=f"""transform(
-            sequence(1, size(words) - {window - 1}),
-            at -> xxhash64(concat_ws(' ', slice(words, at, {window})))
-        )""",
+        windows=f"transform(sequence(0, size(words) - {window}), at -> xxhash64({members}))",
     )
