@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``text``. The hash tells apart rows that share or lack an id."""
+    """``doc_id``, ``text_hash`` and ``text``. The hash tells apart rows with the same id."""
     return documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
 
 

@@ -28,7 +28,7 @@ from garimpo.functions.sql import exprs
 from garimpo.llm.arrays import let, total
 from garimpo.llm.batches import Batches, batch_of, offsets_of, slices
 from garimpo.llm.corpus import keyed_texts, only_keys, read_table, without_keys
-from garimpo.llm.shingles import ShingleOrder, signatures, worth_joining
+from garimpo.llm.shingles import COUNTER_BITS, ShingleOrder, signatures, worth_joining
 from garimpo.llm.summaries import HashFilter
 from garimpo.operators.graph import connected_components
 from garimpo.operators.keyed import broadcast_if_few, lookup
@@ -42,7 +42,8 @@ TILE_SIDE = 256
 MAX_DIRECT_COMPARISONS = 200_000_000
 
 # Each token flips one bit of its set's parity bitmap, so two bitmaps differ in at most as many bits
-# as the sets do in tokens. The fine one has a few bits per token; the coarse one, these 64-bit words.
+# as the sets do in tokens. The fine one has a few bits per token; the coarse one, these 64-bit
+# words.
 _PARITY_WORDS = 8
 
 _SETS = pa.schema(
@@ -67,24 +68,30 @@ def near_duplicate_groups(
     return similarity_groups(read_table(spark, data_dir, "documents"), width, threshold)
 
 
-def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, counter_bits: int = COUNTER_BITS
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     A similarity equal to ``threshold`` links. Rows that repeat an id are separate documents. A null
     id links like any other, but names a group only if the group has no other. Other columns are
     ignored, and an empty table gives no rows.
     """
-    return _groups(documents, width, threshold).select("doc_id", "n_shingles", "component_id")
+    groups = _groups(documents, width, threshold, counter_bits)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, counter_bits: int = COUNTER_BITS
+) -> DataFrame:
     """One unchanged row of each group of ``similarity_groups``: that with the smallest id.
 
     Rows that tie on the id are told apart by their texts, and of rows that repeat both, one stays.
     Rows without words belong to no group, and all stay.
     """
     keys = ["doc_id", "text_hash"]
-    members = _groups(documents, width, threshold).where("n_shingles > 0 AND n_members > 1")
+    members = _groups(documents, width, threshold, counter_bits)
+    members = members.where("n_shingles > 0 AND n_members > 1")
     members = materialize(members.groupBy(*keys, "is_first").count())
     kept = without_keys(documents, members.where("NOT is_first OR count > 1"))
     repeated = members.where("is_first AND count > 1")
@@ -93,13 +100,15 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return kept.union(only_keys(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
-def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def similar_pairs(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, counter_bits: int = COUNTER_BITS
+) -> DataFrame:
     """Every link between different sets: ``doc_id``, ``other_id`` and their ``jaccard``.
 
     A set is named by the smallest id among its documents. A group of near copies has links in the
     square of its size, which ``similarity_groups`` avoids.
     """
-    with _prepared(documents, width, threshold) as join:
+    with _prepared(documents, width, threshold, counter_bits) as join:
         pairs = join.all_links()
         for end in "ab":
             names = join.vertices.selectExpr(f"vertex AS {end}", f"first.doc_id AS id_{end}")
@@ -111,8 +120,8 @@ def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8)
         )
 
 
-def _groups(documents: DataFrame, width: int, threshold: float) -> DataFrame:
-    with _prepared(documents, width, threshold) as join:
+def _groups(documents: DataFrame, width: int, threshold: float, counter_bits: int) -> DataFrame:
+    with _prepared(documents, width, threshold, counter_bits) as join:
         vertices = _labelled(join.vertices, join.components())
         groups = vertices.groupBy("component").agg(
             *exprs("min(first) AS first", "sum(n_rows) AS n_members")
@@ -131,12 +140,15 @@ def _groups(documents: DataFrame, width: int, threshold: float) -> DataFrame:
 
 
 @contextmanager
-def _prepared(documents: DataFrame, width: int, threshold: float) -> Iterator[_SelfJoin]:
+def _prepared(
+    documents: DataFrame, width: int, threshold: float, counter_bits: int
+) -> Iterator[_SelfJoin]:
     if width < 1 or not 0 < threshold <= 1:
-        raise ConfigurationError("Shingles need a word or more, and a threshold above 0 and up to 1")
+        raise ConfigurationError("A shingle needs a word, and a threshold is above 0 and up to 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
+    order = ShingleOrder(documents, width, counter_bits)
     with ExitStack() as scratch:
-        yield _SelfJoin(_shingle_sets(keyed_texts(documents), width, ratio), ratio, scratch)
+        yield _SelfJoin(_shingle_sets(keyed_texts(documents), order, ratio), ratio, scratch)
 
 
 class _SelfJoin:
@@ -200,11 +212,11 @@ class _SelfJoin:
             .where(self._suffices("least(bound, pivot.bound)", "size + pivot.size"))
             .selectExpr("vertex AS a", "pivot.vertex AS b")
         )
-        favourite = F.expr("max(struct(count, b)).b AS b")
-        return self._verified(lookup(pairs, pairs.groupBy("b").count(), "b").groupBy("a").agg(favourite))
+        pairs = lookup(pairs, pairs.groupBy("b").count(), "b")
+        return self._verified(pairs.groupBy("a").agg(F.expr("max(struct(count, b)).b AS b")))
 
     def _unsettled(self, postings: DataFrame) -> DataFrame:
-        """The postings of signatures that span components. Outsiders are those not in the largest."""
+        """The postings of signatures that span components. Outsiders are not in the largest."""
         buckets = (
             postings.groupBy("signature", "component")
             .agg(*exprs("count(*) AS n", "min(size) AS size"))
@@ -246,7 +258,9 @@ class _SelfJoin:
             "explode(sequence(0, tile_rows - 1)) AS tile_row",
             "pmod(xxhash64(member.vertex), tile_columns) AS tile_column",
         )
-        unequal = " + ".join(f"bit_count(x.parity[{n}] ^ y.parity[{n}])" for n in range(_PARITY_WORDS))
+        unequal = " + ".join(
+            f"bit_count(x.parity[{n}] ^ y.parity[{n}])" for n in range(_PARITY_WORDS)
+        )
         overlap = f"least(x.bound, y.bound, (x.size + y.size - ({unequal})) div 2)"
         return self._plausible(
             outsiders.join(others, ["signature", "tile_row", "tile_column"])
@@ -256,8 +270,9 @@ class _SelfJoin:
         )
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that their fine bitmaps leave open, at a small part of the cost of their sets."""
-        folded = "aggregate(sequence(n, size(long) - 1, size(short)), word, (w, at) -> w ^ long[at])"
+        """The pairs that their fine bitmaps leave open, found without moving their sets."""
+        overlaid = "sequence(n, size(long) - 1, size(short))"
+        folded = f"aggregate({overlaid}, word, (bits, at) -> bits ^ long[at])"
         unequal = let(
             total(f"transform(short, (word, n) -> bit_count({folded}))"),
             short="IF(size_a < size_b, value_a, value_b)",
@@ -316,9 +331,8 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "vertex"))
 
 
-def _shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _shingle_sets(texts: DataFrame, order: ShingleOrder, threshold: Fraction) -> DataFrame:
     """Each row's set size and fingerprint; the set itself only if it may share a signature."""
-    order = ShingleOrder(texts, width)
 
     def all_signatures(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -341,7 +355,9 @@ def _shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
             rows = []
             for key, tokens, own in zip(keys, sets, by_set):
                 own = own[worth_joining(tokens, bounds[own], threshold)]
-                index = (tokens, *_parities(tokens), found[own], bounds[own]) if len(own) else [None] * 5
+                index = [None] * 5
+                if len(own):
+                    index = tokens, *_parities(tokens), found[own], bounds[own]
                 rows.append((*key, len(tokens), xxh3_128_digest(tokens), *index))
             yield batch_of(rows, _SETS)
 
@@ -349,7 +365,7 @@ def _shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
 
 
 def _parities(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The coarse and the fine bitmap. Lengths are powers of two, so a longer folds onto a shorter."""
+    """The coarse and the fine bitmap. Lengths are powers of two, so that they fold."""
     bits = max(64 * _PARITY_WORDS, 2 << len(tokens).bit_length())
     fine = np.packbits(np.bincount(tokens % bits, minlength=bits) & 1).view(np.int64)
     return np.bitwise_xor.reduce(fine.reshape(-1, _PARITY_WORDS)), fine

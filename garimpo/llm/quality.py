@@ -188,10 +188,10 @@ def _repeat_words(window: int) -> str:
     members = ", ".join(f"words[at + {place}]" for place in range(window))
     covered = let(
         total(f"transform(starts, (at, place) -> least(get(starts, place + 1) - at, {window}))"),
-        ordered="sort_array(transform(windows, (hash, at) -> named_struct('hash', hash, 'at', at)))",
+        ordered="sort_array(transform(windows, (hash, at) -> named_struct('key', hash, 'at', at)))",
         starts="""sort_array(filter(
             ordered,
-            (one, place) -> one.hash IN (get(ordered, place - 1).hash, get(ordered, place + 1).hash)
+            (one, place) -> one.key IN (get(ordered, place - 1).key, get(ordered, place + 1).key)
         ).at)""",
     )
     return let(

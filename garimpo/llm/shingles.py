@@ -31,15 +31,18 @@ _COMMONNESS_SHIFT = 55
 # How many tokens of each band make a signature. Each band is four times as frequent as the last.
 COMBINATION_SIZES = (1, 2, 2, 2, 3, 3, 3, 3)
 
+COUNTER_BITS = 20
+
 
 class ShingleOrder:
     """Turns texts into ordered sets of word shingles, after counting those of all ``texts``.
 
     The counts are kept in two tables of ``2**counter_bits`` hashed counters. They only decide the
-    order, and any order gives the same join; a better one just proposes fewer pairs.
+    order, and any order gives the same join; a better one just proposes fewer pairs. While
+    counting, a task holds 16 bytes per counter.
     """
 
-    def __init__(self, texts: DataFrame, width: int, counter_bits: int = 20):
+    def __init__(self, texts: DataFrame, width: int, counter_bits: int):
         self._width, self._shift = width, 64 - counter_bits
 
         def count(counters: np.ndarray, batches: Batches) -> None:
@@ -75,7 +78,7 @@ class ShingleOrder:
             yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
     def _windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words, the word at which each shingle starts, and the texts' offsets among shingles."""
+        """All words, the first word of each shingle, and the texts' offsets among the shingles."""
         words, offsets = word_hashes(texts, pc.ascii_lower)
         sizes = np.diff(offsets)
         # A text with too few words is padded to exactly one shingle.

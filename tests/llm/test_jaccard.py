@@ -64,7 +64,9 @@ def crowded_texts():
     ]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(4, 5), Fraction(3, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(9, 10), Fraction(4, 5), Fraction(3, 10), Fraction(1)]
+)
 def test_similar_sets_share_a_signature_that_bounds_their_overlap(threshold):
     draw = random.Random(0)
     for _ in range(1500):
@@ -111,7 +113,9 @@ def test_no_link_between_different_sets_is_lost(spark):
 def test_one_unchanged_row_of_each_group_stays(spark):
     stay = [(1, prose(1, 99)), (1, prose(2, 99)), (None, prose(3, 99)), (7, None), (8, ""), (8, "")]
     go = [(1, prose(1, 99)), (2, prose(1, 98)), (None, prose(2, 99)), (None, prose(3, 99))]
-    rows = with_clashes(frame(spark, go + stay, "doc_id long, text string"), "text_hash", "listed_id")
+    rows = with_clashes(
+        frame(spark, go + stay, "doc_id long, text string"), "text_hash", "listed_id"
+    )
     kept = jaccard.drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert Counter(map(tuple, kept.collect())) == Counter(row + ("extra", "extra") for row in stay)
@@ -123,4 +127,5 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, corpus):
     texts = [(row["doc_id"], row["text"]) for row in stored(corpus, "documents")]
-    assert sorted(jaccard.near_duplicate_groups(spark, corpus).collect()) == brute_force(texts, 3, 90)
+    groups = jaccard.near_duplicate_groups(spark, corpus).collect()
+    assert sorted(groups) == brute_force(texts, 3, 90)
