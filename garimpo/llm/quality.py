@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo.functions.sql import exprs, literal
 from garimpo.llm.arrays import let, total
-from garimpo.llm.corpus import read_table
+from garimpo.llm.corpus import read_table, without_keys
 from garimpo.operators.keyed import broadcast_if_few
 from garimpo.sources.files import PathLike
 from garimpo.sources.scratch import materialize
@@ -24,7 +24,7 @@ _WORD_CHARACTER = literal(r"[^\x20\x09-\x0D]")
 _SYMBOL = literal("[#*$%&|<>]")
 _CAPITAL = literal(r"\p{Lu}")
 # A URL or a bare name: scheme, user, "www." and all from the port on are not part of the host.
-_HOST = literal(r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)")
+_HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 
 @dataclass(frozen=True)
@@ -63,55 +63,36 @@ def document_quality(
     spark: SparkSession, data_dir: PathLike, *, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """Measure every document, and judge it by the rules and by the record of its source."""
-    documents = read_table(spark, data_dir, "documents")
-    return judge_documents(documents, rules=rules).selectExpr("document.*", "* EXCEPT (document)")
+    return judge_documents(read_table(spark, data_dir, "documents"), rules=rules)
 
 
 def keep_good_documents(
     documents: DataFrame, host: str = "source", rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns unchanged."""
-    return judge_documents(documents, host, rules, carry="*").where("kept").select("document.*")
+    measured = _measured(documents, host, rules)
+    rejected = judge_hosts(measured, rules).where("host_rejected").select("host")
+    passing = without_keys(documents, measured.where("size(failed_rules) > 0"))
+    is_rejected = _host_of(documents[host]) == rejected["host"]
+    return passing.join(broadcast_if_few(rejected, rejected.count()), is_rejected, "anti")
 
 
 def judge_documents(
-    documents: DataFrame,
-    host: str = "source",
-    rules: QualityRules = DEFAULT_RULES,
-    carry: str = "doc_id",
+    documents: DataFrame, host: str = "source", rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per input row: its measures, ``failed_rules``, its host's verdict and ``kept``.
 
-    ``host`` names a column of URLs or domains. The columns in ``carry`` come along in the struct
-    ``document``, so their names clash with nothing. ``base_failed`` marks texts that are too short
-    or repeat themselves.
+    ``host`` names a column of URLs or domains; columns other than that, ``doc_id`` and ``text`` are
+    ignored. ``base_failed`` marks texts that are too short or repeat themselves.
 
     A null or empty text has no words and is too short. Long texts are measured whole. Repeated rows
     each count for their host. Rows without a host are judged by the rules alone. A value equal to a
     limit passes. An empty table gives no rows.
     """
-    failures = rules.failures()
-    failed = ", ".join(f"IF({broken}, '{name}', NULL)" for name, broken in failures.items())
-    measured = materialize(
-        documents.select(
-            F.expr(f"struct({carry}) AS document"),
-            F.lower(F.trim(documents[host])).alias("address"),
-            F.expr("coalesce(text, '') AS text"),
-        )
-        .selectExpr(
-            "document",
-            f"nullif(regexp_extract(address, {_HOST}, 1), '') AS host",
-            f"inline(array({_measures(rules.repeat_window)}))",
-        )
-        .selectExpr(
-            "*",
-            f"{failures['too_short']} OR {failures['repeated_passages']} AS base_failed",
-            f"array_compact(array({failed})) AS failed_rules",
-        )
-    )
+    measured = _measured(documents, host, rules)
     hosts = judge_hosts(measured, rules).select("host", "host_failure_rate", "host_rejected")
     return measured.join(broadcast_if_few(hosts, hosts.count()), "host", "left").selectExpr(
-        "document",
+        "doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
@@ -161,6 +142,29 @@ def beta_prior(counts: DataFrame) -> tuple[float, float]:
     return mean, max(1 / max(correlation, 1 / (documents + 1)) - 1, 2.0)
 
 
+def _measured(documents: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+    """A stored narrow row for each document, so that its text is measured only once."""
+    failures = rules.failures()
+    failed = ", ".join(f"IF({broken}, '{name}', NULL)" for name, broken in failures.items())
+    return materialize(
+        documents.select(
+            "doc_id",
+            _host_of(documents[host]).alias("host"),
+            *exprs("xxhash64(text) AS text_hash", "coalesce(text, '') AS text"),
+        )
+        .selectExpr("* EXCEPT (text)", f"inline(array({_measures(rules.repeat_window)}))")
+        .selectExpr(
+            "*",
+            f"{failures['too_short']} OR {failures['repeated_passages']} AS base_failed",
+            f"array_compact(array({failed})) AS failed_rules",
+        )
+    )
+
+
+def _host_of(address: Column) -> Column:
+    return F.nullif(F.regexp_extract(F.lower(F.trim(address)), _HOST, 1), F.lit(""))
+
+
 def _measures(window: int) -> str:
     """A struct of the counts that the rules need, from the non-null column ``text``."""
     return let(

@@ -45,7 +45,7 @@ def test_measures_equal_brute_force(spark):
         f"{prose(4, 100_000)} {prose(4, 50_000)}",
     ]
     rows = frame(spark, [(n, text, "a") for n, text in enumerate(texts)], SCHEMA)
-    judged = judge_documents(rows).select("document.doc_id", *MEASURES).collect()
+    judged = judge_documents(rows).select("doc_id", *MEASURES).collect()
     assert {row[0]: row[1:] for row in judged} == dict(enumerate(map(brute_force, texts)))
 
 
@@ -56,7 +56,8 @@ def test_a_bad_host_takes_its_clean_pages_along_but_a_small_one_is_forgiven(spar
     pages = [page for n in range(40) for page in served(f"site{n}.example", 18, 2)]
     pages += served("https://www.Farm.example:8080/a", 5, 45) + served("farm.example", 5, 45)
     pages += served("small.example", 1, 2) + served(None, 1, 30)
-    judged = judge_documents(frame(spark, [(n, *page) for n, page in enumerate(pages)], SCHEMA))
+    documents = frame(spark, [(n, *page) for n, page in enumerate(pages)], SCHEMA)
+    judged = judge_documents(documents)
     clean = {row.host: row for row in judged.where("NOT base_failed").collect()}
 
     assert {host for host, row in clean.items() if not row.kept} == {"farm.example"}
@@ -64,6 +65,8 @@ def test_a_bad_host_takes_its_clean_pages_along_but_a_small_one_is_forgiven(spar
     assert 0.1 < clean["small.example"].host_failure_rate < 0.4
     assert clean[None].host_failure_rate is None
     assert judged.where("base_failed AND kept").isEmpty()
+    kept = keep_good_documents(documents).select("doc_id").collect()
+    assert_same_rows(kept, judged.where("kept").select("doc_id").collect())
 
 
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
@@ -81,7 +84,7 @@ def test_kept_rows_are_unchanged_whatever_their_ids_and_columns(spark):
         (2, None, None),
         (3, " | ".join(words_of(prose(4, 30))), "c"),
     ]
-    rows = with_clashes(frame(spark, good + bad, SCHEMA), "kept", "host", "document", "words")
+    rows = with_clashes(frame(spark, good + bad, SCHEMA), "kept", "host", "text_hash", "words")
     kept = keep_good_documents(rows)
     assert kept.columns == rows.columns
     assert Counter(map(tuple, kept.collect())) == Counter(row + ("extra",) * 4 for row in good)
