@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from garimpo.errors import ConfigurationError
 from garimpo.llm.batches import Batches, batch_of, slices
 from garimpo.llm.chat_template import TURN_START, escape, header, render
-from garimpo.llm.corpus import read_table
+from garimpo.llm.corpus import read_table, tune_session
 from garimpo.llm.tokenizer import Encoder
 from garimpo.operators.keyed import broadcast_if_few
 from garimpo.operators.ordering import number_rows
@@ -103,6 +103,7 @@ def format_conversations(
     """
     if budget.tokens < 1 or not 0 <= budget.history_turns < budget.section_turns:
         raise ConfigurationError("A window needs tokens, and its history must fit into a section")
+    tune_session(turns.sparkSession)
     encoder = Encoder(turns.sparkSession, tokenizer)
 
     def windows(batches: Batches) -> Batches:

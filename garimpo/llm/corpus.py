@@ -1,4 +1,4 @@
-"""The corpus tables, and the removal of rows that an operator has singled out."""
+"""The corpus tables, the settings for working on them, and the removal of listed rows."""
 
 from __future__ import annotations
 
@@ -18,9 +18,13 @@ _PLAN_DEFAULTS = {
 }
 
 
+def tune_session(spark: SparkSession) -> None:
+    """Set the options that the operators' plans rely on, unless the session's owner has."""
+    apply_defaults(spark, _PLAN_DEFAULTS)
+
+
 def read_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` in ``data_dir``."""
-    apply_defaults(spark, _PLAN_DEFAULTS)
     table = Location(spark, data_dir) / f"{name}.parquet"
     if not table.exists():
         raise MissingInputError(f"There is no table {table}")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from garimpo.errors import ConfigurationError
 from garimpo.functions.sql import exprs
 from garimpo.llm.batches import Batches, slices, window_hashes, word_hashes
-from garimpo.llm.corpus import keyed_texts, read_table, without_keys
+from garimpo.llm.corpus import keyed_texts, read_table, tune_session, without_keys
 from garimpo.llm.summaries import HashFilter
 from garimpo.operators.keyed import broadcast_if_few
 from garimpo.sources.files import PathLike
@@ -104,6 +104,7 @@ def drop_contaminated(
 
 
 def _verified_windows(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    tune_session(documents.sparkSession)
     items = items.select("item_id", "text").distinct()
     item_seeds = materialize(
         _seeds(items, rule, lambda seeds: np.arange(len(seeds)), outside=0)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from garimpo.llm.batches import Batches, batch_of, slices
-from garimpo.llm.corpus import read_table
+from garimpo.llm.corpus import read_table, tune_session
 from garimpo.llm.html_tokens import BLOCKS, FURNITURE_TAG, PROSE_WORDS, Page, Token, read_page
 from garimpo.sources.files import PathLike
 
@@ -76,6 +76,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
             texts = [main_text(read_page(html), weights) for html in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
+    tune_session(pages.sparkSession)
     keys = pages.select("page_id", "url").schema.toDDL()
     texts = pages.select("page_id", "url", "html").mapInArrow(extracted, f"{keys}, text string")
     return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
@@ -102,6 +103,7 @@ def fit_weights(pages: DataFrame, label: str | None = None) -> Weights:
                         hits[feature] += size * is_content
         yield batch_of([(*feature, hits[feature], n) for feature, n in seen.items()], _COUNTS)
 
+    tune_session(pages.sparkSession)
     answers = pages[label] if label else F.lit(None).cast("string")
     counts = (
         pages.select("html", answers.alias("answer"))

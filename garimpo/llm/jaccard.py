@@ -27,7 +27,7 @@ from garimpo.errors import ConfigurationError
 from garimpo.functions.sql import exprs
 from garimpo.llm.arrays import let, total
 from garimpo.llm.batches import Batches, batch_of, offsets_of, slices
-from garimpo.llm.corpus import keyed_texts, only_keys, read_table, without_keys
+from garimpo.llm.corpus import keyed_texts, only_keys, read_table, tune_session, without_keys
 from garimpo.llm.shingles import COUNTER_BITS, ShingleOrder, signatures, worth_joining
 from garimpo.llm.summaries import HashFilter
 from garimpo.operators.graph import connected_components
@@ -145,6 +145,7 @@ def _prepared(
 ) -> Iterator[_SelfJoin]:
     if width < 1 or not 0 < threshold <= 1:
         raise ConfigurationError("A shingle needs a word, and a threshold is above 0 and up to 1")
+    tune_session(documents.sparkSession)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     order = ShingleOrder(documents, width, counter_bits)
     with ExitStack() as scratch:

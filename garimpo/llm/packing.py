@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from garimpo.errors import ConfigurationError
 from garimpo.llm.batches import Batches, batch_of, slices
-from garimpo.llm.corpus import read_table
+from garimpo.llm.corpus import read_table, tune_session
 from garimpo.llm.packing_plan import Pattern, plan_sequences
 from garimpo.llm.tokenizer import Encoder
 from garimpo.sources.files import PathLike
@@ -73,6 +73,7 @@ def pack_documents(
     if capacity < 1:
         raise ConfigurationError("A sequence must hold at least one token")
     spark = documents.sparkSession
+    tune_session(spark)
     cut = _cut(documents, Encoder(spark, tokenizer), capacity, end_id, with_ids)
     lane = f"monotonically_increasing_id() div {_LANE_ROWS} AS lane"
     pieces = materialize(cut.selectExpr("*", lane))

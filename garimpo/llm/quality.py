@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.sql import exprs, literal
 from garimpo.llm.arrays import let, total
-from garimpo.llm.corpus import read_table, without_keys
+from garimpo.llm.corpus import read_table, tune_session, without_keys
 from garimpo.operators.keyed import broadcast_if_few
 from garimpo.sources.files import PathLike
 from garimpo.sources.scratch import materialize
@@ -144,6 +144,7 @@ def beta_prior(counts: DataFrame) -> tuple[float, float]:
 
 def _measured(documents: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     """A stored narrow row for each document, so that its text is measured only once."""
+    tune_session(documents.sparkSession)
     failures = rules.failures()
     failed = ", ".join(f"IF({broken}, '{name}', NULL)" for name, broken in failures.items())
     return materialize(

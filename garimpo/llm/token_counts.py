@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo.llm.batches import Batches, slices
-from garimpo.llm.corpus import read_table
+from garimpo.llm.corpus import read_table, tune_session
 from garimpo.llm.pii.patterns import base_spans, placeholder
 from garimpo.llm.tokenizer import Encoder, cut_at, safe_cuts, utf8_bytes
 from garimpo.sources.files import PathLike
@@ -77,6 +77,7 @@ def with_token_trees(documents: DataFrame, encoder: Encoder) -> DataFrame:
             stored = pa.array([tree.stored(tree.chars[1]) for tree in trees], _TREE)
             yield batch.append_column("token_tree", stored)
 
+    tune_session(documents.sparkSession)
     documents = documents.drop("token_tree")
     return documents.mapInArrow(counted, f"{documents.schema.toDDL()}, token_tree {_TREE_SQL}")
 
@@ -111,6 +112,7 @@ def apply_edits(documents: DataFrame, encoder: Encoder) -> DataFrame:
             columns["token_tree"] = pa.array(list(map(TokenTree.stored, trees, encoded)), _TREE)
             yield pa.record_batch(columns)
 
+    tune_session(documents.sparkSession)
     return documents.mapInArrow(edited, documents.schema)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from garimpo.errors import ConfigurationError
 from garimpo.functions.sql import exprs, literal, literals
-from garimpo.llm.corpus import read_table
+from garimpo.llm.corpus import read_table, tune_session
 from garimpo.operators.keyed import broadcast_if_few, lookup
 from garimpo.sources.files import PathLike
 from garimpo.sources.scratch import Passes, materialize, staged
@@ -140,6 +140,7 @@ def host_reputation(
     arrivals are joined to the links, and they are summed before the shuffle, so a host may have any
     degree.
     """
+    tune_session(links.sparkSession)
     seeds = materialize(
         seeds.where(f"host <> '' AND verdict IN ('{ALLOW}', '{BLOCK}')")
         .groupBy("host")

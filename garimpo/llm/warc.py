@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from garimpo.functions.sql import exprs
 from garimpo.llm.arrays import total
 from garimpo.llm.batches import SLICE_BYTES, Batches, batch_of, slices
-from garimpo.llm.corpus import read_table
+from garimpo.llm.corpus import read_table, tune_session
 from garimpo.llm.warc_format import http_payload, http_response, record, records
 from garimpo.operators.keyed import broadcast_if_few, lookup
 from garimpo.sources.files import Location, PathLike
@@ -101,6 +101,7 @@ def write_archives(
     ``about:blank``, and a null id is the smallest. Other columns are ignored, and an empty table
     gives an empty archive.
     """
+    tune_session(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = (
         pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
@@ -143,6 +144,7 @@ def read_archives(spark: SparkSession, path: PathLike) -> DataFrame:
     payload is null. A revisit has no payload of its own. A task holds one whole file, which must be
     under 2 GB.
     """
+    tune_session(spark)
     files = spark.read.format("binaryFile").load(Location(spark, path).path)
     whole = _parts(files, segmented=False).selectExpr(
         "archive",
