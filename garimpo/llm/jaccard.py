@@ -71,14 +71,17 @@ def near_duplicate_groups(
 def similarity_groups(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, counter_bits: int = COUNTER_BITS
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``set_id``.
+
+    ``set_id`` is the smallest id with the very same shingles, which stands for the row in
+    ``similar_pairs``. A row without words has its own id in both.
 
     A similarity equal to ``threshold`` links. Rows that repeat an id are separate documents. A null
     id links like any other, but names a group only if the group has no other. Other columns are
     ignored, and an empty table gives no rows.
     """
     groups = _groups(documents, width, threshold, counter_bits)
-    return groups.select("doc_id", "n_shingles", "component_id")
+    return groups.select("doc_id", "n_shingles", "component_id", "set_id")
 
 
 def drop_near_duplicates(
@@ -105,8 +108,8 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between different sets: ``doc_id``, ``other_id`` and their ``jaccard``.
 
-    A set is named by the smallest id among its documents. A group of near copies has links in the
-    square of its size, which ``similarity_groups`` avoids.
+    A set is named by the ``set_id`` that ``similarity_groups`` gives its documents. A group of near
+    copies has links in the square of its size, which that function avoids.
     """
     with _prepared(documents, width, threshold, counter_bits) as join:
         pairs = join.all_links()
@@ -126,13 +129,15 @@ def _groups(documents: DataFrame, width: int, threshold: float, counter_bits: in
         groups = vertices.groupBy("component").agg(
             *exprs("min(first) AS first", "sum(n_rows) AS n_members")
         )
-        named = lookup(vertices.select("fingerprint", "component"), groups, "component")
+        named = vertices.selectExpr("fingerprint", "component", "first.doc_id AS set_id")
+        named = lookup(named, groups, "component")
         return materialize(
             join.sets.join(named, "fingerprint", "left").selectExpr(
                 "doc_id",
                 "text_hash",
                 "size AS n_shingles",
                 "coalesce(first.doc_id, doc_id) AS component_id",
+                "coalesce(set_id, doc_id) AS set_id",
                 "n_members",
                 "doc_id <=> first.doc_id AND text_hash = first.text_hash AS is_first",
             )

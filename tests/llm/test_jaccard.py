@@ -36,7 +36,11 @@ def brute_force(texts, width, percent):
         if groups[a] is not groups[b]:
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
-    return sorted((doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets)
+    first = {frozenset(sets[doc_id]): doc_id for doc_id in sorted(sets, reverse=True)}
+    return sorted(
+        (doc_id, len(found), min(groups[doc_id]), first[frozenset(found)] if found else doc_id)
+        for doc_id, found in sets.items()
+    )
 
 
 def variants(seed, n_words, copies, most_edits):
