@@ -14,12 +14,13 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Cost:
-    """Jobs, and rows over all tasks. ``most_received`` is the most that one task got by shuffle."""
+    """Jobs, rows over all tasks, and the most rows that one task sent to or got from a shuffle."""
 
     jobs: int = 0
     read: int = 0
     shuffled: int = 0
     written: int = 0
+    most_sent: int = 0
     most_received: int = 0
 
 
@@ -48,7 +49,8 @@ def cost_of(spark: SparkSession, folder: Path) -> Iterator[Cost]:
         cost.jobs += event["Event"] == "SparkListenerJobStart"
         if task := event.get("Task Metrics"):
             cost.read += task["Input Metrics"]["Records Read"]
-            cost.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            sent = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            cost.shuffled, cost.most_sent = cost.shuffled + sent, max(cost.most_sent, sent)
             cost.written += task["Output Metrics"]["Records Written"]
             received = task["Shuffle Read Metrics"]["Total Records Read"]
             cost.most_received = max(cost.most_received, received)
