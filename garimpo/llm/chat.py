@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, groupby, islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
@@ -96,6 +97,9 @@ def format_conversations(
     new assistant texts. ``loss_mask`` marks the same in ``input_ids``, with their end marks. The
     two marks have the first ids after the tokenizer's vocabulary.
 
+    A conversation with several sections ``is_split`` over tasks. The windows of any other follow
+    each other in one partition, in order, so they can be read together without another shuffle.
+
     A turn is never cut: one that does not fit beside the system turn gets a window that is
     ``over_budget``. A null role or text is empty. Turns without a number come last, ties go by role
     and text, and a repeated row is a repeated turn. Rows without a conversation form one together.
@@ -112,18 +116,23 @@ def format_conversations(
         while some := list(islice(rows, _WINDOWS_PER_BATCH)):
             yield batch_of(some, _WINDOWS)
 
-    return (
-        _in_sections(turns, budget)
-        .selectExpr("*", "turn IS NULL AS is_unnumbered")
+    # Each kind is a branch of its own, so that a filter on ``is_split`` leaves the other out.
+    branches = [
+        sections.selectExpr("*", "turn IS NULL AS is_unnumbered")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "position", "is_unnumbered", *_TURN_ORDER[1:])
         .mapInArrow(windows, from_arrow_schema(_WINDOWS))
-        .selectExpr("*", f"n_tokens > {budget.tokens:d} AS over_budget")
-    )
+        .selectExpr("*", f"n_tokens > {budget.tokens:d} AS over_budget", f"{is_split} AS is_split")
+        for is_split, sections in _in_sections(turns, budget).items()
+    ]
+    return reduce(DataFrame.union, branches)
 
 
-def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """The turns with their ``section``, and copies of those that later sections need as context."""
+def _in_sections(turns: DataFrame, budget: WindowBudget) -> dict[bool, DataFrame]:
+    """The turns with their ``section``, by whether their conversation has several.
+
+    A later section also gets copies of the turns that it needs as context.
+    """
     size = budget.section_turns
     turns = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
@@ -135,7 +144,7 @@ def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     counts = turns.groupBy("conv_id").count().where(f"count > {size}")
     long = materialize(counts.selectExpr("conv_id AS long_id", f"(count - 1) div {size} AS last"))
     if not (n_long := long.count()):
-        return turns.selectExpr(*in_one_section)
+        return {False: turns.selectExpr(*in_one_section)}
 
     is_long, long = turns["conv_id"].eqNullSafe(long["long_id"]), broadcast_if_few(long, n_long)
     own = f"(position - 1) div {size}"
@@ -148,7 +157,7 @@ def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
         .selectExpr("*", f"explode(sequence({own}, {needed_until})) AS section")
         .selectExpr(*turns.columns, "position", "section", f"section > {own} AS is_context")
     )
-    return turns.join(long, is_long, "anti").selectExpr(*in_one_section).union(split)
+    return {False: turns.join(long, is_long, "anti").selectExpr(*in_one_section), True: split}
 
 
 def _encoded_turns(batches: Batches, encoder: Encoder) -> Iterator[_Turn]:

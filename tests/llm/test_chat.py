@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import compress
+from itertools import compress, groupby
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from garimpo.llm.__main__ import main
 from garimpo.llm.chat import WindowBudget, format_conversations
 from garimpo.llm.chat_template import TURN_END, TURN_START, escape, header, parse, render, unescape
-from tests.llm.support import ODD_TEXTS, frame, prose, stored, with_clashes
+from tests.llm.support import ODD_TEXTS, frame, plan_of, prose, stored, with_clashes
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 FORGERIES = st.lists(st.sampled_from([TURN_START, TURN_END, "<", "\\", "|", "\n", "%0A", "a"]))
@@ -91,6 +92,19 @@ def test_spans_are_as_long_as_the_budget_allows(spark):
     assert sorted(spans) == [(0, 0, 5, 50), (5, 2, 3, 50), (8, 2, 2, 40)]
 
 
+def test_the_windows_of_a_conversation_with_one_section_stay_together(spark):
+    turns = frame(spark, conversations(), SCHEMA)
+    windows = format_conversations(turns, WindowBudget(120, 2, 50, section_turns=32))
+    assert {window.conv_id for window in windows.where("is_split").collect()} == {7, 8, 9, None}
+
+    together = windows.where("NOT is_split")
+    assert plan_of(together).count("MapInArrow") == 1
+    places = together.select("conv_id", F.spark_partition_id(), "first_turn").collect()
+    runs = [list(run) for _, run in groupby(places, lambda place: place[:2])]
+    assert sorted(run[0].conv_id for run in runs) == [*range(7), 20, 21, 22]
+    assert all(run == sorted(run) for run in runs)
+
+
 def test_an_empty_table(spark):
     assert format_conversations(frame(spark, [], SCHEMA)).collect() == []
 
