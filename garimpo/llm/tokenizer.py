@@ -11,12 +11,12 @@ import json
 import os
 from array import array
 from functools import partial
-from itertools import islice, pairwise
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -28,10 +28,10 @@ from garimpo.sources.files import PathLike
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A worker remembers this many short fragments, about 50 MB. It then keeps the half that it met
-# first, which holds the common ones.
+# A worker remembers this many short fragments, about 15 MB in Arrow arrays. It then keeps the half
+# that it met first, which holds the common ones.
 _MAX_REMEMBERED = 340_000
-_MAX_REMEMBERED_CHARS = 40
+_MAX_REMEMBERED_BYTES = 48
 _RUN_WORDS = 100
 
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -64,7 +64,7 @@ class Encoder:
         added = [token["id"] for token in definition["added_tokens"]]
         self.vocabulary_size = max([*definition["model"]["vocab"].values(), *added]) + 1
         # A worker keeps a broadcast value between tasks, and with it what is remembered there.
-        self._shared = spark.sparkContext.broadcast({"definition": text, "fragments": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": text})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts. Null has no ids."""
@@ -76,29 +76,31 @@ class Encoder:
         starts[_punctuation_after_words(data)] = True
         bounds = np.flatnonzero(starts)
         fragments = cut_at(data, bounds).dictionary_encode()
-        encoded = self._encoded(fragments.dictionary.to_numpy(False).tolist())
+        encoded = self._encoded(fragments.dictionary)
         packed, packed_offsets = utf8_bytes(encoded.take(fragments.indices))
         return packed.view(np.uint32), packed_offsets[np.searchsorted(bounds, text_offsets)] // 4
 
-    def _encoded(self, fragments: list[str]) -> pa.Array:
-        """The ids of each fragment, as the bytes of unsigned 32-bit numbers."""
+    def _encoded(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each of some distinct fragments, as the bytes of unsigned 32-bit numbers."""
         shared = self._shared.value
-        if len(shared["fragments"]) > _MAX_REMEMBERED:
-            shared["fragments"] = dict(islice(shared["fragments"].items(), _MAX_REMEMBERED // 2))
-        remembered = shared["fragments"]
-
-        ids = list(map(remembered.get, fragments))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, packed in zip(new, self._tokenised([fragments[place] for place in new])):
-            ids[place] = packed
-            if len(fragments[place]) <= _MAX_REMEMBERED_CHARS:
-                remembered[fragments[place]] = packed
-        return pa.array(ids, pa.large_binary())
-
-    def _tokenised(self, fragments: list[str]) -> list[bytes]:
-        """A call to the tokenizer costs as much as a word, so words are sent in runs.
-
-        The ids are divided among the fragments again by the number of bytes that each stands for.
+        remembered = shared.get("remembered") or self._tokenised(fragments[:0])
+        places = pc.index_in(remembered["fragment"], fragments)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(fragments)), known)
+        learned = self._tokenised(fragments.take(new))
+        ids = pa.concat_arrays([remembered["ids"].filter(places.is_valid()), learned["ids"]])
+
+        if len(remembered) > _MAX_REMEMBERED:
+            remembered = remembered[: _MAX_REMEMBERED // 2]
+        is_short = pc.less_equal(pc.binary_length(learned["fragment"]), _MAX_REMEMBERED_BYTES)
+        shared["remembered"] = pa.concat_batches([remembered, learned.filter(is_short)])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _tokenised(self, fragments: pa.Array) -> pa.RecordBatch:
+        """Each ``fragment`` with the ``ids`` that the tokenizer gives it.
+
+        A call to the tokenizer costs as much as a word, so words are sent in runs. The ids are
+        divided among the fragments again by the number of bytes that each stands for.
         """
         shared = self._shared.value
         if "tokenizer" not in shared:
@@ -109,16 +111,17 @@ class Encoder:
             shared["token_bytes"] = np.array([len(token or "") for token in tokens])
 
         runs, ids = [[]], array("I")
-        for fragment in fragments:
+        for fragment in fragments.to_numpy(False):
             if fragment[0] != " " or not fragment[1:2].isalnum() or len(runs[-1]) >= _RUN_WORDS:
                 runs.append([])
             runs[-1].append(fragment)
         encode = partial(shared["tokenizer"].encode_batch_fast, add_special_tokens=False)
         for run in runs:
             ids.extend(encode(["".join(run)])[0].ids)
-        fragment_offsets = offsets_of([len(fragment.encode()) for fragment in fragments])
-        cuts = offsets_of(shared["token_bytes"][ids]).searchsorted(fragment_offsets)
-        return [ids[start:end].tobytes() for start, end in pairwise(cuts.tolist())]
+        cuts = offsets_of(shared["token_bytes"][ids]).searchsorted(utf8_bytes(fragments)[1])
+        buffers = [None, pa.py_buffer(ids.itemsize * cuts), pa.py_buffer(ids.tobytes())]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(fragments), buffers)
+        return pa.record_batch({"fragment": fragments, "ids": packed})
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

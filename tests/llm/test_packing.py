@@ -55,6 +55,14 @@ def test_encoding_by_fragments_gives_the_ids_of_whole_texts(encoder, plain_ids,
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == list(map(plain_ids, texts))
 
 
+def test_forgetting_fragments_changes_no_id(spark, monkeypatch, plain_ids):
+    monkeypatch.setattr("garimpo.llm.tokenizer._MAX_REMEMBERED", 50)
+    forgetful = Encoder(spark)
+    for seed in (1, 2, 3, 1, 4, 2, 2):
+        text = f"{prose(seed, 40)} {'long' * 30}"
+        assert forgetful.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_a_tokenizer_that_cannot_be_cut_is_refused(spark, tmp_path):
     (tmp_path / "other.json").write_text('{"pre_tokenizer": {"type": "Metaspace"}}')
     with pytest.raises(ConfigurationError):
