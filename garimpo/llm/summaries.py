@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
@@ -27,17 +27,17 @@ def merged_vector(
     They are merged in blocks across the cluster, so only one vector is ever collected.
     """
 
-    def as_batch(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if blocks:
-            cells = [block.tobytes() for block in blocks.values()]
-            yield pa.record_batch({"block": list(blocks), "cells": cells})
+    # Block by block: as one batch, the vector would be copied three times on its way out.
+    def sent(blocks: Iterable[tuple[int, np.ndarray]]) -> Batches:
+        for number, block in blocks:
+            if block.any():
+                yield pa.record_batch({"block": [number], "cells": [block.tobytes()]})
 
     def filled(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
             vector = np.zeros(size, dtype)
             fill(vector, chain([first], batches))
-            blocks = enumerate(np.array_split(vector, _BLOCKS))
-            yield from as_batch({number: block for number, block in blocks if block.any()})
+            yield from sent(enumerate(np.array_split(vector, _BLOCKS)))
 
     def merged(batches: Batches) -> Batches:
         totals = {}
@@ -45,7 +45,7 @@ def merged_vector(
             for number, cells in zip(batch["block"].to_pylist(), batch["cells"]):
                 block = np.frombuffer(cells.as_py(), dtype)
                 totals[number] = merge(totals[number], block) if number in totals else block
-        yield from as_batch(totals)
+        yield from sent(totals.items())
 
     partial = rows.mapInArrow(filled, _BLOCK_SCHEMA).repartition("block")
     vector = np.zeros(size, dtype)
