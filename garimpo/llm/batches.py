@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 Batches = Iterator[pa.RecordBatch]
 
 # The text that a task works on at once. Its working arrays are some tens of times this size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
@@ -24,6 +24,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # The worker outlives its task, and would otherwise keep Arrow's memory while it waits.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
