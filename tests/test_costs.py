@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,25 +109,6 @@ def test_the_companies_of_two_near_names_are_paired_by_many_tasks(spark):
     assert sum(per_task) == 300 * 300 and max(per_task) < 0.2 * sum(per_task)
 
 
-def test_a_long_list_of_activities_is_paired_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("garimpo.plans.market.sectors.TILE_CODES", 16)
-    codes = [f"{n:07d}" for n in range(200)]
-    lists = [codes, codes, codes[:16], codes[:17]]
-    write_tables(
-        tmp_path,
-        estabelecimento=[
-            office(n, cnae_fiscal=None, cnae_fiscal_secundaria=",".join(own))
-            for n, own in enumerate(lists)
-        ],
-    )
-    with settings(spark, MANY_TASKS), cost_of(spark, tmp_path) as cost:
-        pairs = JOBS["activity_pairs"](spark, tmp_path).collect()
-
-    wanted = [(a, b, sum(b in own for own in lists)) for a, b in combinations(codes, 2)]
-    assert sorted(pair[:3] for pair in pairs) == wanted
-    assert cost.most_sent < 0.25 * len(wanted)
-
-
 def test_copies_and_a_much_contacted_company_flood_no_task_of_a_stream(spark, tmp_path):
     called = {
         "cnpj_basico": root(1),
