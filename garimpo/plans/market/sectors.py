@@ -21,6 +21,9 @@ from garimpo.sources.scratch import materialize
 # Length of the leading sector's bar in the text chart.
 FULL_BAR = 20
 
+# A list with more activity codes than this is paired in square tiles of this side, by many tasks.
+TILE_CODES = 256
+
 
 def sector_enrichment(
     spark: SparkSession, data_dir: PathLike, rules: Rules = DEFAULT_RULES
@@ -81,7 +84,8 @@ def activity_pairs(spark: SparkSession, data_dir: PathLike, min_together: int =
     """Find the activities that active establishments carry on together, and their lift.
 
     Pairs are formed only within one establishment's own list of codes. Establishments with the
-    same list, such as the branches of a chain, are counted first and expanded once.
+    same list, such as the branches of a chain, are counted first and expanded once. A long list is
+    spread over many tasks.
     """
     baskets = materialize(
         Registry(spark, data_dir)
@@ -92,8 +96,10 @@ def activity_pairs(spark: SparkSession, data_dir: PathLike, min_together: int =
         .agg(F.expr("count(*) AS weight"))
     ).where("size(codes) > 0")
     pairs = (
-        baskets.selectExpr("weight", "codes", "posexplode(codes) AS (at, code_a)")
-        .selectExpr("weight", "code_a", "explode(slice(codes, at + 2, size(codes))) AS code_b")
+        _tiles(baskets)
+        .selectExpr("weight", "later", "explode(earlier) AS code_a")
+        .selectExpr("weight", "code_a", "explode(later) AS code_b")
+        .where("code_a < code_b")
         .groupBy("code_a", "code_b")
         .agg(F.expr("sum(weight) AS together"))
         .where(f"together >= {min_together:d}")
@@ -111,6 +117,24 @@ def activity_pairs(spark: SparkSession, data_dir: PathLike, min_together: int =
     )
 
 
+def _tiles(baskets: DataFrame) -> DataFrame:
+    """Stretches ``earlier`` and ``later`` of the sorted ``codes``, which hold every pair once."""
+    is_long, side = f"size(codes) > {TILE_CODES}", TILE_CODES
+    # Spark may work this out ahead of the filter, so it must also hold for an empty list.
+    starts = f"sequence(1, greatest(size(codes), 1), {side})"
+    parts = f"transform({starts}, at -> slice(codes, at, {side}))"
+    # A stated number of tasks, since the tiles are too small for Spark to see the work in them.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = (
+        baskets.where(is_long)
+        .selectExpr("weight", f"{parts} AS parts")
+        .selectExpr("*", "posexplode(parts) AS (at, earlier)")
+        .selectExpr("weight", "earlier", "explode(slice(parts, at + 1, size(parts))) AS later")
+        .repartition(tasks, "earlier", "later")
+    )
+    return tiled.union(baskets.where(f"NOT {is_long}").select("weight", "codes", "codes"))
+
+
 def employment_balance(
     spark: SparkSession,
     data_dir: PathLike,
