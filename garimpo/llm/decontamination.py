@@ -2,14 +2,15 @@
 
 A spaced seed hashes the words under the ones of a fixed mask and ignores those under its zeros. The
 masks are chosen so that every window with few enough substitutions keeps one seed intact. The seeds
-of items and documents are joined, and the words around each hit are compared.
+of items and documents are joined, and the words around each hit are compared. An item too short for
+any mask has one seed of all its words.
 
 Words lie between ASCII white space, and are compared by hash without case and punctuation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -35,8 +36,8 @@ _ROWS_PER_SEED = 4
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    An item with fewer words than must agree has to appear whole. One that is shorter than the mask
-    without zeros has no sure seed, and is too common a phrase to tell anything.
+    An item with no more words than must agree has to appear whole. That holds down to one word, so
+    an item that is a common phrase overlaps with every document that uses it.
     """
 
     window: int = 13
@@ -61,10 +62,15 @@ class OverlapRule:
         """For each mask, the places of the words that it hashes."""
         return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
+    @property
+    def shortest_mask(self) -> int:
+        """How many words a text needs for any mask to fit."""
+        return min(map(len, self.masks))
+
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds the seed can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest_mask
 
 
 DEFAULT_RULE = OverlapRule()
@@ -106,17 +112,26 @@ def drop_contaminated(
 def _verified_windows(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     tune_session(documents.sparkSession)
     items = items.select("item_id", "text").distinct()
+
+    def needed(seeds: np.ndarray, length: int, offsets: np.ndarray) -> np.ndarray:
+        if length < rule.shortest_mask:
+            return offsets[:-1][np.diff(offsets) == length]
+        return np.arange(len(seeds))
+
     item_seeds = materialize(
-        _seeds(items, rule, lambda seeds: np.arange(len(seeds)), outside=0)
-        .where(f"n_words >= {rule.window - rule.lead}")
+        _seeds(items, rule, range(1, rule.shortest_mask), needed, outside=0)
         .selectExpr("seed", "item_id", "n_words AS item_words", "context AS item_context")
         .distinct()
     )
+    # The corpus is hashed only at those short lengths that some item has.
+    n_seeds, short_lengths = item_seeds.selectExpr(
+        "count(*)", f"collect_set(item_words) FILTER (WHERE item_words < {rule.shortest_mask})"
+    ).head()
     # Nearly all seeds of the corpus match nothing, and end here instead of in a shuffle.
     known = HashFilter(item_seeds.select("seed"))
-    hits = _seeds(keyed_texts(documents), rule, known.passing, outside=1).join(
-        broadcast_if_few(item_seeds, _ROWS_PER_SEED * item_seeds.count()), "seed"
-    )
+    texts = keyed_texts(documents)
+    likely = _seeds(texts, rule, short_lengths, lambda seeds, *_: known.passing(seeds), outside=1)
+    hits = likely.join(broadcast_if_few(item_seeds, _ROWS_PER_SEED * n_seeds), "seed")
 
     places = range(rule.lead + rule.window)
     equal = " + ".join(f"IF(context[{n}] = item_context[{n}], {1 << n}L, 0L)" for n in places)
@@ -137,22 +152,30 @@ def _verified_windows(documents: DataFrame, items: DataFrame, rule: OverlapRule)
 
 
 def _seeds(
-    texts: DataFrame, rule: OverlapRule, choose: Callable[[np.ndarray], np.ndarray], outside: int
+    texts: DataFrame,
+    rule: OverlapRule,
+    short_lengths: Iterable[int],
+    choose: Callable[[np.ndarray, int, np.ndarray], np.ndarray],
+    outside: int,
 ) -> DataFrame:
     """The chosen seeds of all texts, each with the words of every window that can hold it.
 
+    Each of ``short_lengths`` adds a mask without zeros to the rule's. ``choose`` picks by index
+    from one mask's seeds, given its length and the offsets of the texts.
+
     Places beyond a text's ends hold ``outside``. The two sides differ in it, so those never agree.
     """
     keys = texts.drop("text").schema
     names = [*keys.names, "seed", "n_words", "context_start", "context"]
-    seed_places, around = rule.seed_places(), np.arange(-rule.lead, rule.window)
+    seed_places = [*rule.seed_places(), *map(range, short_lengths)]
+    around = np.arange(-rule.lead, rule.window)
 
     def seeded(batches: Batches) -> Batches:
         for batch in slices(batches):
             words, offsets = word_hashes(batch["text"], _bare_words)
             for places in seed_places:
                 seeds = window_hashes(words, places)
-                starts = choose(seeds)
+                starts = choose(seeds, places[-1] + 1, offsets)
                 rows = offsets.searchsorted(starts, "right") - 1
                 fits = starts + places[-1] < offsets[rows + 1]
                 starts, rows = starts[fits], rows[fits]

@@ -33,7 +33,7 @@ def brute_force(text, item):
             n for n, word in enumerate(wanted, shift) if 0 <= n < len(words) and words[n] == word
         ]
         windows += [[n for n in equal if start <= n < start + 13] for start in equal]
-    windows = [window for window in windows if len(window) >= max(min(11, len(wanted)), 8)]
+    windows = [window for window in windows if len(window) >= min(11, len(wanted))]
     return windows and (min(map(min, windows)), max(map(max, windows)) + 1, max(map(len, windows)))
 
 
@@ -64,6 +64,24 @@ def test_overlaps_equal_brute_force(spark):
     assert len(found) > 120
 
 
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(13, 0, ("1" * 13,))])
+def test_short_items_are_found_where_they_appear_whole(spark, rule):
+    lengths = range(1, 12)
+    items = benchmark(spark, [prose(n, n) for n in range(12)])
+    leaks = [(n, before, after) for n in lengths for before in (0, 20) for after in (0, 20)]
+    texts = [f"{prose(50, a)} {prose(n, n).upper()}! {prose(51, b)}" for n, a, b in leaks]
+    # Made up for the test: items with one word replaced, and items cut over two documents.
+    clean = [replaced(prose(n, n), [n // 2]) for n in lengths]
+    clean += [part for n in lengths[1:] for part in prose(n, n).split(" ", 1)]
+    docs = documents(spark, texts + clean).coalesce(1).sortWithinPartitions("doc_id")
+
+    assert sorted(find_overlaps(docs, items, rule).collect()) == [
+        (doc_id, n, before, before + n, n) for doc_id, (n, before, _) in enumerate(leaks)
+    ]
+    kept = drop_contaminated(docs, items, rule).collect()
+    assert sorted(row.text for row in kept) == sorted(clean)
+
+
 def test_only_rows_with_a_leak_go(spark):
     leak = replaced(prose(1, 40), range(4, 40, 5))
     stay = [(1, prose(2, 40)), (1, prose(2, 40)), (None, prose(3, 40)), (2, None)]
