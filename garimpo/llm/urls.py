@@ -47,7 +47,8 @@ class UrlPolicy:
 
     Every seed starts with a score of 1, whatever the size of the graph. A host is blocked if its
     distrust reaches ``min_distrust`` and exceeds its trust. The propagation ends once all that is
-    still flowing could add less than ``tolerance`` per seed.
+    still flowing could add less than ``tolerance`` to all scores together, so no score is further
+    than that from its limit, however many seeds there are.
     """
 
     rules: tuple[UrlRule, ...] = (
@@ -150,7 +151,8 @@ def host_reputation(
     steps = links.selectExpr(
         "stack(2, true, source, target, false, target, source) AS (is_trust, host, next_host)"
     )
-    enough = policy.tolerance * (1 - policy.damping) * seeds.count()
+    # A bound on the sum, not on each host: many tiny shares can still meet in one host.
+    enough = policy.tolerance * (1 - policy.damping)
     totals = exprs("sum(score) AS score", "sum(arrived) AS arrived")
     with staged(steps) as steps, staged(steps.groupBy(*node).count()) as degrees:
         scores, passes = seeds.selectExpr(*node, "1d AS score", "1d AS arrived"), Passes()

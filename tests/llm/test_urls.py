@@ -95,6 +95,29 @@ def test_linking_to_spam_blocks_unless_trust_outweighs_it(spark):
     assert {row.host.split(".")[0] for row in blocked} == {"casino", "feeder", "second", "fan"}
 
 
+@pytest.mark.parametrize("unlinked", [0, 20_000])
+def test_unlinked_seeds_change_nothing_along_a_chain(spark, unlinked):
+    chain = {"c": "b", "b": "a", "a": "casino", "casino": "casino"}
+    rows = [(0, f"https://{a}.example/", linking(f"{b}.example")) for a, b in chain.items()]
+    rows += [(1, f"https://host{n}.net/", None) for n in range(unlinked)]
+    judged = judge_urls(frame(spark, rows, SCHEMA)).where("page_id = 0").collect()
+    assert {row.host.split(".")[0]: (row.verdict, row.distrust) for row in judged} == {
+        name: ("block", pytest.approx(0.85**steps)) for steps, name in enumerate(reversed(chain))
+    }
+
+
+def test_distrust_spread_thinly_over_a_link_farm_still_reaches_its_owner(spark):
+    farm = [f"farm{n}" for n in range(20_000)]
+    edges = [(host, "casino") for host in farm] + [("owner", host) for host in farm]
+    listed = [("casino", "block"), *((f"unlinked{n}", "block") for n in range(20_000))]
+    hosts = host_reputation(
+        frame(spark, edges, "source string, target string"),
+        frame(spark, listed, "host string, verdict string"),
+    )
+    owner = hosts.where("host = 'owner'").select("distrust", "host_verdict").collect()
+    assert owner == [(pytest.approx(0.85**2), "block")]
+
+
 def test_an_empty_table(spark):
     assert judge_urls(frame(spark, [], SCHEMA)).collect() == []
 
