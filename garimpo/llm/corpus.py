@@ -15,6 +15,8 @@ _PLAN_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch on its way to Python is held several times over, outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Spark would keep the file list of every scratch table, even a removed one, up to 250 MB.
+    "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
 }
 
 

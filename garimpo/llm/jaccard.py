@@ -12,7 +12,7 @@ are compared by their hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from fractions import Fraction
 from math import inf
 
@@ -152,17 +152,22 @@ def _prepared(
         raise ConfigurationError("A shingle needs a word, and a threshold is above 0 and up to 1")
     tune_session(documents.sparkSession)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    order = ShingleOrder(documents, width, counter_bits)
+    texts = keyed_texts(documents)
     with ExitStack() as scratch:
-        yield _SelfJoin(_shingle_sets(keyed_texts(documents), order, ratio), ratio, scratch)
+        # The join reads only the stored sets, so both broadcasts are freed before it starts.
+        with (
+            closing(ShingleOrder(documents, width, counter_bits)) as order,
+            closing(_repeated_signatures(texts, order, ratio)) as shared,
+        ):
+            sets = scratch.enter_context(staged(_shingle_sets(texts, order, shared, ratio)))
+        yield _SelfJoin(sets, ratio, scratch)
 
 
 class _SelfJoin:
     """The stored sets, their distinct ``vertices``, and the search for links among those."""
 
     def __init__(self, sets: DataFrame, threshold: Fraction, scratch: ExitStack):
-        self._threshold, self._scratch = threshold, scratch
-        self.sets = self._stored(sets.selectExpr("*", "monotonically_increasing_id() AS vertex"))
+        self.sets, self._threshold, self._scratch = sets, threshold, scratch
         first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash)) AS first"
         self.vertices = self._stored(
             self.sets.where("size > 0")
@@ -186,7 +191,7 @@ class _SelfJoin:
         links = self._pivot_links(self._postings, 0)
         earlier_work, attempt = inf, 0
         while True:
-            components = self._stored(connected_components(links))
+            components = connected_components(links)
             members = self._unsettled(_labelled(self._postings, components))
             work = members.selectExpr("coalesce(sum(double(n_outsiders)), 0)").head()[0]
             if work <= MAX_DIRECT_COMPARISONS or work > 0.75 * earlier_work:
@@ -219,7 +224,8 @@ class _SelfJoin:
             .selectExpr("vertex AS a", "pivot.vertex AS b")
         )
         pairs = lookup(pairs, pairs.groupBy("b").count(), "b")
-        return self._verified(pairs.groupBy("a").agg(F.expr("max(struct(count, b)).b AS b")))
+        best = pairs.groupBy("a").agg(F.expr("max(struct(count, b)).b AS b"))
+        return self._verified(self._stored(best))
 
     def _unsettled(self, postings: DataFrame) -> DataFrame:
         """The postings of signatures that span components. Outsiders are not in the largest."""
@@ -276,7 +282,8 @@ class _SelfJoin:
         )
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that their fine bitmaps leave open, found without moving their sets."""
+        """The distinct pairs that their fine bitmaps leave open, found without moving the sets."""
+        pairs = self._stored(pairs.distinct())
         overlaid = "sequence(n, size(long) - 1, size(short))"
         folded = f"aggregate({overlaid}, word, (bits, at) -> bits ^ long[at])"
         unequal = let(
@@ -290,8 +297,8 @@ class _SelfJoin:
         return self._reaching(pairs, "tokens", "bigint(size(array_intersect(value_a, value_b)))")
 
     def _reaching(self, pairs: DataFrame, column: str, overlap: str) -> DataFrame:
-        """The distinct pairs whose ``overlap``, from the two values of a column, is enough."""
-        pairs = self._stored(pairs.select("a", "b").distinct())
+        """The stored pairs whose ``overlap``, from the two values of a column, is enough."""
+        pairs = pairs.select("a", "b")
         count, values = pairs.count(), self._column(column, "size")
         first, second = (values.toDF(end, f"value_{end}", f"size_{end}") for end in "ab")
         # Through a generator, so that the filter does not work out the overlap a second time.
@@ -337,8 +344,8 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "vertex"))
 
 
-def _shingle_sets(texts: DataFrame, order: ShingleOrder, threshold: Fraction) -> DataFrame:
-    """Each row's set size and fingerprint; the set itself only if it may share a signature."""
+def _repeated_signatures(texts: DataFrame, order: ShingleOrder, threshold: Fraction) -> HashFilter:
+    """A filter that passes every signature of more than one row."""
 
     def all_signatures(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -347,7 +354,13 @@ def _shingle_sets(texts: DataFrame, order: ShingleOrder, threshold: Fraction) ->
 
     counts = texts.select("text").mapInArrow(all_signatures, "signature long").groupBy("signature")
     with staged(counts.count().where("count > 1").drop("count")) as repeated:
-        shared = HashFilter(repeated)
+        return HashFilter(repeated)
+
+
+def _shingle_sets(
+    texts: DataFrame, order: ShingleOrder, shared: HashFilter, threshold: Fraction
+) -> DataFrame:
+    """Each row's vertex, set size and fingerprint; the set only if it may share a signature."""
 
     def described(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -367,7 +380,8 @@ def _shingle_sets(texts: DataFrame, order: ShingleOrder, threshold: Fraction) ->
                 rows.append((*key, len(tokens), xxh3_128_digest(tokens), *index))
             yield batch_of(rows, _SETS)
 
-    return texts.mapInArrow(described, from_arrow_schema(_SETS))
+    sets = texts.mapInArrow(described, from_arrow_schema(_SETS))
+    return sets.selectExpr("*", "monotonically_increasing_id() AS vertex")
 
 
 def _parities(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

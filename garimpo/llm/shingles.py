@@ -77,6 +77,10 @@ class ShingleOrder:
             ordered = np.sort(tokens[start:end])
             yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
+    def close(self) -> None:
+        """Free the broadcast tables on every machine, once no plan will ask for ``sets`` again."""
+        self._tables.destroy()
+
     def _windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All words, the first word of each shingle, and the texts' offsets among the shingles."""
         words, offsets = word_hashes(texts, pc.ascii_lower)

@@ -86,6 +86,10 @@ class HashFilter:
             passed = passed[self._cells.value[cell] & bit > 0]
         return passed
 
+    def close(self) -> None:
+        """Free the filter on every machine, once no plan will ask it again."""
+        self._cells.destroy()
+
     @staticmethod
     def _place(values: np.ndarray, probe: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         mixed = (values + probe * (values >> 32)) & 0xFFFFFFFF

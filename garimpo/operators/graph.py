@@ -39,12 +39,14 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
 
     A component is named after an arbitrary member. Each pass ranks the vertices at random and
     merges every vertex into the best one that some task finds connected to it. That shrinks any
-    graph, even one long chain, by a constant factor, so all passes cost little more than the first.
+    graph, even one long chain, by a constant factor, so all passes read little more than the first.
+    But each starts tasks in every shuffle partition, however few edges are left. So a remainder
+    that is counted as small is solved at once, as one chunk.
     """
     with ExitStack() as scratch:
         passes, merges = scratch.enter_context(closing(Passes())), []
         edges, remaining = measured(passes.store, _simple(edges))
-        while remaining or not merges:
+        while remaining > min(chunk_edges, MAX_SMALL_COMPONENT):
             merge = scratch.enter_context(staged(_merge_targets(edges, len(merges), chunk_edges)))
             merges.append((merge, 2 * remaining))
             for end in "ab":
@@ -52,7 +54,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
             edges = _simple(edges.selectExpr("merged_a AS a", "merged_b AS b"))
             edges, remaining = measured(passes.store, edges)
 
-        components, vertices = merges.pop()
+        components = _merge_targets(edges.coalesce(1), len(merges), chunk_edges)
+        vertices = 2 * remaining
         for merge, more_vertices in reversed(merges):
             later = broadcast_if_few(components.toDF("component", "final"), vertices)
             components = merge.join(later, "component", "left").selectExpr(

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from garimpo.llm.corpus import keyed_texts, only_keys, without_keys
+from garimpo.llm.corpus import keyed_texts, only_keys, tune_session, without_keys
 from garimpo.llm.html_content import extract_main_text
 from garimpo.llm.quality import keep_good_documents
 from garimpo.operators import keyed
@@ -23,6 +23,13 @@ def test_an_operator_tunes_the_session_of_rows_that_its_caller_read(spark):
     assert session.conf.get(SPLIT_HOT_KEYS) == "true" and session.conf.get(BATCH_BYTES) == "4m"
 
 
+def test_a_tuned_session_keeps_no_lists_of_the_files_it_has_read(spark):
+    session = spark.newSession()
+    tune_session(session)
+    caches = spark._jvm.org.apache.spark.sql.execution.datasources.FileStatusCache
+    assert "NoopCache" in caches.getOrCreate(session._jsparkSession).toString()
+
+
 def test_the_owners_settings_stay(spark):
     session = spark.newSession()
     session.conf.set(BATCH_BYTES, "32m")

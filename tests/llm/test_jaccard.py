@@ -125,6 +125,26 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert Counter(map(tuple, kept.collect())) == Counter(row + ("extra", "extra") for row in stay)
 
 
+def test_the_summaries_are_freed_before_the_sets_are_joined(spark, monkeypatch):
+    broadcast, merged_signatures = spark.sparkContext.broadcast, jaccard._merged_signatures
+    sent, held = [], []
+
+    def send(value):
+        sent.append(broadcast(value))
+        return sent[-1]
+
+    def join(postings):
+        held.extend(summary._jbroadcast.isValid() for summary in sent)
+        return merged_signatures(postings)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", send)
+    monkeypatch.setattr(jaccard, "_merged_signatures", join)
+    texts = [prose(1, 99), prose(1, 98), prose(2, 99)]
+    groups = jaccard.similarity_groups(documents(spark, texts))
+    assert sorted(groups.collect()) == brute_force(enumerate(texts), 5, 80)
+    assert held == [False, False]
+
+
 def test_an_empty_table(spark):
     assert jaccard.similarity_groups(documents(spark, [])).collect() == []
 

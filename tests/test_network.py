@@ -20,6 +20,7 @@ from garimpo.operators.graph import connected_components, descendant_sums, neare
 from garimpo.plans.network.identities import resolve_partner_identities
 from garimpo.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.support.compare import assert_as_specified, assert_same_rows, query, records, settings
+from tests.support.costs import cost_of
 from tests.support.parallel import Results
 from tests.support.tables import company, holding, instant, office, person, root, write_tables
 
@@ -81,6 +82,37 @@ def test_components_are_found_when_every_task_sees_only_a_few_edges(spark):
     assert all(vertex % 7 == component % 7 for vertex, component in found.items())
 
 
+SCATTERED = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.minPartitionNum": "16",
+}
+
+
+def test_a_small_graph_in_many_partitions_takes_no_passes(spark, tmp_path):
+    edges = spark.range(350).selectExpr("id AS a", "id + 7 AS b")
+    with settings(spark, SCATTERED), cost_of(spark, tmp_path) as cost:
+        components = connected_components(edges)
+
+    groups = components.groupBy("component").agg({"vertex": "collect_list"}).collect()
+    assert sorted(sorted(found) for _, found in groups) == [[*range(n, 357, 7)] for n in range(7)]
+    assert cost.jobs <= 5
+
+
+def test_a_large_graph_shrinks_before_one_task_gets_its_remainder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("garimpo.operators.graph.MAX_SMALL_COMPONENT", 100)
+    edges = spark.range(350).selectExpr("id AS a", "id + 7 AS b")
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    with settings(spark, SCATTERED), cost_of(spark, tmp_path) as cost:
+        components = connected_components(edges)
+
+    groups = components.groupBy("component").agg({"vertex": "collect_list"}).collect()
+    assert sorted(sorted(found) for _, found in groups) == [[*range(n, 357, 7)] for n in range(7)]
+    assert 5 < cost.jobs <= 25
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def sums_by_closure(links: set[tuple[int, int]]) -> Counter:
     reach = set(links)
     while longer := {(a, d) for a, b in reach for c, d in links if b == c and a != d} - reach:
