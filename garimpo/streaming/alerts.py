stream_change_follow_up: pair each batch against a stored event log

Symptom: Pairing 368,542 changes and contacts took 4197 CPU seconds a GB, and even a tiny feed reserved 0.36 GB of disk for its state stores.
Evidence: The stream-stream join used 35 of 42 JVM CPU seconds, writing 1,086,297 salted copies of 280,250 events to RocksDB one row at a time.
Fix: Both streams are deduplicated as before and logged once in Parquet; the same salted join now runs per batch against logged events near in time, and commits with the log. An output folder from before this change has no log and is refused, so start in a new one.
Effect: at 1 GB of input CPU 798 -> 339 s, shuffle 0.40 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.14 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2482 -> 631 s, shuffle 2.30 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.84 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 810 -> 339 s, shuffle 0.40 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.14 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from garimpo.errors import MissingInputError
 from garimpo.functions.dates import utc_date
 from garimpo.operators import changes, extraction
-from garimpo.operators.keyed import first_per_key
+from garimpo.operators.keyed import broadcast_if_few, first_per_key, lookup
 from garimpo.operators.leads import prepare_and_score, with_value
 from garimpo.plans.funnel import Funnel
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.sources import schemas
 from garimpo.sources.files import PathLike
 from garimpo.sources.registry import Registry
-from garimpo.sources.store import Commit
+from garimpo.sources.store import MAX_FOLDERS, Commit
 from garimpo.streaming.runner import StreamJob, once_per_id, read_feed
 
 NEW_LEAD_TABLE = "novos_leads"
@@ -24,6 +25,7 @@ FOLLOW_UP_TABLE = "contatos_apos_mudanca"
 _WATCHED_TABLE = "empresas_observadas"
 _STATUS_LOG_TABLE = "situacoes"
 _STATUS_LOG_COLUMNS = ["cnpj", *changes.CHANGE_ORDER, "deleted", "situacao_cadastral"]
+_EVENT_LOG_TABLE = "mudancas_e_contatos"
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -95,23 +97,16 @@ def stream_change_follow_up(
     """Pair each change to an active head office with the company's contacts in the next ``hours``.
 
     A pair appears whichever side arrives first, and however late the other one is. The pairs of one
-    company and period are spread over ``salts`` squared keys, and each row is kept ``salts`` times.
-    Both ``hours`` and ``salts`` shape the stored state, so they must stay the same for an
-    ``out_dir``.
+    company and period are spread over ``salts`` squared keys. Stored pairs are never revised, so
+    ``hours`` must stay the same for an ``out_dir``.
     """
     registry = Registry(spark, data_dir)
     span = hours * 3_600 * _MICROS_PER_SECOND
-    every_salt = f"explode(sequence(0L, {salts - 1:d}))"
-    # Time is cut into periods as long as the span, and a change waits in its own and the next. So
-    # a much-contacted company spreads over many keys, and rows meet only those close in time.
     triggers = (
         changes.change_entries(read_feed(registry, schemas.CHANGES))
         .where(f"NOT deleted AND {extraction.IS_ACTIVE_HEAD_OFFICE}")
         .selectExpr("mudanca_id", "cnpj_basico", "unix_micros(alterado_em) AS changed")
         .transform(once_per_id, "mudanca_id")
-        .withColumn("start", F.expr(f"changed - pmod(changed, {span})"))
-        .selectExpr("* EXCEPT (start)", f"explode(array(start, start + {span})) AS period")
-        .selectExpr("*", f"pmod(xxhash64(mudanca_id), {salts:d}) AS row", f"{every_salt} AS column")
     )
     contacts = (
         read_feed(registry, schemas.CONTACTS)
@@ -119,10 +114,67 @@ def stream_change_follow_up(
         .withColumn("called", F.unix_micros("contatado_em"))
         .select("contato_id", "cnpj_basico", "convertido", "called")
         .transform(once_per_id, "contato_id")
+    )
+    events = triggers.unionByName(contacts, allowMissingColumns=True).selectExpr(
+        "* EXCEPT (changed, called)",
+        "changed IS NOT NULL AS is_trigger",
+        "coalesce(changed, called) AS instant",
+    )
+    job = StreamJob(spark, out_dir, "change_follow_up")
+    if job.store.deliveries and _EVENT_LOG_TABLE not in job.store:
+        raise MissingInputError(
+            f"The pairs at {job.store.root} have no event log; start again in a new folder"
+        )
+
+    # A join of the streams would write every salted copy to the state store, one row at a time.
+    def pair(batch: DataFrame, commit: Commit) -> None:
+        arrived = commit.append(_EVENT_LOG_TABLE, batch)
+        if _EVENT_LOG_TABLE in job.store:
+            earlier = _events_near(job.store.read(_EVENT_LOG_TABLE), arrived, span)
+            pairs = _follow_ups(arrived, arrived.union(earlier), span, salts)
+            pairs = pairs.union(_follow_ups(earlier, arrived, span, salts))
+        else:
+            pairs = _follow_ups(arrived, arrived, span, salts)
+        commit.append(FOLLOW_UP_TABLE, pairs)
+        if len(commit.folders(_EVENT_LOG_TABLE)) > MAX_FOLDERS:
+            # Left to the store, compaction would mix the times by which old events are skipped.
+            commit.replace(_EVENT_LOG_TABLE, commit.read(_EVENT_LOG_TABLE), index="instant")
+
+    return job.catch_up(events, pair).read(FOLLOW_UP_TABLE)
+
+
+def _events_near(log: DataFrame, arrived: DataFrame, span: int) -> DataFrame:
+    """The logged events that can pair with one that arrived: of its companies, and close in time.
+
+    The range of times reaches the scan, so Parquet skips the batches that lie outside it.
+    """
+    count, first, last = arrived.selectExpr("count(*)", "min(instant)", "max(instant)").head()
+    if not count:
+        return log.limit(0)
+    near = log.where(f"instant BETWEEN {first - span} AND {last + span}")
+    companies = broadcast_if_few(arrived.select("cnpj_basico").distinct(), count)
+    return lookup(near, companies, "cnpj_basico", "semi")[log.columns]
+
+
+def _follow_ups(before: DataFrame, after: DataFrame, span: int, salts: int) -> DataFrame:
+    """Pair the triggers among the events ``before`` with the contacts among those ``after``."""
+    every_salt = f"explode(sequence(0L, {salts - 1:d}))"
+    # Time is cut into periods as long as the span, and a change waits in its own and the next. So
+    # a much-contacted company spreads over many keys, and rows meet only those close in time.
+    triggers = (
+        before.where("is_trigger")
+        .selectExpr("mudanca_id", "cnpj_basico", "instant AS changed")
+        .withColumn("start", F.expr(f"changed - pmod(changed, {span})"))
+        .selectExpr("* EXCEPT (start)", f"explode(array(start, start + {span})) AS period")
+        .selectExpr("*", f"pmod(xxhash64(mudanca_id), {salts:d}) AS row", f"{every_salt} AS column")
+    )
+    contacts = (
+        after.where("NOT is_trigger")
+        .selectExpr("contato_id", "cnpj_basico", "convertido", "instant AS called")
         .withColumn("period", F.expr(f"called - pmod(called, {span})"))
         .selectExpr("*", f"{every_salt} AS row", f"pmod(xxhash64(contato_id), {salts:d}) AS column")
     )
-    pairs = (
+    return (
         triggers.join(contacts, ["cnpj_basico", "period", "row", "column"])
         .where(f"called >= changed AND called < changed + {span}")
         .selectExpr(
@@ -133,10 +185,6 @@ def stream_change_follow_up(
             "convertido",
         )
     )
-    store = StreamJob(spark, out_dir, "change_follow_up").catch_up(
-        pairs, lambda batch, commit: commit.append(FOLLOW_UP_TABLE, batch)
-    )
-    return store.read(FOLLOW_UP_TABLE)
 
 
 def _revise_status_alerts(batch: DataFrame, commit: Commit) -> None:

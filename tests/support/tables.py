@@ -106,6 +106,15 @@ def change(change_id: int, number: int, when: str | None, operation: str = "U",
     )
 
 
+def contact(contact_id: int | None, number: int, when: str | None, **values) -> dict:
+    return {
+        "contato_id": contact_id,
+        "cnpj_basico": root(number),
+        "contatado_em": instant(when) if when else None,
+        "registrado_em": instant("2026-11-30"),
+    } | values
+
+
 def line(line_id: int, release: str, record: dict) -> dict:
     fields = ('"' + (value or "").replace('"', '""') + '"' for value in record.values())
     return {"linha_id": line_id, "remessa": release, "arquivo": "a.csv", "linha": ";".join(fields)}

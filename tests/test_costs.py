@@ -14,7 +14,17 @@ from garimpo.operators.similarity import similar_pairs
 from garimpo.plans.funnel import Funnel
 from tests.support.compare import settings
 from tests.support.costs import cost_of
-from tests.support.tables import change, company, instant, land, line, office, root, write_tables
+from tests.support.tables import (
+    change,
+    company,
+    contact,
+    instant,
+    land,
+    line,
+    office,
+    root,
+    write_tables,
+)
 
 COMPANIES = 40_000
 MANY_TASKS = {
@@ -144,3 +154,36 @@ def test_copies_and_a_much_contacted_company_flood_no_task_of_a_stream(spark, tm
         pairs = JOBS["stream_change_follow_up"](spark, tmp_path)
 
     assert pairs.count() == 3_000 and cost.most_received < 2_500
+
+
+def test_follow_ups_keep_only_ids_in_stream_state(spark, tmp_path):
+    write_tables(
+        tmp_path,
+        estabelecimento_mudancas=[change(n, n, "2026-07-01") for n in range(100)],
+        prospeccoes=[contact(n, n, "2026-07-02") for n in range(100)],
+    )
+    assert JOBS["stream_change_follow_up"](spark, tmp_path, tmp_path / "out").count() == 100
+
+    (checkpoint,) = tmp_path.glob("out/*/_checkpoint")
+    stores = spark.read.format("state-metadata").load(str(checkpoint))
+    assert [store.operatorName for store in stores.collect()] == ["dedupe", "dedupe"]
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_new_contact_reads_no_distant_events(spark, tmp_path, monkeypatch, compacted):
+    def deliver(changes: list[dict], contacts: list[dict]):
+        land(tmp_path, "estabelecimento_mudancas", changes)
+        land(tmp_path, "prospeccoes", contacts)
+        return JOBS["stream_change_follow_up"](spark, tmp_path, tmp_path / "out")
+
+    with monkeypatch.context() as patched:
+        if compacted:
+            patched.setattr("garimpo.sources.store.MAX_FOLDERS", 1)
+            patched.setattr("garimpo.streaming.alerts.MAX_FOLDERS", 1)
+        deliver([change(n, n, f"2026-01-{n % 28 + 1:02d}") for n in range(COMPANIES)], [])
+        deliver([change(COMPANIES, 1, "2026-07-01")], [])
+    with cost_of(spark, tmp_path) as cost:
+        pairs = deliver([], [contact(1, 1, "2026-07-02")])
+
+    assert pairs.select("mudanca_id", "contato_id").collect() == [(COMPANIES, 1)]
+    assert cost.read < COMPANIES / 10 and cost.shuffled < 50

@@ -11,13 +11,14 @@ import pytest
 from garimpo.catalog import JOBS
 from garimpo.errors import MissingInputError
 from garimpo.sources.files import Location
-from garimpo.sources.store import TableStore
+from garimpo.sources.store import Delivery, TableStore
+from garimpo.streaming.alerts import FOLLOW_UP_TABLE, stream_change_follow_up
 from garimpo.streaming.ingest import REPORT_TABLE, stream_company_files
-from garimpo.streaming.runner import BATCH_BYTES_SETTING, INTERVAL_SETTING
+from garimpo.streaming.runner import BATCH_BYTES_SETTING, INTERVAL_SETTING, StreamJob
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_as_specified, settings
+from tests.support.compare import assert_as_specified, assert_same_rows, settings
 from tests.support.outages import outage_at_commit
-from tests.support.tables import company, land, line, write_tables
+from tests.support.tables import change, company, contact, land, line, root, write_tables
 
 FEEDS = {
     "stream_company_files": ["empresas_linhas"],
@@ -93,3 +94,49 @@ def test_tables_without_their_checkpoint_are_not_continued(spark, awkward_regist
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "empresas_linhas.parquet").mkdir()
     assert stream_company_files(spark, tmp_path).collect() == []
+
+
+def test_follow_ups_pair_odd_and_late_rows_once(spark, tmp_path):
+    def deliver(changes: list[dict], contacts: list[dict]) -> list:
+        land(tmp_path, "estabelecimento_mudancas", changes)
+        land(tmp_path, "prospeccoes", contacts)
+        return stream_change_follow_up(spark, tmp_path, tmp_path / "out").collect()
+
+    first = change(1, 1, "2026-07-01")
+    rootless = change(2, 1, "2026-07-01", cnpj_basico=None)
+    pairs = [(1, 1, root(1), 0, None), (1, None, root(1), 86_400, None)]
+    found = deliver(
+        [first, first, rootless, change(3, 1, None), change(4, 2, "2026-07-01", cnpj_basico="")],
+        [
+            contact(1, 1, "2026-07-01"),
+            contact(None, 1, "2026-07-02"),
+            contact(2, 1, "2026-07-02", cnpj_basico=None),
+            contact(3, 1, None),
+            contact(4, 3, "2026-07-01"),
+        ],
+    )
+    assert_same_rows(found, pairs)
+    assert_same_rows(deliver([], []), pairs)
+
+    # An id that was seen stays a copy, even if it comes back with another company or time.
+    repeated = [contact(1, 1, "2026-07-03"), contact(None, 1, "2026-07-04")]
+    assert_same_rows(deliver([change(1, 3, "2026-07-01")], repeated), pairs)
+
+    last_moment = "2026-07-07T23:59:59.999999"
+    late = [contact(5, 2, last_moment, cnpj_basico="", convertido=True)]
+    pairs.append((4, 5, "", 604_799, True))
+    assert_same_rows(deliver([], [*late, contact(6, 1, "2026-07-08")]), pairs)
+
+    pairs.append((5, 4, root(3), 604_799, None))
+    early = [change(5, 3, "2026-06-24T00:00:00.000001"), change(6, 3, "2026-06-24")]
+    assert_same_rows(deliver(early, []), pairs)
+
+
+def test_follow_ups_are_not_continued_without_their_events(spark, tmp_path):
+    job = StreamJob(spark, tmp_path, "change_follow_up")
+    (job.store.root / "_checkpoint" / "metadata").create_text("")
+    with job.store.commit(Delivery("change_follow_up")) as commit:
+        commit.replace(FOLLOW_UP_TABLE, spark.range(1))
+
+    with pytest.raises(MissingInputError, match="event log"):
+        stream_change_follow_up(spark, write_tables(tmp_path / "data"), tmp_path)
