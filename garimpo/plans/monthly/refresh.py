@@ -13,7 +13,7 @@ from garimpo.functions.sql import constant_rows, literal
 from garimpo.operators.checks import IS_WARNING
 from garimpo.plans.funnel import Funnel
 from garimpo.plans.monthly import outputs
-from garimpo.plans.monthly.outputs import Output, RunFolder
+from garimpo.plans.monthly.outputs import RunFolder
 from garimpo.plans.monthly.stages import STAGES, Stage
 from garimpo.rules import DEFAULT_RULES, Rules
 from garimpo.session import run_together
@@ -114,7 +114,7 @@ def refresh_restart(
             raise
         statuses = failure.statuses
     report = _attempt_report(1, statuses, run)
-    report += _attempt_report(2, refresh(funnel, run, resume=True), run)
+    report += _attempt_report(2, refresh(funnel, run, resume=True), run, earlier=report)
     return constant_rows(spark, ["attempt", "stage", "status", "row_count"], report).selectExpr(
         "attempt", "stage", "status", "bigint(row_count) AS row_count"
     )
@@ -138,11 +138,19 @@ def _content(store: str, name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _attempt_report(attempt: int, statuses: dict[str, str], run: RunFolder) -> list[tuple]:
-    def stored_rows(output: Output) -> int | None:
+def _attempt_report(
+    attempt: int, statuses: dict[str, str], run: RunFolder, earlier: Sequence[tuple] = ()
+) -> list[tuple]:
+    counted = {name: rows for _, name, _, rows in earlier}
+
+    def stored_rows(stage: Stage) -> int | None:
+        if statuses[stage.name] == "skipped":
+            # Its files were found untouched, so the earlier attempt's count still holds.
+            return counted[stage.name]
+        output = stage.stores[0]
         return run.read(output).count() if run.has(output) else None
 
-    counts = run_together(run.spark, *(partial(stored_rows, stage.stores[0]) for stage in STAGES))
+    counts = run_together(run.spark, *(partial(stored_rows, stage) for stage in STAGES))
     return [
         (attempt, stage.name, statuses[stage.name], rows)
         for stage, rows in zip(STAGES, counts, strict=True)

@@ -12,6 +12,9 @@ from garimpo.catalog import JOBS
 from garimpo.operators import graph
 from garimpo.operators.similarity import similar_pairs
 from garimpo.plans.funnel import Funnel
+from garimpo.plans.monthly import stages
+from garimpo.plans.monthly.outputs import RunFolder
+from garimpo.plans.monthly.refresh import refresh
 from tests.support.compare import settings
 from tests.support.costs import cost_of
 from tests.support.tables import (
@@ -88,6 +91,16 @@ def test_a_large_extraction_reads_each_table_once(spark, country, tmp_path, monk
     assert cost.read < 2.5 * COMPANIES and cost.shuffled < COMPANIES / 5
 
 
+def test_a_recovery_drill_counts_each_stored_output_once(spark, country, tmp_path):
+    with cost_of(spark, tmp_path) as uninterrupted:
+        refresh(Funnel(spark, country), RunFolder(spark))
+    with cost_of(spark, tmp_path) as drill:
+        JOBS["refresh_restart"](spark, country)
+
+    # It counts the extract and the prepared rows, and reads the latter once more to resume.
+    assert drill.read - uninterrupted.read < 3.5 * COMPANIES / 20
+
+
 def test_cross_ownership_and_long_chains_need_few_rows(spark, tmp_path):
     chain = spark.range(10_000, 15_000).selectExpr("id AS parent", "id + 1 AS child")
     mutual = spark.range(1_499).selectExpr("stack(2, id, id + 1, id + 1, id)")

@@ -16,7 +16,7 @@ from garimpo.plans.funnel import Funnel
 from garimpo.plans.monthly import outputs, stages
 from garimpo.plans.monthly.outputs import RunFolder
 from garimpo.plans.monthly.publishing import publish_marts
-from garimpo.plans.monthly.refresh import refresh
+from garimpo.plans.monthly.refresh import StageFailedError, refresh, refresh_restart
 from garimpo.plans.quality.validation import inspect_outputs, validate_outputs, validation_report
 from garimpo.rules import DEFAULT_RULES
 from garimpo.sources.scratch import materialize
@@ -201,6 +201,28 @@ def test_resuming_publishes_again_if_the_dashboard_store_is_gone(spark, tiny_reg
     assert list(refresh(funnel, run, resume=True).values()) == ["skipped"] * 3 + ["done"] * 2
 
 
+@pytest.mark.parametrize("outage_in", ["extract", "validate"])
+def test_a_drill_counts_odd_rows_as_stored(spark, finished_run, awkward_registry, outage_in):
+    report = refresh_restart(spark, awkward_registry, outage_in=outage_in).collect()
+
+    stored = [finished_run.read(stage.stores[0]).count() for stage in stages.STAGES]
+    finished = [stage.name for stage in stages.STAGES].index(outage_in)
+    unfinished = [None] * (len(stored) - finished)
+    assert [row.row_count for row in report] == stored[:finished] + unfinished + stored
+
+
+def test_a_drill_counts_an_output_again_if_its_stage_ran_again(spark, tiny_registry, monkeypatch):
+    def after_a_delivery(_funnel, run, *, resume=False, **options):
+        if resume:
+            land(tiny_registry, "empresas", [company(3)])
+        return refresh(Funnel(spark, tiny_registry), run, resume=resume, **options)
+
+    monkeypatch.setattr("garimpo.plans.monthly.refresh.refresh", after_a_delivery)
+    extracts = refresh_restart(spark, tiny_registry).where("stage = 'extract'").collect()
+
+    assert extracts == [(1, "extract", "done", 5), (2, "extract", "done", 6)]
+
+
 def test_damage_to_a_stored_run_is_noticed_and_mended(spark, tiny_registry, tmp_path):
     run = RunFolder(spark, tmp_path)
 
